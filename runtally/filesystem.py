@@ -26,6 +26,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return storage.exists(location) and storage.getFileStatus(location).isFile()
 
 
+def children(spark: SparkSession, path: str) -> set[str]:
+    """The names directly inside a folder; none if it does not exist."""
+    storage, location = _locate(spark, path)
+    if not storage.exists(location):
+        return set()
+    return {entry.getPath().getName() for entry in storage.listStatus(location)}
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small text file, or ``""`` if there is none."""
     storage, location = _locate(spark, path)

@@ -5,20 +5,17 @@ concurrently, and only one number per table comes back.
 """
 
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from runtally.frames import local_frame, union_all
-from runtally.session import session_settings
+from runtally.session import concurrently, session_settings
 from runtally.sources.catalog import table_scan
 
 TABLES_PER_PLAN = 128
-CONCURRENT_CALLS = 16
 
 _SPARK_ERRORS = (PySparkException, Py4JJavaError)
 _NOT_FOUND = ("TABLE_OR_VIEW_NOT_FOUND", "SCHEMA_NOT_FOUND")
@@ -46,17 +43,15 @@ def table_count(spark: SparkSession, name: str) -> DataFrame:
 
 
 def _try_each(spark: SparkSession, call: Callable[[str], object], names: Sequence[str]) -> dict:
-    """Each name's result or Spark error. The calls mostly wait, so several go at once."""
+    """Each name's result or Spark error."""
 
-    @inheritable_thread_target(spark)
     def attempt(name: str):
         try:
             return call(name)
         except _SPARK_ERRORS as error:
             return error
 
-    with ThreadPoolExecutor(CONCURRENT_CALLS) as pool:
-        return dict(zip(names, pool.map(attempt, names)))
+    return dict(zip(names, concurrently(spark, attempt, names)))
 
 
 def _count_group(spark: SparkSession, names: Sequence[str]) -> dict[str, int | Exception]:

@@ -39,12 +39,12 @@ def lookup_join(
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
 
-    needed = F.least(F.ceil(F.col("count") / ROWS_PER_SLICE), F.lit(MAX_SLICES))
+    needed = F.least(F.ceil(F.col("_rows") / ROWS_PER_SLICE), F.lit(MAX_SLICES))
     hot = F.broadcast(
         facts.groupBy(*keys)
-        .count()
-        .where(F.col("count") > ROWS_PER_SLICE)
-        .orderBy(F.desc("count"), *keys)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > ROWS_PER_SLICE)
+        .orderBy(F.desc("_rows"), *keys)
         .limit(HOT_KEYS)
         .select(*keys, needed.alias("_slices"))
     )

@@ -1,6 +1,6 @@
 """Auditing date-partitioned tables, recounting only the partitions that changed."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from runtally import filesystem
 from runtally.frames import local_frame, quoted, union_all
 from runtally.operators.counting import TABLES_PER_PLAN
+from runtally.session import concurrently
 from runtally.sinks.catalog import stamp_load_time
 from runtally.sinks.keyed import KeyedTable, newest_by
 from runtally.sources.catalog import describe_table, table_scan
@@ -18,21 +19,24 @@ _KEY = ("table_name", "load_date")
 _SCHEMA = (
     "table_name string, load_date date, count bigint, insert_ts timestamp_ntz, fingerprint bigint"
 )
-_FILES = "path string, modificationTime timestamp, length bigint, content binary, load_date date"
+_FILES = "path string, modificationTime timestamp, length bigint"
+_FOLDER_OF_DATE = "/load_date=([^/]*)/[^/]*$"
 
 
-def _files(spark: SparkSession, database: str, table: str) -> DataFrame:
+def _files(spark: SparkSession, table: str, name: str) -> DataFrame:
     """One row per data file, with a hash of its name, size and time. No file is opened."""
-    name = f"{database}.{quoted(table)}"
     layout = describe_table(spark, name)
     if layout.partition_columns != ["load_date"]:
         raise ValueError(f"{name} is not partitioned by load_date")
     if filesystem.exists(spark, layout.location):
-        files = spark.read.format("binaryFile").schema(_FILES).load(layout.location)
+        files = spark.read.format("binaryFile").load(layout.location, recursiveFileLookup=True)
     else:
         files = local_frame(spark, [], _FILES)
-    file_hash = F.xxhash64("path", "length", "modificationTime")
-    return files.select(F.lit(table).alias("table_name"), "load_date", file_hash.alias("now"))
+    return files.select(
+        F.lit(table).alias("table_name"),
+        F.regexp_extract("path", _FOLDER_OF_DATE, 1).try_cast("date").alias("load_date"),
+        F.xxhash64("path", "length", "modificationTime").alias("now"),
+    )
 
 
 def _changed_partitions(files: DataFrame, stored: DataFrame) -> DataFrame:
@@ -47,22 +51,24 @@ def _changed_partitions(files: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _recount(spark: SparkSession, database: str, changed: DataFrame) -> DataFrame | None:
+def _recount(spark: SparkSession, names: Mapping[str, str], changed: DataFrame) -> DataFrame | None:
     """Count the changed partitions. Their dates become filters, so the others are never read."""
-    dates_by_table = changed.groupBy("table_name").agg(
-        F.collect_list("load_date"), F.bool_or(F.col("load_date").isNull())
-    )
     day = F.col("load_date")
-    counts = [
-        table_scan(spark, f"{database}.{quoted(table)}")
-        .where(day.isin(dates) | (day.isNull() & F.lit(undated)))
-        .select(F.lit(table).alias("table_name"), day, F.lit(1).alias("rows"))
-        for table, dates, undated in dates_by_table.collect()
-    ]
-    if not counts:
+
+    def changed_rows(change: tuple[str, str, bool]) -> DataFrame:
+        table, dates, undated = change
+        is_changed = F.expr(f"load_date IN ({dates or 'NULL'})") | (day.isNull() & F.lit(undated))
+        rows = table_scan(spark, names[table]).where(is_changed)
+        return rows.select(F.lit(table).alias("table_name"), day, F.lit(1).alias("rows"))
+
+    literal = F.concat(F.lit("DATE '"), day.cast("string"), F.lit("'"))
+    per_table = changed.groupBy("table_name").agg(
+        F.concat_ws(", ", F.collect_list(literal)), F.bool_or(day.isNull())
+    )
+    if not (scans := concurrently(spark, changed_rows, per_table.collect())):
         return None
     return (
-        union_all(counts)
+        union_all(scans)
         .unionByName(changed, allowMissingColumns=True)
         .groupBy(*_KEY)
         .agg(F.count("rows").alias("count"), F.max("fingerprint").alias("fingerprint"))
@@ -83,12 +89,13 @@ def audit_partitions(
     between causes another recount next time. A null date is a partition like any other.
     """
     control = KeyedTable(spark, f"{output}/partition_counts", _SCHEMA)
-    tables = list(dict.fromkeys(tables))
+    names = {table: f"{database}.{quoted(table)}" for table in tables}
+    tables = list(names)
     for start in range(0, len(tables), TABLES_PER_PLAN):
         group = tables[start : start + TABLES_PER_PLAN]
-        files = union_all([_files(spark, database, table) for table in group])
+        files = concurrently(spark, lambda table: _files(spark, table, names[table]), group)
         stored = control.read().where(F.col("table_name").isin(group))
-        counts = _recount(spark, database, materialize(_changed_partitions(files, stored)))
+        counts = _recount(spark, names, materialize(_changed_partitions(union_all(files), stored)))
         if counts is not None:
             control.upsert(stamp_load_time(counts, at=at), newest_by(*_KEY))
     return control.read().where(F.col("count") > 0).drop("fingerprint")

@@ -64,25 +64,28 @@ def database_growth(spark: SparkSession, source: str, *, as_of: datetime = PERIO
     def latest_before(time: Column) -> Column:
         return F.max_by("count", F.when(F.col("insert_ts") < time, F.col("insert_ts")))
 
-    def total(size: str, time: Column) -> Column:
-        live_size = F.when(F.col("dropped_at") < time, 0).otherwise(F.col(size))
-        return F.coalesce(F.sum(live_size), F.lit(0))
+    def live(size: str) -> Column:
+        return F.when(F.col("dropped_at") < times[size], 0).otherwise(F.col(size)).alias(size)
+
+    def summed(rows: DataFrame, level: str, *keys: str) -> DataFrame:
+        totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_tables", *times)]
+        return rows.groupBy(*keys).agg(F.lit(level).alias("level"), *totals)
 
     sizes = (
         usable_readings(read_table(spark, source, "table_counts"))
         .groupBy("table_name")
         .agg(*[latest_before(time).alias(size) for size, time in times.items()])
     )
-    level = F.when(F.grouping("db_name") == 1, "all").when(F.grouping("team") == 1, "database")
-    return (
+    tables = (
         read_table(spark, source, "catalog_tables")
         .join(sizes, "table_name", "left")
-        .rollup("db_name", "team")
-        .agg(
-            level.otherwise("team").alias("level"),
-            F.count(F.lit(1)).alias("n_tables"),
-            *[total(size, time).alias(size) for size, time in times.items()],
-        )
+        .select("db_name", "team", F.lit(1).alias("n_tables"), *map(live, times))
+    )
+    # A rollup would leave out the overall row of an empty catalog. The levels share one shuffle.
+    teams = summed(tables, "team", "db_name", "team")
+    return (
+        teams.unionByName(summed(teams, "database", "db_name"), allowMissingColumns=True)
+        .unionByName(summed(teams, "all"), allowMissingColumns=True)
         .select("level", "db_name", "team", "n_tables", *times)
         .withColumn("growth", F.col("rows_now") - F.col("rows_before"))
     )

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from runtally import filesystem
-from runtally.frames import local_frame
 from runtally.functions.text import trim_end
 from runtally.functions.times import moment
 from runtally.operators.matching import last_match, lines_of_runs
 from runtally.period import PERIOD_END
-from runtally.sinks.folders import read_folder, write_partitions
+from runtally.sinks.folders import empty_partition, read_folder, write_partitions
 from runtally.sinks.keyed import KeyedTable, id_shard
 from runtally.sources.tables import read_checked_table, read_table
 from runtally.workspace import output_folder
@@ -56,7 +55,7 @@ def ingest_run_lines(spark: SparkSession, source: str, output: str | None = None
     for table, day in covered - partitions:
         outdated = f"{path}/table={table}/run_day={day}"
         if filesystem.exists(spark, outdated):
-            local_frame(spark, [], _LINES).drop("run_day").write.parquet(outdated, mode="overwrite")
+            empty_partition(spark, outdated, rows.drop("table", "run_day").schema.toDDL())
     return read_folder(spark, path, _LINES)
 
 

@@ -1,9 +1,17 @@
-"""Session set-up, and settings that hold for one step only."""
+"""Session set-up, settings that hold for one step only, and calls made side by side."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
+from pyspark.util import inheritable_thread_target
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+CONCURRENT_CALLS = 16
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -41,3 +49,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def concurrently(
+    spark: SparkSession, call: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Each item's result, for calls that mostly wait for the catalog or the cluster."""
+    with ThreadPoolExecutor(CONCURRENT_CALLS) as pool:
+        # Spark changes a thread's properties as it runs a query, so each call needs its own copy.
+        futures = [pool.submit(inheritable_thread_target(spark)(call), item) for item in items]
+        return [future.result() for future in futures]

@@ -1,6 +1,6 @@
 """Tables that a stream writes batch by batch, where a replayed batch must leave no trace."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ class AppendTable:
         """All rows."""
         return read_folder(self._spark, self._path, self._schema)
 
-    def read_before(self, batch_id: int, shards: Sequence[int]) -> DataFrame:
+    def read_before(self, batch_id: int, shards: Collection[int]) -> DataFrame:
         """The rows that earlier batches added to some shards."""
         rows = read_folder(self._spark, self._path, f"{self._schema}, batch bigint, shard int")
         wanted = (F.col("batch") < batch_id) & F.col("shard").isin(list(shards))

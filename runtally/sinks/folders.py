@@ -26,6 +26,11 @@ def write_partitions(rows: DataFrame, path: str, *partition: str) -> None:
     writer.partitionBy(*partition).parquet(path)
 
 
+def empty_partition(spark: SparkSession, folder: str, schema: str) -> None:
+    """Leave a partition without rows, which :func:`write_partitions` cannot do."""
+    local_frame(spark, [], schema).write.mode("overwrite").parquet(folder)
+
+
 def replace_partitions(rows: DataFrame, path: str, *partition: str) -> DataFrame:
     """Replace the partitions that ``rows`` has rows for, compactly, and read the table back."""
     write_partitions(rows.hint("rebalance", *partition), path, *partition)

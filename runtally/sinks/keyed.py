@@ -1,16 +1,15 @@
 """Upserts into a plain Parquet table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runtally import filesystem
 from runtally.frames import local_frame
-from runtally.sinks.folders import read_folder, write_partitions
+from runtally.sinks.folders import empty_partition, replace_table, write_partitions
 from runtally.sinks.staging import StagedWrite
-from runtally.workspace import cached
 
 SHARDS = 4096
 IDS_PER_RANGE = 1 << 22
@@ -24,9 +23,16 @@ def id_shard(column: str) -> Column:
     return F.pmod(id_range, F.lit(SHARDS)).cast("int")
 
 
-def shards_of(rows: DataFrame, shard: Column) -> list[int]:
+def shards_of(rows: DataFrame, shard: Column) -> set[int]:
     """The shards that rows fall in, of which there are at most ``SHARDS``."""
-    return [row[0] for row in rows.select(shard).distinct().collect()]
+    return {row[0] for row in rows.select(shard).distinct().collect()}
+
+
+def store_with_shards(rows: DataFrame, shard: Column, path: str) -> tuple[DataFrame, set[int]]:
+    """Compute ``rows`` once into the table at ``path``, and note their shards in the same pass."""
+    seen = Observation()
+    stored = replace_table(rows.observe(seen, F.collect_set(shard).alias("shards")), path)
+    return stored, set(seen.get["shards"])
 
 
 def newest_by(*keys: str) -> Merge:
@@ -51,25 +57,23 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, shard: Column | None = None):
         self._spark = spark
         self._path = path
+        self._work = f"{path}.work"
         self._schema = schema
         self._columns = StructType.fromDDL(schema).names
         self._shard = F.lit(0) if shard is None else shard
-        self._loaded_note = f"{path}.work/loaded"
-        self._staged = StagedWrite(spark, f"{path}.work", self._publish)
+        self._staged = StagedWrite(spark, self._work, self._publish)
         self._staged.resume()
 
     def is_new(self) -> bool:
         """Whether no upsert has completed yet."""
-        return not filesystem.exists(self._spark, self._loaded_note)
+        return not filesystem.exists(self._spark, f"{self._work}/loaded")
 
-    def read(self, shards: Sequence[int] | None = None) -> DataFrame:
-        """The stored rows, or those of some shards."""
-        if self.is_new():
+    def read(self, shards: Collection[int] | None = None) -> DataFrame:
+        """The stored rows, or those of some shards, in which case no other shard is even listed."""
+        folders = [] if self.is_new() else self._folders(shards)
+        if not folders:
             return local_frame(self._spark, [], self._schema)
-        rows = read_folder(self._spark, self._path, f"{self._schema}, shard int")
-        if shards is not None:
-            rows = rows.where(F.col("shard").isin(list(shards)))
-        return rows.drop("shard")
+        return self._spark.read.schema(self._schema).parquet(*folders)
 
     def upsert(self, changes: DataFrame, merge: Merge) -> None:
         """Store ``changes``, which hold one row per key.
@@ -81,21 +85,30 @@ class KeyedTable:
         if self.is_new():
             self.replace_shards(changes)
             return
-        with cached(changes):
-            if shards := shards_of(changes, self._shard):
-                stored = self.read(shards).withColumn("is_change", F.lit(False))
-                rows = stored.unionByName(changes.withColumn("is_change", F.lit(True)))
-                self.replace_shards(merge(rows))
+        changes, shards = store_with_shards(changes, self._shard, f"{self._work}/changes")
+        if shards:
+            stored = self.read(shards).withColumn("is_change", F.lit(False))
+            self.replace_shards(merge(stored.union(changes.withColumn("is_change", F.lit(True)))))
 
     def replace_shards(self, rows: DataFrame) -> None:
-        """Make ``rows``, which may derive from this table, the contents of the shards they are in."""
+        """Make ``rows``, which may derive from this table, the contents of their shards."""
         rows = rows.select(*self._columns, self._shard.alias("shard")).hint("rebalance", "shard")
         if self.is_new():
             # Nothing can be lost yet, and readers ignore the files until the note is there.
             self._publish(rows)
-            filesystem.write_text(self._spark, self._loaded_note, "")
+            filesystem.write_text(self._spark, f"{self._work}/loaded", "")
         else:
             self._staged.write(rows)
 
+    def clear_shards(self, shards: Collection[int]) -> None:
+        """Leave some shards without rows."""
+        for folder in self._folders(shards):
+            empty_partition(self._spark, folder, self._schema)
+
+    def _folders(self, shards: Collection[int] | None) -> list[str]:
+        wanted = {f"shard={shard}" for shard in (range(SHARDS) if shards is None else shards)}
+        present = filesystem.children(self._spark, self._path)
+        return [f"{self._path}/{name}" for name in sorted(wanted & present)]
+
     def _publish(self, rows: DataFrame) -> None:
         write_partitions(rows, self._path, "shard")

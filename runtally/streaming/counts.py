@@ -8,7 +8,6 @@ from runtally.sinks.batches import AppendTable, CarriedRows
 from runtally.sinks.catalog import check_partition_overwrite, overwrite_partitions
 from runtally.sources.catalog import describe_table, table_scan
 from runtally.streaming.runner import Pace, StreamJob
-from runtally.workspace import cached
 
 _READINGS = "table_name string, insert_ts timestamp_ntz, count bigint"
 _ALERTS = (
@@ -90,9 +89,10 @@ def stream_count_drops(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         earlier = carried.before(batch_id).withColumn("is_new", F.lit(False))
-        with cached(earlier.unionByName(readings(batch).withColumn("is_new", F.lit(True)))) as series:
-            alerts.append(count_drops(series, max_loss_percent).where("is_new"), batch_id)
-            carried.hand_on(_latest_readings(series), batch_id)
+        arrived = job.stage(readings(batch), "readings").withColumn("is_new", F.lit(True))
+        series = earlier.unionByName(arrived)
+        alerts.append(count_drops(series, max_loss_percent).where("is_new"), batch_id)
+        carried.hand_on(_latest_readings(series), batch_id)
 
     job.for_each_batch(job.read("table_counts"), apply)
     job.run()

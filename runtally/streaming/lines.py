@@ -13,9 +13,8 @@ from runtally.operators.joins import lookup_join
 from runtally.operators.lines import log_lines, recut_at_line_ends
 from runtally.operators.ordered import with_neighbour
 from runtally.sinks.batches import AppendTable
-from runtally.sinks.keyed import KeyedTable, id_shard, shards_of
+from runtally.sinks.keyed import KeyedTable, id_shard
 from runtally.streaming.runner import Pace, StreamJob
-from runtally.workspace import cached
 
 _LINES = "run_id bigint, line_no bigint, line string"
 _STATE = "run_id bigint, chunk_no bigint, content binary, is_last boolean, lines_done bigint"
@@ -80,15 +79,16 @@ def stream_log_lines(
     first_line = F.col("done") + F.col("lines_before") + 1
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        stored = state.read(shards_of(batch, shard))
-        with cached(_unused_chunks(stored, batch)) as chunks, cached(_reach(chunks)) as reach:
-            placed = lookup_join(chunks, reach, ["run_id"], ["chunk_no"])
-            pieces = recut_at_line_ends(placed.where("chunk_no <= until"), reach)
-            with cached(pieces.withColumn("is_finished", is_finished)) as pieces:
-                finished = pieces.where("is_finished")
-                lines.append(log_lines(finished, ["run_id"], "content", encoding, first_line), batch_id)
-                early = placed.where("chunk_no > until AND NOT closed").select(chunks.columns)
-                state.replace_shards(_next_cursors(reach, pieces).unionByName(early.distinct()))
+        arrived, shards = job.stage_with_shards(batch, "arrived", shard)
+        chunks = _unused_chunks(state.read(shards), arrived)
+        reach = job.stage(_reach(chunks), "reach")
+        placed = lookup_join(chunks, reach, ["run_id"], ["chunk_no"])
+        pieces = recut_at_line_ends(placed.where("chunk_no <= until"), reach)
+        pieces = job.stage(pieces.withColumn("is_finished", is_finished), "pieces")
+        finished = pieces.where("is_finished")
+        lines.append(log_lines(finished, ["run_id"], "content", encoding, first_line), batch_id)
+        early = placed.where("chunk_no > until AND NOT closed").select(chunks.columns)
+        state.replace_shards(_next_cursors(reach, pieces).unionByName(early.distinct()))
 
     job.for_each_batch(job.read("output_chunks").drop("shipped_at"), apply)
     job.run()

@@ -12,7 +12,6 @@ from runtally.operators.runs import with_status
 from runtally.sinks.keyed import KeyedTable, id_shard, shards_of
 from runtally.sources.tables import read_table
 from runtally.streaming.runner import Pace, StreamJob
-from runtally.workspace import cached
 
 _MATCHES = "run_id bigint, line_no bigint, output string"
 _DATED_MATCHES = "run_id bigint, run_started_at timestamp_ntz, line_no bigint, output string"
@@ -103,33 +102,40 @@ def stream_run_results(
 
     A run's keyword is unknown until its exit record names the task, so earlier lines wait in
     ``output/held_lines``. Later lines are matched at once and may revise the stored result. Both
-    steps keep the highest line, so a replayed batch changes nothing.
+    steps keep the highest line, so a replayed batch changes nothing. Runs without a keyword are
+    stored too, so that their lines are not held for ever, but they are not returned.
     """
     job = StreamJob(spark, source, output, "stream_run_results", pace)
     shard = id_shard("run_id")
     results = KeyedTable(spark, f"{job.folder}/results", _RESULTS, shard)
     held = KeyedTable(spark, f"{job.folder}/held_lines", _LINES, shard)
+    is_early = F.col("status").isNull()
+    is_result = (F.col("status") == "success") & has_keyword(F.col("line"), F.col("keyword"))
 
     def apply(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            shards = shards_of(batch, shard)
-            exits = batch.where("task_id IS NOT NULL").select("run_id", "task_id", "exit_code")
-            arrived = with_status(exits, read_table(spark, source, "tasks"), "keyword")
-            runs = results.read(shards).unionByName(
-                arrived.dropna(subset="keyword").drop("task_id", "skip_codes"), allowMissingColumns=True
-            )
-            lines = held.read(shards).unionByName(
-                batch.where("line IS NOT NULL").select("run_id", "line_no", "line")
-            )
-            is_early = F.col("status").isNull()
-            matches = (F.col("status") == "success") & has_keyword(F.col("line"), F.col("keyword"))
-            known = runs.select("run_id", "status", "keyword").distinct()
-            with cached(lines_of_runs(lines, known, "left").where(is_early | matches)) as relevant:
-                results.replace_shards(_best_results(runs, relevant.where(~is_early)))
-                held.replace_shards(relevant.where(is_early).distinct())
+        # One row per run of the batch, which has a task if it brings the exit record.
+        touched, shards = job.stage_with_shards(
+            batch.select("run_id", "task_id", "exit_code").distinct(), "touched", shard
+        )
+        exited = touched.where("task_id IS NOT NULL")
+        exited = with_status(exited, read_table(spark, source, "tasks"), "keyword")
+        runs = results.read(shards).unionByName(
+            exited.drop("task_id", "skip_codes"), allowMissingColumns=True
+        )
+        lines = held.read(shards).unionByName(
+            batch.where("line IS NOT NULL").select("run_id", "line_no", "line")
+        )
+        known = runs.select("run_id", "status", "keyword").distinct()
+        relevant = lines_of_runs(lines, known, "left").where(is_early | is_result)
+        relevant = job.stage(relevant.select(*lines.columns, "status"), "relevant_lines")
+        results.replace_shards(_best_results(runs, relevant.where(~is_early)))
+
+        early = relevant.where(is_early)
+        held.replace_shards(early.distinct())
+        held.clear_shards(shards - shards_of(early, shard))
 
     lines = job.read("run_lines").select("run_id", "line_no", "line")
     exits = job.read("task_runs").select("run_id", "task_id", "exit_code")
     job.for_each_batch(lines.unionByName(exits, allowMissingColumns=True), apply)
     job.run()
-    return results.read().drop("keyword", "line_no")
+    return results.read().where("keyword IS NOT NULL").drop("keyword", "line_no")

@@ -10,11 +10,10 @@ from runtally.functions.times import hour_start
 from runtally.operators.matching import keyword_filter, lines_of_runs
 from runtally.operators.runs import with_task
 from runtally.sinks.batches import AppendTable
-from runtally.sinks.keyed import SHARDS, KeyedTable, id_shard, shards_of
+from runtally.sinks.keyed import SHARDS, KeyedTable, id_shard
 from runtally.sources.tables import read_table
 from runtally.streaming.matches import shipped_within, with_expiry
 from runtally.streaming.runner import Pace, StreamJob
-from runtally.workspace import cached
 
 _ALERTS = (
     "run_id bigint, line_no bigint, logged_at timestamp_ntz, task_id bigint, workflow string, "
@@ -51,10 +50,11 @@ def stream_keyword_alerts(
     alerts = AppendTable(spark, f"{job.folder}/alerts", _ALERTS, shard)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as hits:
-            if shards := shards_of(hits, shard):
-                fresh = hits.join(alerts.read_before(batch_id, shards), ["run_id", "line_no"], "left_anti")
-                alerts.append(lines_of_runs(fresh, _run_labels(spark, source), "left"), batch_id)
+        hits, shards = job.stage_with_shards(batch.distinct(), "hits", shard)
+        if shards:
+            raised = alerts.read_before(batch_id, shards)
+            fresh = hits.join(raised, ["run_id", "line_no"], "left_anti")
+            alerts.append(lines_of_runs(fresh, _run_labels(spark, source), "left"), batch_id)
 
     hits = keyword_filter(job.read("run_lines"), keyword)
     job.for_each_batch(hits.select("run_id", "line_no", "logged_at", trim_end("line").alias("line")), apply)
@@ -96,11 +96,12 @@ def stream_keyword_rates(
     sums = [F.sum(name).alias(name) for name in _COUNTERS]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.groupBy("run_id", "hour_start").agg(*sums)) as per_run:
-            if per_run.count():
-                labelled = _run_labels(spark, source).join(per_run, "run_id", "right")
-                counts = labelled.groupBy("hour_start", "workflow").agg(*sums)
-                hourly.upsert(counts.withColumn("last_batch", F.lit(batch_id).cast("bigint")), _add_once)
+        per_run = batch.groupBy("run_id", "hour_start").agg(*sums)
+        per_run, months = job.stage_with_shards(per_run, "per_run", month)
+        if months:
+            labelled = per_run.join(_run_labels(spark, source), "run_id", "left")
+            counts = labelled.groupBy("hour_start", "workflow").agg(*sums)
+            hourly.upsert(counts.withColumn("last_batch", F.lit(batch_id).cast("bigint")), _add_once)
 
     def one_if(keyword: str) -> Column:
         return F.when(has_keyword(F.col("line"), keyword), 1).otherwise(0)

@@ -3,10 +3,11 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from runtally.sinks.keyed import KeyedTable, newest_by
+from runtally.sinks.folders import replace_table
+from runtally.sinks.keyed import KeyedTable, newest_by, store_with_shards
 from runtally.sources.tables import stream_table
 from runtally.workspace import output_folder
 
@@ -39,6 +40,19 @@ class StreamJob:
         """One of the source's tables as a stream."""
         return stream_table(self._spark, self._source, table, self._pace.files_per_batch)
 
+    def stage(self, rows: DataFrame, name: str) -> DataFrame:
+        """Compute rows that a batch uses more than once into a table that the next batch replaces.
+
+        Unlike a cache, it outlasts both a lost executor and a rewrite of the tables it came from.
+        """
+        return replace_table(rows, self._work_table(name))
+
+    def stage_with_shards(
+        self, rows: DataFrame, name: str, shard: Column
+    ) -> tuple[DataFrame, set[int]]:
+        """:meth:`stage`, and return the shards that the rows fall in."""
+        return store_with_shards(rows, shard, self._work_table(name))
+
     def for_each_batch(
         self, stream: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> None:
@@ -68,6 +82,9 @@ class StreamJob:
             for query in queries:
                 query.stop()
 
+    def _work_table(self, name: str) -> str:
+        return f"{self.folder}/work/{name}"
+
     def _add(self, writer: DataStreamWriter, name: str) -> None:
         every = self._pace.every
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -13,7 +13,6 @@ from runtally.operators.readiness import wait_states
 from runtally.sinks.batches import AppendTable, CarriedRows
 from runtally.sinks.keyed import KeyedTable, id_shard
 from runtally.streaming.runner import Pace, StreamJob
-from runtally.workspace import cached
 
 _STATES = "wait_id bigint, state string, decided_no bigint, decided_at timestamp_ntz"
 _TIMEOUTS = "wait_id bigint, task_id bigint, deadline timestamp_ntz, n_pokes bigint"
@@ -75,16 +74,16 @@ def stream_wait_timeouts(
     carried = CarriedRows(spark, f"{job.folder}/open_waits", _EVENTS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(carried.before(batch_id).unionByName(batch)) as events:
-            clock = events.agg(F.max("time")).first()[0]
-            horizon = F.lit(clock) - lateness // timedelta(microseconds=1)
-            pokes, settled = events.where("poke_no IS NOT NULL"), F.col("time") < horizon
-            with cached(_unanswered(events.where("deadline IS NOT NULL"), pokes.where(settled))) as waits:
-                overdue = micros("deadline") < horizon
-                timeouts.append(waits.where(overdue), batch_id)
-                remaining = waits.where(~overdue).unionByName(pokes.where(~settled).distinct())
-                tick = local_frame(spark, [[clock]], "time bigint")
-                carried.hand_on(remaining.unionByName(tick, allowMissingColumns=True), batch_id)
+        events = carried.before(batch_id).unionByName(job.stage(batch, "events"))
+        clock = events.agg(F.max("time")).first()[0]
+        horizon = F.lit(clock) - lateness // timedelta(microseconds=1)
+        pokes, settled = events.where("poke_no IS NOT NULL"), F.col("time") < horizon
+        waits = _unanswered(events.where("deadline IS NOT NULL"), pokes.where(settled))
+        waits, overdue = job.stage(waits, "unanswered"), micros("deadline") < horizon
+        timeouts.append(waits.where(overdue), batch_id)
+        remaining = waits.where(~overdue).unionByName(pokes.where(~settled).distinct())
+        tick = local_frame(spark, [[clock]], "time bigint")
+        carried.hand_on(remaining.unionByName(tick, allowMissingColumns=True), batch_id)
 
     waits = job.read("waits").select(
         micros("started_at").alias("time"),
