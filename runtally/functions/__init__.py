@@ -1 +1 @@
-"""Column expressions for text, bytes, times and exit codes."""
+"""Column expressions for text, bytes, times, sequence numbers and exit codes."""

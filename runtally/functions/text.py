@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # What str.rstrip() removes: Unicode's white space, plus the separators U+001C to U+001F.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def trim_end(line: Column | str) -> Column:
@@ -35,7 +36,9 @@ def message_of(line: Column | str) -> Column:
 
 def ascii_lower(text: Column | str) -> Column:
     """The text with A to Z in lower case and every other character unchanged."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # lower() is several times faster than translate(), but would change other letters too.
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(translated)
 
 
 def split_lines(text: Column) -> Column:

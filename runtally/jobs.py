@@ -2,11 +2,11 @@
 
 from runtally.learning import anomalies, causes, forecast, similarity, templates, wait_times
 from runtally.learning.outcomes import infer_run_failure
-from runtally.plans.audit import gated, inventory
+from runtally.plans.audit import deliveries, gated, inventory
 from runtally.plans.counts import history, ranges, reconcile, warehouse
 from runtally.plans.lineage import dependencies
-from runtally.plans.logs import gaps, loading, output, search, volume
-from runtally.plans.runs import failures, keywords, outcomes, results
+from runtally.plans.logs import gaps, loading, output, search, shipping, volume
+from runtally.plans.runs import failures, keywords, outcomes, results, schedules
 from runtally.plans.waits import costs, states
 from runtally.streaming import counts, lines, matches, monitoring, sensors
 
@@ -16,6 +16,7 @@ BATCH_JOBS = (
     inventory.warehouse_sizes,
     inventory.platform_sizes,
     gated.audit_when_ready,
+    deliveries.feed_deliveries,
     history.count_changes,
     history.count_daily_series,
     history.count_zero_episodes,
@@ -35,20 +36,26 @@ BATCH_JOBS = (
     search.error_blocks,
     gaps.log_gaps,
     gaps.run_silences,
+    shipping.shipping_delays,
     loading.ingest_run_lines,
     loading.merge_late_lines,
     volume.approx_distinct_lines,
     volume.approx_frequent_messages,
     results.run_statuses,
     results.run_results_from_outputs,
+    results.run_results_from_chunks,
     results.run_results_from_lines,
+    results.run_results_from_any_store,
     keywords.result_fields,
     keywords.keyword_health,
     failures.failed_run_tails,
     failures.failure_signatures,
     failures.failure_streaks,
+    failures.host_failure_rates,
     outcomes.run_outcomes_daily,
     outcomes.retry_outcomes,
+    schedules.missed_slots,
+    schedules.overlapping_runs,
     states.wait_readiness,
     states.wait_deadlines,
     states.readiness_from_counts,

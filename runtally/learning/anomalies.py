@@ -73,7 +73,7 @@ def score_logs(printed: DataFrame) -> DataFrame:
     """Score every run in ``(run_id, task_id, template, n_lines)``, and name its chief departures."""
     printed = materialize(printed)
     runs, n_runs = materialize_counting(
-        printed.groupBy("run_id", "task_id").agg(F.sum("n_lines").alias("n_lines")), F.lit(True)
+        printed.groupBy("run_id", "task_id").agg(F.sum("n_lines").alias("n_lines"))
     )
     tasks = runs.groupBy("task_id").agg((F.count(F.lit(1)) - 1).alias("others"))
     seen = printed.groupBy("task_id", "template").agg(F.count(F.lit(1)).alias("seen"))
@@ -106,6 +106,6 @@ def unusual_run_logs(spark: SparkSession, source: str, *, min_score: float = 8.0
         .where("status = 'success'")
         .select("run_id", "task_id")
     )
-    templates = run_templates(read_table(spark, source, "run_lines")).drop("example")
+    templates = run_templates(read_table(spark, source, "run_lines"))
     printed = lookup_join(templates, successes, ["run_id"], ["template"])
     return score_logs(printed).where(F.col("score") >= min_score)

@@ -16,7 +16,7 @@ from runtally.learning.templates import run_templates
 from runtally.operators.joins import lookup_join
 from runtally.operators.runs import with_status
 from runtally.sources.tables import read_table
-from runtally.workspace import cached, materialize, materialize_counting
+from runtally.workspace import materialize, materialize_counting
 
 _FEATURES = 1 << 12
 _MIN_LIFT = 4
@@ -61,20 +61,26 @@ def merge_clusters(centres: np.ndarray, sizes: list[int], min_cosine: float) ->
 
 def _families(symptoms: DataFrame, clusters: int, min_cosine: float) -> DataFrame:
     """``(run_id, family)``. K-means makes too many clusters, whose few centres are then merged."""
-    term = F.pmod(F.hash("symptom"), F.lit(_FEATURES * 16))
+    terms = F.collect_set(F.pmod(F.hash("symptom"), F.lit(_FEATURES * 16)))
+    runs = materialize(symptoms.groupBy("run_id").agg(terms.alias("terms")))
     stages = [
         HashingTF(inputCol="terms", outputCol="present", numFeatures=_FEATURES, binary=True),
         IDF(inputCol="present", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=clusters, maxIter=8, seed=1),
     ]
-    with cached(symptoms.groupBy("run_id").agg(F.collect_set(term).alias("terms"))) as runs:
-        model = Pipeline(stages=stages).fit(runs)
-        fitted = model.stages[-1]
-        centres = np.array(fitted.clusterCenters())
-        families = merge_clusters(centres, fitted.summary.clusterSizes[: len(centres)], min_cosine)
-        family = F.lit(families)[F.col("prediction")].alias("family")
-        return materialize(model.transform(runs).select("run_id", family))
+    vectors = Pipeline(stages=stages).fit(runs).transform(runs)
+    # Most failures repeat others, so each vector is clustered once, weighted by its runs.
+    points, n_points = materialize_counting(vectors.groupBy("features").count())
+    if min(clusters, n_points) < 2:
+        return runs.select("run_id", F.lit(1).alias("family"))
+
+    kmeans = KMeans(k=min(clusters, n_points), weightCol="count", initSteps=5, maxIter=8, seed=1)
+    model = kmeans.fit(points)
+    centres = np.array(model.clusterCenters())
+    sizes = dict(model.transform(points).groupBy("prediction").sum("count").collect())
+    sizes = [sizes.get(cluster, 0) for cluster in range(len(centres))]
+    family = F.lit(merge_clusters(centres, sizes, min_cosine))[F.col("prediction")]
+    return materialize(model.transform(vectors).select("run_id", family.alias("family")))
 
 
 def _describe(symptoms: DataFrame, families: DataFrame) -> DataFrame:
@@ -108,7 +114,7 @@ def cluster_failed_runs(
         .where(F.col("status").isin("success", "failed"))
         .select("run_id", "task_id", "exit_code", (F.col("status") == "failed").alias("failed"))
     )
-    failures, n_failures = materialize_counting(runs.where("failed").drop("failed"), F.lit(True))
+    failures, n_failures = materialize_counting(runs.where("failed").drop("failed"))
     if not n_failures:
         return local_frame(spark, [], _FAMILIES)
 

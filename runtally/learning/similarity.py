@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from runtally.functions.text import message_of
 from runtally.functions.times import moment
-from runtally.operators.joins import lookup_join
+from runtally.operators.joins import lookup_join, measured
 from runtally.operators.matching import lines_of_runs
 from runtally.operators.runs import failed_runs
 from runtally.period import FINAL_WEEK_START
-from runtally.sources.tables import read_table
+from runtally.sources.tables import read_tables
 from runtally.workspace import materialize
 
 _HASHES = 24
@@ -91,9 +91,10 @@ def similar_failed_runs(spark: SparkSession, source: str, *, start: datetime = F
 
     Messages are trimmed lines with their numbers masked.
     """
-    failed = failed_runs(read_table(spark, source, "task_runs"), read_table(spark, source, "tasks")).select(
-        "run_id", (F.col("started_at") >= moment(start)).alias("is_recent")
+    runs, tasks, lines = read_tables(spark, source, "task_runs", "tasks", "run_lines")
+    is_recent = (F.col("started_at") >= moment(start)).alias("is_recent")
+    failed = measured(failed_runs(runs, tasks).select("run_id", is_recent))
+    messages = lines_of_runs(lines.where(F.col("line").isNotNull()), failed).select(
+        "run_id", "is_recent", message_of("line").alias("message")
     )
-    lines = read_table(spark, source, "run_lines").where(F.col("line").isNotNull())
-    messages = lines_of_runs(lines, failed).select("run_id", "is_recent", message_of("line").alias("message"))
     return most_similar_earlier(messages.distinct())

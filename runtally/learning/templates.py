@@ -8,8 +8,9 @@ distinct shapes, so its cost hardly depends on how often each was printed.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runtally.functions.bitmaps import bit_of, word_of
 from runtally.functions.text import trim_end
-from runtally.operators.joins import lookup_join
+from runtally.operators.joins import lookup_join, measured
 from runtally.sources.tables import read_table
 from runtally.workspace import materialize, materialize_counting
 
@@ -110,22 +111,40 @@ def learn_templates(shapes: DataFrame) -> DataFrame:
     return learned.drop("changed")
 
 
-def run_templates(lines: DataFrame) -> DataFrame:
-    """``(run_id, template, n_lines, example)``: the templates that each run printed, and how often.
+def _masked(lines: DataFrame) -> DataFrame:
+    """Lines with ``masked``, where every number is 0. That is quick and keeps a line's shape."""
+    present = lines.where(F.col("line").isNotNull())
+    return present.withColumn("masked", F.regexp_replace("line", "[0-9]+", "0"))
 
-    Null lines are ignored and redeliveries count once.
+
+def learn_messages(lines: DataFrame) -> DataFrame:
+    """``(message_id, template, example)`` for the lines that differ in more than their numbers."""
+    messages = materialize(
+        _masked(lines)
+        .groupBy(F.xxhash64("masked").alias("message_id"))
+        .agg(F.min("line").alias("example"))
+        .withColumn("shape", shape_of(F.col("example")))
+    )
+    learned = lookup_join(messages, learn_templates(messages), ["shape"], ["message_id"])
+    return measured(learned.select("message_id", "template", "example"))
+
+
+def run_templates(lines: DataFrame, messages: DataFrame | None = None) -> DataFrame:
+    """``(run_id, template, n_lines)``: the templates that each run printed, and how often.
+
+    ``messages`` come from :func:`learn_messages`, by default of the same lines. Null lines are
+    ignored and redeliveries count once. The lines themselves are shuffled as hashes only.
     """
-    shapes = materialize(
-        lines.where(F.col("line").isNotNull())
-        .select("run_id", "line_no", "line")
-        .distinct()
-        .groupBy("run_id", shape_of(F.col("line")).alias("shape"))
-        .agg(F.count(F.lit(1)).alias("n_lines"), F.min("line").alias("example"))
+    messages = learn_messages(lines) if messages is None else messages
+    printed = (
+        _masked(lines)
+        .groupBy("run_id", F.xxhash64("masked").alias("message_id"), word_of("line_no"))
+        .agg(F.bit_count(F.bit_or(bit_of("line_no"))).alias("n_lines"))
     )
     return (
-        lookup_join(shapes, learn_templates(shapes), ["shape"], ["run_id"])
+        lookup_join(printed, messages.drop("example"), ["message_id"], ["run_id", "word"])
         .groupBy("run_id", "template")
-        .agg(F.sum("n_lines").alias("n_lines"), F.min("example").alias("example"))
+        .agg(F.sum("n_lines").alias("n_lines"))
     )
 
 
@@ -136,14 +155,13 @@ def mine_log_templates(spark: SparkSession, source: str) -> DataFrame:
     lines with that word that come from this template. A template whose ``n_lines`` equals its
     ``n_runs`` is printed once per run, as a result line should be.
     """
+    lines = read_table(spark, source, "run_lines")
+    messages = learn_messages(lines)
     templates = materialize(
-        run_templates(read_table(spark, source, "run_lines"))
+        run_templates(lines, messages)
         .groupBy("template")
-        .agg(
-            F.sum("n_lines").alias("n_lines"),
-            F.count(F.lit(1)).alias("n_runs"),
-            F.min("example").alias("example"),
-        )
+        .agg(F.sum("n_lines").alias("n_lines"), F.count(F.lit(1)).alias("n_runs"))
+        .join(messages.groupBy("template").agg(F.min("example").alias("example")), "template")
     )
     words = templates.select(
         F.xxhash64("template").alias("id"),

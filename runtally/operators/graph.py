@@ -1,5 +1,7 @@
 """Following links to any depth, through cycles, in few passes."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,15 @@ def _cost_of_doubling(paths: DataFrame, depth: int) -> float:
     return per_node.agg(F.sum("joined")).first()[0] or 0.0
 
 
-def reachable(origins: DataFrame, links: DataFrame) -> DataFrame:
+def _paths_from(origins: DataFrame, paths: DataFrame) -> DataFrame:
+    return lookup_join(paths, origins.distinct(), ["origin"], spread_by=["node"], how="left_semi")
+
+
+def reachable(
+    origins: DataFrame,
+    links: DataFrame,
+    still_searching: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """``(origin, node, hops)`` for every other node that each origin can reach.
 
     ``origins`` has the column ``origin`` and ``links`` lead from ``origin`` to ``node``. ``hops``
@@ -42,9 +52,12 @@ def reachable(origins: DataFrame, links: DataFrame) -> DataFrame:
     the longest chain. So all short paths are first joined to each other, doubling their length
     per pass, for as long as their counted number stays in proportion to the graph. The search
     then goes on from the origins alone, in strides of that length.
+
+    A search for the nearest of something can end early. Before each stride, ``still_searching``
+    gets the paths so far and returns the origins that need longer ones.
     """
     links = links.where(F.col("origin") != F.col("node")).select("origin", "node").distinct()
-    steps, n_links = materialize_counting(links.withColumn("hops", F.lit(1)), F.lit(True))
+    steps, n_links = materialize_counting(links.withColumn("hops", F.lit(1)))
     budget = max(MIN_SHORTCUTS, SHORTCUTS_PER_LINK * n_links)
 
     stride, unfinished = 1, n_links
@@ -54,13 +67,14 @@ def reachable(origins: DataFrame, links: DataFrame) -> DataFrame:
         )
         steps, stride, budget = steps.union(longer), 2 * stride, budget - cost
 
-    paths = lookup_join(steps, origins.distinct(), ["origin"], spread_by=["node"], how="left_semi")
+    paths = _paths_from(origins, steps)
     if unfinished:
         paths = materialize(paths)
     depth = stride
     while unfinished:
+        wanted = _paths_from(materialize(still_searching(paths)), paths) if still_searching else paths
         longer, unfinished = materialize_counting(
-            _extensions(paths, depth, steps), F.col("hops") == depth + stride
+            _extensions(wanted, depth, steps), F.col("hops") == depth + stride
         )
         paths, depth = paths.union(longer), depth + stride
     return paths

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runtally.workspace import materialize
+
 # A key outside the HOT_KEYS most frequent ones holds less than 1/HOT_KEYS of the rows.
 HOT_KEYS = 10_000
 ROWS_PER_SLICE = 10_000
@@ -19,6 +21,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return sum(int(str(size)) for size in sizes) <= limit
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """A few rows of large tables, stored so that their real size decides on a broadcast."""
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,

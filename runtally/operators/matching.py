@@ -1,14 +1,17 @@
 """Finding the lines that contain a keyword, and the last of them in each run."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runtally.functions.text import has_keyword, trim_end
-from runtally.operators.joins import lookup_join
+from runtally.functions.text import ASCII_LOWER, ascii_lower, has_keyword, trim_end
+from runtally.operators.joins import fits_broadcast, lookup_join
+
+# Trying up to this many keywords on a line is cheaper than shuffling it.
+MAX_KEYWORDS = 64
 
 
 def keyword_filter(lines: DataFrame, keyword: str | Column, column: str = "line") -> DataFrame:
@@ -16,17 +19,18 @@ def keyword_filter(lines: DataFrame, keyword: str | Column, column: str = "line"
     return lines.where(has_keyword(F.col(column), keyword))
 
 
+def _hit_each(lines: DataFrame, tests: Mapping[str, Column]) -> DataFrame:
+    """Repeat each line for every ``keyword`` whose test it passes."""
+    found = F.array(*[F.when(test, keyword) for keyword, test in tests.items()])
+    return lines.withColumn("keyword", F.explode(found)).where(F.col("keyword").isNotNull())
+
+
 def keyword_hits(lines: DataFrame, keywords: Sequence[str], column: str = "line") -> DataFrame:
     """One row for each line and each of the keywords that it contains, in one scan."""
     tests = {keyword: has_keyword(F.col(column), keyword) for keyword in keywords}
     if not tests:
         raise ValueError("At least one keyword is required")
-    found = F.array(*[F.when(test, keyword) for keyword, test in tests.items()])
-    return (
-        lines.where(reduce(or_, tests.values()))
-        .withColumn("keyword", F.explode(found))
-        .where(F.col("keyword").isNotNull())
-    )
+    return _hit_each(lines.where(reduce(or_, tests.values())), tests)
 
 
 def last_match(
@@ -62,21 +66,43 @@ def lines_of_runs(lines: DataFrame, runs: DataFrame, how: str = "inner") -> Data
     return lookup_join(lines, runs, ["run_id"], spread_by=["line_no"], how=how)
 
 
-def result_lines(lines: DataFrame, runs: DataFrame) -> DataFrame:
-    """``(run_id, line_no, output)``: the last line that has the run's own ``keyword``, if any."""
-    keyword = F.col("keyword")
-    own = lines_of_runs(lines.select("run_id", "line_no", "line"), runs.select("run_id", keyword))
-    return (
-        keyword_filter(own, keyword)
-        .groupBy("run_id")
-        .agg(
-            F.max("line_no").alias("line_no"),
-            trim_end(F.max_by("line", "line_no")).alias("output"),
-        )
+def few_keywords(tasks: DataFrame) -> list[str]:
+    """All the keywords that tasks use, or none if there are more than ``MAX_KEYWORDS``."""
+    found = tasks.select("keyword").dropna().distinct().take(MAX_KEYWORDS + 1)
+    return sorted(row.keyword for row in found) if len(found) <= MAX_KEYWORDS else []
+
+
+def hits_of_runs(
+    lines: DataFrame, runs: DataFrame, tasks: DataFrame, any_case: bool = False
+) -> DataFrame:
+    """``(run_id, line_no, line, keyword)``, with at least every hit of a run's own ``keyword``.
+
+    Looking up each line's run would shuffle all the logs. But many tasks share few keywords, so
+    those are all tried on each line where it is read. Callers then aggregate by run and keyword
+    before they join ``runs``. Lines are only joined to runs that fit a broadcast, or if the
+    keywords are too many. ``any_case`` ignores the case of ASCII letters.
+    """
+    lines, runs = lines.select("run_id", "line_no", "line"), runs.select("run_id", "keyword")
+    keywords = [] if fits_broadcast(runs) else few_keywords(tasks)
+    if not keywords:
+        line, keyword = map(ascii_lower if any_case else F.col, ["line", "keyword"])
+        return lines_of_runs(lines, runs).where(has_keyword(line, keyword))
+    if not any_case:
+        return keyword_hits(lines, keywords)
+    folded = F.col("_folded")
+    tests = {keyword: has_keyword(folded, keyword.translate(ASCII_LOWER)) for keyword in keywords}
+    return _hit_each(lines.withColumn("_folded", ascii_lower("line")), tests).drop("_folded")
+
+
+def last_hits(hits: DataFrame) -> DataFrame:
+    """Of each run's hits of each keyword, the one with the greatest ``line_no``."""
+    return hits.groupBy("run_id", "keyword").agg(
+        F.max("line_no").alias("line_no"), F.max_by("line", "line_no").alias("line")
     )
 
 
-def with_result_line(runs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add ``output`` to runs that have a ``keyword`` and a ``status``; only successes need it."""
-    found = result_lines(lines, runs.where(F.col("status") == "success")).drop("line_no")
-    return runs.join(found, "run_id", "left").withColumn("output", F.coalesce("output", F.lit("")))
+def with_result_line(runs: DataFrame, tasks: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add ``output`` to runs with a ``keyword``: the last line that has it, trimmed, or ``''``."""
+    found = last_hits(hits_of_runs(lines, runs, tasks))
+    output = F.coalesce(trim_end("line"), F.lit("")).alias("output")
+    return runs.join(found, ["run_id", "keyword"], "left").select(*runs.columns, output)

@@ -67,7 +67,7 @@ def work_request_queue(
     while taken == requests_per_pass:
         unfinished = requests.join(ledger.read(), "request_id", "left_anti")
         oldest = unfinished.orderBy("requested_at", "request_id").limit(requests_per_pass)
-        current, taken = materialize_counting(oldest, F.lit(True))
+        current, taken = materialize_counting(oldest)
         if taken:
             counted = _count_entries(spark, current, database)
             counts.upsert(counted, newest_by("request_id", "position"))

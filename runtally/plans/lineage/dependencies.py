@@ -9,7 +9,7 @@ from runtally.operators.joins import lookup_join
 from runtally.operators.matching import with_result_line
 from runtally.operators.ordered import as_of_join
 from runtally.operators.runs import failed_runs, successful_runs
-from runtally.sources.tables import read_table
+from runtally.sources.tables import read_table, read_tables
 from runtally.workspace import materialize
 
 
@@ -25,19 +25,19 @@ def results_for_downstream(spark: SparkSession, source: str) -> DataFrame:
 
     ``source_run_id`` and ``output`` are null if there was none yet, as is always so for sensors.
     """
-    runs = read_table(spark, source, "task_runs")
+    runs, tasks, lines = read_tables(spark, source, "task_runs", "tasks", "run_lines")
     links = read_table(spark, source, "task_links").where("task_id != upstream_id").distinct()
-    needs = lookup_join(runs, links, ["task_id"], ["run_id"]).select("run_id", "upstream_id", "started_at")
-    finished = successful_runs(runs.where("ended_at IS NOT NULL"), read_table(spark, source, "tasks"))
+    needs = lookup_join(runs.select("run_id", "task_id", "started_at"), links, ["task_id"], ["run_id"])
+    finished = successful_runs(runs.where("ended_at IS NOT NULL"), tasks)
     results = materialize(
-        with_result_line(finished, read_table(spark, source, "run_lines")).select(
+        with_result_line(finished, tasks, lines).select(
             F.col("task_id").alias("upstream_id"),
             "ended_at",
             F.col("run_id").alias("source_run_id"),
             "output",
         )
     )
-    handed = as_of_join(needs, results, ["upstream_id"], "started_at", "ended_at")
+    handed = as_of_join(needs.drop("task_id"), results, ["upstream_id"], "started_at", "ended_at")
     return handed.select("run_id", "upstream_id", "source_run_id", "output")
 
 
@@ -56,27 +56,35 @@ def stuck_wait_causes(spark: SparkSession, source: str) -> DataFrame:
     """For each wait that no probe decided, the nearest upstream task that was down on its day.
 
     A task is down if its last run scheduled for that day failed. Ties go to the lowest task id.
-    Links are followed once per sensor, however many of its waits are stuck.
+    Links are followed once per sensor, and only until each of its stuck days has a cause.
     """
+    waits, pokes, runs, tasks = read_tables(spark, source, "waits", "pokes", "task_runs", "tasks")
     day = F.col("scheduled_for").cast("date").alias("day")
-    decided = read_table(spark, source, "pokes").where(poke_is_decisive()).select("wait_id").distinct()
+    decided = pokes.where(poke_is_decisive()).select("wait_id").distinct()
     stuck = materialize(
-        read_table(spark, source, "waits")
-        .join(decided, "wait_id", "left_anti")
-        .select("wait_id", F.col("task_id").alias("origin"), day)
+        waits.join(decided, "wait_id", "left_anti").select(
+            "wait_id", F.col("task_id").alias("origin"), day
+        )
     )
-    runs = read_table(spark, source, "task_runs").withColumn("day", day)
-    down = _failed_last(runs, read_table(spark, source, "tasks"), "day").select(
-        F.col("task_id").alias("node"), "day", F.col("run_id").alias("cause_run_id")
+    down = materialize(
+        _failed_last(runs.withColumn("day", day), tasks, "day").select(
+            F.col("task_id").alias("node"), "day", F.col("run_id").alias("cause_run_id")
+        )
     )
+    searches = stuck.select("origin", "day").distinct()
+    searches = lookup_join(searches, down.select("day").distinct(), ["day"], ["origin"], "left_semi")
+
+    def causes(upstream: DataFrame) -> DataFrame:
+        suspects = lookup_join(upstream, searches, ["origin"], ["node"])
+        nearest = F.min(F.struct("hops", F.col("node").alias("cause_id"), "cause_run_id"))
+        found = lookup_join(suspects, down, ["node", "day"], ["origin"])
+        return found.groupBy("origin", "day").agg(nearest.alias("cause"))
+
+    def unexplained(upstream: DataFrame) -> DataFrame:
+        return searches.join(causes(upstream), ["origin", "day"], "left_anti").select("origin")
+
     links = read_table(spark, source, "task_links").select("task_id", "upstream_id")
-    upstream = reachable(stuck.select("origin"), links.toDF("origin", "node"))
-    suspects = lookup_join(upstream, stuck.select("origin", "day").distinct(), ["origin"], ["node"])
-    causes = (
-        lookup_join(suspects, down, ["node", "day"], ["origin"])
-        .groupBy("origin", "day")
-        .agg(F.min(F.struct("hops", F.col("node").alias("cause_id"), "cause_run_id")).alias("cause"))
-    )
-    return lookup_join(stuck, causes, ["origin", "day"], ["wait_id"], "left").select(
+    upstream = reachable(searches.select("origin"), links.toDF("origin", "node"), unexplained)
+    return lookup_join(stuck, causes(upstream), ["origin", "day"], ["wait_id"], "left").select(
         "wait_id", "cause.cause_id", "cause.hops", "cause.cause_run_id"
     )

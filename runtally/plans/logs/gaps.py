@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runtally.functions.bitmaps import WORD_BITS, bit_of, place_of, word_of
 from runtally.functions.times import seconds_between
 from runtally.operators.joins import lookup_join
 from runtally.operators.matching import keyword_filter
@@ -18,19 +19,18 @@ def missing_ranges(lines: DataFrame) -> DataFrame:
     Line numbers are packed 64 to a word before the shuffle, which also absorbs copies. Only words
     that hold fewer numbers than they advance by are unpacked again.
     """
-    bit = F.expr("shiftleft(1L, CAST(line_no & 63 AS INT))")
     words = (
         lines.where("line_no >= 1")
-        .groupBy("run_id", F.shiftright("line_no", 6).alias("word"))
-        .agg(F.bit_or(bit).alias("bits"), F.max("line_no").alias("highest"))
+        .groupBy("run_id", word_of("line_no"))
+        .agg(F.bit_or(bit_of("line_no")).alias("bits"), F.max("line_no").alias("highest"))
     )
     highest = F.col("highest")
     words = running(
         words, "before", F.max, highest, ["run_id"], ["word"], number_block("word"), inclusive=False
     ).fillna(0, ["before"])
     present = F.filter(
-        F.sequence(F.shiftleft("word", 6), highest),
-        lambda number: F.bit_get("bits", number.bitwiseAND(63).cast("int")) == 1,
+        F.sequence(F.shiftleft("word", WORD_BITS), highest),
+        lambda number: F.bit_get("bits", place_of(number)) == 1,
     )
     return (
         words.where(highest - F.col("before") > F.bit_count("bits"))

@@ -72,14 +72,14 @@ def approx_frequent_messages(spark: SparkSession, source: str, *, share: float =
             F.count(F.lit(1)).alias("lines"),
         )
     )
-    merged = sketches.agg(
+    # Unlike a global aggregate, a group exists only with input, which combining sketches needs.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {_TRACKED_MESSAGES})").alias("sketch"),
         F.sum("lines").alias("lines"),
     )
     top = F.expr(f"approx_top_k_estimate(sketch, {int(2 / share)})")
     return (
-        merged.where(F.col("lines") > 0)
-        .select("lines", F.inline(top))
+        merged.select("lines", F.inline(top))
         .where(F.col("count") >= share * F.col("lines"))
         .select(F.col("item").alias("message"), F.col("count").alias("estimate"))
     )

@@ -1 +1 @@
-"""What runs of commands returned, and how they failed."""
+"""What runs of commands returned, how they failed, and whether they kept to their schedule."""

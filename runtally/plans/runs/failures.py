@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from runtally.functions.text import message_of, trim_end
 from runtally.functions.times import minute_number
+from runtally.operators.joins import lookup_join, measured
 from runtally.operators.matching import keyword_filter, last_match, lines_of_runs
 from runtally.operators.ordered import running
 from runtally.operators.runs import failed_runs, with_status
-from runtally.sources.tables import read_table
+from runtally.sources.tables import read_table, read_tables
 
 
 def _failed_runs(spark: SparkSession, source: str) -> DataFrame:
-    return failed_runs(read_table(spark, source, "task_runs"), read_table(spark, source, "tasks"))
+    return failed_runs(*read_tables(spark, source, "task_runs", "tasks"))
 
 
 def log_tails(lines: DataFrame, runs: DataFrame, length: int) -> DataFrame:
@@ -34,7 +35,7 @@ def log_tails(lines: DataFrame, runs: DataFrame, length: int) -> DataFrame:
 
 def failed_run_tails(spark: SparkSession, source: str, *, length: int = 5) -> DataFrame:
     """The last lines of each failed run, with its exit code."""
-    failed = _failed_runs(spark, source).select("run_id", "exit_code")
+    failed = measured(_failed_runs(spark, source).select("run_id", "exit_code"))
     tails = log_tails(read_table(spark, source, "run_lines"), failed, length)
     return tails.select("run_id", "line_no", "from_end", "exit_code", "line")
 
@@ -66,7 +67,7 @@ def failure_streaks(spark: SparkSession, source: str, *, min_failures: int = 3)
     success form one streak.
     """
     runs = (
-        with_status(read_table(spark, source, "task_runs"), read_table(spark, source, "tasks"))
+        with_status(*read_tables(spark, source, "task_runs", "tasks"))
         .where(F.col("status").isin("success", "failed"))
         .select("task_id", "started_at", "run_id", "exit_code")
     )
@@ -100,3 +101,32 @@ def failure_streaks(spark: SparkSession, source: str, *, min_failures: int = 3)
             F.col("recovery.started_at").alias("recovered_at"),
         )
     )
+
+
+def host_failure_rates(spark: SparkSession, source: str) -> DataFrame:
+    """Each host's failed runs against what its mix of tasks would lead one to expect.
+
+    A host that is given fragile tasks is not a bad host. So ``expected`` adds up the failure rates
+    of its runs' tasks over all hosts, and ``score`` is the excess in standard deviations, null if
+    chance plays no part. Skipped and lost runs, and those without a host, are left out.
+    """
+    runs, tasks = read_tables(spark, source, "task_runs", "tasks")
+    n_runs, failures, rate = F.col("runs"), F.col("failures"), F.col("rate")
+    per_task = (
+        with_status(runs.where("host IS NOT NULL"), tasks)
+        .where(F.col("status").isin("success", "failed"))
+        .groupBy("task_id", "host")
+        .agg(F.count(F.lit(1)).alias("runs"), F.count_if(F.col("exit_code") != 0).alias("failures"))
+    )
+    rates = per_task.groupBy("task_id").agg((F.sum(failures) / F.sum(n_runs)).alias("rate"))
+    expected, variance = F.sum(n_runs * rate), F.sum(n_runs * rate * (1 - rate))
+    return (
+        lookup_join(per_task, rates, ["task_id"], ["host"])
+        .groupBy("host")
+        .agg(
+            F.sum(n_runs).alias("runs"),
+            F.sum(failures).alias("failures"),
+            F.round(expected, 6).alias("expected"),
+            F.round(F.try_divide(F.sum(failures) - expected, F.sqrt(variance)), 6).alias("score"),
+        )
+    )

@@ -3,14 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runtally.functions.text import ascii_lower, has_keyword, trim_end
-from runtally.operators.matching import lines_of_runs, result_lines
+from runtally.functions.text import has_keyword, trim_end
+from runtally.operators.matching import hits_of_runs, with_result_line
 from runtally.operators.runs import successful_runs
-from runtally.sources.tables import read_table
-
-
-def _successful_runs(spark: SparkSession, source: str) -> DataFrame:
-    return successful_runs(read_table(spark, source, "task_runs"), read_table(spark, source, "tasks"))
+from runtally.sources.tables import read_tables
 
 
 def result_fields(spark: SparkSession, source: str) -> DataFrame:
@@ -18,7 +14,8 @@ def result_fields(spark: SparkSession, source: str) -> DataFrame:
 
     Fields are separated by spaces. If a name repeats, its last value wins.
     """
-    results = result_lines(read_table(spark, source, "run_lines"), _successful_runs(spark, source))
+    runs, tasks, lines = read_tables(spark, source, "task_runs", "tasks", "run_lines")
+    results = with_result_line(successful_runs(runs, tasks), tasks, lines)
     field, value = F.col("field"), F.col("value")
     return (
         results.select("run_id", F.posexplode(F.split("output", " ")).alias("place", "field"))
@@ -35,28 +32,24 @@ def keyword_health(spark: SparkSession, source: str) -> DataFrame:
     A run without a match still succeeds, so a wrong keyword fails silently. ``case_only`` counts
     the runs without a match that would have had one if ASCII case were ignored.
     """
-    runs = _successful_runs(spark, source).select("run_id", "task_id", "keyword")
-    lines = read_table(spark, source, "run_lines").select("run_id", "line_no", "line")
-    line, keyword = F.col("line"), F.col("keyword")
-    per_run = (
-        lines_of_runs(lines, runs)
-        .select(
-            "task_id",
-            "run_id",
-            F.when(has_keyword(line, keyword), trim_end(line)).alias("result"),
-            ascii_lower(trim_end(line)).contains(ascii_lower(keyword)).alias("in_any_case"),
-        )
-        .groupBy("run_id", "task_id")
+    runs, tasks, lines = read_tables(spark, source, "task_runs", "tasks", "run_lines")
+    runs = successful_runs(runs, tasks).select("run_id", "task_id", "keyword")
+    result, agree = F.col("result"), F.col("agree")
+    hits = (
+        hits_of_runs(lines, runs, tasks, any_case=True)
+        .withColumn("result", F.when(has_keyword(F.col("line"), F.col("keyword")), trim_end("line")))
+        .groupBy("run_id", "keyword")
+        .agg((F.min(result) == F.max(result)).alias("agree"), F.lit(True).alias("in_any_case"))
+    )
+    return (
+        runs.join(lines.select("run_id").distinct(), "run_id", "left_semi")
+        .join(hits, ["run_id", "keyword"], "left")
+        .groupBy("task_id")
         .agg(
-            (F.min("result") == F.max("result")).alias("agree"),
-            F.bool_or("in_any_case").alias("in_any_case"),
+            F.count(F.lit(1)).alias("runs"),
+            F.count_if(agree.isNull()).alias("no_match"),
+            F.count_if(agree.isNull() & F.col("in_any_case")).alias("case_only"),
+            F.count_if(agree).alias("one_value"),
+            F.count_if(~agree).alias("many_values"),
         )
     )
-    agree = F.col("agree")
-    return per_run.groupBy("task_id").agg(
-        F.count(F.lit(1)).alias("runs"),
-        F.count_if(agree.isNull()).alias("no_match"),
-        F.count_if(agree.isNull() & F.col("in_any_case")).alias("case_only"),
-        F.count_if(agree).alias("one_value"),
-        F.count_if(~agree).alias("many_values"),
-    )

@@ -5,71 +5,143 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runtally.frames import union_all
 from runtally.functions.decoding import decode_output, decode_task_output
 from runtally.functions.text import last_matching_line, split_lines
+from runtally.operators.lines import check_chunks, recut_at_line_ends
 from runtally.operators.matching import last_match, with_result_line
 from runtally.operators.runs import run_outcome, with_status, with_task
 from runtally.sinks.folders import replace_table
 from runtally.sources.log_files import WHOLE_FILE_BYTES, read_log_files
-from runtally.sources.tables import read_table
-from runtally.workspace import output_folder
+from runtally.sources.tables import read_table, read_tables
+from runtally.workspace import materialize, output_folder
 
 _RESULT_COLUMNS = ("run_id", "task_id", "exit_code", "status", "output")
 
 
 def _defined_runs(spark: SparkSession, source: str) -> DataFrame:
     """All runs with their status and their task's definition, if it still exists."""
-    tasks = read_table(spark, source, "tasks").withColumn("has_task", F.lit(True))
-    return with_status(read_table(spark, source, "task_runs"), tasks, "has_task", "keyword", "encoding")
+    runs, tasks = read_tables(spark, source, "task_runs", "tasks")
+    tasks = tasks.withColumn("has_task", F.lit(True))
+    return with_status(runs, tasks, "has_task", "keyword", "encoding")
 
 
-def _unusable_reason() -> Column:
-    return (
+def _set_aside(runs: DataFrame, folder: str, fault: Column | None = None) -> DataFrame:
+    """Store the runs that cannot have a result, with the reason, and return the others."""
+    reason = (
         F.when(F.col("task_id").isNull(), "unknown_run")
         .when(F.col("has_task").isNull(), "unknown_task")
-        .otherwise("no_keyword")
+        .when(F.col("keyword").isNull(), "no_keyword")
+        .otherwise(fault)
     )
+    unusable = runs.select("run_id", "task_id", reason.alias("reason")).where("reason IS NOT NULL")
+    replace_table(unusable, f"{folder}/set_aside")
+    return runs.where(reason.isNull())
 
 
-def _store(runs: DataFrame, results: DataFrame, folder: str) -> DataFrame:
-    """Set aside the runs without a keyword, and store and return the others' results."""
-    set_aside = runs.where(F.col("keyword").isNull()).select(
-        "run_id", "task_id", _unusable_reason().alias("reason")
-    )
-    replace_table(set_aside, f"{folder}/set_aside")
+def _store(results: DataFrame, folder: str, *columns: str) -> DataFrame:
     results = run_outcome(results, skip_codes=F.col("skip_codes"))
-    return replace_table(results.select(*_RESULT_COLUMNS), f"{folder}/results")
+    return replace_table(results.select(*_RESULT_COLUMNS, *columns), f"{folder}/results")
 
 
-def run_results_from_outputs(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """The status and result of every run whose output was captured whole, as bytes.
+def _with_content_result(runs: DataFrame) -> DataFrame:
+    """Add ``output`` from the bytes in ``content``, whose lines are searched in place.
 
-    Bad bytes become escapes and never stop the job. ``output/results`` and ``output/set_aside``,
-    for outputs without a run, a task or a keyword, are replaced. Only the outputs of successful
-    runs are decoded, and their lines are searched in place rather than spread into rows.
+    Only the bytes of successful runs are decoded.
     """
-    captured = read_table(spark, source, "run_outputs").join(
-        _defined_runs(spark, source), "run_id", "left"
-    )
     text = decode_task_output(F.col("content"), F.col("encoding"))
-    results = (
-        captured.where(F.col("keyword").isNotNull())
-        .withColumn("text", F.when(F.col("status") == "success", text))
-        .withColumn("output", last_matching_line(split_lines(F.col("text")), F.col("keyword")))
+    decoded = runs.withColumn("text", F.when(F.col("status") == "success", text))
+    output = last_matching_line(split_lines(F.col("text")), F.col("keyword"))
+    return decoded.withColumn("output", output)
+
+
+def _with_chunk_result(runs: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Add ``output`` to runs whose chunks are complete."""
+    successes = runs.where("status = 'success'").select("run_id", "status", "keyword", "encoding")
+    found = (
+        _with_content_result(recut_at_line_ends(chunks, successes))
+        .groupBy("run_id")
+        .agg(_last_found("output", "lines_before").alias("output"))
     )
-    return _store(captured, results, output_folder(spark, output, "run_results_from_outputs"))
+    return runs.join(found, "run_id", "left")
+
 
+def _last_found(match: str, position: str) -> Column:
+    """Aggregate: the match of the last piece of output that has one."""
+    return F.max_by(match, F.when(F.col(match).isNotNull(), F.col(position)))
+
+
+def run_results_from_outputs(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """The status and result of every run whose output was captured whole, as bytes.
+
+    Bad bytes become escapes and never stop the job. ``output/results`` and ``output/set_aside``,
+    for outputs without a run, a task or a keyword, are replaced.
+    """
+    folder = output_folder(spark, output, "run_results_from_outputs")
+    outputs = read_table(spark, source, "run_outputs")
+    runs = _set_aside(outputs.join(_defined_runs(spark, source), "run_id", "left"), folder)
+    return _store(_with_content_result(runs), folder)
 
-def run_results_from_lines(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+
+def run_results_from_chunks(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """The status and result of every run whose output came as pipe reads, cut anywhere.
+
+    ``output/results`` and ``output/set_aside`` are replaced. A run with incomplete chunks is set
+    aside too, since its true result may be in what was lost.
+    """
+    folder = output_folder(spark, output, "run_results_from_chunks")
+    chunks = read_table(spark, source, "output_chunks")
+    checked = materialize(check_chunks(chunks).join(_defined_runs(spark, source), "run_id", "left"))
+    return _store(_with_chunk_result(_set_aside(checked, folder, F.col("reason")), chunks), folder)
+
+
+def run_results_from_lines(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """The status and result of every run, from output that was shipped line by line.
 
     ``output/results`` and ``output/set_aside``, for runs without a task or a keyword, are replaced.
     """
-    runs = _defined_runs(spark, source)
-    results = with_result_line(
-        runs.where(F.col("keyword").isNotNull()), read_table(spark, source, "run_lines")
+    folder = output_folder(spark, output, "run_results_from_lines")
+    tasks, lines = read_tables(spark, source, "tasks", "run_lines")
+    runs = _set_aside(_defined_runs(spark, source), folder)
+    return _store(with_result_line(runs, tasks, lines), folder)
+
+
+def run_results_from_any_store(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """The status and result of every run, from wherever its output is kept most reliably.
+
+    ``store`` is ``captured`` for a whole output, else ``chunks`` for complete pipe reads, else
+    ``lines`` for shipped lines, which may have gaps. It is null if no output is known, which tells
+    a lost log from one without a result line. Tables are written as for a single store.
+    """
+    folder = output_folder(spark, output, "run_results_from_any_store")
+    tasks, outputs, chunks, lines = read_tables(
+        spark, source, "tasks", "run_outputs", "output_chunks", "run_lines"
+    )
+    runs = _set_aside(materialize(_defined_runs(spark, source)), folder)
+    captured = runs.join(outputs.where("content IS NOT NULL"), "run_id")
+    chunked = runs.join(check_chunks(chunks).where("reason IS NULL"), "run_id", "left_semi")
+    shipped = runs.join(lines.select("run_id").distinct(), "run_id", "left_semi")
+    by_preference = {
+        "captured": _with_content_result(captured),
+        "chunks": _with_chunk_result(chunked, chunks),
+        "lines": with_result_line(shipped, tasks, lines),
+    }
+    found = [
+        results.select("run_id", F.lit(rank).alias("rank"), F.lit(store).alias("store"), "output")
+        for rank, (store, results) in enumerate(by_preference.items())
+    ]
+    best = union_all(found).groupBy("run_id").agg(
+        *[F.min_by(column, "rank").alias(column) for column in ("store", "output")]
     )
-    return _store(runs, results, output_folder(spark, output, "run_results_from_lines"))
+    return _store(runs.join(best, "run_id", "left"), folder, "store")
 
 
 def results_from_log_files(
@@ -99,10 +171,7 @@ def results_from_log_files(
         .withColumn("lines", split_lines(F.col("text")))
         .select("run_id", "position", F.array_size("lines").alias("n_lines"), match.alias("match"))
         .groupBy("run_id")
-        .agg(
-            F.sum("n_lines").alias("n_lines"),
-            F.max_by("match", F.when(F.col("match").isNotNull(), F.col("position"))).alias("last_match"),
-        )
+        .agg(F.sum("n_lines").alias("n_lines"), _last_found("match", "position").alias("last_match"))
         .fillna({"n_lines": 0, "last_match": ""})
     )
     results = run_outcome(
@@ -119,9 +188,7 @@ def run_statuses(spark: SparkSession, source: str) -> DataFrame:
 
     This is what a command returns when it has no keyword, so it covers deleted tasks too.
     """
-    runs = with_task(
-        read_table(spark, source, "task_runs"), read_table(spark, source, "tasks"), "skip_codes"
-    )
-    last_lines = last_match(read_table(spark, source, "run_lines"), ["run_id"], "line_no", "")
-    classified = run_outcome(runs.join(last_lines, "run_id", "left"), skip_codes=F.col("skip_codes"))
-    return classified.select(*_RESULT_COLUMNS)
+    runs, tasks, lines = read_tables(spark, source, "task_runs", "tasks", "run_lines")
+    last_lines = last_match(lines, ["run_id"], "line_no", "")
+    runs = with_task(runs, tasks, "skip_codes").join(last_lines, "run_id", "left")
+    return run_outcome(runs, skip_codes=F.col("skip_codes")).select(*_RESULT_COLUMNS)

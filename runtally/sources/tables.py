@@ -38,6 +38,11 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return _read_as_stored(spark, source, name)
 
 
+def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
+    """Several of a source's tables, in the order of their names."""
+    return [read_table(spark, source, name) for name in names]
+
+
 def read_checked_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read a table, raising ``ValueError`` if a declared column is absent or has another type."""
     stored = dict(_read_as_stored(spark, source, name).dtypes)

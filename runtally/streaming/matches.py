@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from runtally.functions.text import has_keyword, trim_end
 from runtally.functions.times import instant, seconds_between
-from runtally.operators.matching import last_match, lines_of_runs
+from runtally.operators.matching import (
+    few_keywords,
+    keyword_hits,
+    last_hits,
+    last_match,
+    lines_of_runs,
+)
 from runtally.operators.runs import with_status
 from runtally.sinks.keyed import KeyedTable, id_shard, shards_of
 from runtally.sources.tables import read_table
@@ -101,9 +107,10 @@ def stream_run_results(
     """The command job, live: keep ``output/results`` current from lines and exit records.
 
     A run's keyword is unknown until its exit record names the task, so earlier lines wait in
-    ``output/held_lines``. Later lines are matched at once and may revise the stored result. Both
-    steps keep the highest line, so a replayed batch changes nothing. Runs without a keyword are
-    stored too, so that their lines are not held for ever, but they are not returned.
+    ``output/held_lines``: its last line for each keyword that any task uses, or all its lines if
+    the keywords are too many. Later lines are matched at once and may revise the stored result.
+    Both steps keep the highest line, so a replayed batch changes nothing. Runs without a keyword
+    are stored too, so that their lines are not held for ever, but they are not returned.
     """
     job = StreamJob(spark, source, output, "stream_run_results", pace)
     shard = id_shard("run_id")
@@ -117,14 +124,16 @@ def stream_run_results(
         touched, shards = job.stage_with_shards(
             batch.select("run_id", "task_id", "exit_code").distinct(), "touched", shard
         )
-        exited = touched.where("task_id IS NOT NULL")
-        exited = with_status(exited, read_table(spark, source, "tasks"), "keyword")
+        tasks = read_table(spark, source, "tasks")
+        exited = with_status(touched.where("task_id IS NOT NULL"), tasks, "keyword")
         runs = results.read(shards).unionByName(
             exited.drop("task_id", "skip_codes"), allowMissingColumns=True
         )
         lines = held.read(shards).unionByName(
             batch.where("line IS NOT NULL").select("run_id", "line_no", "line")
         )
+        if keywords := few_keywords(tasks):
+            lines = job.stage(last_hits(keyword_hits(lines, keywords)).drop("keyword"), "hits")
         known = runs.select("run_id", "status", "keyword").distinct()
         relevant = lines_of_runs(lines, known, "left").where(is_early | is_result)
         relevant = job.stage(relevant.select(*lines.columns, "status"), "relevant_lines")

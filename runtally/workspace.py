@@ -2,8 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -45,18 +43,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """:func:`materialize`, and count the rows that meet ``condition`` in the same pass."""
+def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and count the rows, or those that meet ``condition``, in that pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.count_if(condition).alias("rows")))
-    return stored, observation.get["rows"]
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached inside the block. The lineage stays, so a lost part is recomputed."""
-    rows = rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    counted = F.count_if(F.lit(True) if condition is None else condition).alias("rows")
+    return materialize(rows.observe(observation, counted)), observation.get["rows"]

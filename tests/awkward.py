@@ -108,6 +108,7 @@ def _runs(rng):
                 "run_id": run * 50_000 - 1,
                 "task_id": rng.choice([0, rng.randrange(27), rng.randrange(27)]) if run else 0,
                 "scheduled_for": slot,
+                "host": [None, "a", "b", "b", "c"][run % 5],
                 "attempt": rng.choice([1, 1, 2, 5]),
                 "started_at": started,
                 "ended_at": _maybe(rng, _later(rng, started)),

@@ -57,8 +57,9 @@ def create_table(spark, name, columns, rows=(), partition=None, location=None, o
 
 
 def rows_of(frame):
-    """A DataFrame's rows as tuples in a fixed order, with nulls first."""
-    return sorted(_tuples(frame.toArrow()), key=lambda row: [(v is not None, v) for v in row])
+    """The rows of a DataFrame or Arrow table as tuples in a fixed order, with nulls first."""
+    table = frame if isinstance(frame, pa.Table) else frame.toArrow()
+    return sorted(_tuples(table), key=lambda row: [(value is not None, value) for value in row])
 
 
 def query(source, sql):
