@@ -13,7 +13,7 @@ from runtally.frames import local_frame
 from runtally.functions.times import moment
 from runtally.operators.runs import with_status
 from runtally.period import FINAL_WEEK_START
-from runtally.sources.tables import read_table
+from runtally.sources.tables import read_table, read_tables
 from runtally.workspace import materialize, output_folder
 
 _FEATURES = 1 << 15
@@ -62,7 +62,7 @@ def infer_run_failure(
     The model learns from the earlier runs that have an exit code, and is saved in ``output/model``.
     ``failed`` is the known outcome, for checking it.
     """
-    runs = with_status(read_table(spark, source, "task_runs"), read_table(spark, source, "tasks")).select(
+    runs = with_status(*read_tables(spark, source, "task_runs", "tasks")).select(
         "run_id",
         F.when(F.col("status") != "unknown", F.col("status") == "failed").alias("failed"),
         ((F.col("started_at") < moment(start)) & F.col("exit_code").isNotNull()).alias("is_past"),

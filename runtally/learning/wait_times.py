@@ -10,7 +10,7 @@ from runtally.operators.joins import lookup_join
 from runtally.operators.readiness import waited_micros, with_decision
 from runtally.period import FINAL_WEEK_START
 from runtally.sinks.folders import read_folder, replace_table
-from runtally.sources.tables import read_table
+from runtally.sources.tables import read_tables
 from runtally.workspace import output_folder
 
 _MODEL = "task_id bigint, timeout_s int, level string, n_waits bigint, log_median double"
@@ -53,7 +53,8 @@ def score_waits(waits: DataFrame, path: str) -> DataFrame:
         blended = F.coalesce(trust * F.col("log_median") + (1 - trust) * estimate, estimate)
         scored = lookup_join(scored, groups, [key], ["wait_id"], "left")
         scored, estimate = scored.select(*waits.columns, blended.alias("estimate")), F.col("estimate")
-    return scored.select(*waits.columns, F.greatest(F.exp(estimate) - _OFFSET, F.lit(0.0)).alias("predicted_s"))
+    predicted = F.greatest(F.exp(estimate) - _OFFSET, F.lit(0.0))
+    return scored.select(*waits.columns, predicted.alias("predicted_s"))
 
 
 def predict_wait_time(
@@ -63,7 +64,7 @@ def predict_wait_time(
 
     The model learns from the waits that were ready before then, and is saved in ``output/model``.
     """
-    waits, pokes = read_table(spark, source, "waits"), read_table(spark, source, "pokes")
+    waits, pokes = read_tables(spark, source, "waits", "pokes")
     is_past, actual = F.col("started_at") < moment(start), waited_micros() / SECOND
     path = f"{output_folder(spark, output, 'predict_wait_time')}/model"
     past = with_decision(waits.where(is_past), pokes).withColumn("actual_s", actual)

@@ -1,10 +1,11 @@
 """Exact row counts of catalog tables.
 
-Counts read no columns. Tables are counted together, as one plan whose branches Spark runs
+Counts read no columns. Tables are counted together, in plans whose branches Spark runs
 concurrently, and only one number per table comes back.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
@@ -15,7 +16,9 @@ from runtally.frames import local_frame, union_all
 from runtally.session import concurrently, session_settings
 from runtally.sources.catalog import table_scan
 
-TABLES_PER_PLAN = 128
+# Planning time grows faster than a plan's branches, so long lists go as several plans at once.
+TABLES_PER_PLAN = 16
+PLANS_AT_ONCE = 4
 
 _SPARK_ERRORS = (PySparkException, Py4JJavaError)
 _NOT_FOUND = ("TABLE_OR_VIEW_NOT_FOUND", "SCHEMA_NOT_FOUND")
@@ -70,11 +73,11 @@ def _count(spark: SparkSession, names: Sequence[str]) -> dict[str, int | Excepti
     if isinstance(names, str):
         raise TypeError("names must be a list of table names")
     distinct = list(dict.fromkeys(names))
-    outcomes = {}
+    starts = range(0, len(distinct), TABLES_PER_PLAN)
+    groups = [distinct[start : start + TABLES_PER_PLAN] for start in starts]
     with session_settings(spark, _STRICT_READS):
-        for start in range(0, len(distinct), TABLES_PER_PLAN):
-            outcomes |= _count_group(spark, distinct[start : start + TABLES_PER_PLAN])
-    return outcomes
+        counted = concurrently(spark, partial(_count_group, spark), groups, PLANS_AT_ONCE)
+    return {name: outcome for group in counted for name, outcome in group.items()}
 
 
 def multi_table_count(spark: SparkSession, names: Sequence[str]) -> DataFrame:

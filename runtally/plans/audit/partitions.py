@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from runtally import filesystem
 from runtally.frames import local_frame, quoted, union_all
-from runtally.operators.counting import TABLES_PER_PLAN
 from runtally.session import concurrently
 from runtally.sinks.catalog import stamp_load_time
 from runtally.sinks.keyed import KeyedTable, newest_by
 from runtally.sources.catalog import describe_table, table_scan
 from runtally.workspace import materialize
 
+# The control table is updated after this many tables, which bounds the size of a plan.
+TABLES_PER_PASS = 64
+
 _KEY = ("table_name", "load_date")
 _SCHEMA = (
     "table_name string, load_date date, count bigint, insert_ts timestamp_ntz, fingerprint bigint"
@@ -91,8 +93,8 @@ def audit_partitions(
     control = KeyedTable(spark, f"{output}/partition_counts", _SCHEMA)
     names = {table: f"{database}.{quoted(table)}" for table in tables}
     tables = list(names)
-    for start in range(0, len(tables), TABLES_PER_PLAN):
-        group = tables[start : start + TABLES_PER_PLAN]
+    for start in range(0, len(tables), TABLES_PER_PASS):
+        group = tables[start : start + TABLES_PER_PASS]
         files = concurrently(spark, lambda table: _files(spark, table, names[table]), group)
         stored = control.read().where(F.col("table_name").isin(group))
         counts = _recount(spark, names, materialize(_changed_partitions(union_all(files), stored)))

@@ -7,13 +7,13 @@ from runtally.functions.decoding import bad_bytes_by_line, is_utf8
 from runtally.operators.lines import check_chunks, log_lines, recut_at_line_ends
 from runtally.operators.runs import latin1_runs, with_task
 from runtally.sinks.folders import replace_table
-from runtally.sources.tables import read_table
+from runtally.sources.tables import read_table, read_tables
 from runtally.workspace import output_folder
 
 
 def _with_encoding(spark: SparkSession, source: str, rows: DataFrame) -> DataFrame:
     """Add ``encoding`` to one row per run. It is null, meaning UTF-8, for unknown runs too."""
-    latin1 = latin1_runs(read_table(spark, source, "task_runs"), read_table(spark, source, "tasks"))
+    latin1 = latin1_runs(*read_tables(spark, source, "task_runs", "tasks"))
     return rows.join(latin1, "run_id", "left")
 
 
@@ -66,9 +66,7 @@ def undecodable_output(spark: SparkSession, source: str) -> DataFrame:
             F.regexp_instr(bad, not_break).cast("bigint").alias("first_bad_line"),
         )
     )
-    runs = with_task(
-        read_table(spark, source, "task_runs"), read_table(spark, source, "tasks"), "encoding"
-    )
+    runs = with_task(*read_tables(spark, source, "task_runs", "tasks"), "encoding")
     return (
         faults.join(runs, "run_id", "left")
         .where(~F.col("encoding").eqNullSafe("latin-1"))

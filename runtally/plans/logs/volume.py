@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from runtally.functions.text import message_of
 from runtally.operators.runs import with_task
 from runtally.sinks.folders import replace_partitions
-from runtally.sources.tables import read_table
+from runtally.sources.tables import read_table, read_tables
 from runtally.workspace import output_folder
 
 # 2**14 registers give a standard error below 1%.
@@ -42,9 +42,7 @@ def approx_distinct_lines(spark: SparkSession, source: str, output: str | None =
         .groupBy("run_id", F.col("shipped_at").cast("date").alias("day"))
         .agg(F.hll_sketch_agg(F.xxhash64("line"), _HLL_BITS).alias("sketch"))
     )
-    runs = with_task(
-        read_table(spark, source, "task_runs"), read_table(spark, source, "tasks"), "workflow"
-    )
+    runs = with_task(*read_tables(spark, source, "task_runs", "tasks"), "workflow")
     daily = (
         per_run.join(runs, "run_id", "left")
         .groupBy("workflow", "day")

@@ -12,7 +12,7 @@ from runtally.operators.ordered import running
 from runtally.operators.readiness import waited_micros, with_decision
 from runtally.period import PERIOD_END, PERIOD_START
 from runtally.plans.waits.states import waits_with_task
-from runtally.sources.tables import read_table
+from runtally.sources.tables import read_table, read_tables
 from runtally.workspace import materialize
 
 # An estimate's rank is off by at most 1/2000 of the group.
@@ -75,7 +75,7 @@ def open_waits_hourly(
     """
     n_hours = (end - start) // timedelta(hours=1)
     closed_at = F.least("decided_at", add_seconds("started_at", "timeout_s"))
-    waits = with_decision(read_table(spark, source, "waits"), read_table(spark, source, "pokes")).select(
+    waits = with_decision(*read_tables(spark, source, "waits", "pokes")).select(
         micros_between(moment(start), "started_at").alias("opens"),
         micros_between(moment(start), closed_at).alias("closes"),
     )

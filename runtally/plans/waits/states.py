@@ -14,7 +14,7 @@ from runtally.operators.readings import in_audit_order, usable_readings
 from runtally.operators.runs import with_task
 from runtally.period import PERIOD_END
 from runtally.sinks.folders import replace_table
-from runtally.sources.tables import read_table
+from runtally.sources.tables import read_table, read_tables
 from runtally.workspace import materialize, output_folder
 
 
@@ -101,9 +101,7 @@ def runs_before_ready(spark: SparkSession, source: str) -> DataFrame:
         F.count(F.lit(1)).alias("gates"),
         F.when(F.bool_and(F.col("ready_at").isNotNull()), F.max("ready_at")).alias("all_ready_at"),
     )
-    runs = with_task(
-        read_table(spark, source, "task_runs"), read_table(spark, source, "tasks"), "workflow", how="inner"
-    )
+    runs = with_task(*read_tables(spark, source, "task_runs", "tasks"), "workflow", how="inner")
     early = lookup_join(runs.select("run_id", "started_at", *slot), slots, slot, ["run_id"]).where(
         "all_ready_at IS NULL OR all_ready_at > started_at"
     )

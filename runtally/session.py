@@ -11,8 +11,6 @@ from pyspark.util import inheritable_thread_target
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-CONCURRENT_CALLS = 16
-
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -52,10 +50,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def concurrently(
-    spark: SparkSession, call: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, call: Callable[[Item], Result], items: Iterable[Item], at_once: int = 16
 ) -> list[Result]:
     """Each item's result, for calls that mostly wait for the catalog or the cluster."""
-    with ThreadPoolExecutor(CONCURRENT_CALLS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         # Spark changes a thread's properties as it runs a query, so each call needs its own copy.
         futures = [pool.submit(inheritable_thread_target(spark)(call), item) for item in items]
         return [future.result() for future in futures]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from runtally.frames import quoted
 from runtally.functions.times import instant, moment
+from runtally.operators.joins import lookup_join, measured
 from runtally.session import session_settings
 from runtally.sources.catalog import TableLayout, describe_table
 
@@ -112,7 +113,7 @@ def reload_partitions(rows: DataFrame, is_new: Column, target: str) -> None:
     layout = describe_table(rows.sparkSession, target)
     check_partition_overwrite(layout, target)
     partition = F.struct(*map(quoted, layout.partition_columns)).alias("_partition")
-    touched = rows.where(is_new).select(partition).distinct()
-    # The catalog lists every partition in one process anyway, so their values fit a broadcast.
-    reloaded = rows.select("*", partition).join(F.broadcast(touched), "_partition", "left_semi")
-    overwrite_partitions(reloaded, target)
+    columns = [quoted(name) for name in rows.columns]
+    touched = measured(rows.where(is_new).select(partition).distinct())
+    rows = rows.select("*", partition)
+    overwrite_partitions(lookup_join(rows, touched, ["_partition"], columns, "left_semi"), target)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from runtally import filesystem
 from runtally.frames import quoted
+from runtally.session import concurrently
 from runtally.sources.catalog import table_scan
 from runtally.sources.schemas import SCHEMAS
 
@@ -74,5 +75,8 @@ def stream_table(
 
 def register_tables(spark: SparkSession, source: str, names: Iterable[str]) -> None:
     """Make a source's tables available by their plain names, as views of this session."""
-    for name in names:
+
+    def register(name: str) -> None:
         read_table(spark, source, name).createOrReplaceTempView(name)
+
+    concurrently(spark, register, names)

@@ -11,7 +11,7 @@ from runtally.operators.matching import keyword_filter, lines_of_runs
 from runtally.operators.runs import with_task
 from runtally.sinks.batches import AppendTable
 from runtally.sinks.keyed import SHARDS, KeyedTable, id_shard
-from runtally.sources.tables import read_table
+from runtally.sources.tables import read_tables
 from runtally.streaming.matches import shipped_within, with_expiry
 from runtally.streaming.runner import Pace, StreamJob
 
@@ -26,10 +26,14 @@ _RATES = (
 _COUNTERS = ("n_lines", "n_warn", "n_error")
 
 
-def _run_labels(spark: SparkSession, source: str) -> DataFrame:
-    """``(run_id, task_id, workflow)``, read anew for each batch so that new runs are known."""
-    runs = read_table(spark, source, "task_runs").select("run_id", "task_id")
-    return with_task(runs, read_table(spark, source, "tasks"), "workflow")
+def _run_labels(rows: DataFrame, source: str) -> DataFrame:
+    """``(run_id, task_id, workflow)`` of the runs that a batch's ``rows`` belong to.
+
+    The tables are read anew for each batch, so that new runs are known.
+    """
+    runs, tasks = read_tables(rows.sparkSession, source, "task_runs", "tasks")
+    wanted = runs.join(rows.select("run_id").distinct(), "run_id", "left_semi")
+    return with_task(wanted.select("run_id", "task_id"), tasks, "workflow")
 
 
 def stream_keyword_alerts(
@@ -54,7 +58,7 @@ def stream_keyword_alerts(
         if shards:
             raised = alerts.read_before(batch_id, shards)
             fresh = hits.join(raised, ["run_id", "line_no"], "left_anti")
-            alerts.append(lines_of_runs(fresh, _run_labels(spark, source), "left"), batch_id)
+            alerts.append(lines_of_runs(fresh, _run_labels(hits, source), "left"), batch_id)
 
     hits = keyword_filter(job.read("run_lines"), keyword)
     job.for_each_batch(hits.select("run_id", "line_no", "logged_at", trim_end("line").alias("line")), apply)
@@ -99,7 +103,7 @@ def stream_keyword_rates(
         per_run = batch.groupBy("run_id", "hour_start").agg(*sums)
         per_run, months = job.stage_with_shards(per_run, "per_run", month)
         if months:
-            labelled = per_run.join(_run_labels(spark, source), "run_id", "left")
+            labelled = per_run.join(_run_labels(per_run, source), "run_id", "left")
             counts = labelled.groupBy("hour_start", "workflow").agg(*sums)
             hourly.upsert(counts.withColumn("last_batch", F.lit(batch_id).cast("bigint")), _add_once)
 

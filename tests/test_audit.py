@@ -41,7 +41,8 @@ def control_rows(frame):
 
 def test_each_entry_gets_a_count_and_a_status(spark, database, tables, monkeypatch):
     monkeypatch.setattr(counting, "TABLES_PER_PLAN", 4)
-    names = ["three", "broken", "THREE", f"{database}.three", "empty", "gone", "no_db.three", "a b;", "", "three"]
+    names = ["three", "broken", "THREE", f"{database}.three", "empty"]
+    names += ["gone", "no_db.three", "a b;", "", "three"]
     with session_settings(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}):
         counts = tolerant_count(spark, names)
         assert spark.conf.get("spark.sql.files.ignoreCorruptFiles") == "true"
@@ -60,12 +61,19 @@ def test_each_entry_gets_a_count_and_a_status(spark, database, tables, monkeypat
 
 
 def test_the_strict_count_names_unreadable_tables(spark, tables):
-    assert rows_of(multi_table_count(spark, ["three", "empty", "three"])) == [("empty", 0), ("three", 3), ("three", 3)]
+    counts = multi_table_count(spark, ["three", "empty", "three"])
+    assert rows_of(counts) == [("empty", 0), ("three", 3), ("three", 3)]
     assert multi_table_count(spark, []).dtypes == [("table_name", "string"), ("count", "bigint")]
     with pytest.raises(UnreadableTableError, match="'broken', 'gone'"):
         multi_table_count(spark, ["three", "broken", "gone"])
 
 
+def test_a_long_list_is_counted_in_several_plans(spark, tables, monkeypatch):
+    monkeypatch.setattr("runtally.operators.counting.TABLES_PER_PLAN", 2)
+    counts = tolerant_count(spark, ["three", "broken", "empty", "gone", "THREE"]).drop("table_name")
+    assert rows_of(counts) == [(0, "error"), (0, "missing"), (0, "ok"), (3, "ok"), (3, "ok")]
+
+
 def test_counts_see_files_added_from_outside(spark, tables):
     assert multi_table_count(spark, ["three"]).first()["count"] == 3
     spark.range(1).write.parquet(describe_table(spark, "three").location, mode="append")
@@ -135,7 +143,12 @@ def test_only_changed_partitions_are_recounted(spark, database, tmp_path):
 def test_the_queue_goes_on_after_a_stop(spark, database, tables, tmp_path, monkeypatch):
     requests = local_frame(
         spark,
-        [(1, OLD, ["three", None, "THREE", "`three`"]), (2, OLD, []), (3, OLD, ["broken", "three"]), (4, NEW, [""])],
+        [
+            (1, OLD, ["three", None, "THREE", "`three`"]),
+            (2, OLD, []),
+            (3, OLD, ["broken", "three"]),
+            (4, NEW, [""]),
+        ],
         SCHEMAS["audit_requests"],
     )
     upsert, calls = KeyedTable.upsert, []

@@ -68,7 +68,8 @@ def test_lookup_join_equals_a_plain_join(spark, as_if_large, how):
     facts = local_frame(spark, facts, "key int, row int")
     lookup = local_frame(spark, [(key % 20, key) for key in range(25)] + [(None, -1)], "key int, value int")
     assert not fits_broadcast(lookup)
-    assert rows_of(lookup_join(facts, lookup, ["key"], ["row"], how)) == rows_of(facts.join(lookup, "key", how))
+    joined = lookup_join(facts, lookup, ["key"], ["row"], how)
+    assert rows_of(joined) == rows_of(facts.join(lookup, "key", how))
 
 
 def test_lookup_join_spreads_a_hot_key_over_all_tasks(spark, as_if_large):
@@ -86,7 +87,8 @@ def test_running_sums_cross_blocks(spark, inclusive, descending):
     rng = random.Random(2)
     rows = [(key, n, rng.choice([None, None, 1, 5])) for key in "ab" for n in rng.sample(range(-40, 60), 50)]
     frame = local_frame(spark, rows, "key string, n int, value int")
-    result = running(frame, "sum", F.sum, F.col("value"), ["key"], ["n"], F.shiftright("n", 2), inclusive, descending)
+    block = F.shiftright("n", 2)
+    result = running(frame, "sum", F.sum, F.col("value"), ["key"], ["n"], block, inclusive, descending)
 
     def expected(key, n):
         sign = -1 if descending else 1
@@ -135,12 +137,14 @@ def test_neighbours_skip_gaps_and_copies(spark):
 
 def test_medians_are_exact(spark):
     rng = random.Random(4)
+    edges = [0, 5, -(2**22), 2**22 - 1, 2**22]
     groups = {
-        key: [rng.choice([0, 5, -(2**22), 2**22 - 1, 2**22, rng.randrange(-(10**8), 10**8)]) for _ in range(size)]
+        key: [rng.choice([*edges, rng.randrange(-(10**8), 10**8)]) for _ in range(size)]
         for key, size in zip([None, *range(39)], [*range(1, 39), 500, 501])
     }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]] + [(99, None)]
-    medians = median_seconds(local_frame(spark, rows, "key int, value bigint"), ["key"], F.col("value"), "median")
+    frame = local_frame(spark, rows, "key int, value bigint")
+    medians = median_seconds(frame, ["key"], F.col("value"), "median")
     assert dict(rows_of(medians)) == {key: statistics.median(values) / 1e6 for key, values in groups.items()}
 
 

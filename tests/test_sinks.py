@@ -49,7 +49,10 @@ def test_columns_are_matched_by_name(spark, database):
 def test_a_snapshot_has_at_most_the_files_asked_for(spark, database, max_files):
     target = create_table(spark, f"{database}.t", COLUMNS, SEED)
     rows = spark.range(0, 5000, 1, 8).select(F.lit("x").alias("day"), F.col("id").alias("value"))
-    tiny_files = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1", "spark.sql.files.maxRecordsPerFile": "9"}
+    tiny_files = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+        "spark.sql.files.maxRecordsPerFile": "9",
+    }
     with session_settings(spark, tiny_files):
         overwrite_snapshot(rows, target, max_files)
     assert rows_of(spark.table(target)) == [(value, "x") for value in range(5000)]
@@ -77,7 +80,8 @@ def test_other_partitions_keep_their_files(spark, database):
 def test_unsuitable_targets_are_refused(spark, database):
     whole = create_table(spark, f"{database}.whole", COLUMNS, SEED)
     parts = create_table(spark, f"{database}.parts", COLUMNS, SEED, "day")
-    static = create_table(spark, f"{database}.static", COLUMNS, SEED, "day", options="partitionOverwriteMode 'STATIC'")
+    erasing = "partitionOverwriteMode 'STATIC'"
+    static = create_table(spark, f"{database}.static", COLUMNS, SEED, "day", options=erasing)
     spark.sql(f"CREATE VIEW {database}.seen AS SELECT * FROM {whole}")
     rows = local_frame(spark, [(9, "a")], COLUMNS)
     for write, frame, target in [
@@ -95,7 +99,8 @@ def test_unsuitable_targets_are_refused(spark, database):
 
 @pytest.mark.parametrize("write", [overwrite_snapshot, overwrite_partitions])
 def test_a_failing_input_leaves_the_rows_and_the_settings(spark, database, write):
-    target = create_table(spark, f"{database}.t", COLUMNS, SEED, "day" if write is overwrite_partitions else None)
+    partition = "day" if write is overwrite_partitions else None
+    target = create_table(spark, f"{database}.t", COLUMNS, SEED, partition)
     failing = spark.range(4).select(F.expr("CAST(1 / (id - 2) AS INT) AS value"), F.lit("a").alias("day"))
     with session_settings(spark, {MODE: "static"}):
         settings = spark.conf.getAll
@@ -146,6 +151,7 @@ def _session_on(master, folder):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    assert workspace.new_folder(_session_on("yarn", "hdfs:///shared/"), "x").startswith("hdfs:///shared/runtally/x-")
+    folder = workspace.new_folder(_session_on("yarn", "hdfs:///shared/"), "x")
+    assert folder.startswith("hdfs:///shared/runtally/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(_session_on("yarn", None))

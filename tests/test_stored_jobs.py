@@ -11,7 +11,13 @@ from runtally.plans.counts.ranges import count_validity_ranges, merge_audits
 from runtally.plans.logs.loading import ingest_run_lines, merge_late_lines, merge_load
 from runtally.plans.logs.output import log_lines_from_chunks
 from runtally.plans.runs.outcomes import run_outcomes_daily
-from runtally.plans.runs.results import results_from_log_files, run_results_from_lines, run_results_from_outputs
+from runtally.plans.runs.results import (
+    results_from_log_files,
+    run_results_from_any_store,
+    run_results_from_chunks,
+    run_results_from_lines,
+    run_results_from_outputs,
+)
 from runtally.plans.waits.states import wait_readiness
 from runtally.session import session_settings
 from runtally.sources.schemas import SCHEMAS
@@ -57,10 +63,28 @@ def test_unusable_runs_are_set_aside_with_the_reason(spark, tmp_path):
     assert rows_of(stored(spark, tmp_path / "set_aside")) == reasons
     assert rows_of(run_results_from_lines(spark, source, str(tmp_path))) == [(1, 1, 0, "success", "")]
     assert rows_of(stored(spark, tmp_path / "set_aside")) == reasons[:2]
+    assert rows_of(run_results_from_chunks(spark, source, str(tmp_path))) == []
+    assert rows_of(stored(spark, tmp_path / "set_aside")) == [(1, 1, "missing_chunks")]
     assert rows_of(log_lines_from_chunks(spark, source, str(tmp_path))) == []
     assert rows_of(stored(spark, tmp_path / "incomplete_runs")) == [(1, "missing_chunks")]
 
 
+def test_the_most_reliable_store_gives_the_result(spark, tmp_path):
+    source = write_tables(
+        tmp_path,
+        tasks=[{"task_id": 1, "keyword": "R"}],
+        task_runs=[{"run_id": run, "task_id": 1, "exit_code": 0} for run in (1, 2, 3, 4)],
+        run_outputs=[{"run_id": 1, "content": b"no result"}, {"run_id": 2, "content": None}],
+        output_chunks=[
+            {"run_id": run, "chunk_no": 1, "content": b"R chunk", "is_last": run < 3} for run in (1, 2, 3)
+        ],
+        run_lines=[{"run_id": run, "line_no": 1, "line": "R line"} for run in (1, 2, 3)],
+    )
+    results = run_results_from_any_store(spark, source).select("run_id", "store", "output")
+    expected = [(1, "captured", ""), (2, "chunks", "R chunk"), (3, "lines", "R line"), (4, None, "")]
+    assert rows_of(results) == expected
+
+
 def test_only_ready_deliveries_are_recorded(spark, awkward_source, tmp_path):
     deliveries = audit_when_ready(spark, awkward_source, str(tmp_path))
     recorded = rows_of(stored(spark, tmp_path / "delivery_counts").drop("shard"))
@@ -70,12 +94,14 @@ def test_only_ready_deliveries_are_recorded(spark, awkward_source, tmp_path):
 def test_a_line_leaves_the_quarantine_once_its_run_is_known(spark, tmp_path):
     def load(name, lines, runs):
         lines = [{"run_id": run, "line_no": 1, "run_started_at": day, "line": "x "} for run, day in lines]
-        source = write_tables(tmp_path / name, run_lines=lines, task_runs=[{"run_id": r, "task_id": 7} for r in runs])
+        known = [{"run_id": run, "task_id": 7} for run in runs]
+        source = write_tables(tmp_path / name, run_lines=lines, task_runs=known)
         return rows_of(ingest_run_lines(spark, source, str(tmp_path)).select("run_id", "reason"))
 
     assert load("first", [(1, MONDAY), (2, TUESDAY)], []) == [(1, "unknown_run"), (2, "unknown_run")]
     assert load("second", [(2, TUESDAY)], [1, 2]) == [(1, "unknown_run"), (2, None)]
-    assert rows_of(stored(spark, tmp_path / "lines" / "table=clean")) == [(2, 1, 7, "x", 1, None, TUESDAY.date())]
+    clean = stored(spark, tmp_path / "lines" / "table=clean")
+    assert rows_of(clean) == [(2, 1, 7, "x", 1, None, TUESDAY.date())]
 
 
 def test_lines_of_another_schema_are_refused(spark, tmp_path):
@@ -89,7 +115,8 @@ def test_the_daily_report_keeps_days_that_it_does_not_cover(spark, tmp_path):
     def report(name, runs):
         runs = [{"run_id": 1, "task_id": 1, "scheduled_for": day, "exit_code": code} for day, code in runs]
         source = write_tables(tmp_path / name, task_runs=runs)
-        return rows_of(run_outcomes_daily(spark, source, str(tmp_path)).select("day", "n_success", "n_failed"))
+        report = run_outcomes_daily(spark, source, str(tmp_path))
+        return rows_of(report.select("day", "n_success", "n_failed"))
 
     report("first", [(MONDAY, 1), (TUESDAY, 1)])
     assert report("second", [(TUESDAY, 0)]) == [(date(2025, 3, 3), 0, 1), (date(2025, 3, 4), 1, 0)]
@@ -130,7 +157,8 @@ def test_log_files_are_read_as_raw_bytes(spark, tmp_path, whole_file_bytes):
         (tmp_path / "logs" / name).write_bytes(content)
     runs = local_frame(spark, [(1, 0), (2, 0), (3, 99), (9, 0)], "run_id bigint, exit_code int")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
-        results = results_from_log_files(runs, str(tmp_path / "logs"), "RESULT", "utf-8", [99], None, whole_file_bytes)
+        logs = str(tmp_path / "logs")
+        results = results_from_log_files(runs, logs, "RESULT", "utf-8", [99], None, whole_file_bytes)
     assert rows_of(results) == [
         (1, 5004, "RESULT 9%\rdone", 0, "success", "RESULT 9%\rdone"),
         (2, 0, "", 0, "success", ""),

@@ -70,7 +70,8 @@ def state_rows(spark, output):
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_batches_restarts_and_replays_do_not_matter(spark, tmp_path, monkeypatch, job):
     tables, streamed = awkward_tables(seed=2), STREAMS[job]
-    source = write_tables(tmp_path / "source", **{name: tables[name] for name in tables if name not in streamed})
+    static = {name: rows for name, rows in tables.items() if name not in streamed}
+    source = write_tables(tmp_path / "source", **static)
 
     def run():
         return job(spark, source, str(tmp_path / "output"))
@@ -110,7 +111,8 @@ def test_state_lasts_exactly_as_long_as_lines_can_be_timely(spark, tmp_path, job
     deliver(line(1, 1, NOON, NOON, "RESULT 1"), line(2, 1, limit, limit, "x"))
     deliver(line(1, 2, NOON, limit, "RESULT 2"))
     later = limit + 2 * allowance
-    result = deliver(line(1, 3, NOON, limit + timedelta(microseconds=1), "RESULT 3"), line(3, 1, later, later, "x"))
+    untimely = line(1, 3, NOON, limit + timedelta(microseconds=1), "RESULT 3")
+    result = deliver(untimely, line(3, 1, later, later, "x"))
     assert_matches_statement(result, job, source)
     assert state_rows(spark, output) == 1
     assert rows_of(spark.read.parquet(str(output / "untimely_lines")).select("line")) == [("RESULT 3",)]
@@ -120,7 +122,8 @@ def test_lines_appear_before_the_run_ends(spark, tmp_path):
     source = write_tables(tmp_path / "source")
 
     def deliver(number, content, is_last=False):
-        add_file(source, "output_chunks", [{"run_id": 1, "chunk_no": number, "content": content, "is_last": is_last}])
+        chunk = {"run_id": 1, "chunk_no": number, "content": content, "is_last": is_last}
+        add_file(source, "output_chunks", [chunk])
         return [text for _, _, text in rows_of(stream_log_lines(spark, source, str(tmp_path / "output")))]
 
     assert deliver(1, b"a\ncaf\xc3") == ["a"]
@@ -140,6 +143,15 @@ def test_held_lines_are_released_when_their_run_arrives(spark, tmp_path):
     assert deliver("task_runs", {"run_id": 1, "task_id": 1, "exit_code": 0}) == [(1, 0, "success", "R1")]
     assert rows_of(spark.read.parquet(str(tmp_path / "held_lines")).select("run_id")) == [(2,)]
     assert deliver("run_lines", line(1, 2, NOON, NOON, "R2")) == [(1, 0, "success", "R2")]
+    assert deliver("task_runs", {"run_id": 2, "task_id": 404, "exit_code": 0}) == [(1, 0, "success", "R2")]
+    assert spark.read.parquet(str(tmp_path / "held_lines")).isEmpty()
+
+
+def test_a_run_without_an_exit_record_holds_one_line_per_keyword(spark, tmp_path):
+    tasks = [{"task_id": 1, "keyword": "R"}, {"task_id": 2, "keyword": ""}]
+    lines = [line(1, number, NOON, NOON, "R" if number < 50 else "x") for number in range(100)]
+    stream_run_results(spark, write_tables(tmp_path / "source", tasks=tasks, run_lines=lines), str(tmp_path))
+    assert rows_of(spark.read.parquet(str(tmp_path / "held_lines")).select("line_no")) == [(49,), (99,)]
 
 
 def test_a_timeout_needs_the_clock_to_pass_the_deadline(spark, tmp_path):
@@ -165,9 +177,8 @@ def test_a_timeout_needs_the_clock_to_pass_the_deadline(spark, tmp_path):
 
 
 def test_live_counts_touch_only_changed_feeds_and_count_a_replay_once(spark, database, tmp_path, monkeypatch):
-    control = create_table(
-        spark, f"{database}.control", SCHEMAS["table_counts"], [(NOON, 7, "retired"), (NOON, 9, "a")], "table_name"
-    )
+    seed = [(NOON, 7, "retired"), (NOON, 9, "a")]
+    control = create_table(spark, f"{database}.control", SCHEMAS["table_counts"], seed, "table_name")
     source, later = write_tables(tmp_path / "source"), NOON + timedelta(days=1)
 
     def run():

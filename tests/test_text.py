@@ -53,7 +53,9 @@ def test_every_lead_byte_is_judged_like_python(spark):
     frame = local_frame(spark, enumerate(outputs), OUTPUTS)
     assert rows_of(log_lines(frame, ["run_id"])) == numbered_in_python(outputs)
     bad = rows_of(frame.select("run_id", F.length(bad_bytes_by_line(F.col("content")))))
-    assert bad == [(run, len(raw) - len(raw.decode(errors="ignore").encode())) for run, raw in enumerate(outputs)]
+    assert bad == [
+        (run, len(raw) - len(raw.decode(errors="ignore").encode())) for run, raw in enumerate(outputs)
+    ]
 
 
 def test_a_long_damaged_line_is_decoded_whole(spark):
