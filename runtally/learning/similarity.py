@@ -2,13 +2,15 @@
 
 Likeness is the Jaccard similarity of the runs' sets of messages. Most runs share their routine
 messages, so joining on messages would pair nearly every run with every other. Instead each run is
-filed under many short MinHash keys (Bawa, Condie and Ganesan, "LSH Forest", 2005). The earlier runs
-under a key are reduced to one representative, so the work grows with the runs, not with their pairs.
+filed under MinHash keys of several lengths (compare Bawa, Condie and Ganesan, "LSH Forest", 2005). The
+earlier runs under a key are reduced to one representative, so the work grows with the runs, not with
+their pairs.
 """
 
+import random
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runtally.functions.text import message_of
@@ -20,8 +22,21 @@ from runtally.period import FINAL_WEEK_START
 from runtally.sources.tables import read_tables
 from runtally.workspace import materialize
 
-_HASHES = 24
-_KEY_LENGTHS = (1, 2, 3, 4, 6, 8, 12)
+_HASHES = 64
+# How many keys a run gets of each length. Short keys find a loose likeness among few earlier runs,
+# and long keys a close one among many.
+_KEYS_BY_LENGTH = {1: 8, 2: 16, 3: 32, 4: 40, 5: 32, 6: 24, 8: 16}
+
+
+def _keys() -> Column:
+    """An array of keys, each from its own fixed draw of the hashes, so that they miss independently."""
+    draw, hashes = random.Random(0), [f"hash_{seed}" for seed in range(_HASHES)]
+    keys = [
+        f"xxhash64({', '.join(draw.sample(hashes, length))})"
+        for length, count in _KEYS_BY_LENGTH.items()
+        for _ in range(count)
+    ]
+    return F.expr(f"array({', '.join(keys)})")
 
 
 def _candidates(shared: DataFrame) -> DataFrame:
@@ -29,27 +44,22 @@ def _candidates(shared: DataFrame) -> DataFrame:
 
     Runs under one key have the same evidence of overlap, so the smallest is likely the most alike.
     """
-    signatures = shared.groupBy("run_id", "is_recent", "size").agg(
-        *[F.min(F.xxhash64(F.lit(seed), "message")).alias(f"hash_{seed}") for seed in range(_HASHES)]
+    filed = (
+        shared.withColumn("code", F.xxhash64("message"))
+        .groupBy("run_id", "is_recent", "size")
+        .agg(*[F.expr(f"min(xxhash64({seed}, code)) AS hash_{seed}") for seed in range(_HASHES)])
+        .select("run_id", "is_recent", "size", F.explode(_keys()).alias("key"))
     )
-    keys = [
-        F.xxhash64(*[f"hash_{(first + place) % _HASHES}" for place in range(length)])
-        for first in range(_HASHES)
-        for length in _KEY_LENGTHS
-    ]
-    filed = signatures.select("run_id", "is_recent", "size", F.explode(F.array(*keys)).alias("key"))
+    # One number, unlike a struct, is aggregated without sorting. The hash only breaks ties.
+    rank = F.shiftleft("size", 32) + F.hash("run_id")
     representatives = (
         filed.where("NOT is_recent")
         .groupBy("key")
-        .agg(F.min(F.struct("size", "run_id")).alias("earlier"))
+        .agg(F.min_by("run_id", rank).alias("similar_run_id"), F.min("size").alias("similar_size"))
     )
     return (
         lookup_join(filed.where("is_recent"), representatives, ["key"], ["run_id"])
-        .select(
-            "run_id",
-            F.col("earlier.run_id").alias("similar_run_id"),
-            (F.col("size") + F.col("earlier.size")).alias("sizes"),
-        )
+        .select("run_id", "similar_run_id", (F.col("size") + F.col("similar_size")).alias("sizes"))
         .distinct()
     )
 

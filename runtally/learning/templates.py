@@ -141,7 +141,7 @@ def run_templates(lines: DataFrame, messages: DataFrame | None = None) -> DataFr
         .groupBy("run_id", F.xxhash64("masked").alias("message_id"), word_of("line_no"))
         .agg(F.bit_count(F.bit_or(bit_of("line_no"))).alias("n_lines"))
     )
-    return (
+    return materialize(
         lookup_join(printed, messages.drop("example"), ["message_id"], ["run_id", "word"])
         .groupBy("run_id", "template")
         .agg(F.sum("n_lines").alias("n_lines"))

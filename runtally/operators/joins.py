@@ -1,6 +1,8 @@
 """A join that stays balanced when one key holds much of the input."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,8 +38,9 @@ def lookup_join(
     """An ``inner``, ``left`` or ``left_semi`` join in which ``facts`` may be badly skewed.
 
     ``lookup`` must have no more rows than the tables it is read from. If those are small, it is
-    broadcast. Otherwise a pass over the key columns finds the hot keys. Their facts are cut into
-    slices by the ``spread_by`` columns, and only their lookup rows are repeated for each slice.
+    broadcast. Otherwise ``facts`` is evaluated twice: a pass over its key columns finds the hot
+    keys, whose facts are then cut into slices by the ``spread_by`` columns. Only the lookup rows of
+    those keys are repeated for each slice.
 
     Later steps cannot reuse this partitioning. So they never inherit a hot key, and adaptive
     execution is free to split further what the slices leave uneven, such as a flood of copies.
@@ -56,8 +59,10 @@ def lookup_join(
         .select(*keys, needed.alias("_slices"))
     )
     slices = F.coalesce("_slices", F.lit(1))
+    # A null key matches nothing, so its facts can go anywhere.
+    has_null = reduce(or_, [F.col(key).isNull() for key in keys])
     sliced = facts.join(hot, keys, "left").withColumn(
-        "_slice", F.pmod(F.xxhash64(*spread_by), slices)
+        "_slice", F.pmod(F.xxhash64(*spread_by), F.when(has_null, MAX_SLICES).otherwise(slices))
     )
     repeated = lookup.join(hot, keys, "left").withColumn(
         "_slice", F.explode(F.sequence(F.lit(0), slices - 1))

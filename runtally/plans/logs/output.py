@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runtally.functions.decoding import bad_bytes_by_line, is_utf8
+from runtally.operators.joins import measured
 from runtally.operators.lines import check_chunks, log_lines, recut_at_line_ends
 from runtally.operators.runs import latin1_runs, with_task
 from runtally.sinks.folders import replace_table
@@ -14,7 +15,7 @@ from runtally.workspace import output_folder
 def _with_encoding(spark: SparkSession, source: str, rows: DataFrame) -> DataFrame:
     """Add ``encoding`` to one row per run. It is null, meaning UTF-8, for unknown runs too."""
     latin1 = latin1_runs(*read_tables(spark, source, "task_runs", "tasks"))
-    return rows.join(latin1, "run_id", "left")
+    return rows.join(measured(latin1), "run_id", "left")
 
 
 def captured_lines(spark: SparkSession, source: str) -> DataFrame:

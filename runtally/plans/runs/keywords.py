@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runtally.functions.text import has_keyword, trim_end
+from runtally.functions.text import trim_end
 from runtally.operators.matching import hits_of_runs, with_result_line
 from runtally.operators.runs import successful_runs
 from runtally.sources.tables import read_tables
@@ -34,12 +34,14 @@ def keyword_health(spark: SparkSession, source: str) -> DataFrame:
     """
     runs, tasks, lines = read_tables(spark, source, "task_runs", "tasks", "run_lines")
     runs = successful_runs(runs, tasks).select("run_id", "task_id", "keyword")
-    result, agree = F.col("result"), F.col("agree")
+    # Results are compared by their 64-bit hashes, so no text is sorted or shuffled.
+    trimmed, agree = trim_end("line"), F.col("agree")
+    result = F.when(trimmed.contains(F.col("keyword")), F.xxhash64(trimmed)).alias("result")
     hits = (
         hits_of_runs(lines, runs, tasks, any_case=True)
-        .withColumn("result", F.when(has_keyword(F.col("line"), F.col("keyword")), trim_end("line")))
+        .select("run_id", "keyword", result)
         .groupBy("run_id", "keyword")
-        .agg((F.min(result) == F.max(result)).alias("agree"), F.lit(True).alias("in_any_case"))
+        .agg((F.min("result") == F.max("result")).alias("agree"), F.lit(True).alias("in_any_case"))
     )
     return (
         runs.join(lines.select("run_id").distinct(), "run_id", "left_semi")

@@ -23,7 +23,7 @@ class AppendTable:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows, unless an earlier attempt has added them completely."""
         folder = f"{self._path}/batch={batch_id}"
-        if filesystem.exists(self._spark, f"{folder}/_SUCCESS"):
+        if filesystem.exists(self._spark, f"{folder}/_APPENDED"):
             return
         if self._shard is None:
             writer = rows.select(self._columns).write
@@ -31,6 +31,7 @@ class AppendTable:
             writer = rows.select(*self._columns, self._shard.alias("shard")).write
             writer = writer.partitionBy("shard").option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(folder)
+        filesystem.write_text(self._spark, f"{folder}/_APPENDED", "")
 
     def read(self) -> DataFrame:
         """All rows."""

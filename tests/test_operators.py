@@ -72,11 +72,12 @@ def test_lookup_join_equals_a_plain_join(spark, as_if_large, how):
     assert rows_of(joined) == rows_of(facts.join(lookup, "key", how))
 
 
-def test_lookup_join_spreads_a_hot_key_over_all_tasks(spark, as_if_large):
-    facts = local_frame(spark, [(0, row) for row in range(3000)], "key bigint, id int")
+@pytest.mark.parametrize(("key", "how"), [(0, "inner"), (None, "left")])
+def test_lookup_join_spreads_a_hot_key_over_all_tasks(spark, as_if_large, key, how):
+    facts = local_frame(spark, [(key, row) for row in range(3000)], "key bigint, id int")
     lookup = spark.range(10).toDF("key")
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = lookup_join(facts, lookup, ["key"], ["id"])
+        joined = lookup_join(facts, lookup, ["key"], ["id"], how)
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 3000 and max(sizes) < 750
 
