@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import re
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
@@ -28,11 +29,12 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+_MARKUP = re.compile(r":\w+:|`")
 _PARSERS = {datetime: datetime.fromisoformat, timedelta: _seconds}
 
 
 def _add_command(commands, name: str, job: Callable, run: Run) -> argparse.ArgumentParser:
-    description = inspect.getdoc(job)
+    description = _MARKUP.sub("", inspect.getdoc(job))
     parser = commands.add_parser(
         name,
         help=description.splitlines()[0].replace("%", "%%"),

@@ -7,41 +7,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runtally import filesystem
-from runtally.sinks.folders import read_folder
+from runtally.frames import local_frame
+from runtally.sinks.folders import read_folder, write_partitions
+from runtally.sinks.keyed import shard_folders
 
 
 class AppendTable:
-    """An append-only Parquet table with one partition per batch, optionally sharded below it."""
+    """An append-only Parquet table, partitioned by ``shard`` and then by ``batch``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, shard: Column | None = None):
         self._spark = spark
         self._path = path
         self._schema = schema
         self._columns = StructType.fromDDL(schema).names
-        self._shard = shard
+        self._shard = F.lit(0) if shard is None else shard
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows, unless an earlier attempt has added them completely."""
-        folder = f"{self._path}/batch={batch_id}"
-        if filesystem.exists(self._spark, f"{folder}/_APPENDED"):
-            return
-        if self._shard is None:
-            writer = rows.select(self._columns).write
-        else:
-            writer = rows.select(*self._columns, self._shard.alias("shard")).write
-            writer = writer.partitionBy("shard").option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(folder)
-        filesystem.write_text(self._spark, f"{folder}/_APPENDED", "")
+        note = f"{self._path}/_last_batch"
+        if filesystem.read_text(self._spark, note) != str(batch_id):
+            rows = rows.select(*self._columns, self._shard.alias("shard"), F.lit(batch_id).alias("batch"))
+            write_partitions(rows, self._path, "shard", "batch")
+            filesystem.write_text(self._spark, note, str(batch_id))
 
     def read(self) -> DataFrame:
         """All rows."""
         return read_folder(self._spark, self._path, self._schema)
 
     def read_before(self, batch_id: int, shards: Collection[int]) -> DataFrame:
-        """The rows that earlier batches added to some shards."""
-        rows = read_folder(self._spark, self._path, f"{self._schema}, batch bigint, shard int")
-        wanted = (F.col("batch") < batch_id) & F.col("shard").isin(list(shards))
-        return rows.where(wanted).select(self._columns)
+        """The rows that earlier batches added to some shards. No other shard is even listed."""
+        if not (folders := shard_folders(self._spark, self._path, shards)):
+            return local_frame(self._spark, [], self._schema)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
+        rows = reader.parquet(*folders)
+        return rows.where(F.col("batch") < batch_id).select(self._columns)
 
 
 class CarriedRows:

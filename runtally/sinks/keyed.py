@@ -28,6 +28,12 @@ def shards_of(rows: DataFrame, shard: Column) -> set[int]:
     return {row[0] for row in rows.select(shard).distinct().collect()}
 
 
+def shard_folders(spark: SparkSession, path: str, shards: Collection[int] | None = None) -> list[str]:
+    """The folders that a table has for some shards, by default for all."""
+    wanted = {f"shard={shard}" for shard in (range(SHARDS) if shards is None else shards)}
+    return [f"{path}/{name}" for name in sorted(wanted & filesystem.children(spark, path))]
+
+
 def store_with_shards(rows: DataFrame, shard: Column, path: str) -> tuple[DataFrame, set[int]]:
     """Compute ``rows`` once into the table at ``path``, and note their shards in the same pass."""
     seen = Observation()
@@ -70,7 +76,7 @@ class KeyedTable:
 
     def read(self, shards: Collection[int] | None = None) -> DataFrame:
         """The stored rows, or those of some shards, in which case no other shard is even listed."""
-        folders = [] if self.is_new() else self._folders(shards)
+        folders = [] if self.is_new() else shard_folders(self._spark, self._path, shards)
         if not folders:
             return local_frame(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders)
@@ -102,13 +108,8 @@ class KeyedTable:
 
     def clear_shards(self, shards: Collection[int]) -> None:
         """Leave some shards without rows."""
-        for folder in self._folders(shards):
+        for folder in shard_folders(self._spark, self._path, shards):
             empty_partition(self._spark, folder, self._schema)
 
-    def _folders(self, shards: Collection[int] | None) -> list[str]:
-        wanted = {f"shard={shard}" for shard in (range(SHARDS) if shards is None else shards)}
-        present = filesystem.children(self._spark, self._path)
-        return [f"{self._path}/{name}" for name in sorted(wanted & present)]
-
     def _publish(self, rows: DataFrame) -> None:
         write_partitions(rows, self._path, "shard")

@@ -44,6 +44,7 @@ def read_log_files(
             )
         )
     )
+    # Spark holds the listing in this process anyway; only the names are taken from it.
     listed = local_frame(spark, ([path] for path in files.inputFiles()), "path string").select(
         _piece(F.col("path"), start, start, F.lit(b""))
     )

@@ -10,6 +10,7 @@ from runtally import workspace
 from runtally.frames import local_frame
 from runtally.session import session_settings
 from runtally.sinks import keyed
+from runtally.sinks.batches import AppendTable
 from runtally.sinks.catalog import (
     align_to_table,
     overwrite_partitions,
@@ -150,6 +151,17 @@ def _session_on(master, folder):
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": folder})
 
 
+def test_a_replayed_batch_is_appended_once(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path / "table"), "id bigint", F.col("id") % 2)
+    assert table.read().isEmpty() and table.read_before(0, [0, 1]).isEmpty()
+    table.append(spark.range(0), 0)
+    table.append(spark.range(3), 1)
+    table.append(spark.range(0), 1)
+    table.append(spark.range(3, 5), 2)
+    assert rows_of(table.read()) == [(0,), (1,), (2,), (3,), (4,)]
+    assert rows_of(table.read_before(2, [0, 7])) == [(0,), (2,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     folder = workspace.new_folder(_session_on("yarn", "hdfs:///shared/"), "x")
     assert folder.startswith("hdfs:///shared/runtally/x-")
