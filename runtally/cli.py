@@ -20,6 +20,7 @@ from runtally.sources.tables import read_table
 from runtally.streaming.counts import stream_feed_counts
 from runtally.streaming.runner import Pace
 
+# The catalog table that audits write unless --control-table names another.
 DEFAULT_CONTROL_TABLE = "db.table_counts"
 
 Run = Callable[[SparkSession, argparse.Namespace], DataFrame]

@@ -1 +1 @@
-"""DataFrame transformations shared by the jobs. None of them gathers a whole key in one task."""
+"""DataFrame transformations shared by the jobs, built for keys that hold much of the input."""

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from runtally.operators import matching
 from runtally.operators.matching import with_result_line
@@ -13,6 +14,7 @@ from runtally.plans.logs.gaps import missing_ranges
 from runtally.plans.logs.search import last_keyword_lines, watch_list_hits
 from runtally.plans.runs.failures import failed_run_tails
 from runtally.plans.runs.keywords import keyword_health, result_fields
+from runtally.session import session_settings
 from runtally.sources.tables import read_table, read_tables
 from runtally.streaming.matches import stream_run_results
 from tests.support import assert_matches_statement
@@ -58,6 +60,21 @@ def test_lines_are_reduced_before_they_meet_their_runs(spark, awkward_source, as
     assert "partial_max_by" in text and not any("line#" in columns for columns in shuffled)
 
 
+def test_a_flood_of_copies_is_split_although_the_next_step_groups_it(spark, as_if_large, plan):
+    number = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    lines = spark.range(30_000).select(number.alias("run_id"), F.lit(1).alias("line_no"), "id")
+    joined = matching.lines_of_runs(lines, spark.range(30_000).toDF("run_id"))
+    totals = joined.groupBy("run_id", "line_no").agg(F.sum("id"))
+    small_tasks = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with session_settings(spark, small_tasks):
+        assert len(totals.collect()) == 20_001
+    assert "skew=true" in plan(totals)
+
+
 def test_tails_are_cut_before_the_shuffle(spark, awkward_source, plan):
     assert re.search(r"row_number\(\), 5, Partial", plan(failed_run_tails(spark, awkward_source)))
 
