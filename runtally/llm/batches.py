@@ -1,7 +1,8 @@
 """Array helpers for the operators whose tasks work on Arrow batches."""
 
+import unicodedata
 from collections.abc import Iterator
-from typing import NamedTuple
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,6 @@ ROW_BITS = 12
 HASH_BITS = 64 - ROW_BITS
 
 _BASE = 0x9E3779B97F4A7C15
-_OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]+"
 _COLUMNS_AT_ONCE = 2048
 
 
@@ -83,10 +83,23 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
 
 
+def _word_bytes(data: np.ndarray) -> np.ndarray:
+    """Which bytes of lower-case UTF-8 belong to a letter, a mark or a digit."""
+    in_word = (data >= 0x80) | (data - ord("a") < 26) | (data - ord("0") < 10)
+    leads = np.flatnonzero(data >= 0xC0)
+    lengths = 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0)
+    places = leads[:, None] + np.minimum(np.arange(4), lengths[:, None] - 1)
+    distinct, index = np.unique(data[places].view("<u4").ravel(), return_inverse=True)
+    chars = (int(packed).to_bytes(4, "little").decode(errors="ignore") for packed in distinct)
+    separates = np.array([unicodedata.category(char)[0] not in "LMN" for char in chars], bool)
+    in_word[places[separates[index]]] = False
+    return in_word
+
+
 def word_hashes(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
     """A hash for every run of letters and digits, case ignored, and each text's offset in them."""
-    data, offsets = utf8_bytes(pc.replace_substring_regex(lower_case(texts), _OTHER_SEPARATORS, " "))
-    in_word = (data >= 0x80) | (data - ord("a") < 26) | (data - ord("0") < 10)
+    data, offsets = utf8_bytes(lower_case(texts))
+    in_word = _word_bytes(data)
     goes_on = np.zeros(len(data) + 1, bool)
     goes_on[1:-1] = in_word[1:] & in_word[:-1]
     goes_on[offsets] = False
@@ -104,7 +117,8 @@ def distinct_in_rows(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray,
     return (distinct >> HASH_BITS).astype(np.int64), distinct & ((1 << HASH_BITS) - 1), counts
 
 
-class WeightedSets(NamedTuple):
+@dataclass(frozen=True)
+class WeightedSets:
     """Sets of weighted keys, end to end. Set ``i`` spans ``offsets[i]`` to ``offsets[i + 1]``."""
 
     offsets: np.ndarray

@@ -68,27 +68,33 @@ def _accepted(pairs: DataFrame, texts: DataFrame, width: int, threshold: float)
     return both.join(texts.toDF("node", "second"), "node").mapInArrow(verify, "pivot long, node long")
 
 
-def _tile_links(tiles: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Enough of each tile's links to connect all that its links connect."""
+def _spanning_links(tile: pa.Table, width: int, threshold: float) -> list[tuple[int, int]]:
+    """Enough of a tile's links to connect all that its links connect."""
+    low, high = (tile.filter(pc.equal(tile["slice"], tile[side])) for side in ("low", "high"))
+    if len(tile) < 2 or not len(low) or not len(high):
+        return []
+    one_slice = len(low) == len(tile)
+    left = shingle_sets(low["text"], width)
+    right = left if one_slice else shingle_sets(high["text"], width)
+    possible = similarity_bounds(left, right) >= threshold - _BOUND_ROUNDING
+    possible = np.tril(possible, -1) if one_slice else possible
+
+    # Each right member's group so far. The settled are one already, through their pivot.
+    groups, links = np.where(high["settled"].to_numpy(), 0, np.arange(len(right))), []
+    for i in np.flatnonzero(possible.any(axis=1)):
+        own, untried = groups[i] if one_slice else -1, np.flatnonzero(possible[i])
+        while len(untried := untried[groups[untried] != own]):
+            j, untried = untried[0], untried[1:]
+            if probability_jaccard(left.one(i), right.one(j)) >= threshold - _ROUNDING:
+                links.append((low["node"][i].as_py(), high["node"][j].as_py()))
+                groups[groups == own] = groups[j]
+                own = groups[j]
+    return links
+
 
+def _tile_links(tiles: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
-        sides = [tile.filter(pc.equal(tile["slice"], tile[side])) for side in ("low", "high")]
-        links = []
-        if len(tile) > 1 and all(sides):
-            left, right = (shingle_sets(side["text"], width) for side in sides)
-            possible = similarity_bounds(left, right) >= threshold - _BOUND_ROUNDING
-            one_slice = tile["low"][0] == tile["high"][0]
-            # Each right member's group so far. The settled are one already, through their pivot.
-            groups = np.where(sides[1]["settled"].to_numpy(), 0, np.arange(len(right)))
-            for i in range(len(left)):
-                own = groups[i] if one_slice else -1
-                untried = np.flatnonzero(possible[i, : i if one_slice else None])
-                while len(untried := untried[groups[untried] != own]):
-                    j, untried = untried[0], untried[1:]
-                    if probability_jaccard(left.one(i), right.one(j)) >= threshold - _ROUNDING:
-                        links.append((sides[0]["node"][i].as_py(), sides[1]["node"][j].as_py()))
-                        groups[groups == own] = own = groups[j]
-        ends = np.array(links, np.int64).reshape(-1, 2)
+        ends = np.array(_spanning_links(tile, width, threshold), np.int64).reshape(-1, 2)
         return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
     spread = tiles.join(texts, "node").repartition(shuffle_partitions(tiles), *buckets.TILE)

@@ -62,7 +62,8 @@ def similarity_bounds(left: WeightedSets, right: WeightedSets) -> np.ndarray:
 
     Merging all shared keys into one can only raise the similarity, and gives this value.
     """
-    a, b = batches.shared_weight(left, right), batches.shared_weight(right, left).T
+    a = batches.shared_weight(left, right)
+    b = a.T if right is left else batches.shared_weight(right, left).T
     return a * b / np.maximum(a + b - a * b, np.float32(1e-12))
 
 

@@ -6,7 +6,6 @@ much in a long document as in a short one. Spark counts the n-grams of the train
 most telling ones, and which example has which, reach the driver. Scoring is one scan, no shuffle.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,9 +19,11 @@ from runtally.llm.scratch import shuffle_partitions, store
 from runtally.llm.training import bounded_sample, descend, sigmoid, with_texts
 
 GRAM_LENGTHS = (3, 4, 5)
-# The likelihood-ratio statistic that chance exceeds once in 10,000 n-grams.
-MIN_EVIDENCE = 15.1
-PENALTY = 1.0
+# The likelihood-ratio statistic that chance exceeds once in 1,000 n-grams.
+MIN_EVIDENCE = 10.8
+# Each class is taken to have every n-gram in a further share of its examples: so many per toxic one.
+SMOOTHING = 0.1
+PENALTY = 10.0
 
 _MULTIPLIER = 0xD6E8FEB86659FD93
 _SIEVE_BITS = 20
@@ -109,13 +110,14 @@ def fit_toxicity(
 
     At most ``max_examples`` labelled documents are used, whole, and the model keeps at most
     ``max_features`` n-grams; their product bounds what the driver holds. Labels with a null, or
-    without a document, are ignored, and repeated rows count once. A null text is empty. Other
+    without a document, are ignored, and equal texts count once. A null text is empty. Other
     columns are never read. Without any toxic example, also for empty tables, every text scores
     close to 0; with nothing but toxic ones, close to 1.
     """
     labels = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
-    examples = with_texts(bounded_sample(labels, max_examples), docs)
-    examples = store(examples.repartition(shuffle_partitions(docs), "doc_id"))
+    # Copies of one text would make all its n-grams look telling.
+    examples = with_texts(bounded_sample(labels, max_examples), docs).select("text", "toxic")
+    examples = store(examples.repartition(shuffle_partitions(docs), "text", "toxic").distinct())
     n_examples, n_toxic = examples.agg(F.count(F.lit(1)), F.count_if("toxic")).first()
     n_clean = n_examples - n_toxic
     if not n_toxic or not n_clean:
@@ -123,7 +125,7 @@ def fit_toxicity(
 
     counts = _telling_grams(examples, n_toxic, n_clean, max_features)
     grams, toxic, clean = (counts[name].to_numpy() for name in ("gram", "toxic", "clean"))
-    ratios = np.log((toxic + 1) / (clean + 1)) - math.log((n_toxic + 2) / (n_clean + 2))
+    ratios = np.log((toxic + SMOOTHING) / (clean * n_toxic / n_clean + SMOOTHING))
 
     @F.arrow_udf("array<int>")
     def present(texts: pa.Array) -> pa.Array:
@@ -133,15 +135,18 @@ def fit_toxicity(
         ]
         return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *lists])
 
-    table = examples.select("doc_id", "toxic", present("text").alias("found")).toArrow()
-    table = table.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
+    order = F.xxhash64("text", "toxic").alias("order")
+    table = examples.select(order, "toxic", present("text").alias("found")).toArrow().sort_by("order")
     found = table["found"].combine_chunks()
     rows, columns = found.value_parent_indices().to_numpy(), found.flatten().to_numpy()
     target = table["toxic"].to_numpy()
+    # Toxic texts are rare, so both classes get the same total weight.
+    emphasis = np.where(target, n_clean / n_toxic, 1.0)
 
     def gradient(point: np.ndarray) -> np.ndarray:
         weights, bias = point[:-1], point[-1]
-        error = sigmoid(np.bincount(rows, (weights * ratios)[columns], n_examples) + bias) - target
+        margins = np.bincount(rows, (weights * ratios)[columns], n_examples) + bias
+        error = (sigmoid(margins) - target) * emphasis
         slope = np.bincount(columns, error[rows], len(grams)) * ratios + PENALTY * weights
         return np.append(slope, error.sum())
 
