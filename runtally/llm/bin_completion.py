@@ -84,7 +84,8 @@ def _completions(counts: np.ndarray, max_waste: int) -> Iterator[tuple[Filling,
     """
     largest = int(np.flatnonzero(counts)[-1])
     room = len(counts) - 1 - largest
-    spare = {size: count - (size == largest) for size, count in enumerate(counts[: room + 1].tolist()) if count}
+    fitting = enumerate(counts[: room + 1].tolist())
+    spare = {size: count - (size == largest) for size, count in fitting if count}
     if spare.get(room):
         # One item that fills the bin exactly dominates every other completion.
         yield tuple(Counter([largest, room]).items()), 0

@@ -46,7 +46,13 @@ def _fit(slope: float, curvature: float) -> float:
     return slope**2 / (curvature + PENALTY)
 
 
-def _grow(binned: DataFrame, features: Sequence[str], model: BoostedTrees, depth: int, rate: float) -> str | None:
+def _step(slope: float, curvature: float) -> float:
+    return max(-MAX_STEP, min(MAX_STEP, -slope / (curvature + PENALTY)))
+
+
+def _grow(
+    binned: DataFrame, features: Sequence[str], model: BoostedTrees, depth: int, rate: float
+) -> str | None:
     """The next tree, or ``None`` if no split is worth making."""
     p, n = F.col("p"), F.col("n")
     rows = binned.withColumn("p", model.probability()).withColumns(
@@ -79,11 +85,13 @@ def _grow(binned: DataFrame, features: Sequence[str], model: BoostedTrees, depth
         if not gains:
             break
 
-    steps = {node: max(-MAX_STEP, min(MAX_STEP, -slope / (curvature + PENALTY))) for node, (slope, curvature) in sums.items()}
+    steps = {node: _step(*totals) for node, totals in sums.items()}
     return _case(splits, {node: f"{rate * step!r}D" for node, step in steps.items()}) if splits else None
 
 
-def fit_trees(examples: DataFrame, features: Sequence[str], trees: int, depth: int, rate: float) -> BoostedTrees:
+def fit_trees(
+    examples: DataFrame, features: Sequence[str], trees: int, depth: int, rate: float
+) -> BoostedTrees:
     """Learn the boolean ``label`` of ``examples`` from non-null numeric columns with plain names.
 
     Boosting ends early when no split helps. Without examples of label 1 the probability is near 0.

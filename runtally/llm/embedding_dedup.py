@@ -129,7 +129,9 @@ def link_embeddings(
     rows = store(ids.groupBy("vec_id").agg(F.max("embedding").alias("embedding")))
     usable = rows.where(_is_usable(F.col("embedding"))).withColumn("content", F.xxhash64("embedding"))
     distinct, n = store_counting(
-        usable.groupBy("content", "embedding").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"))
+        usable.groupBy("content", "embedding").agg(
+            F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")
+        )
     )
     forest = Forest.plan(_mean_direction(distinct), n, threshold, recall, leaf_size, spill, seed)
     routed = store(_routed(distinct.drop("content"), forest))

@@ -47,7 +47,10 @@ def simhashes(lines: DataFrame, keys: list[str], longs: int) -> DataFrame:
     folded = F.transform("hashes", lambda value: F.shiftright(value, 65 - _MAJORITY_BIT))
     features = F.array_distinct(F.when(F.size("hashes") > _MAX_VOTES, folded).otherwise(F.col("hashes")))
     described = hashed.select(
-        *keys, F.xxhash64("hashes").alias("line"), F.size("hashes").alias("n_words"), features.alias("features")
+        *keys,
+        F.xxhash64("hashes").alias("line"),
+        F.size("hashes").alias("n_words"),
+        features.alias("features"),
     )
     n_votes = F.size("features")
     starts = F.when(n_votes > 0, F.sequence(F.lit(0), n_votes - 1, F.lit(_WORDS_AT_ONCE)))
@@ -79,7 +82,8 @@ def simhashes(lines: DataFrame, keys: list[str], longs: int) -> DataFrame:
         return F.shiftleft(F.shiftright(carried, _MAJORITY_BIT).bitwiseAND(_LANES), bit)
 
     parts = [reduce(Column.bitwiseOR, [majority(part, bit) for bit in range(16)]) for part in range(longs)]
-    voted = chunks.withColumns(hashes).withColumns(nibbles).groupBy(*named).agg(F.array(*parts).alias("simhash"))
+    counted = chunks.withColumns(hashes).withColumns(nibbles)
+    voted = counted.groupBy(*named).agg(F.array(*parts).alias("simhash"))
     return voted.drop("n_votes")
 
 
@@ -89,14 +93,15 @@ def _block_members(lines: DataFrame, blocks: int, block_bits: int) -> DataFrame:
         bits = F.shiftleft(F.shiftrightunsigned(F.get("simhash", part), shift), 64 - block_bits)
         return F.xxhash64(F.lit(block), bits)
 
-    return lines.select(F.explode(F.array(*map(key, range(blocks)))).alias("bucket"), F.col("line").alias("node"))
+    keys = F.array(*map(key, range(blocks)))
+    return lines.select(F.explode(keys).alias("bucket"), F.col("line").alias("node"))
 
 
 def _join_in_place(corpus: DataFrame, per_row: DataFrame, how: str) -> DataFrame:
     """Join the corpus with a table by stored row, shuffling only that table."""
     other = per_row.withColumnsRenamed({"doc": "other_doc", "row": "other_row"}).hint("shuffle_hash")
     # Spark uses the buckets only if their key is the whole join key, so the row is matched by a range.
-    same_row = (F.col("doc") == F.col("other_doc")) & F.col("row").between(F.col("other_row"), F.col("other_row"))
+    same_row = F.expr("doc = other_doc AND row >= other_row AND row <= other_row")
     return corpus.join(other, same_row, how)
 
 
@@ -134,7 +139,8 @@ def _links(corpus: DataFrame, distinct: DataFrame, members: DataFrame, similarit
         .select("pivot", "node")
     )
 
-    tiles = store(buckets.outlier_tiles(members, accepted, F.lit(1 / LINES_PER_SLICE)).join(spellings, "node"))
+    tiles = buckets.outlier_tiles(members, accepted, F.lit(1 / LINES_PER_SLICE))
+    tiles = store(tiles.join(spellings, "node"))
     low, high, own = F.col("low"), F.col("high"), F.col("slice")
     left = tiles.where(own == low).select(*buckets.TILE, "node", "spelling")
     right = tiles.where(own == high).select(*buckets.TILE, "node", "spelling")

@@ -43,7 +43,8 @@ def _sketches(docs: DataFrame, width: int, bands: int, band_size: int) -> DataFr
                     keys = batches.mix((keys << 32) ^ keys ^ registers[:, :, register])
                 weights = sets.weights.astype(np.float32).view(np.uint32)
                 content = np.add.reduceat(batches.mix(batches.mix(sets.keys) + weights), sets.offsets[:-1])
-                lists = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * bands, keys.view(np.int64).ravel())
+                offsets = np.arange(len(texts) + 1) * bands
+                lists = pa.ListArray.from_arrays(offsets, keys.view(np.int64).ravel())
                 columns = [ids[: len(texts)], pc.binary_length(texts), content.view(np.int64), lists]
                 yield pa.record_batch(columns, ["doc_id", "n_bytes", "content", "bands"])
                 ids = ids[len(texts) :]
@@ -60,7 +61,8 @@ def _accepted(pairs: DataFrame, texts: DataFrame, width: int, threshold: float)
             for rows in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(np.cumsum(sizes) >> 21)) + 1):
                 part = batch.take(rows)
                 left, right = shingle_sets(part["first"], width), shingle_sets(part["second"], width)
-                similarity = np.array([probability_jaccard(left.one(i), right.one(i)) for i in range(len(part))])
+                exact = (probability_jaccard(left.one(i), right.one(i)) for i in range(len(part)))
+                similarity = np.fromiter(exact, float)
                 yield part.select(["pivot", "node"]).filter(similarity >= threshold - _ROUNDING)
 
     # The join with the pivots comes first: the second shuffle then spreads a hot pivot's pairs.
@@ -120,7 +122,9 @@ def near_duplicates(
     identity = ["content", F.xxhash64("bands").alias("signature")]
     classes = store(
         sketches.groupBy("content", "bands").agg(
-            F.min("doc_id").alias("node"), F.min("n_bytes").alias("n_bytes"), F.count(F.lit(1)).alias("copies")
+            F.min("doc_id").alias("node"),
+            F.min("n_bytes").alias("n_bytes"),
+            F.count(F.lit(1)).alias("copies"),
         )
     )
     copied = classes.where(F.col("copies") > 1).select("node", *identity)

@@ -17,7 +17,9 @@ from runtally.llm import bin_completion
 from runtally.llm.scratch import store
 from runtally.operators.ordered import running
 
-_SLOT_SCHEMA = "length long, first_rank long, end_rank long, first_sequence long, per_sequence long, base long"
+_SLOT_SCHEMA = (
+    "length long, first_rank long, end_rank long, first_sequence long, per_sequence long, base long"
+)
 
 
 def _slots(packing: bin_completion.Packing) -> list[tuple[int, ...]]:
@@ -26,7 +28,8 @@ def _slots(packing: bin_completion.Packing) -> list[tuple[int, ...]]:
     for filling, sequences in packing:
         base = 0
         for length, count in filling:
-            slots.append((length, taken[length], taken[length] + count * sequences, first_sequence, count, base))
+            ranks = taken[length], taken[length] + count * sequences
+            slots.append((length, *ranks, first_sequence, count, base))
             taken[length] += count * sequences
             base += count * length
         first_sequence += sequences
@@ -61,7 +64,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, max_steps: int = 20_000) -> Da
     block = F.pmod("draw", F.lit(math.isqrt(max(histogram.values(), default=1))))
     ranked = running(rows, "rank", F.sum, F.lit(1), ["length"], ["draw"], block)
     place = F.col("rank") - 1 - F.col("first_rank")
-    placed = ranked.join(F.broadcast(slots), "length").where((place >= 0) & (F.col("rank") <= F.col("end_rank")))
+    placed = ranked.join(F.broadcast(slots), "length").where("rank > first_rank AND rank <= end_rank")
     return placed.withColumn("place", place).selectExpr(
         "piece.*",
         "first_sequence + place DIV per_sequence AS sequence_id",

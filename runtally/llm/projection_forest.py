@@ -41,7 +41,14 @@ class Forest:
 
     @classmethod
     def plan(
-        cls, centre: np.ndarray, n: int, threshold: float, recall: float, leaf_size: int, spill: float, seed: int
+        cls,
+        centre: np.ndarray,
+        n: int,
+        threshold: float,
+        recall: float,
+        leaf_size: int,
+        spill: float,
+        seed: int,
     ) -> "Forest":
         """The cheapest forest in which ``n`` unit vectors' links share a leaf with chance ``recall``.
 

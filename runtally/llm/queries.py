@@ -86,8 +86,10 @@ def archived_pages(spark: SparkSession, source: str, output: str | None = None)
             "response.digest",
         )
     )
-    holders = captures.where(F.col("record_type") == "response").select("capture_id", "page_id", "bytes", "digest")
-    return captures.join(holders.toDF("holder", "holder_page", "payload_bytes", "payload_digest"), "holder", "left").select(
+    holders = captures.where(F.col("record_type") == "response").selectExpr(
+        "capture_id AS holder", "page_id AS holder_page", "bytes AS payload_bytes", "digest AS payload_digest"
+    )
+    return captures.join(holders, "holder", "left").select(
         "page_id",
         "payload_bytes",
         "payload_digest",
@@ -100,7 +102,9 @@ def contaminated_documents(spark: SparkSession, source: str) -> DataFrame:
     """For every document, whether it overlaps the benchmark, in how many items and windows."""
     docs = read_table(spark, source, "documents")
     overlaps = find_overlaps(docs, read_table(spark, source, "benchmark"))
-    totals = overlaps.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_items"), F.sum("n_windows").alias("n_windows"))
+    totals = overlaps.groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("n_items"), F.sum("n_windows").alias("n_windows")
+    )
     counted = docs.select("doc_id").join(totals, "doc_id", "left").fillna(0, ["n_items", "n_windows"])
     return counted.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "n_windows")
 
@@ -110,7 +114,8 @@ def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     docs = read_table(spark, source, "documents")
     grouped = docs.select("doc_id").join(near_duplicates(docs), "doc_id", "left")
     component = F.coalesce("component_id", "doc_id")
-    return grouped.select("doc_id", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+    is_kept = component == F.col("doc_id")
+    return grouped.select("doc_id", component.alias("component_id"), is_kept.alias("kept"))
 
 
 def document_licenses(spark: SparkSession, source: str) -> DataFrame:

@@ -34,7 +34,8 @@ def with_texts(examples: DataFrame, docs: DataFrame) -> DataFrame:
     Examples without a document are left out. If rows share an id, the greatest text stands for them.
     """
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    return texts.join(F.broadcast(examples), "doc_id").groupBy(*examples.columns).agg(F.max("text").alias("text"))
+    found = texts.join(F.broadcast(examples), "doc_id")
+    return found.groupBy(*examples.columns).agg(F.max("text").alias("text"))
 
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:

@@ -76,7 +76,12 @@ def _lexical_features() -> dict[str, Column]:
 def _described(urls: DataFrame, *carried: str) -> DataFrame:
     """``carried``, the parts of ``url``, its suffixes and its lexical features."""
     url = text_or_empty("url")
-    parts = [url.alias("url"), host_of(url).alias("host"), _part(url, 2).alias("path"), _part(url, 3).alias("query")]
+    parts = [
+        url.alias("url"),
+        host_of(url).alias("host"),
+        _part(url, 2).alias("path"),
+        _part(url, 3).alias("query"),
+    ]
     suffixes = {
         "top_level": F.substring_index("host", ".", -1),
         "domain": F.substring_index("host", ".", -2),
@@ -92,7 +97,8 @@ def _with_statistics(described: DataFrame, statistics: DataFrame, base_rate: flo
         n, blocked = F.coalesce("n", F.lit(0)), F.coalesce("blocked", F.lit(0))
         described = (
             described.join(F.broadcast(known), kind, "left")
-            .withColumns({f"{kind}_count": n, f"{kind}_rate": (blocked + SMOOTHING * base_rate) / (n + SMOOTHING)})
+            .withColumn(f"{kind}_count", n)
+            .withColumn(f"{kind}_rate", (blocked + SMOOTHING * base_rate) / (n + SMOOTHING))
             .drop("n", "blocked")
         )
     return described
@@ -148,7 +154,9 @@ def _longest_fitting(rules: Sequence[Rule]) -> Column:
     return found
 
 
-def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), threshold: float = 0.5) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), threshold: float = 0.5
+) -> DataFrame:
     """``(page_id, host, path, rule, verdict, score)`` for each row of ``pages`` (``page_id``, ``url``).
 
     ``score`` is the model's probability that the URL should be blocked. The longest rule that fits

@@ -20,6 +20,7 @@ RECORD_SCHEMA = (
     "target_uri string, date string, http_header string, payload binary"
 )
 
+_RESPONSES = ("response", "revisit", "resource")
 _BATCH_BYTES = 4 << 20
 _DAMAGED = (None, "damaged", [], None, None, None, None, None)
 
@@ -105,11 +106,11 @@ def _attachments(records: DataFrame) -> DataFrame:
     """``(id, capture_id)`` for the records that lead to a response in one or two steps."""
     ties = records.select("id", "is_response", F.explode("concurrent_to").alias("other"))
     responses = records.where("is_response").select(F.col("id").alias("other"))
-    named_by_response = ties.where("is_response").select(F.col("other").alias("id"), F.col("id").alias("other"))
-    ties = ties.where(~F.col("is_response")).drop("is_response")
-    direct = store(ties.join(responses, "other", "left_semi").union(named_by_response.select("other", "id")))
-    direct = direct.select("id", F.col("other").alias("capture_id"))
-    indirect = ties.join(direct.toDF("other", "capture_id"), "other").select("id", "capture_id")
+    onward = ties.where(~F.col("is_response")).select("id", "other")
+    naming_one = onward.join(responses, "other", "left_semi").select("id", F.col("other").alias("capture_id"))
+    named_by_one = ties.where("is_response").select("other", "id")
+    direct = store(naming_one.union(named_by_one))
+    indirect = onward.join(direct.toDF("other", "capture_id"), "other").select("id", "capture_id")
     steps = direct.withColumn("steps", F.lit(1)).union(indirect.withColumn("steps", F.lit(2)))
     return steps.groupBy("id").agg(F.min(F.struct("steps", "capture_id"))["capture_id"].alias("capture_id"))
 
@@ -128,20 +129,20 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     the greatest counts. Records of other types or without an id are left out, and an empty table
     gives no rows.
     """
-    kind = F.col("record_type")
-    is_response = kind.isin("response", "revisit", "resource")
     columns = ["record_id", *[name for name in records.columns if name != "record_id"]]
-    relevant = records.where(F.col("record_id").isNotNull() & (is_response | kind.isin("request", "metadata")))
+    is_wanted = F.col("record_type").isin(*_RESPONSES, "request", "metadata")
     unique = store(
-        relevant.select(F.col("record_id").alias("id"), F.struct(*map(quoted, columns)).alias("record"))
+        records.where(F.col("record_id").isNotNull() & is_wanted)
+        .select(F.col("record_id").alias("id"), F.struct(*map(quoted, columns)).alias("record"))
         .groupBy("id")
         .agg(F.max("record").alias("record"))
     )
     kind = F.col("record.record_type")
-    unique = unique.withColumn("is_response", kind.isin("response", "revisit", "resource"))
+    unique = unique.withColumn("is_response", kind.isin(*_RESPONSES))
     attachments = _attachments(unique.select("id", "is_response", "record.concurrent_to"))
     own_id = F.when(F.col("is_response"), F.col("id"))
-    placed = unique.join(attachments, "id", "left").withColumn("capture_id", F.coalesce(own_id, "capture_id", "id"))
+    capture_id = F.coalesce(own_id, "capture_id", "id")
+    placed = unique.join(attachments, "id", "left").withColumn("capture_id", capture_id)
 
     def listed(record_type: str) -> Column:
         return F.sort_array(F.collect_list(F.when(kind == record_type, F.col("record"))))

@@ -22,7 +22,8 @@ def _header(*lines: str | tuple[str, Column | str]) -> Column:
 
 def _record_id(capture: Column, role: int) -> Column:
     """A UUID of version 8 from a capture's hash, so a rerun or a retried task writes the same ids."""
-    parts = [F.substring(capture, start, length) for start, length in ((1, 8), (9, 4), (13, 3), (16, 3), (19, 11))]
+    spans = (1, 8), (9, 4), (13, 3), (16, 3), (19, 11)
+    parts = [F.substring(capture, start, length) for start, length in spans]
     return F.format_string(f"<urn:uuid:%s-%s-8%s-8%s-%s{role}>", *parts)
 
 
@@ -31,7 +32,8 @@ def _described(pages: DataFrame) -> DataFrame:
     uri = F.regexp_replace(F.coalesce("url", F.lit(_UNKNOWN_URI)), r"[\x00-\x20\x7F]", "%20")
     rows = pages.select("page_id", uri.alias("uri"), text_or_empty("html").alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload"))
-    return rows.withColumn("capture", F.sha1(F.concat_ws(" ", F.col("page_id").cast("string"), "uri", "digest")))
+    identity = F.concat_ws(" ", F.col("page_id").cast("string"), "uri", "digest")
+    return rows.withColumn("capture", F.sha1(identity))
 
 
 def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
@@ -41,7 +43,8 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     originals = large.groupBy("digest").agg(latest, F.count(F.lit(1)).alias("copies"))
     copies = large.join(store(originals.where(F.col("copies") > 1)), "digest")
     revisits = copies.where(F.col("capture") != F.col("latest.capture"))
-    return store(revisits.select("capture", "latest.capture", "latest.uri").toDF("capture", "original", "original_uri").distinct())
+    named = revisits.selectExpr("capture", "latest.capture AS original", "latest.uri AS original_uri")
+    return store(named.distinct())
 
 
 def _transaction(date: str) -> Column:
@@ -64,7 +67,9 @@ def _transaction(date: str) -> Column:
     host, target = (F.regexp_extract(uri, "://([^/?#]*)/?([^#]*)", group) for group in (1, 2))
     request = _header(F.concat(F.lit("GET /"), target, F.lit(" HTTP/1.1")), ("Host", host))
     status = _header(
-        "HTTP/1.1 200 OK", ("Content-Type", "text/html; charset=utf-8"), ("Content-Length", F.octet_length("payload"))
+        "HTTP/1.1 200 OK",
+        ("Content-Type", "text/html; charset=utf-8"),
+        ("Content-Length", F.octet_length("payload")),
     )
     metadata = F.concat_ws("", F.concat(F.lit("page-id: "), F.col("page_id").cast("string"), F.lit(_CRLF)))
     concurrent = ("WARC-Concurrent-To", _record_id(capture, 0))
@@ -108,4 +113,5 @@ def write_archives(
     described = _described(pages)
     joined = described.join(_revisits(described, min_revisit_bytes), "capture", "left")
     options = {"zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": pages_per_file}
-    joined.select(_transaction(date)).write.options(**options).text(folder, compression="gzip", lineSep=2 * _CRLF)
+    writer = joined.select(_transaction(date)).write.options(**options)
+    writer.text(folder, compression="gzip", lineSep=2 * _CRLF)

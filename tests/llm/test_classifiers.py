@@ -12,7 +12,7 @@ from runtally.llm.training import bounded_sample, is_held_out
 from tests.llm.support import documents, prose
 from tests.support import rows_of
 
-ODD_ROWS = [(900, None), (901, ""), (902, "é"), (903, prose(0, 300_000)), (904, "twice"), (904, "twice"), (None, "x")]
+ODD_ROWS = [(900, None), (901, ""), (902, "é"), (903, prose(0, 300_000)), *[(904, "twice")] * 2, (None, "x")]
 
 
 def scores(model, docs):

@@ -45,11 +45,13 @@ def test_overlaps_are_those_of_trying_every_alignment(spark):
     for n in range(120):
         item = draw.choice(items)[1]
         passage = edited(item, draw.sample(range(item.count(" ") + 1), draw.randint(0, 4)))
-        texts.append(f"{prose(100 + n, draw.choice((0, 9)))} {passage.title()}. {prose(300 + n, draw.choice((0, 4)))}")
+        before, after = prose(100 + n, draw.choice((0, 9))), prose(300 + n, draw.choice((0, 4)))
+        texts.append(f"{before} {passage.title()}. {after}")
     docs = list(enumerate(texts))
     expected = sorted(overlaps(docs, items))
     assert 30 < len(expected) < 100
-    assert rows_of(find_overlaps(documents(spark, docs), benchmark(spark, items), seeds_per_pass=50)) == expected
+    found = find_overlaps(documents(spark, docs), benchmark(spark, items), seeds_per_pass=50)
+    assert rows_of(found) == expected
 
 
 def test_odd_rows_and_empty_tables(spark):

@@ -44,7 +44,7 @@ def test_links_and_groups_are_those_of_comparing_all_pairs(spark, monkeypatch):
 
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
-    rows = [*enumerate(unusable * 2), (20, [1.0, 2.0]), (20, [1.0, 2.0]), (21, [1e300, 2e300]), (22, [1.0, 2.0])]
+    rows = [*enumerate(unusable * 2), *[(20, [1.0, 2.0])] * 2, (21, [1e300, 2e300]), (22, [1.0, 2.0])]
     rows += [(23, [1.0, 2.0, 0.0]), (24, [-1.0, -2.0]), (None, [1.0, 2.0])]
     result = link_embeddings(with_clashing_columns(local_frame(spark, rows, SCHEMA)))
     alone = [(row, 0, row) for row in [*range(12), 23, 24]]

@@ -40,12 +40,13 @@ def test_lines_are_removed_as_by_comparing_all_pairs(spark, monkeypatch):
     # The same words backwards have the same fingerprint but are not similar.
     backwards = " ".join(reversed(base.split()))
     lines = [edited(base, {n, 2 * n}, f"a{n}") for n in range(14)] + [base, base.upper() + "!", other]
-    lines += [edited(backwards, {n}, f"b{n}") for n in range(8)] + [edited(other, set(range(0, 30, 3))), "Hi", "hi."]
+    lines += [edited(backwards, {n}, f"b{n}") for n in range(8)]
+    lines += [edited(other, set(range(0, 30, 3))), "Hi", "hi."]
     texts = ["\n".join([*lines[start::7], prose(100 + start, 12)]) for start in range(7)]
 
     distinct = sorted({tuple(words(line)) for text in texts for line in text.split("\n")})
     blocks = {
-        line: {(part, shift, value >> shift & 0xFFFF) for part, value in enumerate(parts) for shift in range(0, 64, 16)}
+        line: {(n, bit, value >> bit & 0xFFFF) for n, value in enumerate(parts) for bit in (0, 16, 32, 48)}
         for line, parts in fingerprints(spark, distinct).items()
     }
     links = [
@@ -69,8 +70,9 @@ def test_lines_are_removed_as_by_comparing_all_pairs(spark, monkeypatch):
 
 def test_odd_rows_and_an_unshuffled_rewrite(spark, capsys):
     huge = " ".join(f"w{n}" for n in range(40_000))
-    rows = [(1, None), (2, ""), (3, "\n--\n--\nsame\nSame\n"), (4, "twice"), (4, "twice"), (None, "same\nown")]
-    docs = documents(spark, [*rows, (5, huge), (6, f"{huge}.\nend")]).withColumn("lines_removed", F.lit("old"))
+    rows = [(1, None), (2, ""), (3, "\n--\n--\nsame\nSame\n"), *[(4, "twice")] * 2, (None, "same\nown")]
+    rows += [(5, huge), (6, f"{huge}.\nend")]
+    docs = documents(spark, rows).withColumn("lines_removed", F.lit("old"))
     result = drop_repeated_lines(docs)
     assert result.columns == docs.columns
     assert rows_of(result.select(*CLASHING).distinct()) == [CLASHING]

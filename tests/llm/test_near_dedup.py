@@ -22,12 +22,13 @@ def weighted_shingles(text):
 def similarity(x, y):
     """The definition of probability Jaccard similarity, term by term."""
     both = x.keys() | y.keys()
-    return sum(1 / sum(max(x.get(j, 0) / x[i], y.get(j, 0) / y[i]) for j in both) for i in x.keys() & y.keys())
+    shared = x.keys() & y.keys()
+    return sum(1 / sum(max(x.get(j, 0) / x[i], y.get(j, 0) / y[i]) for j in both) for i in shared)
 
 
 def test_similarity_its_bound_and_its_estimate():
     a, b, c = prose(1, 30), prose(2, 12), prose(3, 20)
-    texts = [f"{a} {b} {b} {b} {c}", f"{a} {a} {b}", f"{c} “{b.upper()}” — {c}", a, "two words", "Two, words!"]
+    texts = [f"{a} {b} {b} {b} {c}", f"{a} {a} {b}", f"{c} “{b.upper()}” — {c}", a, "one two", "One, two!"]
     sets = shingle_sets(pa.array(texts), 5)
     registers, bounds = signatures(sets, 4096), similarity_bounds(sets, sets)
     for i, j in combinations(range(len(texts)), 2):

@@ -28,7 +28,8 @@ def tokenizer_file(name=TOKENIZER):
 
 @cache
 def encoders(name):
-    return Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8")), Tokenizer.from_file(tokenizer_file(name))
+    path = tokenizer_file(name)
+    return Encoder(Path(path).read_text(encoding="utf-8")), Tokenizer.from_file(path)
 
 
 def fewest_bins(sizes, capacity):
@@ -109,7 +110,8 @@ def test_sequences_decode_to_their_documents(spark):
     decoded = {}
     for sequence in assemble_sequences(pack_pieces(with_clashing_columns(pieces), 128)).collect():
         parts = np.split(np.frombuffer(sequence.ids, "<u4"), sequence.offsets[1:])
-        decoded |= {doc_id: encoders(TOKENIZER)[1].decode(ids.tolist()) for doc_id, ids in zip(sequence.doc_ids, parts)}
+        for doc_id, ids in zip(sequence.doc_ids, parts):
+            decoded[doc_id] = encoders(TOKENIZER)[1].decode(ids.tolist())
     assert decoded == dict(enumerate(texts))
 
 

@@ -15,7 +15,7 @@ def source(spark, tmp_path):
         docs = local_frame(spark, [(text, doc_id, None, len(text or "")) for doc_id, text in rows], DOCUMENTS)
         tables = {
             "documents": with_clashing_columns(docs),
-            "labels": local_frame(spark, [(n, int(n % 4 == 0)) for n in range(80)], "doc_id bigint, toxic int"),
+            "labels": spark.range(80).selectExpr("id AS doc_id", "INT(id % 4 = 0) AS toxic"),
             "benchmark": local_frame(spark, [(1, ITEM)], "item_id bigint, text string"),
         }
         for name, table in tables.items():
@@ -36,15 +36,21 @@ def test_each_stage_removes_what_was_planted_for_it(spark, source, tmp_path):
     manifest = corpus_pipeline.run(spark, source([*texts.items(), (3, texts[3])]), str(tmp_path / "output"))
 
     columns = spark.read.parquet(str(tmp_path / "documents.parquet")).dtypes
-    gone = {"toxicity": set(range(0, 100, 4)), "line_dedup": {100}, "near_dedup": {103, 106}, "decontamination": {104}}
+    gone = {
+        "toxicity": set(range(0, 100, 4)),
+        "line_dedup": {100},
+        "near_dedup": {103, 106},
+        "decontamination": {104},
+    }
     remaining = set(texts)
     for name, _ in corpus_pipeline.STAGES[:-1]:
         kept = spark.read.parquet(str(tmp_path / "output" / name))
         remaining -= gone[name]
         assert kept.dtypes == columns
         assert {doc_id for doc_id, in rows_of(kept.select("doc_id"))} == remaining
-    assert rows_of(kept.where("doc_id = 101").select("text", "n_chars")) == [(prose(101, 9), len(prose(101, 9)))]
-    assert rows_of(manifest.where("piece = 0").select("doc_id")) == [(doc_id,) for doc_id in sorted(remaining)]
+    own_line = prose(101, 9)
+    assert rows_of(kept.where("doc_id = 101").select("text", "n_chars")) == [(own_line, len(own_line))]
+    assert sorted(row.doc_id for row in manifest.where("piece = 0").collect()) == sorted(remaining)
 
 
 def test_an_empty_table_passes_through(spark, source):

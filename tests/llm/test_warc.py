@@ -55,7 +55,8 @@ def test_captures_are_assembled_across_files_and_in_either_direction(spark, tmp_
     records = with_clashing_columns(read_records(spark, str(tmp_path)))
     assert records.where("record_type = 'damaged'").count() == 2
     captures = assemble_captures(records)
-    assert rows_of(captures.select("capture_id", "response.payload", "requests.record_id", "metadata.record_id")) == [
+    nested = captures.select("capture_id", "response.payload", "requests.record_id", "metadata.record_id")
+    assert rows_of(nested) == [
         ("<lost>", None, ["<lost>"], []),
         ("<r1>", b"one", ["<q1>"], ["<m1>", "<m2>"]),
         ("<r2>", b"", [], []),
