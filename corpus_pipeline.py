@@ -36,7 +36,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     is_changed = F.col(counter) > 0
     cleaned = cleaned.where(~is_changed | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(is_changed, F.length("text")).otherwise(F.col("n_chars")))
+        n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("n_chars"))
+        cleaned = cleaned.withColumn("n_chars", n_chars)
     return cleaned.drop(counter)
 
 
