@@ -1,47 +1,33 @@
 """Tables that a stream writes batch by batch, where a replayed batch must leave no trace."""
 
-from collections.abc import Collection
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runtally import filesystem
-from runtally.frames import local_frame
 from runtally.sinks.folders import read_folder, write_partitions
-from runtally.sinks.keyed import shard_folders
 
 
 class AppendTable:
-    """An append-only Parquet table, partitioned by ``shard`` and then by ``batch``."""
+    """An append-only Parquet table, partitioned by ``batch``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, shard: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
         self._path = path
         self._schema = schema
         self._columns = StructType.fromDDL(schema).names
-        self._shard = F.lit(0) if shard is None else shard
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows, unless an earlier attempt has added them completely."""
         note = f"{self._path}/_last_batch"
         if filesystem.read_text(self._spark, note) != str(batch_id):
-            rows = rows.select(*self._columns, self._shard.alias("shard"), F.lit(batch_id).alias("batch"))
-            write_partitions(rows, self._path, "shard", "batch")
+            write_partitions(rows.select(*self._columns, F.lit(batch_id).alias("batch")), self._path, "batch")
             filesystem.write_text(self._spark, note, str(batch_id))
 
     def read(self) -> DataFrame:
         """All rows."""
         return read_folder(self._spark, self._path, self._schema)
 
-    def read_before(self, batch_id: int, shards: Collection[int]) -> DataFrame:
-        """The rows that earlier batches added to some shards. No other shard is even listed."""
-        if not (folders := shard_folders(self._spark, self._path, shards)):
-            return local_frame(self._spark, [], self._schema)
-        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
-        rows = reader.parquet(*folders)
-        return rows.where(F.col("batch") < batch_id).select(self._columns)
-
 
 class CarriedRows:
     """Rows that each batch hands on to the next; what it does not hand on is forgotten.

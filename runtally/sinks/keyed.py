@@ -1,4 +1,7 @@
-"""Upserts into a plain Parquet table."""
+"""Upserts into a plain Parquet table, for jobs that load it now and then.
+
+Streams use :mod:`runtally.sinks.segments` instead, whose batches rewrite nothing.
+"""
 
 from collections.abc import Callable, Collection
 
@@ -8,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from runtally import filesystem
 from runtally.frames import local_frame
-from runtally.sinks.folders import empty_partition, replace_table, write_partitions
+from runtally.sinks.folders import replace_table, write_partitions
 from runtally.sinks.staging import StagedWrite
 
 SHARDS = 4096
@@ -23,11 +26,6 @@ def id_shard(column: str) -> Column:
     return F.pmod(id_range, F.lit(SHARDS)).cast("int")
 
 
-def shards_of(rows: DataFrame, shard: Column) -> set[int]:
-    """The shards that rows fall in, of which there are at most ``SHARDS``."""
-    return {row[0] for row in rows.select(shard).distinct().collect()}
-
-
 def shard_folders(spark: SparkSession, path: str, shards: Collection[int] | None = None) -> list[str]:
     """The folders that a table has for some shards, by default for all."""
     wanted = {f"shard={shard}" for shard in (range(SHARDS) if shards is None else shards)}
@@ -106,10 +104,5 @@ class KeyedTable:
         else:
             self._staged.write(rows)
 
-    def clear_shards(self, shards: Collection[int]) -> None:
-        """Leave some shards without rows."""
-        for folder in shard_folders(self._spark, self._path, shards):
-            empty_partition(self._spark, folder, self._schema)
-
     def _publish(self, rows: DataFrame) -> None:
         write_partitions(rows, self._path, "shard")

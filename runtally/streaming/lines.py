@@ -13,8 +13,8 @@ from runtally.operators.joins import lookup_join
 from runtally.operators.lines import log_lines, recut_at_line_ends
 from runtally.operators.ordered import with_neighbour
 from runtally.sinks.batches import AppendTable
-from runtally.sinks.keyed import KeyedTable, id_shard
-from runtally.streaming.runner import Pace, StreamJob
+from runtally.sinks.segments import SegmentedTable, newest_per
+from runtally.streaming.runner import Pace, StreamJob, id_ranges
 
 _LINES = "run_id bigint, line_no bigint, line string"
 _STATE = "run_id bigint, chunk_no bigint, content binary, is_last boolean, lines_done bigint"
@@ -32,6 +32,15 @@ def _unused_chunks(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return cursors.unionByName(beyond.drop("used"))
 
 
+def _current_state(rows: DataFrame) -> DataFrame:
+    """Merge the state: each run's newest cursor, and the chunks that it has not passed."""
+    is_cursor = F.col("lines_done").isNotNull()
+    cursors = newest_per("run_id")(rows.where(is_cursor))
+    open_runs = cursors.where(~F.col("is_last")).select("run_id", F.col("chunk_no").alias("used"))
+    beyond = lookup_join(rows.where(~is_cursor), open_runs, ["run_id"], ["chunk_no"]).where("chunk_no > used")
+    return cursors.unionByName(beyond.drop("used"))
+
+
 def _reach(chunks: DataFrame) -> DataFrame:
     """Per run, the chunk ``until`` which there is no gap, and whether the pipe ``closed`` there."""
     marked = with_neighbour(chunks.drop("content"), "has_next", F.lit(True), "run_id", "chunk_no", 1)
@@ -68,27 +77,29 @@ def stream_log_lines(
     """Append each line to ``output/lines`` as soon as all chunks up to its end have arrived.
 
     Chunks may come in any order, repeatedly, and cut inside a character. A run's lines stop at a
-    lost chunk. Lines are appended before the cursors move, so a replayed batch either finds its
-    lines stored or derives the same ones.
+    lost chunk. A batch reads and writes the state of its own runs only, and a replayed one derives
+    the same lines again.
     """
     job = StreamJob(spark, source, output, "stream_log_lines", pace)
-    shard = id_shard("run_id")
     lines = AppendTable(spark, f"{job.folder}/lines", _LINES)
-    state = KeyedTable(spark, f"{job.folder}/pending_chunks", _STATE, shard)
+    state = SegmentedTable(spark, f"{job.folder}/pending_chunks", _STATE, _current_state)
     is_finished = F.col("closed") | F.endswith("content", F.lit(b"\n"))
     first_line = F.col("done") + F.col("lines_before") + 1
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived, shards = job.stage_with_shards(batch, "arrived", shard)
-        chunks = _unused_chunks(state.read(shards), arrived)
+        arrived = job.stage(batch, "arrived")
+        stored = state.before(batch_id, id_ranges(arrived, "run_id"))
+        stored = job.stage(stored.join(arrived.select("run_id").distinct(), "run_id", "left_semi"), "stored")
+        chunks = _unused_chunks(stored, arrived)
         reach = job.stage(_reach(chunks), "reach")
         placed = lookup_join(chunks, reach, ["run_id"], ["chunk_no"])
         pieces = recut_at_line_ends(placed.where("chunk_no <= until"), reach)
         pieces = job.stage(pieces.withColumn("is_finished", is_finished), "pieces")
         finished = pieces.where("is_finished")
         lines.append(log_lines(finished, ["run_id"], "content", encoding, first_line), batch_id)
-        early = placed.where("chunk_no > until AND NOT closed").select(chunks.columns)
-        state.replace_shards(_next_cursors(reach, pieces).unionByName(early.distinct()))
+        early = lookup_join(arrived, reach, ["run_id"], ["chunk_no"]).where("chunk_no > until AND NOT closed")
+        early = early.select(arrived.columns).distinct()
+        state.write(_next_cursors(reach, pieces).unionByName(early, allowMissingColumns=True), batch_id)
 
     job.for_each_batch(job.read("output_chunks").drop("shipped_at"), apply)
     job.run()

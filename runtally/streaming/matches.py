@@ -7,17 +7,11 @@ from pyspark.sql import functions as F
 
 from runtally.functions.text import has_keyword, trim_end
 from runtally.functions.times import instant, seconds_between
-from runtally.operators.matching import (
-    few_keywords,
-    keyword_hits,
-    last_hits,
-    last_match,
-    lines_of_runs,
-)
+from runtally.operators.matching import last_match, lines_of_runs
 from runtally.operators.runs import with_status
-from runtally.sinks.keyed import KeyedTable, id_shard, shards_of
+from runtally.sinks.segments import SegmentedTable, newest_per
 from runtally.sources.tables import read_table
-from runtally.streaming.runner import Pace, StreamJob
+from runtally.streaming.runner import Pace, StreamJob, id_ranges
 
 _MATCHES = "run_id bigint, line_no bigint, output string"
 _DATED_MATCHES = "run_id bigint, run_started_at timestamp_ntz, line_no bigint, output string"
@@ -56,8 +50,8 @@ def stream_last_match(
     No line is ever too late, so the state keeps one row for every run.
     """
     job = StreamJob(spark, source, output, "stream_last_match", pace)
-    table = KeyedTable(spark, f"{job.folder}/matches", _MATCHES, id_shard("run_id"))
-    job.upsert(last_match(job.read("run_lines"), ["run_id"], "line_no", keyword), table, "run_id")
+    table = SegmentedTable(spark, f"{job.folder}/matches", _MATCHES, newest_per("run_id"))
+    job.upsert(last_match(job.read("run_lines"), ["run_id"], "line_no", keyword), table)
     job.run()
     return table.read()
 
@@ -77,11 +71,11 @@ def stream_last_match_expiring(
     event time, so a run that crosses midnight is not split. Forgotten runs stay in the table.
     """
     job = StreamJob(spark, source, output, "stream_last_match_expiring", pace)
-    table = KeyedTable(spark, f"{job.folder}/matches", _DATED_MATCHES, id_shard("run_id"))
+    keys = ["run_id", "run_started_at"]
+    table = SegmentedTable(spark, f"{job.folder}/matches", _DATED_MATCHES, newest_per(*keys))
     lines, timely = job.read("run_lines"), shipped_within(allowance, "run_started_at")
     expiring = with_expiry(lines.where(timely), allowance, "run_started_at")
-    keys = ["run_id", "run_started_at"]
-    job.upsert(last_match(expiring, [*keys, "event_time"], "line_no", keyword), table, *keys)
+    job.upsert(last_match(expiring, [*keys, "event_time"], "line_no", keyword), table)
     job.set_aside(lines.where(~timely), "untimely_lines")
     job.run()
     return table.read()
@@ -101,47 +95,51 @@ def _best_results(runs: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
+def _still_held(rows: DataFrame) -> DataFrame:
+    """Merge held lines: a row without a line number releases all the lines of its run."""
+    releases = rows.where("line_no IS NULL")
+    return rows.join(releases, "run_id", "left_anti").unionByName(releases)
+
+
+def held_lines(spark: SparkSession, output: str) -> SegmentedTable:
+    """The table in which :func:`stream_run_results` keeps lines that came before their exit record."""
+    return SegmentedTable(spark, f"{output}/held_lines", _LINES, _still_held)
+
+
 def stream_run_results(
     spark: SparkSession, source: str, output: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """The command job, live: keep ``output/results`` current from lines and exit records.
 
-    A run's keyword is unknown until its exit record names the task, so earlier lines wait in
-    ``output/held_lines``: its last line for each keyword that any task uses, or all its lines if
-    the keywords are too many. Later lines are matched at once and may revise the stored result.
-    Both steps keep the highest line, so a replayed batch changes nothing. Runs without a keyword
-    are stored too, so that their lines are not held for ever, but they are not returned.
+    A run's keyword is unknown until its exit record names the task, so all earlier lines wait in
+    ``output/held_lines``. The task is looked up when that record arrives. Later lines are matched
+    at once and may revise the stored result. Runs without a keyword are stored too, so that their
+    lines are not held for ever, but they are not returned. A batch reads only its own runs' rows.
     """
     job = StreamJob(spark, source, output, "stream_run_results", pace)
-    shard = id_shard("run_id")
-    results = KeyedTable(spark, f"{job.folder}/results", _RESULTS, shard)
-    held = KeyedTable(spark, f"{job.folder}/held_lines", _LINES, shard)
+    results = SegmentedTable(spark, f"{job.folder}/results", _RESULTS, newest_per("run_id"))
+    held = held_lines(spark, job.folder)
     is_early = F.col("status").isNull()
     is_result = (F.col("status") == "success") & has_keyword(F.col("line"), F.col("keyword"))
 
-    def apply(batch: DataFrame, _: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         # One row per run of the batch, which has a task if it brings the exit record.
-        touched, shards = job.stage_with_shards(
-            batch.select("run_id", "task_id", "exit_code").distinct(), "touched", shard
-        )
-        tasks = read_table(spark, source, "tasks")
-        exited = with_status(touched.where("task_id IS NOT NULL"), tasks, "keyword")
-        runs = results.read(shards).unionByName(
-            exited.drop("task_id", "skip_codes"), allowMissingColumns=True
-        )
-        lines = held.read(shards).unionByName(
-            batch.where("line IS NOT NULL").select("run_id", "line_no", "line")
-        )
-        if keywords := few_keywords(tasks):
-            lines = job.stage(last_hits(keyword_hits(lines, keywords)).drop("keyword"), "hits")
+        touched = job.stage(batch.select("run_id", "task_id", "exit_code").distinct(), "touched")
+        nearby = id_ranges(touched, "run_id")
+        exited = touched.where("task_id IS NOT NULL")
+        new_runs = with_status(exited, read_table(spark, source, "tasks"), "keyword")
+        stored = results.before(batch_id, nearby).join(touched, "run_id", "left_semi")
+        runs = stored.unionByName(new_runs.drop("task_id", "skip_codes"), allowMissingColumns=True)
+
+        waiting = held.before(batch_id, nearby).where("line_no IS NOT NULL")
+        released = waiting.join(exited, "run_id", "left_semi")
+        lines = released.unionByName(batch.where("line IS NOT NULL").select("run_id", "line_no", "line"))
         known = runs.select("run_id", "status", "keyword").distinct()
         relevant = lines_of_runs(lines, known, "left").where(is_early | is_result)
         relevant = job.stage(relevant.select(*lines.columns, "status"), "relevant_lines")
-        results.replace_shards(_best_results(runs, relevant.where(~is_early)))
-
-        early = relevant.where(is_early)
-        held.replace_shards(early.distinct())
-        held.clear_shards(shards - shards_of(early, shard))
+        results.write(_best_results(runs, relevant.where(~is_early)), batch_id)
+        releases = released.select("run_id").distinct()
+        held.write(relevant.where(is_early).unionByName(releases, allowMissingColumns=True), batch_id)
 
     lines = job.read("run_lines").select("run_id", "line_no", "line")
     exits = job.read("task_runs").select("run_id", "task_id", "exit_code")

@@ -10,29 +10,27 @@ from runtally.functions.times import hour_start
 from runtally.operators.matching import keyword_filter, lines_of_runs
 from runtally.operators.runs import with_task
 from runtally.sinks.batches import AppendTable
-from runtally.sinks.keyed import SHARDS, KeyedTable, id_shard
+from runtally.sinks.segments import SegmentedTable
 from runtally.sources.tables import read_tables
 from runtally.streaming.matches import shipped_within, with_expiry
-from runtally.streaming.runner import Pace, StreamJob
+from runtally.streaming.runner import Pace, StreamJob, id_ranges
 
 _ALERTS = (
     "run_id bigint, line_no bigint, logged_at timestamp_ntz, task_id bigint, workflow string, "
     "line string"
 )
-_RATES = (
-    "hour_start timestamp_ntz, workflow string, n_lines bigint, n_warn bigint, n_error bigint, "
-    "last_batch bigint"
-)
+_ALERT_KEYS = "run_id bigint, line_no bigint"
+_RATES = "hour_start timestamp_ntz, workflow string, n_lines bigint, n_warn bigint, n_error bigint"
 _COUNTERS = ("n_lines", "n_warn", "n_error")
 
 
-def _run_labels(rows: DataFrame, source: str) -> DataFrame:
+def _run_labels(rows: DataFrame, nearby: Column, source: str) -> DataFrame:
     """``(run_id, task_id, workflow)`` of the runs that a batch's ``rows`` belong to.
 
-    The tables are read anew for each batch, so that new runs are known.
+    The tables are read anew for each batch, so that new runs are known, but only the ``nearby`` runs.
     """
     runs, tasks = read_tables(rows.sparkSession, source, "task_runs", "tasks")
-    wanted = runs.join(rows.select("run_id").distinct(), "run_id", "left_semi")
+    wanted = runs.where(nearby).join(rows.select("run_id").distinct(), "run_id", "left_semi")
     return with_task(wanted.select("run_id", "task_id"), tasks, "workflow")
 
 
@@ -46,19 +44,19 @@ def stream_keyword_alerts(
 ) -> DataFrame:
     """Append exactly one alert per keyword line to ``output/alerts``, with its task and workflow.
 
-    A redelivery may come at any time, so it is recognized by the alerts already stored for runs
-    with nearby ids rather than by stream state, which would have to grow for ever.
+    A redelivery may come at any time, so it is recognized by the keys of earlier alerts in
+    ``output/raised``, of which a batch reads those near its own, rather than by stream state.
     """
     job = StreamJob(spark, source, output, "stream_keyword_alerts", pace)
-    shard = id_shard("run_id")
-    alerts = AppendTable(spark, f"{job.folder}/alerts", _ALERTS, shard)
+    alerts = AppendTable(spark, f"{job.folder}/alerts", _ALERTS)
+    raised = SegmentedTable(spark, f"{job.folder}/raised", _ALERT_KEYS, lambda keys: keys)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        hits, shards = job.stage_with_shards(batch.distinct(), "hits", shard)
-        if shards:
-            raised = alerts.read_before(batch_id, shards)
-            fresh = hits.join(raised, ["run_id", "line_no"], "left_anti")
-            alerts.append(lines_of_runs(fresh, _run_labels(hits, source), "left"), batch_id)
+        hits = job.stage(batch.distinct(), "hits")
+        nearby = id_ranges(hits, "run_id")
+        fresh = hits.join(raised.before(batch_id, nearby), ["run_id", "line_no"], "left_anti")
+        alerts.append(lines_of_runs(fresh, _run_labels(hits, nearby, source), "left"), batch_id)
+        raised.write(fresh, batch_id)
 
     hits = keyword_filter(job.read("run_lines"), keyword)
     job.for_each_batch(hits.select("run_id", "line_no", "logged_at", trim_end("line").alias("line")), apply)
@@ -66,18 +64,12 @@ def stream_keyword_alerts(
     return alerts.read()
 
 
-def _add_once(rows: DataFrame) -> DataFrame:
-    """Add a batch's counts to the stored ones, unless the stored row already includes that batch."""
-    is_change = F.col("is_change")
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _COUNTERS]
 
-    def stored(name: str) -> Column:
-        return F.max(F.when(~is_change, F.col(name)))
 
-    replayed = stored("last_batch") == F.max("last_batch")
-    return rows.groupBy("hour_start", "workflow").agg(
-        *[F.when(replayed, stored(name)).otherwise(F.sum(name)).alias(name) for name in _COUNTERS],
-        F.max("last_batch").alias("last_batch"),
-    )
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("hour_start", "workflow").agg(*_sums(), F.max("batch").alias("batch"))
 
 
 def stream_keyword_rates(
@@ -95,17 +87,12 @@ def stream_keyword_rates(
     are summed per run before their workflow is looked up, so a busy run burdens no single task.
     """
     job = StreamJob(spark, source, output, "stream_keyword_rates", pace)
-    month = F.pmod(F.year("hour_start") * 12 + F.month("hour_start"), F.lit(SHARDS))
-    hourly = KeyedTable(spark, f"{job.folder}/hourly", _RATES, month)
-    sums = [F.sum(name).alias(name) for name in _COUNTERS]
+    hourly = SegmentedTable(spark, f"{job.folder}/hourly", _RATES, _add_up)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        per_run = batch.groupBy("run_id", "hour_start").agg(*sums)
-        per_run, months = job.stage_with_shards(per_run, "per_run", month)
-        if months:
-            labelled = per_run.join(_run_labels(per_run, source), "run_id", "left")
-            counts = labelled.groupBy("hour_start", "workflow").agg(*sums)
-            hourly.upsert(counts.withColumn("last_batch", F.lit(batch_id).cast("bigint")), _add_once)
+        per_run = job.stage(batch.groupBy("run_id", "hour_start").agg(*_sums()), "per_run")
+        labelled = per_run.join(_run_labels(per_run, id_ranges(per_run, "run_id"), source), "run_id", "left")
+        hourly.write(labelled.groupBy("hour_start", "workflow").agg(*_sums()), batch_id)
 
     def one_if(keyword: str) -> Column:
         return F.when(has_keyword(F.col("line"), keyword), 1).otherwise(0)
@@ -123,4 +110,4 @@ def stream_keyword_rates(
     job.for_each_batch(counted.dropDuplicates(["run_id", "line_no", "event_time"]), apply)
     job.set_aside(lines.where(~timely), "untimely_lines")
     job.run()
-    return hourly.read().drop("last_batch")
+    return hourly.read()

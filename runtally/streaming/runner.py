@@ -2,16 +2,42 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from runtally.sinks.folders import replace_table
-from runtally.sinks.keyed import KeyedTable, newest_by, store_with_shards
+from runtally.sinks.segments import SegmentedTable
 from runtally.sources.tables import stream_table
 from runtally.workspace import output_folder
 
 _POLL_SECONDS = 1
+_ID_BLOCKS = 4096
+_ID_RANGES = 64
+
+
+def id_ranges(rows: DataFrame, column: str) -> Column:
+    """A condition that holds for the ids in ``rows`` and few others, and that scans can push down.
+
+    Most ids of a batch are recent and close together, and stragglers are scattered behind them. The
+    ids are summed up in a bounded number of blocks, and the widest gaps between those are left out.
+    """
+    for bits in range(8, 64, 4):
+        blocks = rows.groupBy(F.shiftright(column, bits)).agg(F.min(column), F.max(column))
+        spans = blocks.take(_ID_BLOCKS + 1)
+        if len(spans) <= _ID_BLOCKS:
+            break
+    spans = sorted((low, high) for _, low, high in spans if low is not None)
+    if not spans:
+        return F.lit(False)
+    gaps = [(before[1], after[0]) for before, after in zip(spans, spans[1:])]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _ID_RANGES - 1])
+    edges = [spans[0][0], *chain.from_iterable(widest), spans[-1][1]]
+    return reduce(or_, [F.col(column).between(low, high) for low, high in zip(edges[::2], edges[1::2])])
 
 
 @dataclass(frozen=True)
@@ -47,23 +73,15 @@ class StreamJob:
         """
         return replace_table(rows, self._work_table(name))
 
-    def stage_with_shards(
-        self, rows: DataFrame, name: str, shard: Column
-    ) -> tuple[DataFrame, set[int]]:
-        """:meth:`stage`, and return the shards that the rows fall in."""
-        return store_with_shards(rows, shard, self._work_table(name))
-
     def for_each_batch(
         self, stream: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> None:
         """Hand each batch to ``write``, which must cope with getting its last batch again."""
         self._add(stream.writeStream.outputMode(mode).foreachBatch(write), "main")
 
-    def upsert(self, aggregates: DataFrame, table: KeyedTable, *keys: str) -> None:
-        """After each batch, replace the rows of ``table`` whose aggregate has been updated."""
-        self.for_each_batch(
-            aggregates, lambda changes, _: table.upsert(changes, newest_by(*keys)), "update"
-        )
+    def upsert(self, aggregates: DataFrame, table: SegmentedTable) -> None:
+        """After each batch, write the aggregates that it updated to ``table``."""
+        self.for_each_batch(aggregates, table.write, "update")
 
     def set_aside(self, stream: DataFrame, name: str) -> None:
         """Append a stream to a side table, exactly once."""

@@ -11,16 +11,18 @@ from runtally.functions.times import add_seconds, micros
 from runtally.operators.joins import lookup_join
 from runtally.operators.readiness import wait_states
 from runtally.sinks.batches import AppendTable, CarriedRows
-from runtally.sinks.keyed import KeyedTable, id_shard
+from runtally.sinks.segments import SegmentedTable, newest_per
+from runtally.sources.tables import read_tables
 from runtally.streaming.runner import Pace, StreamJob
 
 _STATES = "wait_id bigint, state string, decided_no bigint, decided_at timestamp_ntz"
 _TIMEOUTS = "wait_id bigint, task_id bigint, deadline timestamp_ntz, n_pokes bigint"
 
 # A wait has a deadline and a poke has a number. A row with neither only moves the clock.
+# The one row with a horizon says up to when the earlier batches have settled everything.
 _EVENTS = (
     "time bigint, wait_id bigint, task_id bigint, deadline timestamp_ntz, n_pokes bigint, "
-    "poke_no bigint, answers boolean"
+    "poke_no bigint, answers boolean, horizon bigint"
 )
 
 
@@ -32,12 +34,36 @@ def stream_readiness(
     A late probe with a lower number revises a stored answer, even from ready to error.
     """
     job = StreamJob(spark, source, output, "stream_readiness", pace)
-    table = KeyedTable(spark, f"{job.folder}/states", _STATES, id_shard("wait_id"))
-    job.upsert(wait_states(job.read("pokes")), table, "wait_id")
+    table = SegmentedTable(spark, f"{job.folder}/states", _STATES, newest_per("wait_id"))
+    job.upsert(wait_states(job.read("pokes")), table)
     job.run()
     return table.read()
 
 
+def _events(waits: DataFrame, pokes: DataFrame) -> DataFrame:
+    waits = waits.select(
+        micros("started_at").alias("time"),
+        "wait_id",
+        "task_id",
+        add_seconds("started_at", "timeout_s").alias("deadline"),
+        F.lit(0).cast("bigint").alias("n_pokes"),
+    )
+    answers = poke_is_decisive().alias("answers")
+    pokes = pokes.select(micros("poked_at").alias("time"), "wait_id", "poke_no", answers)
+    return waits.unionByName(pokes, allowMissingColumns=True)
+
+
+def _earliest_unread(stored: DataFrame, read: DataFrame, since: int | None, until: int) -> int:
+    """The time of the first ``stored`` event in that span that has not been ``read``, else ``until``."""
+    stored = stored.where(F.col("time") < until).where("poke_no IS NOT NULL OR deadline IS NOT NULL")
+    if since is not None:
+        # A wait whose deadline lay before its start may have been reported and forgotten already.
+        stored = stored.where(F.least("time", micros("deadline")) >= since)
+    keys = ["time", "wait_id", "poke_no"]
+    unread = stored.select(keys).subtract(read.select(keys))
+    return unread.agg(F.coalesce(F.min("time"), F.lit(until))).first()[0]
+
+
 def _unanswered(waits: DataFrame, pokes: DataFrame) -> DataFrame:
     """The waits that none of the pokes answers in time, with those pokes added to ``n_pokes``."""
     periods = waits.select("wait_id", F.col("time").alias("since"), micros("deadline").alias("until"))
@@ -68,33 +94,30 @@ def stream_wait_timeouts(
     The clock is the latest start or probe seen, exact to the microsecond, so no probe of the wait
     itself is needed. Waits and probes must arrive in order of time, to within ``lateness``. A batch
     hands on only the open waits, and the probes whose instant may still bring more rows.
+
+    With ``files_per_batch``, one table may be read far ahead of the other. A batch then settles
+    nothing from the first row on that still waits in a file, so a backlog raises no false alert.
     """
     job = StreamJob(spark, source, output, "stream_wait_timeouts", pace)
     timeouts = AppendTable(spark, f"{job.folder}/timeouts", _TIMEOUTS)
     carried = CarriedRows(spark, f"{job.folder}/open_waits", _EVENTS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        events = carried.before(batch_id).unionByName(job.stage(batch, "events"))
-        clock = events.agg(F.max("time")).first()[0]
-        horizon = F.lit(clock) - lateness // timedelta(microseconds=1)
+        events = carried.before(batch_id).unionByName(job.stage(batch, "events"), allowMissingColumns=True)
+        clock, previous = events.agg(F.max("time"), F.max("horizon")).first()
+        until = None if clock is None else clock - lateness // timedelta(microseconds=1)
+        if pace.files_per_batch and until is not None:
+            stored = _events(*read_tables(spark, source, "waits", "pokes"))
+            until = _earliest_unread(stored, events, previous, until)
+        horizon = F.lit(until).cast("bigint")
         pokes, settled = events.where("poke_no IS NOT NULL"), F.col("time") < horizon
         waits = _unanswered(events.where("deadline IS NOT NULL"), pokes.where(settled))
         waits, overdue = job.stage(waits, "unanswered"), micros("deadline") < horizon
         timeouts.append(waits.where(overdue), batch_id)
         remaining = waits.where(~overdue).unionByName(pokes.where(~settled).distinct())
-        tick = local_frame(spark, [[clock]], "time bigint")
+        tick = local_frame(spark, [[clock, until]], "time bigint, horizon bigint")
         carried.hand_on(remaining.unionByName(tick, allowMissingColumns=True), batch_id)
 
-    waits = job.read("waits").select(
-        micros("started_at").alias("time"),
-        "wait_id",
-        "task_id",
-        add_seconds("started_at", "timeout_s").alias("deadline"),
-        F.lit(0).cast("bigint").alias("n_pokes"),
-    )
-    pokes = job.read("pokes").select(
-        micros("poked_at").alias("time"), "wait_id", "poke_no", poke_is_decisive().alias("answers")
-    )
-    job.for_each_batch(waits.unionByName(pokes, allowMissingColumns=True), apply)
+    job.for_each_batch(_events(job.read("waits"), job.read("pokes")), apply)
     job.run()
     return timeouts.read()

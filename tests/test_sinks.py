@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from runtally import workspace
 from runtally.frames import local_frame
 from runtally.session import session_settings
-from runtally.sinks import keyed
+from runtally.sinks import keyed, segments
 from runtally.sinks.batches import AppendTable
 from runtally.sinks.catalog import (
     align_to_table,
@@ -19,6 +19,7 @@ from runtally.sinks.catalog import (
     stamp_load_time,
 )
 from runtally.sinks.keyed import KeyedTable, id_shard, newest_by
+from runtally.sinks.segments import SegmentedTable, newest_per
 from runtally.sources.catalog import describe_table
 from tests.support import create_table, data_files, rows_of
 
@@ -152,14 +153,26 @@ def _session_on(master, folder):
 
 
 def test_a_replayed_batch_is_appended_once(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path / "table"), "id bigint", F.col("id") % 2)
-    assert table.read().isEmpty() and table.read_before(0, [0, 1]).isEmpty()
+    table = AppendTable(spark, str(tmp_path / "table"), "id bigint")
+    assert table.read().isEmpty()
     table.append(spark.range(0), 0)
     table.append(spark.range(3), 1)
     table.append(spark.range(0), 1)
     table.append(spark.range(3, 5), 2)
     assert rows_of(table.read()) == [(0,), (1,), (2,), (3,), (4,)]
-    assert rows_of(table.read_before(2, [0, 7])) == [(0,), (2,)]
+
+
+def test_segments_are_merged_and_a_replay_sees_the_same_past(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(segments, "FAN_IN", 2)
+    table, expected = SegmentedTable(spark, str(tmp_path), "id bigint, value bigint", newest_per("id")), {}
+    for batch in range(7):
+        table.write(local_frame(spark, [(batch % 3, -1)], "id bigint, value bigint"), batch)
+        assert dict(rows_of(table.before(batch))) == expected
+        table.write(local_frame(spark, [(batch % 3, batch)], "id bigint, value bigint"), batch)
+        expected[batch % 3] = batch
+    assert dict(rows_of(table.read())) == expected
+    assert rows_of(table.before(7, F.col("id") == 1)) == [(1, 4)]
+    assert len(list(tmp_path.glob("segment-*"))) == 3
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -1,5 +1,6 @@
 """Streams give the same tables however their input is batched, stopped and replayed."""
 
+import os
 import random
 from datetime import datetime, timedelta
 
@@ -10,9 +11,14 @@ from runtally.sources.catalog import describe_table
 from runtally.sources.schemas import SCHEMAS
 from runtally.streaming.counts import stream_count_drops, stream_feed_counts
 from runtally.streaming.lines import stream_log_lines
-from runtally.streaming.matches import stream_last_match, stream_last_match_expiring, stream_run_results
+from runtally.streaming.matches import (
+    held_lines,
+    stream_last_match,
+    stream_last_match_expiring,
+    stream_run_results,
+)
 from runtally.streaming.monitoring import stream_keyword_alerts, stream_keyword_rates
-from runtally.streaming.runner import Pace, StreamJob
+from runtally.streaming.runner import Pace, StreamJob, id_ranges
 from runtally.streaming.sensors import stream_readiness, stream_wait_timeouts
 from tests.awkward import awkward_tables
 from tests.support import add_file, assert_matches_statement, create_table, data_files, rows_of, write_tables
@@ -69,6 +75,8 @@ def state_rows(spark, output):
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_batches_restarts_and_replays_do_not_matter(spark, tmp_path, monkeypatch, job):
+    # Four deliveries are then enough for stored segments to be merged, also in a replayed batch.
+    monkeypatch.setattr("runtally.sinks.segments.FAN_IN", 3)
     tables, streamed = awkward_tables(seed=2), STREAMS[job]
     static = {name: rows for name, rows in tables.items() if name not in streamed}
     source = write_tables(tmp_path / "source", **static)
@@ -139,19 +147,72 @@ def test_held_lines_are_released_when_their_run_arrives(spark, tmp_path):
         add_file(source, table, list(rows))
         return rows_of(stream_run_results(spark, source, str(tmp_path)))
 
+    def held():
+        return rows_of(held_lines(spark, str(tmp_path)).read().where("line_no IS NOT NULL").select("run_id"))
+
     assert deliver("run_lines", line(1, 1, NOON, NOON, "R1"), line(2, 1, NOON, NOON, "R")) == []
     assert deliver("task_runs", {"run_id": 1, "task_id": 1, "exit_code": 0}) == [(1, 0, "success", "R1")]
-    assert rows_of(spark.read.parquet(str(tmp_path / "held_lines")).select("run_id")) == [(2,)]
+    assert held() == [(2,)]
     assert deliver("run_lines", line(1, 2, NOON, NOON, "R2")) == [(1, 0, "success", "R2")]
     assert deliver("task_runs", {"run_id": 2, "task_id": 404, "exit_code": 0}) == [(1, 0, "success", "R2")]
-    assert spark.read.parquet(str(tmp_path / "held_lines")).isEmpty()
-
-
-def test_a_run_without_an_exit_record_holds_one_line_per_keyword(spark, tmp_path):
-    tasks = [{"task_id": 1, "keyword": "R"}, {"task_id": 2, "keyword": ""}]
-    lines = [line(1, number, NOON, NOON, "R" if number < 50 else "x") for number in range(100)]
-    stream_run_results(spark, write_tables(tmp_path / "source", tasks=tasks, run_lines=lines), str(tmp_path))
-    assert rows_of(spark.read.parquet(str(tmp_path / "held_lines")).select("line_no")) == [(49,), (99,)]
+    assert held() == []
+
+
+@pytest.mark.parametrize("n_keywords", [3, 70])
+def test_a_task_may_be_defined_after_its_lines_arrived(spark, tmp_path, n_keywords):
+    tasks = [{"task_id": number, "keyword": f"K{number}"} for number in range(n_keywords)]
+    source = write_tables(tmp_path / "source", tasks=tasks, run_lines=[line(1, 1, NOON, NOON, "NEW rows=5")])
+    stream_run_results(spark, source, str(tmp_path))
+    add_file(source, "tasks", [{"task_id": 99, "keyword": "NEW"}])
+    add_file(source, "task_runs", [{"run_id": 1, "task_id": 99, "exit_code": 0}])
+    assert rows_of(stream_run_results(spark, source, str(tmp_path))) == [(1, 0, "success", "NEW rows=5")]
+
+
+def test_one_more_line_leaves_the_stored_files_untouched(spark, tmp_path):
+    lines = [line(run, 1, NOON, NOON, "RESULT old") for run in range(5000)]
+    source, table = write_tables(tmp_path / "source", run_lines=lines), tmp_path / "matches"
+    stream_last_match(spark, source, str(tmp_path))
+    before = set(data_files(table))
+    add_file(source, "run_lines", [line(7, 2, NOON, NOON, "RESULT new")])
+    result = stream_last_match(spark, source, str(tmp_path))
+    assert result.count() == 5000 and rows_of(result.where("line_no = 2")) == [(7, 2, "RESULT new")]
+    added = [str(table / name) for name in set(data_files(table)) - before]
+    assert before < set(data_files(table)) and spark.read.parquet(*added).count() == 1
+
+
+def test_id_ranges_skip_the_history_between_stragglers_and_new_ids(spark):
+    wanted = {5, 400_000, *range(999_990, 1_000_000)}
+    nearby = id_ranges(spark.range(10**6).where(f"id IN {tuple(wanted)}"), "id")
+    assert {row.id for row in spark.range(10**6).where(nearby).collect()} == wanted
+
+
+def deliver_in_order(source, table, *files):
+    """Add files whose modification times rise, so that a stream takes them in this order."""
+    for age, rows in enumerate(files):
+        add_file(source, table, rows)
+        newest = max((source / f"{table}.parquet").iterdir(), key=os.path.getmtime)
+        os.utime(newest, (1e9 + age, 1e9 + age))
+
+
+def test_waits_that_are_read_ahead_of_their_probes_raise_no_alert(spark, tmp_path):
+    starts = {1: NOON, 2: NOON + timedelta(hours=1)}
+    waits = [{"wait_id": n, "task_id": 7, "started_at": at, "timeout_s": 600} for n, at in starts.items()]
+    pokes = [
+        [{"wait_id": 1, "poke_no": number, "poked_at": NOON + timedelta(seconds=seconds), "exit_code": code}]
+        for number, seconds, code in [(1, 10, 1), (2, 70, 0)]
+    ]
+    deliver_in_order(tmp_path, "waits", waits)
+    deliver_in_order(tmp_path, "pokes", *pokes)
+    assert stream_wait_timeouts(spark, str(tmp_path), pace=Pace(files_per_batch=1)).isEmpty()
+
+
+def test_unevenly_cut_backlogs_give_the_alerts_of_one_batch(spark, tmp_path):
+    tables = awkward_tables(seed=2)
+    for table, cuts in {"waits": (0, 2, 5, None), "pokes": (0, -40, -3, -1, None)}.items():
+        rows = sorted(tables[table], key=lambda row: row[STREAMS[stream_wait_timeouts][table]])
+        deliver_in_order(tmp_path, table, *[rows[start:end] for start, end in zip(cuts, cuts[1:])])
+    result = stream_wait_timeouts(spark, str(tmp_path), pace=Pace(files_per_batch=1))
+    assert_matches_statement(result, stream_wait_timeouts, str(tmp_path))
 
 
 def test_a_timeout_needs_the_clock_to_pass_the_deadline(spark, tmp_path):
