@@ -51,6 +51,11 @@ def _decode_utf8(content: Column) -> Column:
     return F.when(is_utf8(content), content.cast("string")).otherwise(repaired)
 
 
+def splits_at_line_feed(encoding: str) -> bool:
+    """Whether the byte 0A is the codec's line end. An unknown one raises ``LookupError``."""
+    return b"a\nb".decode(encoding, "replace") == "a\nb"
+
+
 def decode_output(content: Column, encoding: str = "utf-8") -> Column:
     """Decode bytes with any Python codec; an unknown one raises ``LookupError`` at once.
 
@@ -69,6 +74,40 @@ def decode_output(content: Column, encoding: str = "utf-8") -> Column:
     return decode(content)
 
 
+def decode_in_any_codec(content: Column, encoding: Column) -> Column:
+    """``struct<text, bad_bytes>``: bytes decoded line by line in the Python codec that a column names.
+
+    Names and aliases count in any case, and null means UTF-8. Lines end at the byte 0A. Both
+    fields are null if the codec is unknown, is not for text or cannot escape what it cannot read.
+    No bytes are no text in any codec.
+    """
+
+    @F.pandas_udf("text string, bad_bytes bigint")
+    def decode(contents: pd.Series, encodings: pd.Series) -> pd.DataFrame:
+        bad_bytes = 0
+
+        def escape(error: UnicodeError) -> tuple[str, int]:
+            nonlocal bad_bytes
+            bad_bytes += error.end - error.start
+            return codecs.backslashreplace_errors(error)
+
+        codecs.register_error("runtally_escape", escape)
+        decoded = []
+        for raw, codec in zip(contents, encodings.fillna("utf-8")):
+            bad_bytes = 0
+            try:
+                text = "\n".join(line.decode(codec, "runtally_escape") for line in (raw or b"").split(b"\n"))
+                # Empty lines decode in every codec, so they do not show whether this one exists.
+                if raw:
+                    b" ".decode(codec, "backslashreplace")
+                decoded.append((text.encode(errors="backslashreplace").decode(), bad_bytes))
+            except (LookupError, ValueError):
+                decoded.append((None, None))
+        return pd.DataFrame(decoded, columns=["text", "bad_bytes"], dtype=object)
+
+    return decode(content, encoding)
+
+
 def decode_task_output(content: Column, encoding: Column) -> Column:
     """Decode by a task's ``encoding`` column: Latin-1 where it says so, otherwise UTF-8."""
     return F.when(encoding == "latin-1", byte_text(content)).otherwise(_decode_utf8(content))

@@ -6,13 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runtally.frames import union_all
-from runtally.functions.decoding import decode_output, decode_task_output
-from runtally.functions.text import last_matching_line, split_lines
+from runtally.functions.decoding import (
+    decode_in_any_codec,
+    decode_output,
+    decode_task_output,
+    splits_at_line_feed,
+)
+from runtally.functions.text import has_keyword, last_matching_line, split_lines, trim_end
 from runtally.operators.lines import check_chunks, recut_at_line_ends
 from runtally.operators.matching import last_match, with_result_line
 from runtally.operators.runs import run_outcome, with_status, with_task
 from runtally.sinks.folders import replace_table
-from runtally.sources.log_files import WHOLE_FILE_BYTES, read_log_files
+from runtally.sources.log_files import BYTE_ORDER_MARK, log_file_sizes, read_log_lines
 from runtally.sources.tables import read_table, read_tables
 from runtally.workspace import materialize, output_folder
 
@@ -85,6 +90,37 @@ def run_results_from_outputs(
     return _store(_with_content_result(runs), folder)
 
 
+def results_in_task_codecs(outputs: DataFrame, runs: DataFrame, tasks: DataFrame) -> DataFrame:
+    """``(run_id, encoding, bad_bytes, status, output)``, in whichever codec each task's ``encoding`` names.
+
+    It covers the captured outputs of runs whose task has a keyword. ``bad_bytes`` counts the bytes
+    that became escapes. Output in an unknown codec is never read as another one: its run gets the
+    status ``error``, and no other run is affected.
+    """
+    tasks = tasks.where("keyword IS NOT NULL")
+    defined = with_task(runs, tasks, "keyword", "skip_codes", "encoding", how="inner")
+    decoding = decode_in_any_codec(F.col("content"), F.col("encoding"))
+    decoded = outputs.join(defined, "run_id").withColumn("decoded", decoding)
+    lines = split_lines(F.col("decoded.text"))
+    found = decoded.withColumn("output", last_matching_line(lines, F.col("keyword")))
+    is_readable = F.col("decoded.text").isNotNull()
+    return run_outcome(found, skip_codes=F.col("skip_codes")).select(
+        "run_id",
+        "encoding",
+        "decoded.bad_bytes",
+        F.when(is_readable, F.col("status")).otherwise("error").alias("status"),
+        F.when(is_readable, F.col("output")).alias("output"),
+    )
+
+
+def run_results_in_any_codec(spark: SparkSession, source: str) -> DataFrame:
+    """The result of every captured run, decoded in any standard codec that its task names.
+
+    The other jobs know UTF-8 and Latin-1 only, which they decode without Python.
+    """
+    return results_in_task_codecs(*read_tables(spark, source, "run_outputs", "task_runs", "tasks"))
+
+
 def run_results_from_chunks(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
@@ -144,6 +180,33 @@ def run_results_from_any_store(
     return _store(runs.join(best, "run_id", "left"), folder, "store")
 
 
+def _search_log_files(spark: SparkSession, folder: str, keyword: str, encoding: str) -> DataFrame:
+    """``(run_id, n_lines, last_match)`` of each file."""
+
+    def match(line: str) -> Column:
+        return F.when(has_keyword(F.col(line), keyword), trim_end(line))
+
+    lines = read_log_lines(spark, folder).withColumn("line", decode_output(F.col("content"), encoding))
+    per_file = lines.withColumn("match", match("line")).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum(F.octet_length("content") + 1).alias("bytes_read"),
+        F.min_by("content", "position").alias("first"),
+        _last_found("match", "position").alias("match"),
+        (F.max(F.when(F.col("match").isNotNull(), F.col("position"))) > F.min("position")).alias("is_later"),
+    )
+    # A missing last LF explains one byte too many; bytes too few were a byte order mark.
+    had_mark = F.col("n_bytes") > F.coalesce("bytes_read", F.lit(0))
+    marked = F.concat(F.lit(BYTE_ORDER_MARK), F.coalesce("first", F.lit(b"")))
+    first = F.when(had_mark, marked).otherwise(F.col("first"))
+    later_match = F.when(F.col("is_later"), F.col("match"))
+    files = log_file_sizes(spark, folder).join(per_file, "run_id", "left")
+    return files.withColumn("first_line", decode_output(first, encoding)).select(
+        "run_id",
+        F.coalesce("n_lines", had_mark.cast("bigint")).alias("n_lines"),
+        F.coalesce(later_match, match("first_line"), F.lit("")).alias("last_match"),
+    )
+
+
 def results_from_log_files(
     runs: DataFrame,
     folder: str,
@@ -151,29 +214,21 @@ def results_from_log_files(
     encoding: str = "utf-8",
     skip_codes: Iterable[int] = (),
     output: str | None = None,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """The status and result of each ``<run_id>.log`` under ``folder``, with one rule for all.
 
     ``runs`` supplies the exit codes. ``last_match`` is given whatever the status, and ``output``
-    only on success. ``output/results`` is replaced. A missing keyword or an unknown encoding
-    raises before anything is read.
+    only on success. ``output/results`` is replaced. Files of every size are read alike, line by
+    line. A missing keyword, an unknown encoding, or one such as UTF-16 whose lines do not end with
+    the byte 0A, raises before anything is read.
     """
     spark = runs.sparkSession
     if keyword is None:
         raise ValueError("A keyword is required; pass '' to match every line")
-    text = decode_output(F.col("content"), encoding)
-    match = last_matching_line(F.col("lines"), keyword)
-
-    per_file = (
-        read_log_files(spark, folder, whole_file_bytes)
-        .withColumn("text", text)
-        .withColumn("lines", split_lines(F.col("text")))
-        .select("run_id", "position", F.array_size("lines").alias("n_lines"), match.alias("match"))
-        .groupBy("run_id")
-        .agg(F.sum("n_lines").alias("n_lines"), _last_found("match", "position").alias("last_match"))
-        .fillna({"n_lines": 0, "last_match": ""})
-    )
+    if not splits_at_line_feed(encoding):
+        raise ValueError(f"Lines in {encoding} do not end with the byte 0A")
+
+    per_file = _search_log_files(spark, folder, keyword, encoding)
     results = run_outcome(
         per_file.join(runs.select("run_id", "exit_code"), "run_id", "left").withColumn(
             "output", F.col("last_match")

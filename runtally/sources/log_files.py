@@ -3,49 +3,36 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runtally.frames import local_frame, union_all
+_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.log"}
 
-WHOLE_FILE_BYTES = 64 * 1024 * 1024
+BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 
-def _piece(file: Column, offset: Column, number: Column, content: Column) -> list[Column]:
-    run_id = F.regexp_extract(file, r"(?:^|/)(-?[0-9]+)\.log$", 1).try_cast("bigint")
-    position = F.struct(offset.cast("bigint").alias("offset"), number.cast("bigint").alias("number"))
-    return [run_id.alias("run_id"), position.alias("position"), content.alias("content")]
+def _run_id(file: str) -> Column:
+    return F.regexp_extract(file, r"(?:^|/)(-?[0-9]+)\.log$", 1).try_cast("bigint").alias("run_id")
 
 
-def read_log_files(
-    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The files' raw bytes as ``(run_id, position, content)``, cut only at line ends.
+def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``(run_id, position, content)``: the raw bytes of every line, without its LF.
 
-    ``position`` orders a run's pieces. A file of up to ``whole_file_bytes`` is one piece. A larger
-    one is split across tasks and comes line by line, without a leading UTF-8 byte order mark.
-    Every file also yields one empty piece, because Spark lists empty files but never scans them.
-    Files whose name is not a run's number are ignored.
+    Files of any size are split across tasks, and ``position`` orders a run's lines. Spark drops a
+    leading ``BYTE_ORDER_MARK``; :func:`log_file_sizes` shows where it did. Files whose name is not
+    a run's number are ignored.
     """
-    options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.log"}
-    files = spark.read.format("binaryFile").options(**options).load(folder)
-    start = F.lit(0)
-
-    small = files.where(F.col("length") <= whole_file_bytes).select(
-        _piece(F.col("path"), start, start, F.col("content"))
-    )
-    large = (
-        spark.read.options(**options)
-        .text(folder, lineSep="\n")
-        .where(F.col("_metadata.file_size") > whole_file_bytes)
-        .select(
-            _piece(
-                F.col("_metadata.file_name"),
-                F.col("_metadata.file_block_start"),
-                F.monotonically_increasing_id(),
-                F.concat(F.col("value").cast("binary"), F.lit(b"\n")),
-            )
-        )
-    )
-    # Spark holds the listing in this process anyway; only the names are taken from it.
-    listed = local_frame(spark, ([path] for path in files.inputFiles()), "path string").select(
-        _piece(F.col("path"), start, start, F.lit(b""))
-    )
-    return union_all([small, large, listed]).where(F.col("run_id").isNotNull())
+    lines = spark.read.options(**_OPTIONS).text(folder, lineSep="\n")
+    position = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    content = F.col("value").cast("binary").alias("content")
+    numbered = lines.select(_run_id("_metadata.file_name"), position.alias("position"), content)
+    return numbered.where(F.col("run_id").isNotNull())
+
+
+def log_file_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """``(run_id, n_bytes)`` of every log file, empty ones included. No file is opened."""
+    files = spark.read.format("binaryFile").options(**_OPTIONS).load(folder)
+    # Spark lists empty files but never scans them, so their names come from the JVM's own listing.
+    jvm = spark._jvm
+    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    sized = files.select("path", "length").union(DataFrame(listed, spark).withColumn("length", F.lit(0)))
+    per_run = sized.groupBy(_run_id("path")).agg(F.sum("length").alias("n_bytes"))
+    return per_run.where(F.col("run_id").isNotNull())

@@ -17,6 +17,7 @@ from runtally.plans.runs.results import (
     run_results_from_chunks,
     run_results_from_lines,
     run_results_from_outputs,
+    run_results_in_any_codec,
 )
 from runtally.plans.waits.states import wait_readiness
 from runtally.session import session_settings
@@ -141,14 +142,17 @@ def test_ranges_merged_week_by_week_equal_a_single_load(spark, awkward_source, t
     assert_matches_statement(ranges, count_validity_ranges, awkward_source)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [1_000_000, 5])
-def test_log_files_are_read_as_raw_bytes(spark, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize("bytes_per_task", [1_000_000, 4000])
+def test_log_files_are_read_as_raw_bytes(spark, tmp_path, bytes_per_task):
     # Damaged output, made up for the test.
     files = {
         "a/1.log": b"RESULT 1\n" * 5000 + b"RESULT \xff\r\nRESULT 9%\rdone \n\nend",
         "a/b c/2.log": b"",
         "3.log": b"RESULT 3\n",
         "4.log": b"RESULT 4",
+        "6.log": b"\xef\xbb\xbfRESULT a\n" + b"filler\n" * 5000,
+        "7.log": b"\xef\xbb\xbf",
+        "8.log": b"\xef\xbb\xbfRESULT a\nRESULT b",
         "notes.log": b"RESULT",
         "5.txt": b"RESULT",
     }
@@ -156,17 +160,51 @@ def test_log_files_are_read_as_raw_bytes(spark, tmp_path, whole_file_bytes):
         (tmp_path / "logs" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "logs" / name).write_bytes(content)
     runs = local_frame(spark, [(1, 0), (2, 0), (3, 99), (9, 0)], "run_id bigint, exit_code int")
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(bytes_per_task)}):
         logs = str(tmp_path / "logs")
-        results = results_from_log_files(runs, logs, "RESULT", "utf-8", [99], None, whole_file_bytes)
+        results = results_from_log_files(runs, logs, "RESULT", "utf-8", [99])
     assert rows_of(results) == [
         (1, 5004, "RESULT 9%\rdone", 0, "success", "RESULT 9%\rdone"),
         (2, 0, "", 0, "success", ""),
         (3, 1, "RESULT 3", 99, "skipped", None),
         (4, 1, "RESULT 4", None, "unknown", None),
+        (6, 5001, "\ufeffRESULT a", None, "unknown", None),
+        (7, 1, "", None, "unknown", None),
+        (8, 2, "RESULT b", None, "unknown", None),
     ]
 
 
+def test_a_codec_with_other_line_ends_is_rejected_before_reading(spark, tmp_path):
+    runs = local_frame(spark, [], SCHEMAS["task_runs"])
+    with pytest.raises(ValueError, match="0A"):
+        results_from_log_files(runs, str(tmp_path / "absent"), "RESULT", "utf-16-le")
+
+
+def test_each_task_has_its_own_codec_and_an_unknown_one_spoils_only_its_runs(spark, tmp_path):
+    # Output made up for the test, with bytes that some codecs cannot read.
+    content = b"R \xe9\x81\xc3\xa9 \nend"
+    cases = [
+        ("UTF8", content, 2, "success", "R \\xe9\\x81é"),
+        (None, content, 2, "success", "R \\xe9\\x81é"),
+        ("Windows-1252", content, 1, "success", "R é\\x81Ã©"),
+        ("ascii", content, 4, "success", "R \\xe9\\x81\\xc3\\xa9"),
+        ("KOI8-R", b"R \xc4\xc1", 0, "success", "R да"),
+        ("no-such-codec", content, None, "error", None),
+        ("no-such-codec", b"\n", None, "error", None),
+        ("base64", content, None, "error", None),
+        ("no-such-codec", b"", 0, "success", ""),
+        ("no-such-codec", None, 0, "success", ""),
+    ]
+    source = write_tables(
+        tmp_path,
+        tasks=[{"task_id": n, "keyword": "R", "encoding": case[0]} for n, case in enumerate(cases)],
+        task_runs=[{"run_id": n, "task_id": n, "exit_code": 0} for n in range(len(cases) + 1)],
+        run_outputs=[{"run_id": n, "content": case[1]} for n, case in enumerate([*cases, cases[0]])],
+    )
+    expected = [(n, case[0], *case[2:]) for n, case in enumerate(cases)]
+    assert rows_of(run_results_in_any_codec(spark, source)) == expected
+
+
 def test_a_missing_keyword_is_rejected_before_reading(spark, tmp_path):
     with pytest.raises(ValueError, match="keyword"):
         results_from_log_files(local_frame(spark, [], SCHEMAS["task_runs"]), str(tmp_path / "absent"), None)
