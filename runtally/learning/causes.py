@@ -7,7 +7,7 @@ exit code. Runs are clustered by their symptoms, with those that most failures s
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +18,8 @@ from runtally.operators.runs import with_status
 from runtally.sources.tables import read_table, read_tables
 from runtally.workspace import materialize, materialize_counting
 
-_FEATURES = 1 << 12
+_FIRST_CLUSTERS = 32
+_ALL_TERMS = (1 << 31) - 1
 _MIN_LIFT = 4
 _EXIT_CODE = "exit code "
 _FAMILIES = (
@@ -59,27 +60,35 @@ def merge_clusters(centres: np.ndarray, sizes: list[int], min_cosine: float) ->
     return [family.get(index, 0) for index in range(len(sizes))]
 
 
-def _families(symptoms: DataFrame, clusters: int, min_cosine: float) -> DataFrame:
-    """``(run_id, family)``. K-means makes too many clusters, whose few centres are then merged."""
-    terms = F.collect_set(F.pmod(F.hash("symptom"), F.lit(_FEATURES * 16)))
-    runs = materialize(symptoms.groupBy("run_id").agg(terms.alias("terms")))
+def _families(symptoms: DataFrame, min_cosine: float) -> DataFrame:
+    """``(run_id, family)``. K-means makes too many clusters, whose centres are then merged.
+
+    If less than a quarter of them merge away, there were too few, and their number is doubled.
+    """
+    runs = materialize(symptoms.groupBy("run_id").agg(F.collect_set("symptom").alias("terms")))
     stages = [
-        HashingTF(inputCol="terms", outputCol="present", numFeatures=_FEATURES, binary=True),
+        CountVectorizer(inputCol="terms", outputCol="present", vocabSize=_ALL_TERMS, binary=True),
         IDF(inputCol="present", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
     ]
     vectors = Pipeline(stages=stages).fit(runs).transform(runs)
     # Most failures repeat others, so each vector is clustered once, weighted by its runs.
     points, n_points = materialize_counting(vectors.groupBy("features").count())
-    if min(clusters, n_points) < 2:
+    if n_points < 2:
         return runs.select("run_id", F.lit(1).alias("family"))
 
-    kmeans = KMeans(k=min(clusters, n_points), weightCol="count", initSteps=5, maxIter=8, seed=1)
-    model = kmeans.fit(points)
-    centres = np.array(model.clusterCenters())
-    sizes = dict(model.transform(points).groupBy("prediction").sum("count").collect())
-    sizes = [sizes.get(cluster, 0) for cluster in range(len(centres))]
-    family = F.lit(merge_clusters(centres, sizes, min_cosine))[F.col("prediction")]
+    clusters = _FIRST_CLUSTERS
+    while True:
+        kmeans = KMeans(k=min(clusters, n_points), weightCol="count", initSteps=5, maxIter=8, seed=1)
+        model = kmeans.fit(points)
+        centres = np.array(model.clusterCenters())
+        sizes = dict(model.transform(points).groupBy("prediction").sum("count").collect())
+        sizes = [sizes.get(cluster, 0) for cluster in range(len(centres))]
+        families = merge_clusters(centres, sizes, min_cosine)
+        if clusters >= n_points or 4 * max(families) <= 3 * clusters:
+            break
+        clusters *= 2
+    family = F.lit(families)[F.col("prediction")]
     return materialize(model.transform(vectors).select("run_id", family.alias("family")))
 
 
@@ -101,13 +110,12 @@ def _describe(symptoms: DataFrame, families: DataFrame) -> DataFrame:
     )
 
 
-def cluster_failed_runs(
-    spark: SparkSession, source: str, *, max_families: int = 32, min_cosine: float = 0.4
-) -> DataFrame:
+def cluster_failed_runs(spark: SparkSession, source: str, *, min_cosine: float = 0.4) -> DataFrame:
     """Every failed run with its ``family``, that family's size and its ``likely_cause``.
 
-    Family 1 is the largest. The number of families is learned: clusters are merged while the cosine
-    between their symptoms reaches ``min_cosine``. A run without lines goes by its exit code alone.
+    Family 1 is the largest. The number of families is learned and has no limit: clusters are merged
+    while the cosine between their symptoms reaches ``min_cosine``. A run without lines goes by its
+    exit code alone.
     """
     runs = (
         with_status(*read_tables(spark, source, "task_runs", "tasks"))
@@ -122,11 +130,7 @@ def cluster_failed_runs(
     printed = materialize(lookup_join(templates, runs.select("run_id", "failed"), ["run_id"], ["template"]))
     exit_codes = failures.select("run_id", F.concat(F.lit(_EXIT_CODE), F.col("exit_code").cast("string")))
     symptoms = materialize(_symptoms(printed).union(exit_codes))
-    families = _families(symptoms, max_families, min_cosine)
-    # There are at most max_families rows to broadcast.
-    described = F.broadcast(_describe(symptoms, families))
-    return (
-        failures.join(families, "run_id")
-        .join(described, "family")
-        .select(*failures.columns, "family", "family_runs", "likely_cause")
-    )
+    families = _families(symptoms, min_cosine)
+    described = materialize(_describe(symptoms, families))
+    labelled = lookup_join(failures.join(families, "run_id"), described, ["family"], ["run_id"])
+    return labelled.select(*failures.columns, "family", "family_runs", "likely_cause")

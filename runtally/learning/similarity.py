@@ -44,15 +44,15 @@ def _candidates(shared: DataFrame) -> DataFrame:
 
     Runs under one key have the same evidence of overlap, so the smallest is likely the most alike.
     """
-    filed = (
+    signed = (
         shared.withColumn("code", F.xxhash64("message"))
         .groupBy("run_id", "is_recent", "size")
         .agg(*[F.expr(f"min(xxhash64({seed}, code)) AS hash_{seed}") for seed in range(_HASHES)])
-        .select("run_id", "is_recent", "size", F.explode(_keys()).alias("key"))
     )
+    filed = materialize(signed).select("run_id", "is_recent", "size", F.explode(_keys()).alias("key"))
     # One number, unlike a struct, is aggregated without sorting. The hash only breaks ties.
     rank = F.shiftleft("size", 32) + F.hash("run_id")
-    representatives = (
+    representatives = materialize(
         filed.where("NOT is_recent")
         .groupBy("key")
         .agg(F.min_by("run_id", rank).alias("similar_run_id"), F.min("size").alias("similar_size"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from runtally.functions.bitmaps import bit_of, word_of
 from runtally.functions.text import trim_end
 from runtally.operators.joins import lookup_join, measured
+from runtally.operators.matching import containing
 from runtally.sources.tables import read_table
 from runtally.workspace import materialize, materialize_counting
 
@@ -75,7 +76,7 @@ def _widen(templates: DataFrame) -> DataFrame:
         )
     )
     values = F.col("count")
-    variable = (
+    variable = materialize(
         positions.groupBy("context", "other_words")
         .count()
         .where((values >= _MIN_VALUES) & (values * F.col("other_words") >= _MIN_EVIDENCE))
@@ -136,11 +137,19 @@ def run_templates(lines: DataFrame, messages: DataFrame | None = None) -> DataFr
     ignored and redeliveries count once. The lines themselves are shuffled as hashes only.
     """
     messages = learn_messages(lines) if messages is None else messages
-    printed = (
+    return _per_template(_printed(lines), messages)
+
+
+def _printed(lines: DataFrame) -> DataFrame:
+    """``n_lines`` per run, message and ``word`` of line numbers, which counts redeliveries once."""
+    return (
         _masked(lines)
         .groupBy("run_id", F.xxhash64("masked").alias("message_id"), word_of("line_no"))
         .agg(F.bit_count(F.bit_or(bit_of("line_no"))).alias("n_lines"))
     )
+
+
+def _per_template(printed: DataFrame, messages: DataFrame) -> DataFrame:
     return materialize(
         lookup_join(printed, messages.drop("example"), ["message_id"], ["run_id", "word"])
         .groupBy("run_id", "template")
@@ -148,39 +157,61 @@ def run_templates(lines: DataFrame, messages: DataFrame | None = None) -> DataFr
     )
 
 
+def _best_keywords(templates: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per template, the word or phrase that singles out its lines best when matched as a substring.
+
+    ``messages`` has ``n_lines``. A candidate holds no digit, so it is in all lines of a message or in
+    none, and trying it on one example of each is exact.
+    """
+    between_variables = F.split("template", r"<\*>")
+    phrases = F.transform(between_variables, lambda part: F.regexp_replace(part, r"\A\s++|\s++\z", ""))
+    candidates = F.array_union(phrases, F.filter(_tokens("template"), _is_word))
+    candidates = materialize(templates.select("template", "n_lines", F.explode(candidates).alias("keyword")))
+    examples = messages.select(F.col("message_id").alias("id"), F.col("example").alias("text"))
+    hits = materialize(
+        containing(examples, candidates.select("keyword").distinct())
+        .join(messages, F.col("id") == F.col("message_id"))
+        .groupBy("keyword", "template")
+        .agg(F.sum("n_lines").alias("own"))
+    )
+    totals = hits.groupBy("keyword").agg(F.sum("own").alias("matched"))
+    precision = (F.col("own") / F.col("matched")).alias("keyword_precision")
+    recall = (F.col("own") / F.col("n_lines")).alias("keyword_recall")
+    # Of equally good keywords, a single word is the least fragile, and a long one the least likely by chance.
+    is_word = ~F.col("keyword").rlike(r"\s")
+    merit = F.struct(precision * recall, is_word, F.length("keyword"), "keyword", precision, recall)
+    return (
+        lookup_join(candidates.join(hits, ["keyword", "template"]), totals, ["keyword"], ["template"])
+        .groupBy("template")
+        .agg(F.max(merit).alias("best"))
+    )
+
+
 def mine_log_templates(spark: SparkSession, source: str) -> DataFrame:
     """One row per template, with ``<*>`` for its variable parts, and a keyword that singles it out.
 
-    ``keyword`` is the template's most distinctive word, and ``keyword_precision`` the share of the
-    lines with that word that come from this template. A template whose ``n_lines`` equals its
-    ``n_runs`` is printed once per run, as a result line should be.
+    ``keyword`` is a word or phrase of the template, judged as keywords are matched: as a literal
+    part of a line. ``keyword_precision`` is the share of the lines with it that come from this
+    template, and ``keyword_recall`` the share of the template's lines that have it. A template whose
+    ``n_lines`` equals its ``n_runs`` is printed once per run, as a result line should be.
     """
     lines = read_table(spark, source, "run_lines")
-    messages = learn_messages(lines)
+    messages, printed = learn_messages(lines), materialize(_printed(lines))
     templates = materialize(
-        run_templates(lines, messages)
+        _per_template(printed, messages)
         .groupBy("template")
         .agg(F.sum("n_lines").alias("n_lines"), F.count(F.lit(1)).alias("n_runs"))
         .join(messages.groupBy("template").agg(F.min("example").alias("example")), "template")
     )
-    words = templates.select(
-        F.xxhash64("template").alias("id"),
-        "n_lines",
-        F.explode(F.array_distinct(F.filter(_tokens("template"), _is_word))).alias("keyword"),
-    )
-    totals = words.groupBy("keyword").agg(F.sum("n_lines").alias("with_word"))
-    precision = (F.col("n_lines") / F.col("with_word")).alias("keyword_precision")
-    keywords = (
-        lookup_join(words, totals, ["keyword"], ["id"])
-        .groupBy("id")
-        .agg(F.max(F.struct(precision, F.length("keyword"), "keyword")).alias("best"))
-    )
-    return templates.join(keywords, F.xxhash64("template") == F.col("id"), "left").select(
+    counts = printed.groupBy("message_id").agg(F.sum("n_lines").alias("n_lines"))
+    keywords = _best_keywords(templates, materialize(messages.join(counts, "message_id")))
+    return templates.join(keywords, "template", "left").select(
         "template",
         F.regexp_count("template", F.lit(r"<\*>")).alias("n_variables"),
         "n_lines",
         "n_runs",
         "best.keyword",
         "best.keyword_precision",
+        "best.keyword_recall",
         "example",
     )

@@ -16,15 +16,21 @@ MAX_SLICES = 16_384
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether all the tables behind ``rows`` are together within the session's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    """Whether all the tables behind ``rows`` are together within the session's broadcast limit.
+
+    Their size says nothing about rows that were exploded from them, so those never fit.
+    """
+    spark, plan = rows.sparkSession, rows._jdf.queryExecution().analyzed()
+    if plan.containsPattern(spark._jvm.org.apache.spark.sql.catalyst.trees.TreePattern.GENERATE()):
+        return False
+    limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    inputs = plan.collectLeaves()
     sizes = (inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
     return sum(int(str(size)) for size in sizes) <= limit
 
 
 def measured(rows: DataFrame) -> DataFrame:
-    """A few rows of large tables, stored so that their real size decides on a broadcast."""
+    """Rows of large tables, or exploded ones, stored so that their real size decides on a broadcast."""
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
@@ -37,7 +43,7 @@ def lookup_join(
 ) -> DataFrame:
     """An ``inner``, ``left`` or ``left_semi`` join in which ``facts`` may be badly skewed.
 
-    ``lookup`` must have no more rows than the tables it is read from. If those are small, it is
+    Joins must not have given ``lookup`` more rows than its tables have. If it :func:`fits_broadcast`, it is
     broadcast. Otherwise ``facts`` is evaluated twice: a pass over its key columns finds the hot
     keys, whose facts are then cut into slices by the ``spread_by`` columns. Only the lookup rows of
     those keys are repeated for each slice.

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from runtally.functions.text import ASCII_LOWER, ascii_lower, has_keyword, trim_end
 from runtally.operators.joins import fits_broadcast, lookup_join
+from runtally.workspace import materialize
 
 # Trying up to this many keywords on a line is cheaper than shuffling it.
 MAX_KEYWORDS = 64
 
+_GRAM_LENGTHS = (2, 5)
+
 
 def keyword_filter(lines: DataFrame, keyword: str | Column, column: str = "line") -> DataFrame:
     """Keep the lines that contain the keyword (see :func:`runtally.functions.text.has_keyword`)."""
@@ -33,6 +36,30 @@ def keyword_hits(lines: DataFrame, keywords: Sequence[str], column: str = "line"
     return _hit_each(lines.where(reduce(or_, tests.values())), tests)
 
 
+def containing(texts: DataFrame, keywords: DataFrame) -> DataFrame:
+    """``(id, keyword)`` for each of ``texts`` (``id``, ``text``) and each ``keyword`` that it contains.
+
+    This is for more keywords than could be tried on every text. A keyword meets only the texts
+    that have its rarest run of a few characters. Keywords of one character match nothing.
+    """
+
+    def grams(text: str, length: int) -> Column:
+        return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))"), 1))
+
+    short, long = _GRAM_LENGTHS
+    all_grams = F.concat(grams("text", short), grams("text", long))
+    text_grams = texts.select("id", F.explode(all_grams).alias("gram"))
+    own_grams = F.when(F.length("keyword") < long, grams("keyword", short)).otherwise(grams("keyword", long))
+    anchors = materialize(
+        keywords.select("keyword", F.explode(own_grams).alias("gram"))
+        .join(text_grams.groupBy("gram").count(), "gram")
+        .groupBy("keyword")
+        .agg(F.min(F.struct("count", "gram"))["gram"].alias("gram"))
+    )
+    candidates = lookup_join(text_grams, anchors, ["gram"], ["id"]).join(texts, "id")
+    return candidates.where(F.col("text").contains(F.col("keyword"))).select("id", "keyword")
+
+
 def last_match(
     lines: DataFrame,
     keys: Sequence[str],
@@ -66,7 +93,7 @@ def lines_of_runs(lines: DataFrame, runs: DataFrame, how: str = "inner") -> Data
     return lookup_join(lines, runs, ["run_id"], spread_by=["line_no"], how=how)
 
 
-def few_keywords(tasks: DataFrame) -> list[str]:
+def _few_keywords(tasks: DataFrame) -> list[str]:
     """All the keywords that tasks use, or none if there are more than ``MAX_KEYWORDS``."""
     found = tasks.select("keyword").dropna().distinct().take(MAX_KEYWORDS + 1)
     return sorted(row.keyword for row in found) if len(found) <= MAX_KEYWORDS else []
@@ -83,7 +110,7 @@ def hits_of_runs(
     keywords are too many. ``any_case`` ignores the case of ASCII letters.
     """
     lines, runs = lines.select("run_id", "line_no", "line"), runs.select("run_id", "keyword")
-    keywords = [] if fits_broadcast(runs) else few_keywords(tasks)
+    keywords = [] if fits_broadcast(runs) else _few_keywords(tasks)
     if not keywords:
         line, keyword = map(ascii_lower if any_case else F.col, ["line", "keyword"])
         return lines_of_runs(lines, runs).where(has_keyword(line, keyword))

@@ -181,6 +181,55 @@ def test_planted_templates_are_recovered_with_their_counts(spark, tmp_path, as_i
     }
 
 
+def test_keywords_are_scored_as_substrings_and_may_be_phrases(spark, tmp_path):
+    lines = ["ok", "step took 5 s", "WARN step has run", "WARN run has step 1", "ok"]
+    mined = mine_log_templates(spark, write_logs(tmp_path, [(0, PAST, lines)]))
+    keywords = {row.template: (row.keyword, row.keyword_precision) for row in mined.collect()}
+    assert keywords["ok"] == ("ok", pytest.approx(2 / 3))
+    assert keywords["WARN step has run"] == ("WARN step has run", 1.0)
+
+
+def test_keyword_precision_is_that_of_counting_the_sample_lines(spark, data_dir):
+    source = str(data_dir / "sf0.01")
+    lines = query(source, "SELECT DISTINCT run_id, line_no, line FROM run_lines WHERE line IS NOT NULL")
+    lines = lines["line"].to_pylist()
+    for row in mine_log_templates(spark, source).where("keyword IS NOT NULL").collect():
+        matched = sum(row.keyword in line for line in lines)
+        assert row.keyword_precision == pytest.approx(row.keyword_recall * row.n_lines / matched)
+
+
+def test_fifty_causes_give_fifty_families(spark, tmp_path):
+    rng = random.Random(2)
+    causes = [[f"{''.join(rng.choices('abcdefgh', k=9))} broke"] for _ in range(50)]
+    logs = [(1, PAST, routine(rng) + cause) for cause in causes * 3] + [(0, PAST, routine(rng))] * 50
+    families = [row[3] for row in rows_of(cluster_failed_runs(spark, write_logs(tmp_path, logs)))]
+    assert len(set(families)) == 50 and families == families[:50] * 3
+
+
+def test_wait_times_beat_the_median_on_sample_data(spark, data_dir):
+    source = str(data_dir / "sf0.01")
+    past = """
+        SELECT median(epoch(decided_at - started_at)) FROM waits JOIN (
+            SELECT wait_id, arg_min(poked_at, poke_no) AS decided_at,
+                   arg_min(error_type IS NULL, poke_no) AS ready
+            FROM pokes WHERE exit_code = 0 OR error_type IS NOT NULL GROUP BY wait_id
+        ) USING (wait_id) WHERE ready AND greatest(started_at, decided_at) < TIMESTAMP '2025-03-24'
+    """
+    [(median,)] = rows_of(query(source, past))
+    known = predict_wait_time(spark, source).where("actual_s IS NOT NULL").collect()
+    error = sum(abs(row.predicted_s - row.actual_s) for row in known)
+    assert len(known) >= 100 and error <= 0.92 * sum(abs(median - row.actual_s) for row in known)
+
+
+def test_inferred_failures_rank_and_calibrate_well_on_sample_data(spark, data_dir):
+    known = infer_run_failure(spark, str(data_dir / "sf0.01")).where("failed IS NOT NULL").collect()
+    failed, others = ([row.p_failed for row in known if row.failed == outcome] for outcome in (True, False))
+    assert statistics.mean(a > b for a in failed for b in others) >= 0.93
+    # No constant does better than the held-out share of failures itself.
+    share = len(failed) / len(known)
+    assert statistics.mean((row.p_failed - row.failed) ** 2 for row in known) <= 0.4 * share * (1 - share)
+
+
 def test_failed_runs_fall_into_the_planted_families(spark, tmp_path):
     rng = random.Random(1)
     faults = ["disk"] * 40 + ["network"] * 25 + ["schema"] * 15
