@@ -15,6 +15,7 @@ BATCH_JOBS = (
     inventory.table_size,
     inventory.warehouse_sizes,
     inventory.platform_sizes,
+    inventory.closing_sizes,
     gated.audit_when_ready,
     deliveries.feed_deliveries,
     history.count_changes,
@@ -43,6 +44,7 @@ BATCH_JOBS = (
     volume.approx_frequent_messages,
     results.run_statuses,
     results.run_results_from_outputs,
+    results.run_results_in_any_codec,
     results.run_results_from_chunks,
     results.run_results_from_lines,
     results.run_results_from_any_store,

@@ -17,17 +17,18 @@ def feed_deliveries(
     end: datetime = PERIOD_END,
     grace_days: int = 1,
 ) -> DataFrame:
-    """Per feed and day before ``end``: how many rows came, how many twice, and how many late.
+    """Per feed and day: how many rows came, how many twice, and how many late.
 
-    A plain count hides all three faults. Days on which a feed sent nothing have a row of zeros.
-    ``repeated`` counts the further copies of a record, equal in id and payload. ``late`` counts the
-    records whose first copy landed more than ``grace_days`` days after their own.
+    A plain count hides all three faults. Every row is reported, undated ones under a null
+    ``load_date``, so ``n_rows`` adds up to the feed's count. Days from ``start`` to before ``end``
+    on which a feed sent nothing have a row of zeros. ``repeated`` counts the further copies of a
+    record, equal in id and payload. ``late`` counts the records whose first copy landed more than
+    ``grace_days`` days after their own.
     """
     rows = read_table(spark, source, "staged_rows")
     first_day, last_day = F.lit(start.date()), F.lit(end.date() - timedelta(days=1))
     records = (
-        rows.where(F.col("load_date").between(first_day, last_day))
-        .groupBy("feed", "load_date", "record_id", "payload")
+        rows.groupBy("feed", "load_date", "record_id", "payload")
         .agg(F.count(F.lit(1)).alias("copies"), F.min("loaded_at").alias("landed_at"))
         .select("feed", "load_date", "copies", "landed_at")
     )

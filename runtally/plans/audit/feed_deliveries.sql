@@ -8,4 +8,4 @@ WITH records AS (
 SELECT feed, load_date, coalesce(sum(copies), 0)::BIGINT AS n_rows,
        coalesce(sum(copies - 1), 0)::BIGINT AS repeated,
        count(*) FILTER (landed_at::DATE - load_date > 1) AS late, max(landed_at) AS complete_at
-FROM calendar LEFT JOIN records USING (feed, load_date) GROUP BY feed, load_date
+FROM (FROM records UNION ALL BY NAME FROM calendar) GROUP BY feed, load_date

@@ -10,7 +10,7 @@ from runtally.period import PERIOD_END
 from runtally.sinks.catalog import stamp_load_time
 from runtally.sources.catalog import table_scan
 from runtally.sources.schemas import SCHEMAS
-from runtally.sources.tables import register_tables
+from runtally.sources.tables import tables_as_views
 
 # The warehouse tables that are counted unless another list is given.
 WAREHOUSE_TABLES = (
@@ -33,24 +33,29 @@ WAREHOUSE_TABLES = (
 
 def table_contents(spark: SparkSession, source: str, *, table: str = "table_counts") -> DataFrame:
     """All rows of one table, read by name; by default the control table."""
-    register_tables(spark, source, [table])
-    return table_scan(spark, table)
+    with tables_as_views(spark, source, [table]):
+        return table_scan(spark, table)
 
 
 def table_size(spark: SparkSession, source: str, *, table: str = "run_lines") -> DataFrame:
     """The exact number of rows of one table."""
-    register_tables(spark, source, [table])
-    return table_count(spark, table)
+    with tables_as_views(spark, source, [table]):
+        return table_count(spark, table)
 
 
 def warehouse_sizes(
     spark: SparkSession, source: str, *, tables: Sequence[str] = WAREHOUSE_TABLES
 ) -> DataFrame:
     """The exact number of rows of each table; an unreadable one is an error, not a zero."""
-    register_tables(spark, source, set(tables))
-    return multi_table_count(spark, tables)
+    with tables_as_views(spark, source, set(tables)):
+        return multi_table_count(spark, tables)
 
 
-def platform_sizes(spark: SparkSession, source: str, *, at: datetime = PERIOD_END) -> DataFrame:
-    """The sizes of the platform's own tables, all stamped with one load time."""
-    return stamp_load_time(warehouse_sizes(spark, source, tables=list(SCHEMAS)), at=at)
+def platform_sizes(spark: SparkSession, source: str) -> DataFrame:
+    """The sizes of the platform's own tables, all stamped with the time at which counting ended."""
+    return stamp_load_time(warehouse_sizes(spark, source, tables=list(SCHEMAS)))
+
+
+def closing_sizes(spark: SparkSession, source: str, *, at: datetime = PERIOD_END) -> DataFrame:
+    """:func:`platform_sizes` of a finished period's tables, stamped with the period's end."""
+    return stamp_load_time(platform_sizes(spark, source), at=at)

@@ -1,9 +1,9 @@
 """Auditing date-partitioned tables, recounting only the partitions that changed."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runtally import filesystem
@@ -14,7 +14,7 @@ from runtally.sinks.keyed import KeyedTable, newest_by
 from runtally.sources.catalog import describe_table, table_scan
 from runtally.workspace import materialize
 
-# The control table is updated after this many tables, which bounds the size of a plan.
+# Tables are listed and counted this many at a time, which bounds the size of a plan.
 TABLES_PER_PASS = 64
 
 _KEY = ("table_name", "load_date")
@@ -41,6 +41,15 @@ def _files(spark: SparkSession, table: str, name: str) -> DataFrame:
     )
 
 
+def _in_passes(spark: SparkSession, scan: Callable, tables: Sequence, total: Column) -> DataFrame:
+    """``total`` per partition over each table's ``scan``, with every pass stored on its own."""
+    passes = []
+    for start in range(0, len(tables), TABLES_PER_PASS):
+        scans = concurrently(spark, scan, tables[start : start + TABLES_PER_PASS])
+        passes.append(materialize(union_all(scans).groupBy(*_KEY).agg(total)))
+    return union_all(passes)
+
+
 def _changed_partitions(files: DataFrame, stored: DataFrame) -> DataFrame:
     """Partitions whose files differ from those last counted; vanished ones have no fingerprint."""
     before = stored.select(*_KEY, F.col("fingerprint").alias("before"))
@@ -61,19 +70,19 @@ def _recount(spark: SparkSession, names: Mapping[str, str], changed: DataFrame)
         table, dates, undated = change
         is_changed = F.expr(f"load_date IN ({dates or 'NULL'})") | (day.isNull() & F.lit(undated))
         rows = table_scan(spark, names[table]).where(is_changed)
-        return rows.select(F.lit(table).alias("table_name"), day, F.lit(1).alias("rows"))
+        return rows.select(F.lit(table).alias("table_name"), day)
 
     literal = F.concat(F.lit("DATE '"), day.cast("string"), F.lit("'"))
     per_table = changed.groupBy("table_name").agg(
         F.concat_ws(", ", F.collect_list(literal)), F.bool_or(day.isNull())
     )
-    if not (scans := concurrently(spark, changed_rows, per_table.collect())):
+    if not (changes := per_table.collect()):
         return None
     return (
-        union_all(scans)
+        _in_passes(spark, changed_rows, changes, F.count(F.lit(1)).alias("count"))
         .unionByName(changed, allowMissingColumns=True)
         .groupBy(*_KEY)
-        .agg(F.count("rows").alias("count"), F.max("fingerprint").alias("fingerprint"))
+        .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("count"), F.max("fingerprint").alias("fingerprint"))
     )
 
 
@@ -88,16 +97,17 @@ def audit_partitions(
 
     A partition is recounted, and stamped ``at``, if a file in its folder was added, removed or
     changed since its last count. Files are listed before rows are counted, so one that lands in
-    between causes another recount next time. A null date is a partition like any other.
+    between causes another recount next time. A null date is a partition like any other. However
+    many tables there are, the control table is compared once and updated once.
     """
     control = KeyedTable(spark, f"{output}/partition_counts", _SCHEMA)
     names = {table: f"{database}.{quoted(table)}" for table in tables}
-    tables = list(names)
-    for start in range(0, len(tables), TABLES_PER_PASS):
-        group = tables[start : start + TABLES_PER_PASS]
-        files = concurrently(spark, lambda table: _files(spark, table, names[table]), group)
-        stored = control.read().where(F.col("table_name").isin(group))
-        counts = _recount(spark, names, materialize(_changed_partitions(union_all(files), stored)))
+    if names:
+        fingerprint = F.bit_xor("now").alias("now")
+        files = _in_passes(spark, lambda table: _files(spark, table, names[table]), list(names), fingerprint)
+        listed = local_frame(spark, ([table] for table in names), "table_name string")
+        stored = control.read().join(listed, "table_name", "left_semi")
+        counts = _recount(spark, names, materialize(_changed_partitions(files, stored)))
         if counts is not None:
             control.upsert(stamp_load_time(counts, at=at), newest_by(*_KEY))
     return control.read().where(F.col("count") > 0).drop("fingerprint")

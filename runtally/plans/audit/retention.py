@@ -1,6 +1,5 @@
 """Thinning out old audits in a control table that is partitioned by ``insert_ts``."""
 
-import hashlib
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from runtally.functions.times import moment
 from runtally.sinks.catalog import check_partition_overwrite, overwrite_partitions
 from runtally.sinks.staging import StagedWrite
 from runtally.sources.catalog import describe_table, table_scan
-from runtally.workspace import materialize, shared_folder
+from runtally.workspace import materialize
 
 
 def weekly_keepers(audits: DataFrame) -> DataFrame:
@@ -46,18 +45,15 @@ def thin_history(spark: SparkSession, control_table: str, keep_from: datetime) -
     """Reduce the audits before ``keep_from`` to :func:`weekly_keepers`; return the table.
 
     Only partitions that lose rows are rewritten, and those that lose all are dropped. The rows to
-    keep are staged in the shared folder first. A rerun after a stop restores them, and then finds
-    the same keepers among whatever is left.
+    keep are staged first, in a hidden folder inside the table's own. So a rerun after a stop, from
+    any application, restores them, and then finds the same keepers among whatever is left.
     """
     layout = describe_table(spark, control_table)
     if layout.partition_columns != ["insert_ts"]:
         raise ValueError(f"{control_table} is not partitioned by insert_ts")
     check_partition_overwrite(layout, control_table)
-    table_key = hashlib.sha256(layout.location.encode()).hexdigest()
     staged = StagedWrite(
-        spark,
-        f"{shared_folder(spark)}/runtally/retention-{table_key}",
-        lambda rows: overwrite_partitions(rows, control_table),
+        spark, f"{layout.location}/_retention", lambda rows: overwrite_partitions(rows, control_table)
     )
     staged.resume()
 

@@ -4,7 +4,8 @@ A *source* is either a folder that holds ``<table>.parquet`` files or folders, o
 ``catalog:<database>`` for tables in the session's catalog.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -80,3 +81,18 @@ def register_tables(spark: SparkSession, source: str, names: Iterable[str]) -> N
         read_table(spark, source, name).createOrReplaceTempView(name)
 
     concurrently(spark, register, names)
+
+
+@contextmanager
+def tables_as_views(spark: SparkSession, source: str, names: Iterable[str]) -> Iterator[None]:
+    """:func:`register_tables` for one block, after which the session's own views are back."""
+    names, catalog = list(names), spark._jsparkSession.sessionState().catalog()
+    hidden = {name: spark.table(quoted(name)) for name in names if catalog.getRawTempView(name).isDefined()}
+    try:
+        register_tables(spark, source, names)
+        yield
+    finally:
+        for name in names:
+            catalog.dropTempView(name)
+        for name, view in hidden.items():
+            view.createTempView(quoted(name))

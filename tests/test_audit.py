@@ -1,6 +1,6 @@
 """Counting tables, and the three layouts of the control table."""
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 
@@ -8,6 +8,8 @@ from runtally.frames import local_frame
 from runtally.operators import counting
 from runtally.operators.counting import UnreadableTableError, multi_table_count, tolerant_count
 from runtally.plans.audit import retention
+from runtally.plans.audit.deliveries import feed_deliveries
+from runtally.plans.audit.inventory import platform_sizes
 from runtally.plans.audit.job import audit_tables
 from runtally.plans.audit.partitions import audit_partitions
 from runtally.plans.audit.queue import work_request_queue
@@ -15,6 +17,7 @@ from runtally.session import session_settings
 from runtally.sinks.keyed import KeyedTable
 from runtally.sources.catalog import describe_table
 from runtally.sources.schemas import SCHEMAS
+from runtally.sources.tables import read_table
 from tests.support import create_table, data_files, rows_of
 
 CONTROL = SCHEMAS["table_counts"]
@@ -209,7 +212,7 @@ def test_retention_rewrites_only_what_it_must(spark, database, tmp_path, externa
     assert data_files(location) == files
 
 
-def test_retention_restores_a_partition_lost_in_a_stop(spark, database, monkeypatch):
+def test_retention_restores_a_partition_lost_in_a_stop(spark, database, monkeypatch, tmp_path):
     table = f"{database}.control"
     create_table(spark, table, CONTROL, HISTORY, "insert_ts")
 
@@ -220,4 +223,22 @@ def test_retention_restores_a_partition_lost_in_a_stop(spark, database, monkeypa
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(retention, "overwrite_partitions", stop_between_delete_and_rename)
         retention.thin_history(spark, table, datetime(2025, 3, 24))
+    # A new application need not have the shared folder of the one that stopped.
+    monkeypatch.setattr("runtally.workspace.shared_folder", lambda _: str(tmp_path))
     assert control_rows(retention.thin_history(spark, table, datetime(2025, 3, 24))) == THINNED
+
+
+def test_deliveries_add_up_to_the_count(spark, data_dir):
+    source = str(data_dir / "sf0.01")
+    reported = feed_deliveries(spark, source).groupBy("feed").sum("n_rows")
+    assert rows_of(reported) == rows_of(read_table(spark, source, "staged_rows").groupBy("feed").count())
+
+
+def test_sizes_are_stamped_now_and_leave_the_sessions_views_as_they_were(spark, awkward_source):
+    spark.range(3).createOrReplaceTempView("waits")
+    spark.catalog.dropTempView("pokes")
+    stamps = {row.insert_ts for row in platform_sizes(spark, awkward_source).collect()}
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    assert abs(now - stamps.pop()) < timedelta(hours=1) and not stamps
+    assert spark.table("waits").count() == 3 and not spark.catalog.tableExists("pokes")
+    spark.catalog.dropTempView("waits")
