@@ -1,10 +1,9 @@
 """Following links to any depth, through cycles, in few passes."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from runtally.frames import union_all
 from runtally.operators.joins import lookup_join
 from runtally.workspace import materialize, materialize_counting
 
@@ -36,15 +35,13 @@ def _cost_of_doubling(paths: DataFrame, depth: int) -> float:
     return per_node.agg(F.sum("joined")).first()[0] or 0.0
 
 
-def _paths_from(origins: DataFrame, paths: DataFrame) -> DataFrame:
-    return lookup_join(paths, origins.distinct(), ["origin"], spread_by=["node"], how="left_semi")
+def _proper(links: DataFrame) -> DataFrame:
+    """The distinct links between different nodes, as paths of one hop."""
+    distinct = links.where(F.col("origin") != F.col("node")).select("origin", "node").distinct()
+    return distinct.withColumn("hops", F.lit(1))
 
 
-def reachable(
-    origins: DataFrame,
-    links: DataFrame,
-    still_searching: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
+def reachable(origins: DataFrame, links: DataFrame) -> DataFrame:
     """``(origin, node, hops)`` for every other node that each origin can reach.
 
     ``origins`` has the column ``origin`` and ``links`` lead from ``origin`` to ``node``. ``hops``
@@ -52,12 +49,8 @@ def reachable(
     the longest chain. So all short paths are first joined to each other, doubling their length
     per pass, for as long as their counted number stays in proportion to the graph. The search
     then goes on from the origins alone, in strides of that length.
-
-    A search for the nearest of something can end early. Before each stride, ``still_searching``
-    gets the paths so far and returns the origins that need longer ones.
     """
-    links = links.where(F.col("origin") != F.col("node")).select("origin", "node").distinct()
-    steps, n_links = materialize_counting(links.withColumn("hops", F.lit(1)))
+    steps, n_links = materialize_counting(_proper(links))
     budget = max(MIN_SHORTCUTS, SHORTCUTS_PER_LINK * n_links)
 
     stride, unfinished = 1, n_links
@@ -67,19 +60,67 @@ def reachable(
         )
         steps, stride, budget = steps.union(longer), 2 * stride, budget - cost
 
-    paths = _paths_from(origins, steps)
+    paths = lookup_join(steps, origins.distinct(), ["origin"], spread_by=["node"], how="left_semi")
     if unfinished:
         paths = materialize(paths)
     depth = stride
     while unfinished:
-        wanted = _paths_from(materialize(still_searching(paths)), paths) if still_searching else paths
         longer, unfinished = materialize_counting(
-            _extensions(wanted, depth, steps), F.col("hops") == depth + stride
+            _extensions(paths, depth, steps), F.col("hops") == depth + stride
         )
         paths, depth = paths.union(longer), depth + stride
     return paths
 
 
+def _with_jumps(links: DataFrame) -> DataFrame:
+    """The links, and for each node up to two paths that end there of 2, 4, 8 and so on hops."""
+
+    def two_per_node(paths: DataFrame) -> DataFrame:
+        ends = F.array_distinct(F.array(F.min("origin"), F.max("origin")))
+        chosen = paths.groupBy("node", "hops").agg(ends.alias("ends"))
+        return chosen.select(F.explode("ends").alias("origin"), "node", "hops")
+
+    links, n_links = materialize_counting(_proper(links))
+    levels = [links]
+    for _ in range(1, n_links.bit_length()):
+        first_legs = levels[-1] if len(levels) > 1 else materialize(two_per_node(links))
+        first_legs = first_legs.toDF("origin", "via", "first")
+        joined = lookup_join(levels[-1].toDF("via", "node", "hops"), first_legs, ["via"], ["node"])
+        doubled = joined.where(F.col("origin") != F.col("node")).withColumn("hops", 2 * F.col("hops"))
+        jumps, n_jumps = materialize_counting(two_per_node(doubled))
+        if not n_jumps:
+            break
+        levels.append(jumps)
+    return union_all(levels)
+
+
+def nearest_sources(sources: DataFrame, links: DataFrame, group: str, keep: int) -> DataFrame:
+    """``(node, group, source, hops)``: per ``group``, the ``keep`` nearest sources that reach each node.
+
+    ``sources`` has ``source`` and ``group``, and ``links`` lead from ``origin`` to ``node``. A source
+    is 0 hops from itself, and ties go to the lowest one. Each pass hands the labels that are new on
+    along the links, so there are never more than ``keep`` per node and group. Jumps over many links
+    are real paths, so they cannot make a distance too short; they let n links take log2(n) passes.
+    """
+    steps = _with_jumps(links).toDF("node", "next", "length")
+    is_new = F.col("is_new")
+    start = sources.select(F.col("source").alias("node"), group, "source", F.lit(0).alias("hops"))
+    labels, n_new = materialize_counting(start.withColumn("is_new", F.lit(True)))
+    rank = F.row_number().over(Window.partitionBy("node", group).orderBy("hops", "source"))
+    while n_new:
+        offers = lookup_join(steps, labels.where(is_new), ["node"], ["next"]).select(
+            "next", group, "source", F.col("hops") + F.col("length"), "is_new"
+        )
+        # An offer is new only if it beats what the node had: twice the hops, plus 1 for an offer.
+        best = F.min(2 * F.col("hops").cast("bigint") + is_new.cast("int")).alias("best")
+        known = labels.withColumn("is_new", F.lit(False))
+        merged = known.union(offers).groupBy("node", group, "source").agg(best)
+        merged = merged.selectExpr("* EXCEPT (best)", "INT(best DIV 2) AS hops", "best % 2 = 1 AS is_new")
+        nearest = merged.withColumn("rank", rank).where(F.col("rank") <= keep).drop("rank")
+        labels, n_new = materialize_counting(nearest, is_new)
+    return labels.drop("is_new")
+
+
 def chain_ends(nodes: DataFrame) -> DataFrame:
     """Follow ``parent`` from every ``node`` that has one: ``(node, state, root, hops)``.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runtally.functions.outcomes import poke_is_decisive
-from runtally.operators.graph import reachable
+from runtally.operators.graph import nearest_sources, reachable
 from runtally.operators.joins import lookup_join
 from runtally.operators.matching import with_result_line
 from runtally.operators.ordered import as_of_join
@@ -56,35 +56,27 @@ def stuck_wait_causes(spark: SparkSession, source: str) -> DataFrame:
     """For each wait that no probe decided, the nearest upstream task that was down on its day.
 
     A task is down if its last run scheduled for that day failed. Ties go to the lowest task id.
-    Links are followed once per sensor, and only until each of its stuck days has a cause.
+    Causes spread downstream from the tasks that are down. A task keeps its two nearest per day, in
+    case one is itself, so the work grows with tasks and days, not with pairs of tasks.
     """
     waits, pokes, runs, tasks = read_tables(spark, source, "waits", "pokes", "task_runs", "tasks")
     day = F.col("scheduled_for").cast("date").alias("day")
     decided = pokes.where(poke_is_decisive()).select("wait_id").distinct()
     stuck = materialize(
-        waits.join(decided, "wait_id", "left_anti").select(
-            "wait_id", F.col("task_id").alias("origin"), day
-        )
+        waits.join(decided, "wait_id", "left_anti").select("wait_id", F.col("task_id").alias("node"), day)
     )
-    down = materialize(
-        _failed_last(runs.withColumn("day", day), tasks, "day").select(
-            F.col("task_id").alias("node"), "day", F.col("run_id").alias("cause_run_id")
-        )
+    down = _failed_last(runs.withColumn("day", day), tasks, "day").select(
+        F.col("task_id").alias("source"), "day", F.col("run_id").alias("cause_run_id")
     )
-    searches = stuck.select("origin", "day").distinct()
-    searches = lookup_join(searches, down.select("day").distinct(), ["day"], ["origin"], "left_semi")
-
-    def causes(upstream: DataFrame) -> DataFrame:
-        suspects = lookup_join(upstream, searches, ["origin"], ["node"])
-        nearest = F.min(F.struct("hops", F.col("node").alias("cause_id"), "cause_run_id"))
-        found = lookup_join(suspects, down, ["node", "day"], ["origin"])
-        return found.groupBy("origin", "day").agg(nearest.alias("cause"))
+    down = materialize(lookup_join(down, stuck.select("day").distinct(), ["day"], ["source"], "left_semi"))
 
-    def unexplained(upstream: DataFrame) -> DataFrame:
-        return searches.join(causes(upstream), ["origin", "day"], "left_anti").select("origin")
-
-    links = read_table(spark, source, "task_links").select("task_id", "upstream_id")
-    upstream = reachable(searches.select("origin"), links.toDF("origin", "node"), unexplained)
-    return lookup_join(stuck, causes(upstream), ["origin", "day"], ["wait_id"], "left").select(
+    links = read_table(spark, source, "task_links").select("upstream_id", "task_id").toDF("origin", "node")
+    upstream = nearest_sources(down, links, "day", keep=2).where(F.col("source") != F.col("node"))
+    causes = (
+        lookup_join(upstream, down, ["source", "day"], ["node"])
+        .groupBy("node", "day")
+        .agg(F.min(F.struct("hops", F.col("source").alias("cause_id"), "cause_run_id")).alias("cause"))
+    )
+    return lookup_join(stuck, causes, ["node", "day"], ["wait_id"], "left").select(
         "wait_id", "cause.cause_id", "cause.hops", "cause.cause_run_id"
     )

@@ -11,6 +11,7 @@ from runtally.operators.joins import lookup_join
 from runtally.operators.matching import keyword_filter
 from runtally.operators.ordered import number_block, running, with_neighbour
 from runtally.sources.tables import read_table
+from runtally.workspace import materialize
 
 
 def missing_ranges(lines: DataFrame) -> DataFrame:
@@ -62,18 +63,17 @@ def run_silences(
     """Runs that hung: each one's longest pause, and the line that was printed just before it.
 
     Only lines with consecutive numbers form a pause, so lost lines are not mistaken for silence.
+    Pauses are found from numbers and times alone, and only the winners' text is fetched.
     """
-    lines = (
-        read_table(spark, source, "run_lines")
-        .where(F.col("logged_at").isNotNull())
-        .select("run_id", "line_no", "line", F.col("logged_at").alias("silent_from"))
-    )
+    lines = read_table(spark, source, "run_lines").where(F.col("logged_at").isNotNull())
+    times = lines.select("run_id", "line_no", F.col("logged_at").alias("silent_from"))
     pauses = (
-        with_neighbour(lines, "until", F.col("silent_from"), "run_id", "line_no", offset=1)
+        with_neighbour(times, "until", F.col("silent_from"), "run_id", "line_no", offset=1)
         .withColumn("silent_s", seconds_between("silent_from", "until"))
         .where(F.col("silent_s") >= at_least.total_seconds())
     )
-    longest = F.min_by(
-        F.struct("line_no", "line", "silent_from", "silent_s"), F.struct(-F.col("silent_s"), "line_no")
-    )
-    return pauses.groupBy("run_id").agg(longest.alias("pause")).select("run_id", "pause.*")
+    rank = F.struct(-F.col("silent_s"), "line_no")
+    longest = F.min_by(F.struct("line_no", "silent_from", "silent_s"), rank)
+    winners = materialize(pauses.groupBy("run_id").agg(longest.alias("pause")).select("run_id", "pause.*"))
+    fetched = lines.select("run_id", "line_no", "line").join(winners, ["run_id", "line_no"])
+    return fetched.select("run_id", "line_no", "line", "silent_from", "silent_s").distinct()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runtally.functions.decoding import bad_bytes_by_line, is_utf8
+from runtally.functions.decoding import bad_bytes_by_line, byte_text, is_utf8
 from runtally.operators.joins import measured
 from runtally.operators.lines import check_chunks, log_lines, recut_at_line_ends
 from runtally.operators.runs import latin1_runs, with_task
@@ -19,9 +19,15 @@ def _with_encoding(spark: SparkSession, source: str, rows: DataFrame) -> DataFra
 
 
 def captured_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Each run's captured bytes as numbered lines, decoded in its task's encoding and trimmed."""
-    outputs = _with_encoding(spark, source, read_table(spark, source, "run_outputs"))
-    return log_lines(outputs, ["run_id"], encoding=F.col("encoding"))
+    """Each run's captured bytes as numbered lines, decoded in its task's encoding and trimmed.
+
+    ASCII reads the same in either encoding, so only the other outputs are joined to their task.
+    """
+    outputs = read_table(spark, source, "run_outputs")
+    is_ascii = F.octet_length(byte_text("content")) == F.octet_length("content")
+    plain = outputs.where(is_ascii).withColumn("content", F.col("content").cast("string"))
+    others = _with_encoding(spark, source, outputs.where(~is_ascii))
+    return log_lines(plain, ["run_id"]).union(log_lines(others, ["run_id"], encoding=F.col("encoding")))
 
 
 def log_lines_from_chunks(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -20,16 +20,16 @@ def log_tails(lines: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     """The last non-blank lines of each of ``runs``, trimmed, with ``from_end`` counting from 1.
 
     Spark applies the limit on the rank before the shuffle too, so a task passes on no more than
-    ``length`` lines of even the longest log.
+    ``length`` lines of even the longest log, with their copies.
     """
-    from_end = F.row_number().over(Window.partitionBy("run_id").orderBy(F.desc("line_no")))
+    from_end = F.dense_rank().over(Window.partitionBy("run_id").orderBy(F.desc("line_no")))
     return (
         lines_of_runs(lines.select("run_id", "line_no", "line"), runs)
         .withColumn("line", trim_end("line"))
-        .distinct()
         .where(F.col("line") != "")
         .withColumn("from_end", from_end)
         .where(F.col("from_end") <= length)
+        .distinct()
     )
 
 

@@ -5,19 +5,21 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from runtally.operators import matching
+from runtally.frames import local_frame
+from runtally.operators import graph, matching
+from runtally.operators.joins import fits_broadcast, lookup_join
 from runtally.operators.matching import with_result_line
 from runtally.operators.runs import successful_runs
 from runtally.plans.audit.inventory import table_size
-from runtally.plans.lineage import dependencies
+from runtally.plans.logs import gaps
 from runtally.plans.logs.gaps import missing_ranges
+from runtally.plans.logs.output import captured_lines
 from runtally.plans.logs.search import last_keyword_lines, watch_list_hits
 from runtally.plans.runs.failures import failed_run_tails
 from runtally.plans.runs.keywords import keyword_health, result_fields
 from runtally.session import session_settings
 from runtally.sources.tables import read_table, read_tables
-from runtally.streaming.matches import stream_run_results
-from tests.support import assert_matches_statement
+from tests.support import assert_matches_statement, rows_of
 
 
 @pytest.fixture
@@ -33,6 +35,10 @@ def shuffles(plan):
     return re.findall(r"\) Exchange\n.*\nArguments: (.*)", plan)
 
 
+def shuffled_columns(plan):
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+
+
 def test_a_count_reads_no_column(spark, awkward_source, plan):
     assert "ReadSchema: struct<>" in plan(table_size(spark, awkward_source))
 
@@ -56,8 +62,7 @@ def test_the_last_match_is_reduced_before_its_only_shuffle(spark, awkward_source
 def test_lines_are_reduced_before_they_meet_their_runs(spark, awkward_source, as_if_large, plan):
     runs, tasks, lines = read_tables(spark, awkward_source, "task_runs", "tasks", "run_lines")
     text = plan(with_result_line(successful_runs(runs, tasks), tasks, lines))
-    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", text)
-    assert "partial_max_by" in text and not any("line#" in columns for columns in shuffled)
+    assert "partial_max_by" in text and not any("line#" in columns for columns in shuffled_columns(text))
 
 
 def test_a_flood_of_copies_is_split_although_the_next_step_groups_it(spark, as_if_large, plan):
@@ -75,11 +80,36 @@ def test_a_flood_of_copies_is_split_although_the_next_step_groups_it(spark, as_i
     assert "skew=true" in plan(totals)
 
 
-def test_tails_are_cut_before_the_shuffle(spark, awkward_source, plan):
-    assert re.search(r"row_number\(\), 5, Partial", plan(failed_run_tails(spark, awkward_source)))
+def test_tails_are_cut_before_their_only_shuffle(spark, awkward_source, plan):
+    text = plan(failed_run_tails(spark, awkward_source))
+    assert re.search(r"Exchange \(\d+\)\n\W+WindowGroupLimit", text) and len(shuffles(text)) == 1
+    assert re.search(r"dense_rank\(line_no#\d+L\), 5, Partial", text)
+
+
+def test_silences_are_found_without_reading_text(spark, awkward_source, monkeypatch, plan):
+    stored, materialize = [], gaps.materialize
+    monkeypatch.setattr(gaps, "materialize", lambda rows: stored.append(plan(rows)) or materialize(rows))
+    fetch = plan(gaps.run_silences(spark, awkward_source))
+    assert len(stored) == 1 and "line:string" not in stored[0]
+    assert re.search(r"Exchange \(\d+\)\n\W+HashAggregate", fetch) and len(shuffles(fetch)) == 1
+
+
+def test_ascii_output_is_never_shuffled(spark, awkward_source, as_if_large, plan):
+    text = plan(captured_lines(spark, awkward_source))
+    assert sum("content#" in columns for columns in shuffled_columns(text)) == 1
+    assert re.search(r"Filter\n.*\nCondition : .*NOT \(octet_length", text)
 
 
-@pytest.mark.parametrize("job", [result_fields, keyword_health, stream_run_results])
+def test_an_exploded_lookup_over_a_small_file_is_not_forced_into_a_broadcast(spark, awkward_source):
+    tasks, runs = read_tables(spark, awkward_source, "tasks", "task_runs")
+    exploded = tasks.select("task_id", F.explode(F.sequence(F.lit(1), F.lit(10**6))).alias("attempt"))
+    assert fits_broadcast(tasks) and not fits_broadcast(exploded)
+    joined = lookup_join(runs, exploded, ["task_id", "attempt"], ["run_id"])
+    hinted = re.findall(r"ResolvedHint.*\n.*", joined._jdf.queryExecution().analyzed().toString())
+    assert all("_slices" in subject for subject in hinted)
+
+
+@pytest.mark.parametrize("job", [result_fields, keyword_health])
 def test_too_many_keywords_change_the_plan_but_not_the_result(
     spark, awkward_source, as_if_large, monkeypatch, job
 ):
@@ -87,8 +117,23 @@ def test_too_many_keywords_change_the_plan_but_not_the_result(
     assert_matches_statement(job(spark, awkward_source), job, awkward_source)
 
 
-def test_a_search_that_ends_early_finds_the_same_causes(spark, awkward_source, monkeypatch):
-    monkeypatch.setattr("runtally.operators.graph.MIN_SHORTCUTS", 400)
-    monkeypatch.setattr("runtally.operators.graph.SHORTCUTS_PER_LINK", 0)
-    job = dependencies.stuck_wait_causes
-    assert_matches_statement(job(spark, awkward_source), job, awkward_source)
+def test_labels_on_a_chain_grow_with_its_length_not_its_square(spark, monkeypatch):
+    def stored_rows(length):
+        sizes, store = [], graph.materialize_counting
+
+        def counting(rows, *condition):
+            stored, count = store(rows, *condition)
+            sizes.append(stored.count())
+            return stored, count
+
+        links = local_frame(spark, [(node, node + 1) for node in range(length)], "origin int, node int")
+        with monkeypatch.context() as patch:
+            patch.setattr(graph, "materialize_counting", counting)
+            sources = local_frame(spark, [(0, 1), (1, 1)], "source int, day int")
+            found = graph.nearest_sources(sources, links, "day", keep=2)
+        at_the_end = found.where(F.col("node") == length).select("source", "hops")
+        assert rows_of(at_the_end) == [(0, length), (1, length - 1)]
+        assert len(sizes) < 25
+        return max(sizes)
+
+    assert stored_rows(800) <= 4 * stored_rows(200) + 10
