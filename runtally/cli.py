@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from runtally.jobs import JOBS
 from runtally.plans.audit.job import audit_tables
 from runtally.plans.audit.partitions import audit_partitions
+from runtally.plans.audit.publishing import publish_deliveries
 from runtally.plans.audit.queue import work_request_queue
 from runtally.plans.audit.retention import thin_history
 from runtally.plans.runs.results import results_from_log_files
@@ -148,6 +149,18 @@ def _add_audit_commands(commands) -> None:
     _add_pace(live)
 
 
+def _add_publish_command(commands) -> None:
+    def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+        rows = read_table(spark, args.source, "staged_rows")
+        return publish_deliveries(rows, args.published, args.quarantine, args.control_table)
+
+    parser = _add_command(commands, "publish_deliveries", publish_deliveries, run)
+    _add_source(parser)
+    parser.add_argument("--published", required=True, help="catalog table for the rows that pass")
+    parser.add_argument("--quarantine", required=True, help="catalog table for the other rows")
+    parser.add_argument("--control-table", required=True, help="catalog table for counts and verdicts")
+
+
 def _add_log_files_command(commands) -> None:
     def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         runs = read_table(spark, args.source, "task_runs")
@@ -171,6 +184,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--show", type=int, default=20, help="rows to print; default: %(default)s")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     _add_audit_commands(commands)
+    _add_publish_command(commands)
     _add_log_files_command(commands)
     for job in JOBS.values():
         _add_job(commands, job)

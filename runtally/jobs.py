@@ -4,7 +4,7 @@ from runtally.learning import anomalies, causes, forecast, similarity, templates
 from runtally.learning.outcomes import infer_run_failure
 from runtally.plans.audit import deliveries, gated, inventory
 from runtally.plans.counts import history, ranges, reconcile, warehouse
-from runtally.plans.lineage import dependencies
+from runtally.plans.lineage import critical_paths, dependencies
 from runtally.plans.logs import gaps, loading, output, search, shipping, volume
 from runtally.plans.runs import failures, keywords, outcomes, results, schedules
 from runtally.plans.waits import costs, states
@@ -68,6 +68,7 @@ BATCH_JOBS = (
     dependencies.results_for_downstream,
     dependencies.failure_impact,
     dependencies.stuck_wait_causes,
+    critical_paths.workflow_critical_paths,
 )
 
 STREAM_JOBS = (

@@ -12,6 +12,7 @@ from runtally.plans.audit.deliveries import feed_deliveries
 from runtally.plans.audit.inventory import platform_sizes
 from runtally.plans.audit.job import audit_tables
 from runtally.plans.audit.partitions import audit_partitions
+from runtally.plans.audit.publishing import publish_deliveries
 from runtally.plans.audit.queue import work_request_queue
 from runtally.session import session_settings
 from runtally.sinks.keyed import KeyedTable
@@ -242,3 +243,22 @@ def test_sizes_are_stamped_now_and_leave_the_sessions_views_as_they_were(spark,
     assert abs(now - stamps.pop()) < timedelta(hours=1) and not stamps
     assert spark.table("waits").count() == 3 and not spark.catalog.tableExists("pokes")
     spark.catalog.dropTempView("waits")
+
+
+def test_a_delivery_that_doubles_is_withdrawn_on_the_next_run(spark, database):
+    columns = "feed string, record_id bigint, load_date date"
+    tables = [
+        create_table(spark, f"{database}.published", columns, partition="load_date"),
+        create_table(spark, f"{database}.quarantine", f"{columns}, verdict string"),
+        create_table(spark, f"{database}.verdicts", "feed string, load_date date, verdict string"),
+    ]
+    rows = [("a", record, date(2025, 3, day)) for day in (1, 2, 3, 4) for record in (1, 2)] + [("a", 9, None)]
+
+    def publish(rows):
+        report = publish_deliveries(local_frame(spark, rows, columns), *tables)
+        return [row[2:] for row in rows_of(report)]
+
+    first_days = [(1, None, "undated", 0, 1), *[(2, None, "passed", 2, 0)] * 3]
+    assert publish(rows) == [*first_days, (2, 2.0, "passed", 2, 0)]
+    assert publish(rows + rows[6:8]) == [*first_days, (4, 2.0, "too_large", 0, 4)]
+    assert spark.table(tables[0]).count() == 6 and spark.table(tables[2]).count() == 5
