@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runtally.llm.scratch import store
+from runtally.operators.joins import fits_broadcast
 
 
 def without_ids(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns in order, whose ``doc_id`` is not in ``rejected``.
 
-    The ids are stored first, so that Spark knows their size and shuffles the texts only if it must.
-    A null id equals a null id.
+    The ids are stored first, so that their size decides: the texts are shuffled only if the ids do
+    not fit a broadcast, and never sorted. A null id equals a null id.
     """
     ids = store(rejected.select(F.col("doc_id").alias("rejected_id")).distinct())
-    return docs.join(ids.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(ids["rejected_id"]), "left_anti")
+    is_rejected = docs["doc_id"].eqNullSafe(ids["rejected_id"])
+    strategy = "broadcast" if fits_broadcast(ids) else "shuffle_hash"
+    return docs.join(ids.hint(strategy), is_rejected, "left_anti")
