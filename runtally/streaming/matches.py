@@ -13,6 +13,7 @@ from runtally.sinks.segments import SegmentedTable, newest_per
 from runtally.sources.tables import read_table
 from runtally.streaming.runner import Pace, StreamJob, id_ranges
 
+_DATED_RUN = ("run_id", "run_started_at")
 _MATCHES = "run_id bigint, line_no bigint, output string"
 _DATED_MATCHES = "run_id bigint, run_started_at timestamp_ntz, line_no bigint, output string"
 _RESULTS = (
@@ -21,6 +22,21 @@ _RESULTS = (
 _LINES = "run_id bigint, line_no bigint, line string"
 
 
+def stored_matches(spark: SparkSession, output: str) -> SegmentedTable:
+    """The table that :func:`stream_last_match` keeps in ``output``."""
+    return SegmentedTable(spark, f"{output}/matches", _MATCHES, newest_per("run_id"))
+
+
+def stored_dated_matches(spark: SparkSession, output: str) -> SegmentedTable:
+    """The table that :func:`stream_last_match_expiring` keeps in ``output``."""
+    return SegmentedTable(spark, f"{output}/matches", _DATED_MATCHES, newest_per(*_DATED_RUN))
+
+
+def stored_results(spark: SparkSession, output: str) -> SegmentedTable:
+    """The table that :func:`stream_run_results` keeps in ``output``, runs without a keyword included."""
+    return SegmentedTable(spark, f"{output}/results", _RESULTS, newest_per("run_id"))
+
+
 def shipped_within(allowance: timedelta, after: str) -> Column:
     """Whether a line reached the collector from 0 to ``allowance`` after that time; never null."""
     delay = seconds_between(after, "shipped_at")
@@ -50,7 +66,7 @@ def stream_last_match(
     No line is ever too late, so the state keeps one row for every run.
     """
     job = StreamJob(spark, source, output, "stream_last_match", pace)
-    table = SegmentedTable(spark, f"{job.folder}/matches", _MATCHES, newest_per("run_id"))
+    table = stored_matches(spark, job.folder)
     job.upsert(last_match(job.read("run_lines"), ["run_id"], "line_no", keyword), table)
     job.run()
     return table.read()
@@ -71,11 +87,10 @@ def stream_last_match_expiring(
     event time, so a run that crosses midnight is not split. Forgotten runs stay in the table.
     """
     job = StreamJob(spark, source, output, "stream_last_match_expiring", pace)
-    keys = ["run_id", "run_started_at"]
-    table = SegmentedTable(spark, f"{job.folder}/matches", _DATED_MATCHES, newest_per(*keys))
+    table = stored_dated_matches(spark, job.folder)
     lines, timely = job.read("run_lines"), shipped_within(allowance, "run_started_at")
     expiring = with_expiry(lines.where(timely), allowance, "run_started_at")
-    job.upsert(last_match(expiring, [*keys, "event_time"], "line_no", keyword), table)
+    job.upsert(last_match(expiring, [*_DATED_RUN, "event_time"], "line_no", keyword), table)
     job.set_aside(lines.where(~timely), "untimely_lines")
     job.run()
     return table.read()
@@ -117,7 +132,7 @@ def stream_run_results(
     lines are not held for ever, but they are not returned. A batch reads only its own runs' rows.
     """
     job = StreamJob(spark, source, output, "stream_run_results", pace)
-    results = SegmentedTable(spark, f"{job.folder}/results", _RESULTS, newest_per("run_id"))
+    results = stored_results(spark, job.folder)
     held = held_lines(spark, job.folder)
     is_early = F.col("status").isNull()
     is_result = (F.col("status") == "success") & has_keyword(F.col("line"), F.col("keyword"))

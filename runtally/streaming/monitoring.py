@@ -72,6 +72,11 @@ def _add_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy("hour_start", "workflow").agg(*_sums(), F.max("batch").alias("batch"))
 
 
+def stored_rates(spark: SparkSession, output: str) -> SegmentedTable:
+    """The table that :func:`stream_keyword_rates` keeps in ``output``."""
+    return SegmentedTable(spark, f"{output}/hourly", _RATES, _add_up)
+
+
 def stream_keyword_rates(
     spark: SparkSession,
     source: str,
@@ -87,7 +92,7 @@ def stream_keyword_rates(
     are summed per run before their workflow is looked up, so a busy run burdens no single task.
     """
     job = StreamJob(spark, source, output, "stream_keyword_rates", pace)
-    hourly = SegmentedTable(spark, f"{job.folder}/hourly", _RATES, _add_up)
+    hourly = stored_rates(spark, job.folder)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         per_run = job.stage(batch.groupBy("run_id", "hour_start").agg(*_sums()), "per_run")

@@ -26,6 +26,11 @@ _EVENTS = (
 )
 
 
+def stored_states(spark: SparkSession, output: str) -> SegmentedTable:
+    """The table that :func:`stream_readiness` keeps in ``output``."""
+    return SegmentedTable(spark, f"{output}/states", _STATES, newest_per("wait_id"))
+
+
 def stream_readiness(
     spark: SparkSession, source: str, output: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
@@ -34,7 +39,7 @@ def stream_readiness(
     A late probe with a lower number revises a stored answer, even from ready to error.
     """
     job = StreamJob(spark, source, output, "stream_readiness", pace)
-    table = SegmentedTable(spark, f"{job.folder}/states", _STATES, newest_per("wait_id"))
+    table = stored_states(spark, job.folder)
     job.upsert(wait_states(job.read("pokes")), table)
     job.run()
     return table.read()

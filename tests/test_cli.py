@@ -7,6 +7,7 @@ import pytest
 from runtally.cli import build_parser, main
 from runtally.jobs import JOBS
 from runtally.sources.schemas import SCHEMAS
+from runtally.streaming.sensors import stored_states
 from tests.support import create_table, rows_of, write_tables
 
 NOON = datetime(2025, 3, 9, 12)
@@ -52,7 +53,7 @@ def test_a_stream_takes_its_pace_and_a_catalog_source(spark, database, tmp_path)
     create_table(spark, f"{database}.pokes", SCHEMAS["pokes"], pokes)
     source = f"catalog:{database}"
     main(["stream_readiness", "--source", source, "--output", str(tmp_path), "--files-per-batch", "1"])
-    states = spark.read.parquet(str(tmp_path / "states")).drop("shard")
+    states = stored_states(spark, str(tmp_path)).read()
     assert rows_of(states) == [(1, "ready", 2, NOON)]
 
 
