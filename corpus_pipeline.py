@@ -4,6 +4,7 @@ Each stage takes a session, the documents that the stage before it kept, and the
 the side tables. All but the last return the columns that they were given.
 """
 
+import argparse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from runtally.llm.documents import without_ids
 from runtally.llm.line_dedup import drop_repeated_lines
 from runtally.llm.near_dedup import drop_near_duplicates
 from runtally.llm.queries import TOXIC_FROM, packing_manifest, toxicity_model
+from runtally.session import build_session
 from runtally.sources.tables import read_table
 from runtally.workspace import output_folder
 
@@ -78,3 +80,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--source", required=True, help="folder of Parquet tables, or catalog:<database>")
+    parser.add_argument("--output", required=True, help="new folder for each stage's table")
+    args = parser.parse_args()
+    run(build_session("corpus_pipeline"), args.source, args.output)
