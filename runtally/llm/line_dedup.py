@@ -129,8 +129,9 @@ def _similar(similarity: float) -> Column:
 
 def _links(corpus: DataFrame, distinct: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
     """Enough links between similar lines that share a block to connect all that are connected."""
-    firsts = distinct.select(F.col("line").alias("node"), "first.*")
-    spellings = store(_spellings(corpus, firsts.join(members.select("node").distinct(), "node")))
+    candidates = members.select(F.col("node").alias("line")).distinct()
+    firsts = distinct.join(candidates.hint("shuffle_hash"), "line")
+    spellings = store(_spellings(corpus, firsts.select(F.col("line").alias("node"), "first.*")))
     accepted = store(
         buckets.pivot_pairs(members)
         .join(spellings.toDF("pivot", "other_spelling"), "pivot")
@@ -151,7 +152,7 @@ def _links(corpus: DataFrame, distinct: DataFrame, members: DataFrame, similarit
 
 def _removed_lines(lines: DataFrame, distinct: DataFrame, groups: DataFrame) -> DataFrame:
     """Per stored row, the numbers of its lines that are not their group's first occurrence."""
-    grouped = distinct.join(groups.toDF("line", "group"), "line", "left")
+    grouped = distinct.join(groups.toDF("line", "group").hint("shuffle_hash"), "line", "left")
     contested = store(
         grouped.where((F.col("copies") > 1) | F.col("group").isNotNull()).select(
             "line", "first", F.coalesce("group", "line").alias("group")
@@ -204,10 +205,16 @@ def drop_repeated_lines(
     numbered = corpus.select(*_ROW, F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
     worded = numbered.withColumn("words", words_of(F.col("content")))
     lines = store(simhashes(worded, [*_ROW, "line_no"], longs=-(-blocks * block_bits // 64)))
-    distinct = store(
-        lines.groupBy("line", "n_words", "simhash").agg(
-            F.min(F.struct(*_ROW, "line_no")).alias("first"), F.count(F.lit(1)).alias("copies")
-        )
+    # Bucketed as the aggregation leaves them, the distinct lines meet their candidates and groups in place.
+    distinct = store_bucketed(
+        lines.groupBy("line").agg(
+            F.min(F.struct(*_ROW, "line_no")).alias("first"),
+            F.count(F.lit(1)).alias("copies"),
+            F.min("n_words").alias("n_words"),
+            F.min("simhash").alias("simhash"),
+        ),
+        "line",
+        n_buckets,
     )
     # A line so short that one more word would already be too many has only exact copies.
     editable = distinct.where((F.col("n_words") + 1) * (1 - similarity) + 1e-9 >= 1)

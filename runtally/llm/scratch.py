@@ -35,7 +35,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def store_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     """Store ``rows`` so that later joins and aggregations by ``key`` need not shuffle them.
 
-    They should come partitioned by ``key`` into as many ``buckets``, which gives one file each.
+    They should come from a shuffle by ``key`` into as many ``buckets``, which gives one file each.
     The catalog lists the table only until it has been resolved.
     """
     spark = rows.sparkSession
