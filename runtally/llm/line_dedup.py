@@ -27,6 +27,7 @@ LINES_PER_SLICE = 1024
 # A stored row is named by its document's id, which buckets it, and a number that tells repeats apart.
 _ROW = ("doc", "row")
 _NULL_ID_LAST = (1 << 63) - 1
+_STRETCH_WORDS = 512
 
 # Votes are counted many to a bigint: in 4-bit lanes for a few words at a time, then in 16-bit lanes.
 _WORDS_AT_ONCE = 7
@@ -122,9 +123,21 @@ def _spellings(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _similar(similarity: float) -> Column:
-    longer = F.greatest(F.length("spelling"), F.length("other_spelling"))
+    """Whether ``spelling`` and ``other_spelling`` are within the allowed number of edits.
+
+    The exact distance takes quadratic time. Editing long lines stretch by stretch is one way to
+    edit them, so if that is within the allowance, as it is for most near copies, it settles the matter.
+    """
+    both = F.col("spelling"), F.col("other_spelling")
+    longer = F.greatest(*map(F.length, both))
     allowed = F.floor(longer * (1 - similarity) + 1e-9).cast("int")
-    return F.call_function("levenshtein", F.col("spelling"), F.col("other_spelling"), allowed) >= 0
+
+    def plus_stretch(edits: Column, start: Column) -> Column:
+        return edits + F.levenshtein(*[F.substring(each, start, _STRETCH_WORDS) for each in both])
+
+    by_stretches = F.aggregate(F.sequence(F.lit(1), longer, F.lit(_STRETCH_WORDS)), F.lit(0), plus_stretch)
+    is_clear = F.when(longer > _STRETCH_WORDS, by_stretches <= allowed).otherwise(False)
+    return F.when(is_clear, True).otherwise(F.call_function("levenshtein", *both, allowed) >= 0)
 
 
 def _links(corpus: DataFrame, distinct: DataFrame, members: DataFrame, similarity: float) -> DataFrame:

@@ -71,7 +71,7 @@ def test_lines_are_removed_as_by_comparing_all_pairs(spark, monkeypatch):
 def test_odd_rows_and_an_unshuffled_rewrite(spark, capsys):
     huge = " ".join(f"w{n}" for n in range(40_000))
     rows = [(1, None), (2, ""), (3, "\n--\n--\nsame\nSame\n"), *[(4, "twice")] * 2, (None, "same\nown")]
-    rows += [(5, huge), (6, f"{huge}.\nend")]
+    rows += [(5, huge), (6, f"one more {huge}.\nend")]
     docs = documents(spark, rows).withColumn("lines_removed", F.lit("old"))
     result = drop_repeated_lines(docs)
     assert result.columns == docs.columns
