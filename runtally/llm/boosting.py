@@ -1,7 +1,7 @@
 """Gradient-boosted trees for a logistic loss, trained and applied by Spark SQL alone.
 
 Each level of a tree is one aggregation: the gradients and curvatures of the rows, summed by leaf,
-feature and bin. The driver sees only those sums and picks the splits. A model is one SQL expression.
+feature and bin. Only those sums are collected, to pick the splits. A model is one SQL expression.
 """
 
 import math

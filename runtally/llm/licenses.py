@@ -123,14 +123,14 @@ def scan_licenses(
         raise ValueError("Give templates that have words, and a threshold above 0 and up to 1")
 
     vocabulary = sorted({word for words in worded for word in words})
-    survey = store(
+    counted = store(
         docs.select("doc_id", _words().alias("words")).select(
             "doc_id",
             F.size("words").cast("bigint").alias("n_words"),
             F.array_intersect("words", F.lit(vocabulary)).alias("known"),
         )
     )
-    frequency = dict(survey.select(F.explode("known").alias("word")).groupBy("word").count().collect())
+    frequency = dict(counted.select(F.explode("known").alias("word")).groupBy("word").count().collect())
     ordered = sorted(vocabulary, key=lambda word: frequency.get(word, 0))
     rank = {word: token for token, word in enumerate(ordered)}
 
@@ -145,4 +145,4 @@ def scan_licenses(
     blocks = _blocks_with(docs, local_frame(spark, sorted(rare_words), "word string, stride int"))
     ranks = local_frame(spark, rank.items(), "word string, token int")
     matches = _located(_containing(blocks, ranks, local_frame(spark, index, _TEMPLATE_SCHEMA)))
-    return LicenseScan(survey.drop("known"), matches)
+    return LicenseScan(counted.drop("known"), matches)

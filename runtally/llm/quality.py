@@ -147,7 +147,7 @@ def fit_quality(
     """Train on ``docs`` (``doc_id``, ``text``), of which ``trusted`` (``doc_id``) lists good ones.
 
     At most ``max_examples`` trusted documents and as many of all documents are used, whole; only
-    their features reach the driver. ``prior`` is the share of good text, estimated unless given.
+    their features are collected. ``prior`` is the share of good text, estimated unless given.
     Null ids and ids without a document are ignored, and repeated rows count once. Other columns
     are never read. Without a trusted document, also for empty tables, nothing can be judged bad,
     and every text that has a word scores close to 1.

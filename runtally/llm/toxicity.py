@@ -3,7 +3,7 @@
 This is the method of Wang and Manning (2012), with a logistic loss so that scores are
 probabilities. A feature is the presence of an n-gram anywhere in the text, so an insult weighs as
 much in a long document as in a short one. Spark counts the n-grams of the training texts; only the
-most telling ones, and which example has which, reach the driver. Scoring is one scan, no shuffle.
+most telling ones, and which example has which, are collected. Scoring is one scan, no shuffle.
 """
 
 from collections.abc import Iterator
@@ -109,7 +109,7 @@ def fit_toxicity(
     """Train on ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     At most ``max_examples`` labelled documents are used, whole, and the model keeps at most
-    ``max_features`` n-grams; their product bounds what the driver holds. Labels with a null, or
+    ``max_features`` n-grams; their product bounds what is collected. Labels with a null, or
     without a document, are ignored, and equal texts count once. A null text is empty. Other
     columns are never read. Without any toxic example, also for empty tables, every text scores
     close to 0; with nothing but toxic ones, close to 1.
