@@ -262,3 +262,13 @@ def test_a_delivery_that_doubles_is_withdrawn_on_the_next_run(spark, database):
     assert publish(rows) == [*first_days, (2, 2.0, "passed", 2, 0)]
     assert publish(rows + rows[6:8]) == [*first_days, (4, 2.0, "too_large", 0, 4)]
     assert spark.table(tables[0]).count() == 6 and spark.table(tables[2]).count() == 5
+
+
+def test_the_control_table_is_written_once_however_many_passes(spark, database, tmp_path, monkeypatch):
+    for name in "abc":
+        create_table(spark, f"{database}.{name}", "id int, load_date date", [(1, None)], "load_date")
+    writes, write = [], KeyedTable.replace_shards
+    monkeypatch.setattr("runtally.plans.audit.partitions.TABLES_PER_PASS", 1)
+    monkeypatch.setattr(KeyedTable, "replace_shards", lambda *given: writes.append(write(*given)))
+    counts = audit_partitions(spark, database, list("abc"), str(tmp_path), OLD)
+    assert rows_of(counts) == [(name, None, 1, OLD) for name in "abc"] and len(writes) == 1
