@@ -2,17 +2,16 @@
 
 A line is reduced to its words in lower case, and equal lines to one. Each gets a SimHash
 fingerprint, cut into blocks: by the pigeonhole principle, fingerprints that differ in fewer bits
-than there are blocks agree in a whole block. Lines that share a block are linked if their edit
-similarity, counted in words, is high enough, and each connected group keeps its first occurrence.
+than there are blocks agree in a whole block. As one new word flips many bits of a short line, each
+block is also blind to another stretch of the line, so that an edit anywhere leaves some block
+unchanged. Lines that share a block are linked if their edit similarity, counted in words, is high
+enough, and each connected group keeps its first occurrence.
 
 The corpus is shuffled once, into buckets by document. Fingerprinting, fetching the candidates and
 rewriting the texts all read those buckets in place. Crowds of similar lines are handled as
 :mod:`runtally.llm.buckets` describes.
 """
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from runtally.frames import quoted
 from runtally.llm import buckets
 from runtally.llm.components import connected_groups
 from runtally.llm.scratch import shuffle_partitions, store, store_bucketed
+from runtally.llm.simhash import block_key, simhashes
 from runtally.llm.words import words_of
 
 LINES_PER_SLICE = 1024
@@ -29,72 +29,9 @@ _ROW = ("doc", "row")
 _NULL_ID_LAST = (1 << 63) - 1
 _STRETCH_WORDS = 512
 
-# Votes are counted many to a bigint: in 4-bit lanes for a few words at a time, then in 16-bit lanes.
-_WORDS_AT_ONCE = 7
-_NIBBLES = 0x1111111111111111
-_LANES = 0x0001000100010001
-_MAJORITY_BIT = 14
-_MAX_VOTES = (1 << _MAJORITY_BIT) - 1
-
-
-def simhashes(lines: DataFrame, keys: list[str], longs: int) -> DataFrame:
-    """``keys``, ``line`` (a hash of the words), ``n_words`` and a ``simhash`` of ``longs`` bigints.
-
-    ``lines`` has the array ``words``; those without any get no row. Every distinct word votes on
-    each bit with a bit of its hash. A line with more words than a lane can count has them hashed
-    into fewer features. The votes are summed by ``keys``, without a shuffle if those are bucketed.
-    """
-    hashed = lines.select(*keys, F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
-    folded = F.transform("hashes", lambda value: F.shiftright(value, 65 - _MAJORITY_BIT))
-    features = F.array_distinct(F.when(F.size("hashes") > _MAX_VOTES, folded).otherwise(F.col("hashes")))
-    described = hashed.select(
-        *keys,
-        F.xxhash64("hashes").alias("line"),
-        F.size("hashes").alias("n_words"),
-        features.alias("features"),
-    )
-    n_votes = F.size("features")
-    starts = F.when(n_votes > 0, F.sequence(F.lit(0), n_votes - 1, F.lit(_WORDS_AT_ONCE)))
-    chunks = described.select("*", n_votes.alias("n_votes"), F.explode(starts).alias("start"))
-
-    named = [*keys, "line", "n_words", "n_votes"]
-    hashes = {
-        f"hash_{part}_{place}": F.expr(
-            f"IF(start + {place} < n_votes, xxhash64(get(features, start + {place}) ^ {part}), 0L)"
-        )
-        for part in range(longs)
-        for place in range(_WORDS_AT_ONCE)
-    }
-    nibbles = {
-        f"nibbles_{part}_{bit}": reduce(
-            add,
-            [
-                F.shiftrightunsigned(f"hash_{part}_{place}", bit).bitwiseAND(_NIBBLES)
-                for place in range(_WORDS_AT_ONCE)
-            ],
-        )
-        for part in range(longs)
-        for bit in range(4)
-    }
-
-    def majority(part: int, bit: int) -> Column:
-        ones = F.shiftrightunsigned(f"nibbles_{part}_{bit % 4}", bit - bit % 4).bitwiseAND(15 * _LANES)
-        carried = F.sum(ones) + (_MAX_VOTES - F.shiftright("n_votes", 1)) * F.lit(_LANES)
-        return F.shiftleft(F.shiftright(carried, _MAJORITY_BIT).bitwiseAND(_LANES), bit)
-
-    parts = [reduce(Column.bitwiseOR, [majority(part, bit) for bit in range(16)]) for part in range(longs)]
-    counted = chunks.withColumns(hashes).withColumns(nibbles)
-    voted = counted.groupBy(*named).agg(F.array(*parts).alias("simhash"))
-    return voted.drop("n_votes")
-
 
 def _block_members(lines: DataFrame, blocks: int, block_bits: int) -> DataFrame:
-    def key(block: int) -> Column:
-        part, shift = divmod(block * block_bits, 64)
-        bits = F.shiftleft(F.shiftrightunsigned(F.get("simhash", part), shift), 64 - block_bits)
-        return F.xxhash64(F.lit(block), bits)
-
-    keys = F.array(*map(key, range(blocks)))
+    keys = F.array(*[block_key(block, block_bits) for block in range(blocks)])
     return lines.select(F.explode(keys).alias("bucket"), F.col("line").alias("node"))
 
 
@@ -190,7 +127,7 @@ def drop_repeated_lines(
     ``blocks`` fingerprint blocks and at most ``1 - similarity`` of the longer one's words must be
     edited. The occurrence with the smallest ``doc_id`` and line number stays, exactly as it was.
     ``block_bits`` is 16, 32 or 64 and should exceed log2 of the number of distinct lines, or
-    unrelated lines are compared needlessly. More or narrower blocks find looser copies.
+    unrelated lines are compared needlessly. Narrower blocks find looser copies.
 
     Every row comes back once, with all its columns; one named ``count_as`` is replaced. A
     null text stays null, lines without a word always stay, and a text that loses all its lines
@@ -217,7 +154,7 @@ def drop_repeated_lines(
 
     numbered = corpus.select(*_ROW, F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
     worded = numbered.withColumn("words", words_of(F.col("content")))
-    lines = store(simhashes(worded, [*_ROW, "line_no"], longs=-(-blocks * block_bits // 64)))
+    lines = store(simhashes(worded, [*_ROW, "line_no"], blocks, block_bits))
     # Bucketed as the aggregation leaves them, the distinct lines meet their candidates and groups in place.
     distinct = store_bucketed(
         lines.groupBy("line").agg(

@@ -1,17 +1,21 @@
+import re
 from itertools import combinations
 
 from pyspark.sql import functions as F
 
 from runtally.frames import local_frame
 from runtally.llm import line_dedup
-from runtally.llm.line_dedup import drop_repeated_lines, simhashes
+from runtally.llm.line_dedup import drop_repeated_lines
+from runtally.llm.simhash import simhashes
+from runtally.session import session_settings
 from tests.llm.support import CLASHING, components, documents, edited, prose, words
 from tests.support import rows_of
 
 
-def fingerprints(spark, lines):
+def fingerprints(spark, lines, blocks=4, block_bits=32):
     rows = local_frame(spark, enumerate(lines), "number int, words array<string>")
-    return {lines[row.number]: row.simhash for row in simhashes(rows, ["number"], longs=2).collect()}
+    found = simhashes(rows, ["number"], blocks, block_bits)
+    return {lines[row.number]: row.simhash for row in found.collect()}
 
 
 def edit_distance(first, second):
@@ -23,22 +27,34 @@ def edit_distance(first, second):
     return row[-1]
 
 
-def test_every_bit_is_the_majority_of_the_distinct_words(spark):
+def test_every_bit_is_the_majority_of_its_blocks_words(spark):
     lines = [tuple(words(prose(n, n)) * 2) for n in (1, 2, 6, 7, 8, 15, 700)]
     vocabulary = local_frame(spark, [[word] for word in set(sum(lines, ()))], "word string")
-    hashes = [F.xxhash64(F.xxhash64("word").bitwiseXOR(part)) for part in (0, 1)]
+    hashes = [F.xxhash64("word"), F.xxhash64(F.xxhash64("word").bitwiseXOR(1))]
     votes = {word: parts for word, *parts in vocabulary.select("word", *hashes).collect()}
     for line, simhash in fingerprints(spark, lines).items():
         for part, bit in ((part, bit) for part in (0, 1) for bit in range(64)):
-            ones = sum(votes[word][part] >> bit & 1 for word in set(line))
-            assert simhash[part] >> bit & 1 == (2 * ones > len(set(line)))
+            voters, block = list(dict.fromkeys(line)), 2 * part + bit // 32
+            if stride := {8: 2, 15: 3, 700: 128}.get(len(line) // 2):
+                del voters[block * stride : len(voters) - (3 - block) * stride]
+            ones = sum(votes[word][part] >> bit & 1 for word in voters)
+            assert simhash[part] >> bit & 1 == (2 * ones > len(voters))
+
+
+def test_a_changed_word_is_found_and_an_added_one_mostly(spark):
+    lines = [prose(n, 8 + n) for n in range(100)]
+    changed = [edited(line, {7 * n % (8 + n)}) for n, line in enumerate(lines[:50])]
+    added = [line.replace(" ", " more ", 1) for line in lines[50:]]
+    cleaned = drop_repeated_lines(documents(spark, enumerate(map("\n".join, [lines, changed, added]))))
+    removed = dict(rows_of(cleaned.select("doc_id", "lines_removed")))
+    assert removed[0] == 0 and removed[1] >= 48 and removed[2] >= 42
 
 
 def test_lines_are_removed_as_by_comparing_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "LINES_PER_SLICE", 3)
     base, other = prose(1, 40), prose(2, 30)
-    # The same words backwards have the same fingerprint but are not similar.
-    backwards = " ".join(reversed(base.split()))
+    # With its first half backwards, the line keeps some blocks but is not similar.
+    backwards = " ".join(base.split()[19::-1] + base.split()[20:])
     lines = [edited(base, {n, 2 * n}, f"a{n}") for n in range(14)] + [base, base.upper() + "!", other]
     lines += [edited(backwards, {n}, f"b{n}") for n in range(8)]
     lines += [edited(other, set(range(0, 30, 3))), "Hi", "hi."]
@@ -47,7 +63,7 @@ def test_lines_are_removed_as_by_comparing_all_pairs(spark, monkeypatch):
     distinct = sorted({tuple(words(line)) for text in texts for line in text.split("\n")})
     blocks = {
         line: {(n, bit, value >> bit & 0xFFFF) for n, value in enumerate(parts) for bit in (0, 16, 32, 48)}
-        for line, parts in fingerprints(spark, distinct).items()
+        for line, parts in fingerprints(spark, distinct, 8, 16).items()
     }
     links = [
         (a, b)
@@ -92,3 +108,10 @@ def test_odd_rows_and_an_unshuffled_rewrite(spark, capsys):
 
 def test_an_empty_table(spark):
     assert drop_repeated_lines(documents(spark, [])).isEmpty()
+
+
+def test_the_generated_code_is_small_enough_for_the_jvm_to_compile(spark, tmp_path, capsys):
+    spark.range(1).selectExpr("id", "array('a') AS words").write.parquet(str(tmp_path / "lines"))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        simhashes(spark.read.parquet(str(tmp_path / "lines")), ["id"], 4, 32).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 7800
