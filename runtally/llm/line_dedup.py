@@ -114,6 +114,17 @@ def _removed_lines(lines: DataFrame, distinct: DataFrame, groups: DataFrame) ->
     return repeats.groupBy(*_ROW).agg(F.collect_list("line_no").alias("removed"))
 
 
+def _rewritten() -> Column:
+    """``text`` without the lines whose numbers are ``removed``."""
+
+    def joined(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+        return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
+
+    # As a lambda's argument the text is split once. A column could be inlined, and split once per line.
+    return F.transform(F.array(F.split("text", "\n")), joined)[0]
+
+
 def drop_repeated_lines(
     docs: DataFrame,
     similarity: float = 0.8,
@@ -172,12 +183,9 @@ def drop_repeated_lines(
     removed = _removed_lines(lines, distinct, connected_groups(_links(corpus, distinct, members, similarity)))
 
     is_changed = F.col("removed").isNotNull()
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
-    rewritten = F.array_join(F.transform(kept, lambda number: F.get("lines", number)), "\n")
     return (
         _join_in_place(corpus, store(removed), "left")
-        .withColumn("lines", F.when(is_changed, F.split("text", "\n")))
-        .withColumn("text", F.when(is_changed, rewritten).otherwise(F.col("text")))
+        .withColumn("text", F.when(is_changed, _rewritten()).otherwise(F.col("text")))
         .select(
             *[F.col(alias).alias(name) for name, alias in carried.items()],
             F.when(is_changed, F.size("removed")).otherwise(0).alias(count_as),

@@ -87,7 +87,8 @@ def test_lines_are_removed_as_by_comparing_all_pairs(spark, monkeypatch):
 def test_odd_rows_and_an_unshuffled_rewrite(spark, capsys):
     huge = " ".join(f"w{n}" for n in range(40_000))
     rows = [(1, None), (2, ""), (3, "\n--\n--\nsame\nSame\n"), *[(4, "twice")] * 2, (None, "same\nown")]
-    rows += [(5, huge), (6, f"one more {huge}.\nend")]
+    many_lines = "-\n" * 200_000 + "the end"
+    rows += [(5, huge), (6, f"one more {huge}.\nend"), (7, f"same\n{many_lines}")]
     docs = documents(spark, rows).withColumn("lines_removed", F.lit("old"))
     result = drop_repeated_lines(docs)
     assert result.columns == docs.columns
@@ -101,7 +102,9 @@ def test_odd_rows_and_an_unshuffled_rewrite(spark, capsys):
         (4, "twice", 0),
         (5, huge, 0),
         (6, "end", 1),
+        (7, many_lines, 1),
     ]
+    assert result.where("text LIKE '%end'").count() == 2
     result.explain()
     assert "Exchange hashpartitioning(doc#" not in capsys.readouterr().out
 
