@@ -16,7 +16,8 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 _SLICE_BYTES = 4 << 20
 _REMEMBERED_FRAGMENTS = 2_000_000
-_FRAGMENTS_PER_CALL = 2_000
+_FRAGMENTS_PER_STRING = 100
+_STRINGS_PER_CALL = 50
 
 
 def _byte_class(members: bytes) -> np.ndarray:
@@ -47,6 +48,10 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     return cuts
 
 
+def _cut_at(data: np.ndarray, offsets: np.ndarray) -> pa.LargeStringArray:
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+
+
 class Encoder:
     """A tokenizer's ids for whole texts.
 
@@ -86,12 +91,17 @@ class Encoder:
         return [encoding.ids for encoding in found]
 
     def _learn(self, fragments: pa.Array) -> None:
+        # The tokenizer pays for each string, so fragments stay joined where it will part them itself.
+        data, ends = batches.utf8_bytes(fragments)
+        parted = ~_safe_cuts(data)[ends]
+        parted[::_FRAGMENTS_PER_STRING] = parted[-1] = True
+        strings = _cut_at(data, ends[parted])
         ids = [np.empty(0, np.uint32)]
-        for start in range(0, len(fragments), _FRAGMENTS_PER_CALL):
-            words = fragments[start : start + _FRAGMENTS_PER_CALL].to_pylist()
-            ids.append(np.array(self._tokenize([words], pretokenized=True)[0], np.uint32))
+        for start in range(0, len(strings), _STRINGS_PER_CALL):
+            some = strings[start : start + _STRINGS_PER_CALL].to_pylist()
+            ids.append(np.array(self._tokenize([some], pretokenized=True)[0], np.uint32))
         ids = np.concatenate(ids)
-        offsets = np.searchsorted(np.cumsum(self.token_bytes[ids]), batches.utf8_bytes(fragments)[1], "right")
+        offsets = np.searchsorted(np.cumsum(self.token_bytes[ids]), ends, "right")
         self.known = pa.concat_arrays([self.known, fragments])
         self.known_ids = pa.concat_arrays([self.known_ids, pa.LargeListArray.from_arrays(offsets, ids)])
 
@@ -106,8 +116,7 @@ class Encoder:
         cuts = _safe_cuts(data)
         cuts[ends] = True
         cuts = np.flatnonzero(cuts)
-        fragments = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        fragments = fragments.dictionary_encode()
+        fragments = _cut_at(data, cuts).dictionary_encode()
         if len(self.known) > _REMEMBERED_FRAGMENTS:
             self._forget()
         places = pc.index_in(fragments.dictionary, self.known).fill_null(-1).to_numpy().copy()
@@ -123,8 +132,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
 
     A document is its text's ids, then ``end_id``. One longer than ``capacity`` is cut into pieces
     of exactly that length, after a first piece with the remainder. ``start`` counts the document's
-    ids before the piece, and ``ids`` holds unsigned 32-bit little-endian integers. Only the driver
-    reads ``tokenizer_file``, a definition for the ``tokenizers`` library.
+    ids before the piece, and ``ids`` holds unsigned 32-bit little-endian integers. Executors do not
+    need ``tokenizer_file``, a definition for the ``tokenizers`` library.
 
     A null or empty text is ``end_id`` alone. Each row is a document of its own, also with a null
     or repeated id. Other columns are never read, and an empty table gives no rows.
