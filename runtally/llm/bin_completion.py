@@ -6,6 +6,7 @@ bins that repeat it. The work depends on the capacity, and only by a logarithm o
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -113,30 +114,40 @@ def _completions(counts: np.ndarray, max_waste: int) -> Iterator[tuple[Filling,
             yield None if _is_dominated(chosen, spare, waste, room) else (tuple(filling.items()), waste)
 
 
-def _search(counts: np.ndarray, max_waste: int, effort: Iterator) -> Packing | None:
-    """Depth first, a packing that wastes at most ``max_waste``; none once ``effort`` runs out."""
-    path: Packing = []
-    stack = [(counts, max_waste, _completions(counts, max_waste))]
-    while stack and next(effort, None) is not None:
-        counts, allowance, options = stack[-1]
-        option = next(options, ())
-        if option == ():
-            stack.pop()
-            path = path[: len(stack) - 1]
-        elif option:
+def _take(counts: np.ndarray, filling: Filling, bins: int) -> np.ndarray:
+    rest = counts.copy()
+    for size, count in filling:
+        rest[size] -= bins * count
+    return rest
+
+
+def _search(counts: np.ndarray, allowance: int, effort: Iterator) -> Packing | None:
+    """Depth first, a packing that wastes at most ``allowance``; none once ``effort`` runs out.
+
+    The path can be thousands of steps long, so a step keeps only how many fillings it has tried.
+    """
+    path: list[tuple[Filling, int, int, int]] = []
+    tried = 0
+    while counts.any():
+        options = enumerate(zip(effort, _completions(counts, allowance)), 1)
+        for tried, (_, option) in islice(options, tried, None):
+            if option is None:
+                continue
             filling, waste = option
             repeats = min(int(counts[size]) // count for size, count in filling)
             is_forced = not waste and sum(count for _, count in filling) <= 2
             bins = repeats if is_forced else max(1, repeats // _REPEAT_DIVISOR)
-            counts, allowance = counts.copy(), allowance - bins * waste
-            for size, count in filling:
-                counts[size] -= bins * count
-            if allowance >= _least_waste(counts):
-                path.append((filling, bins))
-                if not counts.any():
-                    return path
-                stack.append((counts, allowance, _completions(counts, allowance)))
-    return None
+            rest = _take(counts, filling, bins)
+            if allowance - bins * waste >= _least_waste(rest):
+                path.append((filling, bins, waste, tried))
+                counts, allowance, tried = rest, allowance - bins * waste, 0
+                break
+        else:
+            if not path:
+                return None
+            filling, bins, waste, tried = path.pop()
+            counts, allowance = _take(counts, filling, -bins), allowance + bins * waste
+    return [(filling, bins) for filling, bins, _, _ in path]
 
 
 def solve(histogram: Mapping[int, int], capacity: int, max_steps: int = 20_000) -> Solution:
