@@ -117,7 +117,7 @@ def fit_toxicity(
     labels = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     # Copies of one text would make all its n-grams look telling.
     examples = with_texts(bounded_sample(labels, max_examples), docs).select("text", "toxic")
-    examples = store(examples.repartition(shuffle_partitions(docs), "text", "toxic").distinct())
+    examples = store(examples.distinct().repartition(shuffle_partitions(docs), F.xxhash64("text")))
     n_examples, n_toxic = examples.agg(F.count(F.lit(1)), F.count_if("toxic")).first()
     n_clean = n_examples - n_toxic
     if not n_toxic or not n_clean:
