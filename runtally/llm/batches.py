@@ -16,7 +16,7 @@ _BASE = 0x9E3779B97F4A7C15
 _COLUMNS_AT_ONCE = 2048
 
 
-def text_slices(texts: pa.Array | pa.ChunkedArray, max_bytes: int = 1 << 20) -> Iterator[pa.Array]:
+def text_slices(texts: pa.Array | pa.ChunkedArray, max_bytes: int = 1 << 19) -> Iterator[pa.Array]:
     """Cut a column into runs of whole texts of about ``max_bytes``, with nulls as empty texts.
 
     Working arrays are then in proportion to that size, or to a single text that is longer.
