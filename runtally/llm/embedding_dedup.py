@@ -1,12 +1,18 @@
 """Near-duplicate embeddings, found by a forest of random-projection trees with spill.
 
-Equal vectors are reduced to one. Each goes down every tree, and the vectors of a leaf are compared
-by exact cosine, in tiles of bounded size if the leaf is crowded. A pair counts only in the first leaf
-that it shares, so links are counted exactly without ever being listed: a tile returns each vector's
-count and one link that keeps the tile's groups connected.
+Equal vectors are reduced to one. Each goes down every tree, and only its short code travels to the
+leaves that it reaches. There the codes rule out the vectors without any close partner, usually most.
+The others go whole through a smaller forest of their own, and are compared by exact cosine.
+
+A crowded leaf is compared in tiles of bounded size. A pair counts only in the first leaf that it
+shares, so links are counted exactly without ever being listed: a tile returns each vector's count
+and one link that keeps the tile's groups connected. Leaves are taken in passes, so that the shuffle
+on disk at any time stays a small multiple of the table however many trees there are.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runtally.llm import buckets
+from runtally.llm import buckets, vector_codes
 from runtally.llm.batches import WeightedSets, shared_weight
 from runtally.llm.components import connected_components
 from runtally.llm.projection_forest import Forest
@@ -22,6 +28,10 @@ from runtally.llm.scratch import shuffle_partitions, store, store_counting
 
 VECTORS_PER_SLICE = 1024
 
+# One pass shuffles about this many codes, or whole vectors, for each distinct vector of the table.
+CODES_PER_PASS = 24
+VECTORS_PER_PASS = 3
+
 _ROUTED_AT_ONCE = 2048
 
 
@@ -53,20 +63,71 @@ def _mean_direction(distinct: DataFrame) -> np.ndarray:
     return np.array([mean for _, mean in sorted(means)])
 
 
-def _routed(distinct: DataFrame, forest: Forest) -> DataFrame:
-    """Add ``leaves``, in order. Vectors of different lengths never share one."""
+def _parts(vectors: pa.Array) -> Iterator[pa.Array]:
+    return (vectors[start : start + _ROUTED_AT_ONCE] for start in range(0, len(vectors), _ROUTED_AT_ONCE))
+
+
+def _leaves(forest: Forest) -> Column:
+    """The leaves that ``embedding`` reaches, in order. Vectors of different lengths never share one."""
 
     @F.arrow_udf("array<long>")
     def leaves(vectors: pa.Array) -> pa.Array:
         lists = [pa.array([], pa.list_(pa.int64()))]
-        for start in range(0, len(vectors), _ROUTED_AT_ONCE):
-            part = vectors[start : start + _ROUTED_AT_ONCE]
+        for part in _parts(vectors):
             rows, found = forest.leaves(_unit_rows(part, len(forest.centre)))
             found += pc.list_value_length(part).to_numpy()[rows]
             lists.append(pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(part) + 1)), found))
         return pa.concat_arrays(lists)
 
-    return distinct.withColumn("leaves", leaves("embedding"))
+    return leaves("embedding").alias("leaves")
+
+
+def _code(width: int) -> Column:
+    @F.arrow_udf("binary")
+    def code(vectors: pa.Array) -> pa.Array:
+        encoded = (vector_codes.encode(_unit_rows(part, width)) for part in _parts(vectors))
+        return pa.array([row.tobytes() for rows in encoded for row in rows], pa.binary())
+
+    return code("embedding").alias("code")
+
+
+def _over_tiles(members: DataFrame, passes: float, compare: Callable, schema: str) -> DataFrame:
+    """What ``compare`` returns for every tile of ``(bucket, node, ...)`` rows, some leaves a pass."""
+    members = members.withColumns({"settled": F.lit(False), "load": F.lit(1 / VECTORS_PER_SLICE)})
+    turns = max(1, math.ceil(passes))
+
+    def one_pass(turn: int) -> DataFrame:
+        tiles = buckets.tiles(members.where(F.pmod("bucket", F.lit(turns)) == turn)).drop("settled")
+        spread = tiles.repartition(shuffle_partitions(members), *buckets.TILE)
+        return store(spread.groupBy(*buckets.TILE).applyInArrow(lambda tile: compare(tile), schema))
+
+    return reduce(DataFrame.union, map(one_pass, range(turns)))
+
+
+def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, bool]:
+    """The rows of a tile's two slices, and whether those are one and the same."""
+    slices, low, high = tile["slice"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
+    return np.flatnonzero(slices == low), np.flatnonzero(slices == high), low == high
+
+
+def _screen_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    """The nodes whose codes leave room for a link inside the tile."""
+    codes = np.frombuffer(b"".join(tile["code"].to_numpy()), np.uint8).reshape(len(tile), -1)
+    left, right, one_slice = _sides(tile)
+    possible = vector_codes.may_be_close(codes[left], codes[right], threshold)
+    if one_slice:
+        np.fill_diagonal(possible, False)
+    rows = np.union1d(left[possible.any(axis=1)], right[possible.any(axis=0)])
+    return pa.table({"node": tile["node"].to_numpy()[rows]})
+
+
+def _candidates(distinct: DataFrame, forest: Forest, threshold: float) -> DataFrame:
+    """The rows of ``distinct`` that share a leaf with one that may be close to them."""
+    routed = store(distinct.select("node", _code(len(forest.centre)), _leaves(forest)))
+    members = routed.select(F.explode("leaves").alias("bucket"), "node", "code")
+    screen = partial(_screen_tile, threshold=threshold)
+    nodes = store(_over_tiles(members, forest.places / CODES_PER_PASS, screen, "node long").distinct())
+    return distinct.join(nodes, "node", "left_semi")
 
 
 def _met_before(tile: pa.Table, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -86,10 +147,9 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """Per linked vector: the rows that it is newly linked with, and a member of its group."""
     vectors = tile["embedding"].combine_chunks()
     units = _unit_rows(vectors, len(vectors[0]))
-    slices, low, high = tile["slice"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
-    left, right = np.flatnonzero(slices == low), np.flatnonzero(slices == high)
+    left, right, one_slice = _sides(tile)
     close = units[left] @ units[right].T >= threshold
-    i, j = np.nonzero(np.triu(close, 1) if low == high else close)
+    i, j = np.nonzero(np.triu(close, 1) if one_slice else close)
     first, second = left[i], right[j]
     if len(first):
         new = ~_met_before(tile, first, second)
@@ -105,6 +165,16 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"node": nodes[linked], "n_links": n_links[linked], "other": nodes[groups[linked]]})
 
 
+def _links(candidates: DataFrame, forest: Forest, threshold: float, share: float) -> DataFrame:
+    """:func:`_compare_tile` in all leaves, for ``candidates`` that are that ``share`` of the table."""
+    routed = store(candidates.select("node", "copies", "embedding", _leaves(forest)))
+    members = routed.select("*", F.posexplode("leaves").alias("place", "bucket")).select(
+        "bucket", "node", "copies", "embedding", F.slice("leaves", 1, F.col("place")).alias("earlier")
+    )
+    compare, passes = partial(_compare_tile, threshold=threshold), forest.places * share / VECTORS_PER_PASS
+    return _over_tiles(members, passes, compare, "node long, n_links long, other long")
+
+
 def link_embeddings(
     vectors: DataFrame,
     threshold: float = 0.95,
@@ -116,41 +186,36 @@ def link_embeddings(
     """``(vec_id, n_links, component_id)`` for each of ``vectors`` (``vec_id``, ``embedding``).
 
     Pairs with a cosine of ``threshold`` or more, in double precision, are linked, and none below
-    it. The forest is sized so that a pair right at the threshold is found with chance ``recall``;
+    it. The forests are sized so that a pair right at the threshold is found with chance ``recall``;
     closer pairs are all but certain. ``spill`` is the overlap of a split, in standard deviations.
     ``n_links`` counts direct links, and ``component_id`` is the smallest id that links lead to.
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing.
-    Nor do vectors of different lengths link with each other. Equal vectors always link. Rows with a
-    null id are ignored. Of rows that share an id, the one with the greatest vector counts. Other
-    columns are never read, and an empty table gives no rows.
+    Nor do vectors of different lengths link with each other. Equal vectors, known by a 128-bit hash,
+    always link. Rows with a null id are ignored. Of rows that share an id, the one with the greatest
+    vector counts. Other columns are never read, and an empty table gives no rows.
     """
     ids = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding").dropna(subset="vec_id")
-    rows = store(ids.groupBy("vec_id").agg(F.max("embedding").alias("embedding")))
-    usable = rows.where(_is_usable(F.col("embedding"))).withColumn("content", F.xxhash64("embedding"))
+    hashes = [F.xxhash64(F.lit(half), "embedding").alias(f"half_{half}") for half in range(2)]
+    content = F.when(_is_usable(F.col("embedding")), F.struct(*hashes))
+    rows = store(ids.groupBy("vec_id").agg(F.max("embedding").alias("embedding")).withColumn("content", content))
     distinct, n = store_counting(
-        usable.groupBy("content", "embedding").agg(
-            F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")
+        rows.dropna(subset="content")
+        .groupBy("content")
+        .agg(
+            F.min("vec_id").alias("node"),
+            F.count(F.lit(1)).alias("copies"),
+            F.min_by("embedding", "vec_id").alias("embedding"),
         )
     )
-    forest = Forest.plan(_mean_direction(distinct), n, threshold, recall, leaf_size, spill, seed)
-    routed = store(_routed(distinct.drop("content"), forest))
+    centre = _mean_direction(distinct)
 
-    members = routed.select("*", F.posexplode("leaves").alias("place", "bucket")).select(
-        "bucket",
-        "node",
-        "copies",
-        "embedding",
-        F.slice("leaves", 1, F.col("place")).alias("earlier"),
-        F.lit(False).alias("settled"),
-        F.lit(1 / VECTORS_PER_SLICE).alias("load"),
-    )
-    tiles = buckets.tiles(members).repartition(shuffle_partitions(members), *buckets.TILE)
-    found = store(
-        tiles.groupBy(*buckets.TILE).applyInArrow(
-            lambda tile: _compare_tile(tile, threshold), "node long, n_links long, other long"
-        )
-    )
+    # A link must be found in both forests, so each may miss only half as many.
+    def forest(size: int) -> Forest:
+        return Forest.plan(centre, size, threshold, (1 + recall) / 2, leaf_size, spill, seed)
+
+    candidates, n_candidates = store_counting(_candidates(distinct.drop("content"), forest(n), threshold))
+    found = _links(candidates, forest(n_candidates), threshold, n_candidates / max(n, 1))
 
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     components = connected_components(found.select("node", "other"))
@@ -159,14 +224,12 @@ def link_embeddings(
         .join(components, "node", "left")
         .select(
             "content",
-            "embedding",
             (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             F.coalesce("component_id", "node").alias("component_id"),
         )
         .where(F.col("n_links") > 0)
     )
-    hashed = rows.withColumn("content", F.xxhash64("embedding"))
-    return hashed.join(classes, ["content", "embedding"], "left").select(
+    return rows.join(classes, "content", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"),

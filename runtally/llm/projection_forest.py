@@ -31,13 +31,17 @@ def _chance_to_part(distance: float, spill: float) -> float:
 
 @dataclass(frozen=True)
 class Forest:
-    """Every node splits by a random hyperplane through ``centre``; within ``margin`` of it, both ways."""
+    """Every node splits by a random hyperplane through ``centre``; within ``margin`` of it, both ways.
+
+    A vector is expected to reach ``places`` leaves in all.
+    """
 
     centre: np.ndarray
     margin: float
     trees: int
     depth: int
     seed: int
+    places: float
 
     @classmethod
     def plan(
@@ -67,7 +71,7 @@ class Forest:
             return trees(depth) * growth**depth * (n * (growth / 2) ** depth + leaf_size)
 
         depth = min(range(n.bit_length() + 1), key=cost)
-        return cls(centre, spill * spread, trees(depth), depth, seed)
+        return cls(centre, spill * spread, trees(depth), depth, seed, trees(depth) * growth**depth)
 
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every ``(row, leaf)`` that unit vectors reach, by row. Leaves are 64-bit hashes of paths."""

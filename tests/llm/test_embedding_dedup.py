@@ -1,9 +1,10 @@
 import math
 
 import numpy as np
+import pytest
 
 from runtally.frames import local_frame
-from runtally.llm import embedding_dedup
+from runtally.llm import embedding_dedup, vector_codes
 from runtally.llm.embedding_dedup import link_embeddings
 from runtally.llm.projection_forest import MAX_SPILLS, Forest
 from tests.llm.support import components, with_clashing_columns
@@ -28,8 +29,27 @@ def test_pairs_at_the_threshold_share_a_leaf_as_often_as_planned():
     assert len(forest.leaves(np.zeros((1, 64)))[0]) == forest.trees * 2**MAX_SPILLS
 
 
+@pytest.mark.parametrize("width", [1, 3, 64, 769])
+@pytest.mark.parametrize("threshold", [0.5, 0.95, 0.9999])
+def test_codes_never_rule_out_a_close_pair(width, threshold):
+    random = np.random.default_rng(2)
+    # Heavy tails give vectors with one dominant component, which rounding moves furthest.
+    first = unit(np.vstack([random.normal(size=(200, width)), random.standard_cauchy((200, width))]))
+    second = unit(first + np.geomspace(1e-4, 2, 400)[:, None] * unit(random.normal(size=first.shape)))
+    close = first @ second.T >= threshold
+    possible = vector_codes.may_be_close(vector_codes.encode(first), vector_codes.encode(second), threshold)
+    assert close.any() and possible[close].all()
+
+
+def test_codes_are_short_and_rule_out_unrelated_vectors():
+    codes = vector_codes.encode(unit(np.random.default_rng(3).normal(size=(1000, 64))))
+    assert codes.shape == (1000, 33)
+    assert (vector_codes.may_be_close(codes, codes, 0.95) == np.eye(1000)).all()
+
+
 def test_links_and_groups_are_those_of_comparing_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "VECTORS_PER_SLICE", 40)
+    monkeypatch.setattr(embedding_dedup, "CODES_PER_PASS", 8)
     random = np.random.default_rng(1)
     spread = unit(random.normal(size=(900, 32)))
     crowd = spread[0] + 0.04 * random.normal(size=(150, 32))
