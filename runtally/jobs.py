@@ -56,6 +56,7 @@ BATCH_JOBS = (
     failures.host_failure_rates,
     outcomes.run_outcomes_daily,
     outcomes.retry_outcomes,
+    schedules.schedule_adherence,
     schedules.missed_slots,
     schedules.overlapping_runs,
     states.wait_readiness,

@@ -1,6 +1,7 @@
 SELECT *, TIMESTAMP '2025-03-31' AS insert_ts FROM (
     SELECT 'tasks' AS table_name, count(*) AS count FROM tasks
     UNION ALL SELECT 'task_links', count(*) FROM task_links
+    UNION ALL SELECT 'task_schedules', count(*) FROM task_schedules
     UNION ALL SELECT 'task_runs', count(*) FROM task_runs
     UNION ALL SELECT 'run_outputs', count(*) FROM run_outputs
     UNION ALL SELECT 'output_chunks', count(*) FROM output_chunks

@@ -1,26 +1,86 @@
 """Whether tasks ran when they should have, and one run at a time."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runtally.functions.times import (
+    MINUTE,
     SECOND,
     add_micros,
     micros_between,
     minute_number,
+    moment,
     seconds_between,
 )
 from runtally.operators.joins import lookup_join
 from runtally.operators.ordered import running
-from runtally.sources.tables import read_table
+from runtally.period import PERIOD_END, PERIOD_START
+from runtally.sources.tables import read_table, read_tables
 from runtally.workspace import materialize
 
+_SLOTS_PER_BLOCK = 1024
+
+
+def _due_slots(periods: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """``(task_id, slot)`` for each period's slots from ``start`` to before ``end``.
+
+    Earlier slots are skipped by arithmetic. The others are dealt out in blocks before they are
+    listed, as a few periods can stand for very many.
+    """
+    step = F.when(F.col("every_minutes") > 0, F.col("every_minutes").cast("bigint") * MINUTE)
+    since = F.greatest("first_slot", moment(start))
+    first = add_micros(since, F.pmod(micros_between(since, "first_slot"), step))
+    span = micros_between(first, F.least("ends_at", moment(end)))
+    last = F.when(span > 0, F.call_function("div", span - 1, step))
+    blocks = periods.select("task_id", first.alias("first"), step.alias("step"), last.alias("last"))
+    blocks = blocks.withColumn("block", F.explode(F.sequence(F.lit(0), "last", F.lit(_SLOTS_PER_BLOCK))))
+    partitions = int(periods.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbers = F.sequence("block", F.least(F.col("block") + (_SLOTS_PER_BLOCK - 1), "last"))
+    return (
+        blocks.repartition(partitions, "task_id", "first", "block")
+        .withColumn("number", F.explode(numbers))
+        .select("task_id", add_micros("first", F.col("number") * F.col("step")).alias("slot"))
+    )
+
+
+def schedule_adherence(
+    spark: SparkSession, source: str, *, start: datetime = PERIOD_START, end: datetime = PERIOD_END
+) -> DataFrame:
+    """Per task and day, the slots that its declared schedule made due, and those that it missed.
+
+    This also shows a task that stopped altogether or never ran. Slots from ``start`` to before
+    ``end`` count, each once however many periods declare it. Any run or wait for a slot serves it,
+    whatever its outcome. ``n_unscheduled`` counts the slots that were served without being due. A
+    period without an interval, or one that ends before it begins, makes nothing due.
+    """
+    periods, runs, waits = read_tables(spark, source, "task_schedules", "task_runs", "waits")
+    served = runs.select("task_id", "scheduled_for").union(waits.select("task_id", "scheduled_for"))
+    slot, is_due, is_served = F.col("slot"), F.col("is_due"), F.col("is_served")
+    served = served.toDF("task_id", "slot").where((slot >= moment(start)) & (slot < moment(end)))
+    slots = (
+        _due_slots(periods, start, end)
+        .withColumn("declared", F.lit(True))
+        .union(served.withColumn("declared", F.lit(False)))
+        .groupBy("task_id", "slot")
+        .agg(F.bool_or("declared").alias("is_due"), F.bool_or(~F.col("declared")).alias("is_served"))
+    )
+    return slots.groupBy("task_id", slot.cast("date").alias("day")).agg(
+        F.count_if(is_due).alias("n_due"),
+        F.count_if(~is_served).alias("n_missed"),
+        F.count_if(~is_due).alias("n_unscheduled"),
+        F.min(F.when(~is_served, slot)).alias("first_missed"),
+        F.max(F.when(~is_served, slot)).alias("last_missed"),
+    )
+
 
 def missed_slots(spark: SparkSession, source: str, *, min_evidence: int = 3) -> DataFrame:
     """Series of slots in which a task did not run at all, so that no failure was ever recorded.
 
     A task's ``interval_s`` is the most frequent distance between its slots, or the shortest of
-    several, if that was seen at least ``min_evidence`` times. Only gaps between two runs show.
+    several, if that was seen at least ``min_evidence`` times. Only gaps between two runs show;
+    where schedules are declared, :func:`schedule_adherence` shows the rest too.
     """
     slots = read_table(spark, source, "task_runs").select("task_id", "scheduled_for").distinct()
     slot, order = F.col("scheduled_for"), ["scheduled_for"]

@@ -8,6 +8,8 @@ SCHEMAS = {
     ),
     # task_id depends on upstream_id.
     "task_links": "task_id bigint, upstream_id bigint",
+    # The periods of a task's declared schedule; they may overlap, and no slot is due from ends_at on.
+    "task_schedules": "task_id bigint, first_slot timestamp_ntz, every_minutes int, ends_at timestamp_ntz",
     # One row per attempt to run a command.
     "task_runs": (
         "run_id bigint, task_id bigint, scheduled_for timestamp_ntz, attempt int, host string, "

@@ -258,6 +258,19 @@ def _requests(rng):
     ]
 
 
+def _schedules(rng):
+    periods = [
+        {
+            "task_id": rng.choice([0, rng.randrange(45)]),
+            "first_slot": _later(rng, _slot(rng)) - timedelta(days=rng.choice([0, 0, 700])),
+            "every_minutes": rng.choice([None, 0, -60, 7, 60, 60, 1440, 40_320, 2**31 - 1]),
+            "ends_at": _maybe(rng, _later(rng, _slot(rng)), 0.5),
+        }
+        for _ in range(60)
+    ]
+    return _with_copies(rng, periods)
+
+
 def awkward_tables(seed=1):
     """Rows for every table, as dicts."""
     rng = random.Random(seed)
@@ -279,4 +292,5 @@ def awkward_tables(seed=1):
         "table_counts": _counts(rng),
         "staged_rows": _staged(rng),
         "audit_requests": _requests(rng),
+        "task_schedules": _schedules(rng),
     }
