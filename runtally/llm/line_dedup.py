@@ -1,11 +1,12 @@
 """Removing repeated and nearly repeated lines from a corpus, in DataFrame operations only.
 
-A line is reduced to its words in lower case, and equal lines to one. Each gets a SimHash
-fingerprint, cut into blocks: by the pigeonhole principle, fingerprints that differ in fewer bits
-than there are blocks agree in a whole block. As one new word flips many bits of a short line, each
-block is also blind to another stretch of the line, so that an edit anywhere leaves some block
-unchanged. Lines that share a block are linked if their edit similarity, counted in words, is high
-enough, and each connected group keeps its first occurrence.
+A line is reduced to its words in lower case, and equal lines to one. Lines are linked if their edit
+similarity, counted in words, is high enough, and each connected group keeps its first occurrence.
+
+Only lines that share a bucket are compared. Close copies meet by a block of their SimHash
+fingerprints, each block being blind to another stretch of the line. Scattered edits, or a single
+one in a short line, change every block, so lines also meet by their rarest runs of words. As
+:mod:`runtally.llm.shingles` explains, those miss no similar pair.
 
 The corpus is shuffled once, into buckets by document. Fingerprinting, fetching the candidates and
 rewriting the texts all read those buckets in place. Crowds of similar lines are handled as
@@ -19,6 +20,7 @@ from runtally.frames import quoted
 from runtally.llm import buckets
 from runtally.llm.components import connected_groups
 from runtally.llm.scratch import shuffle_partitions, store, store_bucketed
+from runtally.llm.shingles import rarest_shingles, unmatched
 from runtally.llm.simhash import block_key, simhashes
 from runtally.llm.words import words_of
 
@@ -43,18 +45,23 @@ def _join_in_place(corpus: DataFrame, per_row: DataFrame, how: str) -> DataFrame
     return corpus.join(other, same_row, how)
 
 
-def _spellings(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(node, spelling)`` of lines, with one character per word, so that edits count words."""
+def _words(corpus: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``(node, words)`` of distinct lines, read from their first occurrences."""
+    wanted = distinct.select(F.col("line").alias("node"), "first.*")
     by_row = wanted.groupBy(*_ROW).agg(F.collect_list(F.struct("line_no", "node")).alias("wanted"))
     lines = (
         _join_in_place(corpus, by_row, "inner")
         .select(F.split("text", "\n").alias("lines"), "wanted")
         .select("lines", F.inline("wanted"))
     )
+    return lines.select("node", words_of(F.get("lines", F.col("line_no"))).alias("words"))
+
+
+def _spellings(lines: DataFrame) -> DataFrame:
+    """``(node, spelling)`` of lines, with one character per word, so that edits count words."""
     # Each word becomes one of the million code points beyond the basic plane.
     characters = F.transform(
-        words_of(F.get("lines", F.col("line_no"))),
-        lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(1 << 20)) + 0x10000), 8, "0"),
+        "words", lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(1 << 20)) + 0x10000), 8, "0")
     )
     return lines.select("node", F.decode(F.unhex(F.array_join(characters, "")), "UTF-32").alias("spelling"))
 
@@ -78,26 +85,23 @@ def _similar(similarity: float) -> Column:
 
 
 def _links(corpus: DataFrame, distinct: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
-    """Enough links between similar lines that share a block to connect all that are connected."""
+    """Enough links between similar lines that share a bucket to connect all that are connected."""
     candidates = members.select(F.col("node").alias("line")).distinct()
-    firsts = distinct.join(candidates.hint("shuffle_hash"), "line")
-    spellings = store(_spellings(corpus, firsts.select(F.col("line").alias("node"), "first.*")))
-    accepted = store(
-        buckets.pivot_pairs(members)
-        .join(spellings.toDF("pivot", "other_spelling"), "pivot")
-        .join(spellings, "node")
-        .where(_similar(similarity))
-        .select("pivot", "node")
-    )
+    spellings = store(_spellings(_words(corpus, distinct.join(candidates.hint("shuffle_hash"), "line"))))
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        spelled = pairs.join(spellings.toDF("pivot", "other_spelling"), "pivot").join(spellings, "node")
+        return spelled.where(_similar(similarity)).select("pivot", "node")
 
-    tiles = buckets.outlier_tiles(members, accepted, F.lit(1 / LINES_PER_SLICE))
-    tiles = store(tiles.join(spellings, "node"))
+    accepted = store(similar(buckets.pivot_pairs(members)))
+    tiles = store(buckets.outlier_tiles(members, accepted, F.lit(1 / LINES_PER_SLICE)))
     low, high, own = F.col("low"), F.col("high"), F.col("slice")
-    left = tiles.where(own == low).select(*buckets.TILE, "node", "spelling")
-    right = tiles.where(own == high).select(*buckets.TILE, "node", "spelling")
-    faced = left.join(right.toDF(*buckets.TILE, "other", "other_spelling"), list(buckets.TILE))
-    late = faced.where(((low != high) | (F.col("node") < F.col("other"))) & _similar(similarity))
-    return accepted.union(late.select("node", "other"))
+    left = tiles.where(own == low).select(*buckets.TILE, "node")
+    right = tiles.where(own == high).select(*buckets.TILE, F.col("node").alias("other"))
+    faced = left.join(right, list(buckets.TILE)).where((low != high) | (F.col("node") < F.col("other")))
+    # Two lines may face each other in many buckets, and are compared once.
+    late = faced.select(F.least("node", "other").alias("pivot"), F.greatest("node", "other").alias("node"))
+    return accepted.union(similar(store(late.distinct())))
 
 
 def _removed_lines(lines: DataFrame, distinct: DataFrame, groups: DataFrame) -> DataFrame:
@@ -134,11 +138,11 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """``docs`` with repeated lines cut out of ``text``, and their number as ``count_as``.
 
-    Lines end at LF. Two lines are linked if they have the same words, or if they share one of
-    ``blocks`` fingerprint blocks and at most ``1 - similarity`` of the longer one's words must be
-    edited. The occurrence with the smallest ``doc_id`` and line number stays, exactly as it was.
+    Lines end at LF. Two lines are linked if at most ``1 - similarity`` of the longer one's words
+    must be edited, wherever the edits lie. The occurrence with the smallest ``doc_id`` and line
+    number stays, exactly as it was. The fingerprint's ``blocks`` do not change the result.
     ``block_bits`` is 16, 32 or 64 and should exceed log2 of the number of distinct lines, or
-    unrelated lines are compared needlessly. Narrower blocks find looser copies.
+    unrelated lines are compared needlessly.
 
     Every row comes back once, with all its columns; one named ``count_as`` is replaced. A
     null text stays null, lines without a word always stay, and a text that loses all its lines
@@ -147,6 +151,8 @@ def drop_repeated_lines(
     """
     if block_bits not in (16, 32, 64):
         raise ValueError("block_bits must be 16, 32 or 64")
+    if not 0 < similarity <= 1:
+        raise ValueError("similarity must be above 0 and at most 1")
     names = [name for name in docs.columns if name.lower() != count_as.lower()]
     # Other columns travel under neutral names, so none can clash with those used here.
     carried = {name: "text" if name == "text" else f"column_{place}" for place, name in enumerate(names)}
@@ -179,7 +185,10 @@ def drop_repeated_lines(
     )
     # A line so short that one more word would already be too many has only exact copies.
     editable = distinct.where((F.col("n_words") + 1) * (1 - similarity) + 1e-9 >= 1)
-    members = buckets.with_pivots(_block_members(editable, blocks, block_bits))
+    alone = unmatched(_words(corpus, editable), similarity).toDF("line")
+    suspects = store(editable.join(alone.hint("shuffle_hash"), "line", "left_anti"))
+    by_shingles = rarest_shingles(_words(corpus, suspects), similarity)
+    members = buckets.with_pivots(_block_members(suspects, blocks, block_bits).union(by_shingles))
     removed = _removed_lines(lines, distinct, connected_groups(_links(corpus, distinct, members, similarity)))
 
     is_changed = F.col("removed").isNotNull()

@@ -1,10 +1,12 @@
+import random
 import re
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from runtally.frames import local_frame
-from runtally.llm import line_dedup
+from runtally.llm import line_dedup, shingles
 from runtally.llm.line_dedup import drop_repeated_lines
 from runtally.llm.simhash import simhashes
 from runtally.session import session_settings
@@ -84,6 +86,40 @@ def test_lines_are_removed_as_by_comparing_all_pairs(spark, monkeypatch):
     assert sum(removed for *_, removed in expected) > 15
 
 
+def scattered(draw, line, n_edits, new_words):
+    """The line with words changed, added or dropped anywhere."""
+    line = list(line)
+    for _ in range(n_edits):
+        at, (dropped, added) = draw.randrange(len(line)), draw.choice([(1, 1), (0, 1), (1, 0)])
+        line[at : at + dropped] = draw.choices(new_words, k=added)
+    return tuple(line)
+
+
+@pytest.mark.parametrize("settings", [{}, {"similarity": 0.6}])
+def test_scattered_edits_are_found_as_by_plain_edit_similarity(spark, monkeypatch, settings):
+    monkeypatch.setattr(shingles, "WORDS_PER_PASS", 2000)
+    draw, lines, share = random.Random(0), [], 1 - settings.get("similarity", 0.8)
+    for seed, n in enumerate([5, 9, 10, 14, 20, 20, 25, 40, 40, 100]):
+        # Every other line has only three different words, so that its runs of words repeat.
+        base = tuple(draw.choices("abc", k=n) if seed % 2 else words(prose(seed, n)))
+        most = int(n * share + 1e-9)
+        lines += [base, *[scattered(draw, base, k, ["a", "new"]) for k in (most // 2, most, most + 2)]]
+        # Evenly spaced changes and additions spoil as many runs of words as any can.
+        lines.append(tuple(words(edited(prose(50 + seed, n), set(range(4, n, 5))))))
+        lines.append(tuple(words(prose(50 + seed, n))))
+        lines.append(tuple(words(re.sub(r"((\w+ ){4})", r"\1more ", prose(70 + seed, n)))))
+        lines.append(tuple(words(prose(70 + seed, n))))
+    group = components(
+        (a, b)
+        for (a, first), (b, second) in combinations(enumerate(lines), 2)
+        if edit_distance(first, second) <= share * max(len(first), len(second)) + 1e-9
+    )
+    expected = [(n, int(group.get(n, n) != n)) for n in range(len(lines))]
+    result = drop_repeated_lines(documents(spark, enumerate(map(" ".join, lines))), **settings)
+    assert rows_of(result.select("doc_id", "lines_removed")) == expected
+    assert 35 <= sum(removed for _, removed in expected) <= 50
+
+
 def test_odd_rows_and_an_unshuffled_rewrite(spark, capsys):
     huge = " ".join(f"w{n}" for n in range(40_000))
     rows = [(1, None), (2, ""), (3, "\n--\n--\nsame\nSame\n"), *[(4, "twice")] * 2, (None, "same\nown")]
