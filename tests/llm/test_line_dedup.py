@@ -154,3 +154,18 @@ def test_the_generated_code_is_small_enough_for_the_jvm_to_compile(spark, tmp_pa
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         simhashes(spark.read.parquet(str(tmp_path / "lines")), ["id"], 4, 32).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 7800
+
+
+def test_every_single_edit_of_a_short_line_is_found(spark):
+    pairs = []
+    for n in range(4, 8):
+        for at in range(n + 1):
+            line = prose(len(pairs), n).split()
+            pairs.append((" ".join(line), " ".join([*line[:at], "more", *line[at:]]), 1))
+        for at in range(n):
+            line = prose(len(pairs), n)
+            # One changed word of four leaves the lines only 0.75 similar.
+            pairs.append((line, edited(line, {at}), int(n > 4)))
+    docs = documents(spark, [(n, f"{line}\n{copy}") for n, (line, copy, _) in enumerate(pairs)])
+    removed = rows_of(drop_repeated_lines(docs).select("doc_id", "lines_removed"))
+    assert removed == [(n, expected) for n, (*_, expected) in enumerate(pairs)]
