@@ -5,11 +5,16 @@ is the risk on the mixture less that share of the risk on the positives. The mod
 unbiased risk and keeps that difference from going negative (Kiryo et al., 2017). The share comes
 from the best-bin estimator (Garg et al., 2021). Features describe the shape of a text, not its
 vocabulary, so one model serves several languages. Scoring is one scan, no shuffle.
+
+Every document counts as unlabelled text. Their features are stored once and only ever summed, and
+Newton's method keeps the passes over them few.
 """
 
 import math
 import unicodedata
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +22,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runtally.llm import batches
-from runtally.llm.training import bounded_sample, descend, sigmoid, with_texts
+from runtally.llm.scratch import store_counting
+from runtally.llm.training import bounded_sample, sigmoid, with_texts
+from runtally.llm.words import text_or_empty
 
 PENALTY = 1e-3
 
 _KINDS = _LOWER, _UPPER, _DIGIT, _SPACE, _SENTENCE_MARK, _OTHER_MARK, _SYMBOL = range(7)
 _SHORT_WORD = 3
 _N_FEATURES = len(_KINDS) ** 2 + 4
+_ROWS_PER_TASK = 50_000
+_TOLERANCE = 1e-7
 
 
 def _kind(char: str) -> int:
@@ -93,52 +102,142 @@ class QualityModel:
         return quality(text)
 
 
-def _mean_slope(rows: np.ndarray, weights: np.ndarray, label: int) -> np.ndarray:
-    """The gradient of the mean logistic loss, were all ``rows`` labelled ``label``."""
-    return (sigmoid(rows @ weights) - label) @ rows / len(rows)
+def _matrix(features: pa.Array) -> np.ndarray:
+    return features.flatten().to_numpy().reshape(-1, _N_FEATURES)
+
+
+def _scaled(features: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    return np.column_stack([(features - centre) / spread, np.ones(len(features))])
+
+
+@dataclass(frozen=True)
+class _StoredRows:
+    """A table of ``half`` and ``features``, which stands for the matrix that ``prepare`` makes of them."""
+
+    table: DataFrame
+    prepare: Callable[[np.ndarray], np.ndarray] = np.asarray
+
+
+_Rows = np.ndarray | _StoredRows
+
+
+def _half(rows: _Rows, half: int) -> _Rows:
+    if isinstance(rows, np.ndarray):
+        return rows[half::2]
+    return _StoredRows(rows.table.where(F.col("half") == half), rows.prepare)
+
+
+def _total(rows: _Rows, summed: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The vector that ``summed`` gives for all ``rows``. It must add up over any parts of them."""
+    if isinstance(rows, np.ndarray):
+        return summed(rows)
+    prepare = rows.prepare
+
+    def per_task(inputs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (summed(prepare(_matrix(batch["features"]))) for batch in inputs)
+        total = sum(parts, summed(prepare(np.empty((0, _N_FEATURES)))))
+        yield pa.record_batch({"place": np.arange(len(total)), "value": total.astype(float)})
+
+    sums = rows.table.select("features").mapInArrow(per_task, "place bigint, value double").toArrow()
+    return np.bincount(sums["place"].to_numpy(), sums["value"].to_numpy())
 
 
-def _ranking(positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
+def _risk(rows: _Rows, weights: np.ndarray, label: int) -> np.ndarray:
+    """The mean logistic loss, were all ``rows`` labelled ``label``, then its gradient and Hessian."""
+
+    def summed(part: np.ndarray) -> np.ndarray:
+        margins = part @ weights
+        chances, loss = sigmoid(margins), np.logaddexp(0, (1 - 2 * label) * margins).sum()
+        hessian = (part.T * (chances * (1 - chances))) @ part
+        return np.concatenate([[len(part), loss], (chances - label) @ part, hessian.ravel()])
+
+    total = _total(rows, summed)
+    return total[1:] / total[0]
+
+
+def _minimise(risks: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarray:
+    """The weights at which one risk, another where it is not negative, and the penalty are least.
+
+    ``risks`` gives the two as :func:`_risk` does. Where a Newton step would make the second negative,
+    it counts only with the share that brings it to zero. A step is halved until it gains.
+    """
+
+    def objective(weights: np.ndarray, first: np.ndarray, second: np.ndarray) -> float:
+        return first[0] + max(second[0], 0) + PENALTY * (weights @ weights) / 2
+
+    def newton_step(share: float) -> np.ndarray:
+        slope, hessian = np.split((first + share * second)[1:], [size])
+        hessian = hessian.reshape(size, size) + PENALTY * np.eye(size)
+        return -np.linalg.solve(hessian, slope + PENALTY * weights)
+
+    weights = np.zeros(size)
+    first, second = risks(weights)
+    while True:
+        low, high = 0.0, 1.0
+        for _ in range(40):
+            share = (low + high) / 2
+            is_negative = second[0] + second[1 : size + 1] @ newton_step(share) < 0
+            low, high = (low, share) if is_negative else (share, high)
+        step, current = newton_step(low), objective(weights, first, second)
+        gain = max(second[0], 0) - max(second[0] + second[1 : size + 1] @ step, 0)
+        gain -= (first[1 : size + 1] + PENALTY * weights) @ step
+        while gain > _TOLERANCE:
+            first, second = risks(weights + step)
+            if objective(weights + step, first, second) < current - gain / 1000:
+                break
+            step, gain = step / 2, gain / 2
+        else:
+            return weights + step
+        weights = weights + step
+
+
+def _ranking(positive: np.ndarray, unlabelled: _Rows) -> np.ndarray:
     """Weights that tell positives from the mixture, which ranks the bad texts last."""
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        return _mean_slope(positive, weights, 1) + _mean_slope(unlabelled, weights, 0) + PENALTY * weights
+    def risks(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return _risk(positive, weights, 1), _risk(unlabelled, weights, 0)
 
-    return descend(gradient, positive.shape[1], steps=200, rate=0.1)
+    return _minimise(risks, positive.shape[1])
 
 
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+def _reaching(rows: _Rows, weights: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, float]:
+    """The share of ``rows`` that score at least each of the ``thresholds``, and the number of rows."""
+
+    def summed(part: np.ndarray) -> np.ndarray:
+        return np.append(np.searchsorted(np.sort(part @ weights), thresholds), len(part))
+
+    total = _total(rows, summed)
+    return 1 - total[:-1] / total[-1], total[-1]
+
+
+def estimate_prior(positive: np.ndarray, unlabelled: _Rows) -> float:
     """The share of positives among the unlabelled rows.
 
     Above a score that no bad text reaches, the unlabelled rows are thinner than the positives by
     just that share. Each half of the rows is scored by a model of the other half, and the
     threshold is the one whose ratio has the least upper confidence bound.
     """
-    if min(len(positive), len(unlabelled)) < 2:
+    halves = [(_half(positive, half), _half(unlabelled, half)) for half in (0, 1)]
+    if not all(_total(rows, lambda part: np.array([len(part)])).any() for half in halves for rows in half):
         return 1.0
     estimates = []
-    for half in (0, 1):
-        weights = _ranking(positive[1 - half :: 2], unlabelled[1 - half :: 2])
-        scores = [np.sort(rows[half::2] @ weights) for rows in (positive, unlabelled)]
-        good, mixed = (1 - np.searchsorted(each, scores[0]) / len(each) for each in scores)
-        margin = sum(math.sqrt(math.log(40) / (2 * len(each))) for each in scores)
+    for scored, other in (halves, halves[::-1]):
+        weights = _ranking(*other)
+        # Just below the positives' scores, so that a copy reaches its own however it is rounded.
+        thresholds = scored[0] @ weights - 1e-9
+        (good, n_good), (mixed, n_mixed) = (_reaching(rows, weights, thresholds) for rows in scored)
+        margin = sum(math.sqrt(math.log(40) / (2 * n)) for n in (n_good, n_mixed))
         best = np.argmin((mixed + margin) / good)
         estimates.append(mixed[best] / good[best])
     return min(1.0, float(np.mean(estimates)))
 
 
-def _minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        def risk_as_bad(rows: np.ndarray) -> float:
-            return np.logaddexp(0, rows @ weights).mean()
+def _minimise_risk(positive: np.ndarray, unlabelled: _Rows, prior: float) -> np.ndarray:
+    def risks(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        on_bad = _risk(unlabelled, weights, 0) - prior * _risk(positive, weights, 0)
+        return prior * _risk(positive, weights, 1), on_bad
 
-        bad_slope = _mean_slope(unlabelled, weights, 0) - prior * _mean_slope(positive, weights, 0)
-        if risk_as_bad(unlabelled) - prior * risk_as_bad(positive) < 0:
-            # No risk is truly negative: the model has fitted noise, so step back.
-            return PENALTY * weights - bad_slope
-        return prior * _mean_slope(positive, weights, 1) + bad_slope + PENALTY * weights
-
-    return descend(gradient, positive.shape[1], steps=500, rate=0.1)
+    return _minimise(risks, positive.shape[1])
 
 
 def fit_quality(
@@ -146,32 +245,35 @@ def fit_quality(
 ) -> QualityModel:
     """Train on ``docs`` (``doc_id``, ``text``), of which ``trusted`` (``doc_id``) lists good ones.
 
-    At most ``max_examples`` trusted documents and as many of all documents are used, whole; only
-    their features are collected. ``prior`` is the share of good text, estimated unless given.
+    At most ``max_examples`` trusted documents are used, whole, and only their features are collected.
+    All documents make up the unlabelled side. ``prior`` is the share of good text, estimated unless given.
     Null ids and ids without a document are ignored, and repeated rows count once. Other columns
     are never read. Without a trusted document, also for empty tables, nothing can be judged bad,
     and every text that has a word scores close to 1.
     """
 
-    def sample(rows: DataFrame, is_trusted: bool) -> DataFrame:
-        ids = bounded_sample(rows.select("doc_id").dropna(), max_examples)
-        return ids.withColumn("trusted", F.lit(is_trusted))
-
     @F.arrow_udf("array<double>")
     def describe(texts: pa.Array) -> pa.Array:
         return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * _N_FEATURES, _features(texts).ravel())
 
-    examples = with_texts(sample(trusted, True).union(sample(docs, False)), docs)
-    table = examples.select("doc_id", "trusted", describe("text").alias("features")).toArrow()
-    table = table.sort_by("doc_id")
-    is_trusted = table["trusted"].to_numpy().astype(bool)
-    if not is_trusted.any():
+    def described(rows: DataFrame) -> DataFrame:
+        return rows.select("doc_id", describe(text_or_empty()).alias("features"))
+
+    examples = with_texts(bounded_sample(trusted.select("doc_id").dropna(), max_examples), docs)
+    collected = described(examples).toArrow().sort_by("doc_id")
+    if not len(collected):
         return QualityModel(np.zeros(_N_FEATURES), 10.0, 1.0)
 
-    features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, _N_FEATURES)
-    centre, spread = features.mean(axis=0), features.std(axis=0) + 0.05
-    scaled = np.column_stack([(features - centre) / spread, np.ones(len(features))])
-    positive, unlabelled = scaled[is_trusted], scaled[~is_trusted]
+    distinct = described(docs.where(F.col("doc_id").isNotNull())).distinct()
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
+    table, n = store_counting(distinct.select(half.alias("half"), "features"))
+    table = table.coalesce(1 + n // _ROWS_PER_TASK)
+    moments = _total(_StoredRows(table), lambda part: np.append(part.sum(axis=0), (part**2).sum(axis=0)))
+    centre, squares = np.split(moments / n, 2)
+    spread = np.sqrt(np.maximum(squares - centre**2, 0)) + 0.05
+    prepare = partial(_scaled, centre=centre, spread=spread)
+    positive = prepare(_matrix(collected["features"].combine_chunks()))
+    unlabelled = _StoredRows(table, prepare)
     prior = estimate_prior(positive, unlabelled) if prior is None else prior
     point = _minimise_risk(positive, unlabelled, prior)
     weights = point[:-1] / spread

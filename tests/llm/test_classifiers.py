@@ -62,6 +62,16 @@ def test_quality_on_odd_rows(spark):
     assert scores(fit_quality(docs.limit(0), trusted), docs.limit(0)) == {}
 
 
+def test_every_document_counts_as_unlabelled_whatever_the_bound(spark):
+    # Every fifth text is deliberately turned into shouting.
+    rows = [(n, prose(n, 60) if n % 5 else prose(n, 60).upper().replace(" ", "!! ")) for n in range(600)]
+    docs = documents(spark, rows)
+    trusted = local_frame(spark, [[n] for n in range(50) if n % 5], "doc_id bigint")
+    bounded, unbounded = fit_quality(docs, trusted, max_examples=40), fit_quality(docs, trusted)
+    assert bounded.prior == pytest.approx(unbounded.prior)
+    assert bounded.weights == pytest.approx(unbounded.weights, abs=1e-3)
+
+
 @pytest.mark.parametrize("prior", [0.3, 0.6, 0.9])
 def test_the_prior_of_a_known_mixture(prior):
     random = np.random.default_rng(0)
