@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from runtally.frames import quoted
-from runtally.llm.scratch import store
+from runtally.llm.scratch import store, store_counting
 
 RECORD_SCHEMA = (
     "record_id string, record_type string, concurrent_to array<string>, refers_to string, "
@@ -103,16 +103,26 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _attachments(records: DataFrame) -> DataFrame:
-    """``(id, capture_id)`` for the records that lead to a response in one or two steps."""
+    """``(id, capture_id)`` for the records that lead to a response, in however many steps."""
     ties = records.select("id", "is_response", F.explode("concurrent_to").alias("other"))
     responses = records.where("is_response").select(F.col("id").alias("other"))
     onward = ties.where(~F.col("is_response")).select("id", "other")
     naming_one = onward.join(responses, "other", "left_semi").select("id", F.col("other").alias("capture_id"))
     named_by_one = ties.where("is_response").select("other", "id")
-    direct = store(naming_one.union(named_by_one))
-    indirect = onward.join(direct.toDF("other", "capture_id"), "other").select("id", "capture_id")
-    steps = direct.withColumn("steps", F.lit(1)).union(indirect.withColumn("steps", F.lit(2)))
-    return steps.groupBy("id").agg(F.min(F.struct("steps", "capture_id"))["capture_id"].alias("capture_id"))
+
+    def smallest(offers: DataFrame) -> DataFrame:
+        return offers.groupBy("id").agg(F.min("capture_id").alias("capture_id"))
+
+    # Each pass attaches the records one step further out, and leaves only the ties of the rest.
+    attached = latest = store(smallest(naming_one.union(named_by_one)))
+    while True:
+        onward, n_ties = store_counting(onward.join(latest, "id", "left_anti"))
+        if not n_ties:
+            return attached
+        latest, n_new = store_counting(smallest(onward.join(latest.toDF("other", "capture_id"), "other")))
+        if not n_new:
+            return attached
+        attached = attached.union(latest)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
@@ -121,8 +131,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     ``records`` needs ``record_id``, ``record_type`` and ``concurrent_to``, and all its columns are
     nested, whatever their names; leave out ``payload`` to keep it from being shuffled. A capture is
     named after its response, revisit or resource. Requests and metadata belong to it if either
-    names the other as concurrent, or if they name a record that so belongs. The ties are resolved
-    on ids alone, across files, and the two lists are in order of record id.
+    names the other as concurrent, or if they name a record that belongs, by a chain of any length.
+    The ties are resolved on ids alone, across files, and the two lists are in order of record id.
 
     A record that could belong to several captures goes to the nearest, then to the smallest id. One
     that belongs to none is a capture of its own, with a null ``response``. Of records with one id,

@@ -61,3 +61,17 @@ def test_captures_are_assembled_across_files_and_in_either_direction(spark, tmp_
         ("<r1>", b"one", ["<q1>"], ["<m1>", "<m2>"]),
         ("<r2>", b"", [], []),
     ]
+
+
+def test_chains_of_any_length_lead_to_the_nearest_response(spark):
+    rows = [("r1", "response", []), ("r2", "response", ["q"]), ("q", "request", [])]
+    rows += [("m1", "metadata", ["r1", "m5"]), *[(f"m{n}", "metadata", [f"m{n - 1}"]) for n in range(2, 6)]]
+    rows += [("n2", "metadata", ["q"]), ("nearer", "metadata", ["m3", "n2"])]
+    rows += [("tied", "metadata", ["n2", "m2"]), ("x", "metadata", ["y"]), ("y", "metadata", ["x"])]
+    records = local_frame(spark, rows, "record_id string, record_type string, concurrent_to array<string>")
+    assert rows_of(assemble_captures(records).select("capture_id", "metadata.record_id")) == [
+        ("r1", ["m1", "m2", "m3", "m4", "m5", "tied"]),
+        ("r2", ["n2", "nearer"]),
+        ("x", ["x"]),
+        ("y", ["y"]),
+    ]
