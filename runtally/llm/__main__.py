@@ -19,6 +19,9 @@ JOBS = {
         queries.url_verdicts,
         queries.embedding_groups,
         queries.packed_documents,
+        queries.infilling_examples,
+        queries.compressed_embeddings,
+        queries.document_lengths,
     )
 }
 

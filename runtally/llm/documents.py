@@ -1,12 +1,18 @@
-"""Removing documents from a corpus."""
+"""Removing rows from a corpus, and carrying its columns past an operator's own."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runtally.frames import quoted
 from runtally.llm.scratch import store
 from runtally.operators.joins import fits_broadcast
 
 
+def other_columns(rows: DataFrame, *names: str) -> Column:
+    """A struct of the columns besides the lower-case ``names``, where they clash with no working column."""
+    return F.struct(*[quoted(name) for name in rows.columns if name.lower() not in names])
+
+
 def without_ids(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns in order, whose ``doc_id`` is not in ``rejected``.
 

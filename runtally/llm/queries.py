@@ -2,7 +2,7 @@
 
 A source holds ``documents`` (``doc_id``, ``text``), ``labels`` (``doc_id``, ``quality``, ``toxic``),
 ``benchmark`` (``item_id``, ``text``), ``pages`` (``page_id``, ``url``, ``html``) and ``embeddings``
-(``vec_id``, ``embedding``).
+(``vec_id``, ``embedding``, ``label``).
 """
 
 import os
@@ -13,18 +13,22 @@ from pyspark.sql import functions as F
 from runtally.llm import url_filter
 from runtally.llm.decontamination import find_overlaps
 from runtally.llm.embedding_dedup import link_embeddings
+from runtally.llm.fill_in_middle import fill_in_middle, restore
 from runtally.llm.licenses import scan_licenses
 from runtally.llm.line_dedup import drop_repeated_lines
 from runtally.llm.near_dedup import near_duplicates
 from runtally.llm.packing import pack_pieces
+from runtally.llm.product_quantization import compress_vectors
 from runtally.llm.quality import fit_quality
 from runtally.llm.scratch import store
+from runtally.llm.token_counts import count_tokens
 from runtally.llm.tokens import token_pieces
 from runtally.llm.toxicity import ToxicityModel, fit_toxicity
 from runtally.llm.training import is_held_out
 from runtally.llm.url_filter import Rule
 from runtally.llm.warc import assemble_captures, read_records
 from runtally.llm.warc_writer import write_archives
+from runtally.operators.joins import lookup_join
 from runtally.sources.tables import read_table
 from runtally.workspace import output_folder
 
@@ -33,6 +37,7 @@ GOOD_FROM = 0.3
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
+TOKEN_LIMIT = 512
 TOKENIZER = "byte_bpe_50k.json"
 
 URL_RULES = (
@@ -48,6 +53,10 @@ def _training_labels(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "labels").where(~is_held_out())
 
 
+def _tokenizer_file(tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
 def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -182,11 +191,52 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
     ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
     """
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    pieces = token_pieces(docs, _tokenizer_file(tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def packed_documents(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The :func:`packing_manifest` of all documents."""
     return packing_manifest(read_table(spark, source, "documents"), tokenizer_dir)
+
+
+def infilling_examples(spark: SparkSession, source: str) -> DataFrame:
+    """How every document is rearranged to teach filling gaps, with digests of that and of undoing it."""
+    return fill_in_middle(read_table(spark, source, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def compressed_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Every usable vector's code in hex, its squared error, that of its label, and the codebooks' digest.
+
+    Null labels count as one label. A sum of errors that no bigint can hold is null.
+    """
+    embeddings = read_table(spark, source, "embeddings").select("vec_id", "embedding", "label")
+    codes, codebooks = compress_vectors(embeddings)
+    # Inside a struct, null equals null.
+    codes = store(codes.withColumn("label", F.struct("label")))
+    total = F.when(F.every(F.col("error").isNotNull()), F.try_sum("error")).alias("label_error")
+    return lookup_join(codes, store(codes.groupBy("label").agg(total)), ["label"], ["vec_id"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def document_lengths(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's length in bytes and in tokens, and whether it has more than TOKEN_LIMIT.
+
+    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    counted = count_tokens(read_table(spark, source, "documents"), _tokenizer_file(tokenizer_dir))
+    is_long = F.col("n_tokens") > TOKEN_LIMIT
+    return counted.select("doc_id", "n_bytes", "n_tokens", is_long.alias("over_limit"))

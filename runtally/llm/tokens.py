@@ -8,9 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from runtally.llm import batches
+from runtally.llm.safe_cuts import byte_level_cuts, cut_at, is_plain_byte_level
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -20,38 +20,6 @@ _FRAGMENTS_PER_STRING = 100
 _STRINGS_PER_CALL = 50
 
 
-def _byte_class(members: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
-
-
-_VISIBLE = _byte_class(bytes(range(0x21, 0x7F)))
-# First bytes of characters that cannot be white space; some that start with C2, E1, E2 or E3 are.
-_STARTS_VISIBLE = _VISIBLE | _byte_class(bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)]))
-_LETTER = _byte_class(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
-_PUNCTUATION = _byte_class(b".,;:!?")
-
-
-def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """Places where the byte-level pre-tokenizer always cuts, whatever stands further away.
-
-    These are before a word's leading space, between a letter and punctuation, and around a lone
-    line feed.
-    """
-    cuts = np.zeros(len(data) + 1, bool)
-    next_visible = _STARTS_VISIBLE[data[1:]]
-    cuts[:-2] = (data[:-1] == ord(" ")) & next_visible
-    marks = np.flatnonzero(_PUNCTUATION[data[1:]])
-    cuts[marks[_LETTER[data[marks]]] + 1] = True
-    feeds = np.flatnonzero(data[1:-1] == ord("\n")) + 1
-    feeds = feeds[_VISIBLE[data[feeds - 1]] & next_visible[feeds]]
-    cuts[feeds] = cuts[feeds + 1] = True
-    return cuts
-
-
-def _cut_at(data: np.ndarray, offsets: np.ndarray) -> pa.LargeStringArray:
-    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
-
-
 class Encoder:
     """A tokenizer's ids for whole texts.
 
@@ -60,6 +28,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
+        from tokenizers import Tokenizer
+
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -68,15 +38,8 @@ class Encoder:
 
     def _token_bytes(self, settings: dict) -> np.ndarray | None:
         """Each token's length in bytes, or ``None`` if fragments might be tokenized differently."""
-        splitter = settings["pre_tokenizer"] or {}
-        plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        if not plain or splitter["add_prefix_space"] or settings["normalizer"]:
+        if not is_plain_byte_level(settings):
             return None
-        for added in settings["added_tokens"]:
-            content = np.frombuffer(added["content"].encode(), np.uint8)
-            can_be_cut = not _VISIBLE[content].all() or _safe_cuts(content).any()
-            if can_be_cut or added["lstrip"] or added["rstrip"] or added["single_word"]:
-                return None
         vocabulary = self.tokenizer.get_vocab()
         lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
         lengths[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -93,9 +56,9 @@ class Encoder:
     def _learn(self, fragments: pa.Array) -> None:
         # The tokenizer pays for each string, so fragments stay joined where it will part them itself.
         data, ends = batches.utf8_bytes(fragments)
-        parted = ~_safe_cuts(data)[ends]
+        parted = ~byte_level_cuts(data)[ends]
         parted[::_FRAGMENTS_PER_STRING] = parted[-1] = True
-        strings = _cut_at(data, ends[parted])
+        strings = cut_at(data, ends[parted])
         ids = [np.empty(0, np.uint32)]
         for start in range(0, len(strings), _STRINGS_PER_CALL):
             some = strings[start : start + _STRINGS_PER_CALL].to_pylist()
@@ -113,10 +76,10 @@ class Encoder:
             return lists.flatten().to_numpy(), lists.offsets.to_numpy()
 
         data, ends = batches.utf8_bytes(texts)
-        cuts = _safe_cuts(data)
+        cuts = byte_level_cuts(data)
         cuts[ends] = True
         cuts = np.flatnonzero(cuts)
-        fragments = _cut_at(data, cuts).dictionary_encode()
+        fragments = cut_at(data, cuts).dictionary_encode()
         if len(self.known) > _REMEMBERED_FRAGMENTS:
             self._forget()
         places = pc.index_in(fragments.dictionary, self.known).fill_null(-1).to_numpy().copy()
