@@ -63,3 +63,10 @@ def create_temporary_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     storage.mkdirs(location)
     storage.deleteOnExit(location)
+
+
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder early. Only one that :func:`create_temporary_folder` made is touched."""
+    storage, location = _locate(spark, path)
+    if storage.cancelDeleteOnExit(location):
+        storage.delete(location, True)

@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from runtally import filesystem
 
+_scope_folders: ContextVar[list[str]] = ContextVar("scope_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -31,14 +36,34 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     return output.rstrip("/") if output else new_folder(spark, job)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table that lasts until the application ends, and read it back.
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder that lasts until its :func:`scratch_scope` ends, or else the application."""
+    folder = new_folder(spark, "scratch")
+    filesystem.create_temporary_folder(spark, folder)
+    _scope_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders made inside the block when it ends. Nothing may read them afterwards."""
+    folders: list[str] = []
+    outer = _scope_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scope_folders.reset(outer)
+        for folder in folders:
+            filesystem.remove_temporary_folder(spark, folder)
+
+
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a :func:`scratch_folder`, by default a new one, and read them back.
 
     This cuts the lineage, and later joins are planned with the table's real size.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    filesystem.create_temporary_folder(spark, folder)
+    folder = folder or scratch_folder(spark)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
