@@ -21,7 +21,7 @@ def with_pivots(members: DataFrame) -> DataFrame:
     """Keep the ``(bucket, node, ...)`` rows that share their bucket, adding ``size`` and ``pivot``.
 
     The pivot is the member whose buckets are fullest in total, which in a crowd of edited copies
-    is the original. A node may be in only a bounded number of buckets.
+    is the original. All rows of one node meet in a task.
     """
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
     shared = members.join(store(sizes.where(F.col("size") > 1)), "bucket")

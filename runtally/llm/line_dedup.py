@@ -1,40 +1,33 @@
 """Removing repeated and nearly repeated lines from a corpus, in DataFrame operations only.
 
-A line is reduced to its words in lower case, and equal lines to one. Lines are linked if their edit
-similarity, counted in words, is high enough, and each connected group keeps its first occurrence.
-
-Only lines that share a bucket are compared. Close copies meet by a block of their SimHash
-fingerprints, each block being blind to another stretch of the line. Scattered edits, or a single
-one in a short line, change every block, so lines also meet by their rarest runs of words. As
-:mod:`runtally.llm.shingles` explains, those miss no similar pair.
+Equal lines are reduced to one, and that to its words in lower case. Lines are joined on the
+pigeonhole blocks of their SimHash fingerprints (:mod:`runtally.llm.simhash`), and linked if their
+edit similarity, counted in words, is high enough (:mod:`runtally.llm.line_links`). Each connected
+group keeps its first occurrence.
 
 The corpus is shuffled once, into buckets by document. Fingerprinting, fetching the candidates and
-rewriting the texts all read those buckets in place. Crowds of similar lines are handled as
-:mod:`runtally.llm.buckets` describes.
+rewriting the texts all read those buckets in place.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runtally.frames import quoted
-from runtally.llm import buckets
 from runtally.llm.components import connected_groups
-from runtally.llm.scratch import shuffle_partitions, store, store_bucketed
+from runtally.llm.line_links import shared_buckets, similar_links
+from runtally.llm.scratch import shuffle_partitions, store, store_bucketed, stored_step
 from runtally.llm.shingles import rarest_shingles, unmatched
-from runtally.llm.simhash import block_key, simhashes
-from runtally.llm.words import words_of
+from runtally.llm.simhash import SIMHASH_BITS, max_distance, pigeonhole_blocks
+from runtally.llm.words import has_word, words_of
 
-LINES_PER_SLICE = 1024
+# One line in so many is fingerprinted ahead of the rest, to find the blocks that crowds share.
+SAMPLING = 64
 
 # A stored row is named by its document's id, which buckets it, and a number that tells repeats apart.
 _ROW = ("doc", "row")
 _NULL_ID_LAST = (1 << 63) - 1
-_STRETCH_WORDS = 512
-
-
-def _block_members(lines: DataFrame, blocks: int, block_bits: int) -> DataFrame:
-    keys = F.array(*[block_key(block, block_bits) for block in range(blocks)])
-    return lines.select(F.explode(keys).alias("bucket"), F.col("line").alias("node"))
 
 
 def _join_in_place(corpus: DataFrame, per_row: DataFrame, how: str) -> DataFrame:
@@ -57,56 +50,44 @@ def _words(corpus: DataFrame, distinct: DataFrame) -> DataFrame:
     return lines.select("node", words_of(F.get("lines", F.col("line_no"))).alias("words"))
 
 
-def _spellings(lines: DataFrame) -> DataFrame:
-    """``(node, spelling)`` of lines, with one character per word, so that edits count words."""
-    # Each word becomes one of the million code points beyond the basic plane.
-    characters = F.transform(
-        "words", lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(1 << 20)) + 0x10000), 8, "0")
-    )
-    return lines.select("node", F.decode(F.unhex(F.array_join(characters, "")), "UTF-32").alias("spelling"))
-
-
-def _similar(similarity: float) -> Column:
-    """Whether ``spelling`` and ``other_spelling`` are within the allowed number of edits.
-
-    The exact distance takes quadratic time. Editing long lines stretch by stretch is one way to
-    edit them, so if that is within the allowance, as it is for most near copies, it settles the matter.
-    """
-    both = F.col("spelling"), F.col("other_spelling")
-    longer = F.greatest(*map(F.length, both))
-    allowed = F.floor(longer * (1 - similarity) + 1e-9).cast("int")
-
-    def plus_stretch(edits: Column, start: Column) -> Column:
-        return edits + F.levenshtein(*[F.substring(each, start, _STRETCH_WORDS) for each in both])
+@stored_step
+def _block_buckets(
+    corpus: DataFrame, distinct: DataFrame, similarity: float, blocks: int, block_letters: int
+) -> DataFrame:
+    def blocks_of(lines: DataFrame) -> DataFrame:
+        return pigeonhole_blocks(_words(corpus, lines), similarity, blocks, block_letters)
 
-    by_stretches = F.aggregate(F.sequence(F.lit(1), longer, F.lit(_STRETCH_WORDS)), F.lit(0), plus_stretch)
-    is_clear = F.when(longer > _STRETCH_WORDS, by_stretches <= allowed).otherwise(False)
-    return F.when(is_clear, True).otherwise(F.call_function("levenshtein", *both, allowed) >= 0)
+    return shared_buckets(blocks_of(distinct), blocks_of(distinct.where(F.col("line") % SAMPLING == 0)))
 
 
-def _links(corpus: DataFrame, distinct: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
-    """Enough links between similar lines that share a bucket to connect all that are connected."""
-    candidates = members.select(F.col("node").alias("line")).distinct()
-    spellings = store(_spellings(_words(corpus, distinct.join(candidates.hint("shuffle_hash"), "line"))))
+@stored_step
+def _shingle_buckets(corpus: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
+    alone = unmatched(_words(corpus, distinct), similarity).toDF("line")
+    suspects = store(distinct.join(alone.hint("shuffle_hash"), "line", "left_anti"))
+    return rarest_shingles(_words(corpus, suspects), similarity)
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        spelled = pairs.join(spellings.toDF("pivot", "other_spelling"), "pivot").join(spellings, "node")
-        return spelled.where(_similar(similarity)).select("pivot", "node")
 
-    accepted = store(similar(buckets.pivot_pairs(members)))
-    tiles = store(buckets.outlier_tiles(members, accepted, F.lit(1 / LINES_PER_SLICE)))
-    low, high, own = F.col("low"), F.col("high"), F.col("slice")
-    left = tiles.where(own == low).select(*buckets.TILE, "node")
-    right = tiles.where(own == high).select(*buckets.TILE, F.col("node").alias("other"))
-    faced = left.join(right, list(buckets.TILE)).where((low != high) | (F.col("node") < F.col("other")))
-    # Two lines may face each other in many buckets, and are compared once.
-    late = faced.select(F.least("node", "other").alias("pivot"), F.greatest("node", "other").alias("node"))
-    return accepted.union(similar(store(late.distinct())))
+@stored_step
+def _groups(
+    corpus: DataFrame, distinct: DataFrame, members: DataFrame, similarity: float, bits: int
+) -> DataFrame:
+    """``(node, group)`` of the distinct lines that are linked to another in one of their buckets."""
+    candidates = members.select(F.col("node").alias("line")).distinct().hint("shuffle_hash")
+    lines = _words(corpus, distinct.join(candidates, "line"))
+    return connected_groups(similar_links(members, lines, similarity, bits))
 
 
-def _removed_lines(lines: DataFrame, distinct: DataFrame, groups: DataFrame) -> DataFrame:
+@stored_step
+def _removed_lines(corpus: DataFrame, groups_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Per stored row, the numbers of its lines that are not their group's first occurrence."""
-    grouped = distinct.join(groups.toDF("line", "group").hint("shuffle_hash"), "line", "left")
+    numbered = corpus.select(*_ROW, F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
+    worded = numbered.where(has_word(F.col("content")))
+    lines = store(worded.select(*_ROW, "line_no", F.xxhash64("content").alias("line")))
+    first, copies = F.min(F.struct(*_ROW, "line_no")).alias("first"), F.count(F.lit(1)).alias("copies")
+    # Bucketed as the aggregation leaves them, the distinct lines meet their candidates and groups in place.
+    distinct = store_bucketed(lines.groupBy("line").agg(first, copies), "line", shuffle_partitions(corpus))
+
+    grouped = distinct.join(groups_of(distinct).toDF("line", "group").hint("shuffle_hash"), "line", "left")
     contested = store(
         grouped.where((F.col("copies") > 1) | F.col("group").isNotNull()).select(
             "line", "first", F.coalesce("group", "line").alias("group")
@@ -132,27 +113,32 @@ def _rewritten() -> Column:
 def drop_repeated_lines(
     docs: DataFrame,
     similarity: float = 0.8,
-    blocks: int = 4,
-    block_bits: int = 32,
+    blocks: int = 20,
+    block_letters: int = 20,
+    exact: bool = False,
     count_as: str = "lines_removed",
 ) -> DataFrame:
     """``docs`` with repeated lines cut out of ``text``, and their number as ``count_as``.
 
-    Lines end at LF. Two lines are linked if at most ``1 - similarity`` of the longer one's words
-    must be edited, wherever the edits lie. The occurrence with the smallest ``doc_id`` and line
-    number stays, exactly as it was. The fingerprint's ``blocks`` do not change the result.
-    ``block_bits`` is 16, 32 or 64 and should exceed log2 of the number of distinct lines, or
-    unrelated lines are compared needlessly.
+    Lines end at LF. Two lines are similar if at most ``1 - similarity`` of the longer one's words
+    must be edited, and only similar lines are ever linked. The occurrence with the smallest
+    ``doc_id`` and line number stays, exactly as it was.
+
+    The search always finds lines with the same words. At the defaults, it finds over nine in ten
+    of the pairs that have as many edits as they may, and nearly all closer ones. More ``blocks``
+    find more, and a lower ``similarity`` needs more. Each two ``block_letters`` more make it about
+    four times rarer that unrelated lines are compared, and need about a third more blocks. With
+    ``exact``, the far dearer search of :mod:`runtally.llm.shingles` finds every pair instead.
 
     Every row comes back once, with all its columns; one named ``count_as`` is replaced. A
     null text stays null, lines without a word always stay, and a text that loses all its lines
     becomes empty. Lines may have any length. A repeated row is a copy like any other, null ids
     rank last, and an empty table gives no rows.
     """
-    if block_bits not in (16, 32, 64):
-        raise ValueError("block_bits must be 16, 32 or 64")
     if not 0 < similarity <= 1:
         raise ValueError("similarity must be above 0 and at most 1")
+    if min(blocks, block_letters) < 1:
+        raise ValueError("blocks and block_letters must be positive")
     names = [name for name in docs.columns if name.lower() != count_as.lower()]
     # Other columns travel under neutral names, so none can clash with those used here.
     carried = {name: "text" if name == "text" else f"column_{place}" for place, name in enumerate(names)}
@@ -169,31 +155,18 @@ def drop_repeated_lines(
         n_buckets,
     )
 
-    numbered = corpus.select(*_ROW, F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
-    worded = numbered.withColumn("words", words_of(F.col("content")))
-    lines = store(simhashes(worded, [*_ROW, "line_no"], blocks, block_bits))
-    # Bucketed as the aggregation leaves them, the distinct lines meet their candidates and groups in place.
-    distinct = store_bucketed(
-        lines.groupBy("line").agg(
-            F.min(F.struct(*_ROW, "line_no")).alias("first"),
-            F.count(F.lit(1)).alias("copies"),
-            F.min("n_words").alias("n_words"),
-            F.min("simhash").alias("simhash"),
-        ),
-        "line",
-        n_buckets,
-    )
-    # A line so short that one more word would already be too many has only exact copies.
-    editable = distinct.where((F.col("n_words") + 1) * (1 - similarity) + 1e-9 >= 1)
-    alone = unmatched(_words(corpus, editable), similarity).toDF("line")
-    suspects = store(editable.join(alone.hint("shuffle_hash"), "line", "left_anti"))
-    by_shingles = rarest_shingles(_words(corpus, suspects), similarity)
-    members = buckets.with_pivots(_block_members(suspects, blocks, block_bits).union(by_shingles))
-    removed = _removed_lines(lines, distinct, connected_groups(_links(corpus, distinct, members, similarity)))
+    def groups_of(distinct: DataFrame) -> DataFrame:
+        if exact:
+            members, bits = _shingle_buckets(corpus, distinct, similarity), SIMHASH_BITS
+        else:
+            members = _block_buckets(corpus, distinct, similarity, blocks, block_letters)
+            bits = max_distance(similarity)
+        return _groups(corpus, distinct, members, similarity, bits)
 
+    removed = _removed_lines(corpus, groups_of)
     is_changed = F.col("removed").isNotNull()
     return (
-        _join_in_place(corpus, store(removed), "left")
+        _join_in_place(corpus, removed, "left")
         .withColumn("text", F.when(is_changed, _rewritten()).otherwise(F.col("text")))
         .select(
             *[F.col(alias).alias(name) for name, alias in carried.items()],

@@ -1,12 +1,13 @@
 """Intermediate tables in the shared folder. They cut the lineage and outlast any executor."""
 
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame
 
-from runtally import filesystem
 from runtally.session import session_settings
-from runtally.workspace import materialize, materialize_counting, new_folder
+from runtally.workspace import materialize, materialize_counting, scratch_folder, scratch_scope
 
 # Once a step's table is written, nothing reads its shuffle files again, so they may go at once.
 _STEP_SETTINGS = {
@@ -15,10 +16,22 @@ _STEP_SETTINGS = {
 }
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a table that lasts until the application ends."""
+def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once, into a table that lasts as long as the enclosing step or the application."""
     with session_settings(rows.sparkSession, _STEP_SETTINGS):
-        return materialize(rows)
+        return materialize(rows, folder)
+
+
+def stored_step(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame store its result, and then free the tables that led to it."""
+
+    @wraps(compute)
+    def step(rows: DataFrame, *args, **options) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession)
+        with scratch_scope(rows.sparkSession):
+            return store(compute(rows, *args, **options), folder)
+
+    return step
 
 
 def store_counting(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -39,8 +52,7 @@ def store_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     The catalog lists the table only until it has been resolved.
     """
     spark = rows.sparkSession
-    folder, name = new_folder(spark, "buckets"), f"runtally_{uuid.uuid4().hex}"
-    filesystem.create_temporary_folder(spark, folder)
+    folder, name = scratch_folder(spark), f"runtally_{uuid.uuid4().hex}"
     with session_settings(spark, _STEP_SETTINGS):
         rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=f"{folder}/table")
     try:

@@ -67,4 +67,4 @@ def rarest_shingles(lines: DataFrame, similarity: float) -> DataFrame:
     rank = F.dense_rank().over(Window.partitionBy("node").orderBy(F.col("count").asc_nulls_first(), "bucket"))
     is_listed = F.col("rank") <= _slack(F.col("n_words"), similarity) + 1
     listed = counted.withColumn("rank", rank).where(is_listed & F.col("count").isNotNull())
-    return store(listed.select("bucket", "node").distinct())
+    return listed.select("bucket", "node").distinct()

@@ -1,114 +1,130 @@
-"""SimHash fingerprints of lines, cut into blocks, as Spark expressions.
+"""SimHash fingerprints of lines (Charikar, 2002), in DataFrame operations only.
 
-A line is exploded into chunks of a few words, and the votes are summed by an ordinary aggregation.
-That stays in generated code, which a fold over an array of counters would not.
+Each bit of a fingerprint is the majority of that bit in the hashes of the words that vote on it.
+
+Where all words vote, lines that are 0.8 similar differ in one bit of five. That makes a good filter
+(:func:`simhashes`) but poor keys: a block of 32 such bits would be equal once in 1,500 times. So on
+each of the blocks that lines are joined by (:func:`pigeonhole_blocks`), only a few words vote. An
+edit spoils just the blocks that its word is dealt to, and a line has more blocks than its edits
+are likely to spoil. Which words vote together follows from their hashes, not from their places, so
+an insertion shifts nothing and a common phrase makes no common block.
+
+Votes are counted many to a bigint, on exploded rows, so that they stay in generated code.
 """
 
+import math
 from functools import reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Votes are counted many to a bigint: in 4-bit lanes for a few words at a time, then in 16-bit lanes.
-_WORDS_AT_ONCE = 7
-_NIBBLES = 0x1111111111111111
-_LANES = 0x0001000100010001
-_MAJORITY_BIT = 14
-_MAX_VOTES = (1 << _MAJORITY_BIT) - 1
+MIN_VOTERS = 3
+MAX_VOTERS = 8
 
+# A ballot is 60 bits of a word's hash, above the word's length in the last four.
+_LENGTH = 0xF
+_NIBBLES = 0x0111111111111111
 
-def _plan_votes(described: DataFrame, blocks: int) -> DataFrame:
-    """Add the stretch of features that each block is blind to, and what carries a majority over."""
-    n, share = F.col("n_features"), f"INT(n_features DIV {blocks})"
-    unit = f"shiftleft(1, greatest(length(bin({share})) - 3, 0))"
-    # Columns that cannot be null keep the generated code small enough for the JVM to compile.
-    rounded = F.expr(f"coalesce(IF({blocks} > 1 AND {share} > 1, {share} - {share} % {unit}, 0), 0)")
-    sized = described.withColumn("n_features", F.coalesce(F.size("features"), F.lit(0)))
-    stride = F.col("stride")
-    n_votes = F.when(stride > 0, (blocks - 1) * stride).otherwise(n)
-    carry = (_MAX_VOTES - F.shiftright(n_votes, 1)) * F.lit(_LANES)
-    return sized.withColumn("stride", rounded).withColumns({"gap": n - n_votes, "carry": carry})
+# Three counters of 21 bits, whose highest bit a majority carries over to.
+_LANE_BITS = 21
+_LANES = 1 | 1 << _LANE_BITS | 1 << 2 * _LANE_BITS
+MAX_FEATURES = (1 << _LANE_BITS - 1) - 1
 
+HALVES = ("simhash_0", "simhash_1")
+SIMHASH_BITS = len(HALVES) * 3 * _LANE_BITS
 
-def _voters(block: int) -> Column:
-    """Which of the words from ``start`` on vote on a block, as a bit each."""
 
-    def before(end: Column) -> Column:
-        places = F.least(F.greatest(end - F.col("start"), F.lit(0)), F.lit(_WORDS_AT_ONCE))
-        return F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("bigint"), places))
+def ballot(word: Column) -> Column:
+    """What a word votes with on a block."""
+    return F.xxhash64(word).bitwiseAND(~_LENGTH).bitwiseOR(F.least(F.octet_length(word), F.lit(_LENGTH)))
 
-    blind_from = block * F.col("stride")
-    blind = before(blind_from).bitwiseXOR(before(blind_from + F.col("gap")))
-    return before(F.col("n_features")).bitwiseXOR(blind)
 
+def _block_starts(lines: DataFrame, similarity: float, blocks: int) -> DataFrame:
+    """``(node, ring, size, start)``: a row per block, whose voters stand in ``ring`` from ``start`` on.
 
-def _with_nibbles(chunks: DataFrame, part: int, blocks: range, block_bits: int) -> DataFrame:
-    """Add a chunk's votes on one bigint of the fingerprint, which holds ``blocks``.
-
-    ``nibbles_<part>_<bit>`` counts the votes for that bit of every nibble, in the nibble itself.
+    A ring holds the distinct ballots in order. A line with fewer of them than ``blocks`` is dealt
+    again, under other hashes. Start -1 is the block that every line has, and lower ones are those
+    that leave out one word.
     """
-    shifts = [block * block_bits % 64 for block in blocks]
-    voters = reduce(Column.bitwiseOR, map(F.shiftleft, map(_voters, blocks), shifts))
-    chunks, places = chunks.withColumn("voters", voters), range(_WORDS_AT_ONCE)
-    ballots = {}
-    for place in places:
-        word = F.col(f"word_{place}")
-        heard = F.shiftrightunsigned("voters", place).bitwiseAND(sum(1 << shift for shift in shifts))
-        ballots[f"hash_{place}"] = F.xxhash64(word.bitwiseXOR(part)) if part else word
-        ballots[f"mask_{place}"] = heard * (_NIBBLES >> (64 - block_bits))
+    n_words, size, deal, start = map(F.col, ("n_words", "size", "deal", "start"))
+    most_edits = F.floor(n_words * ((1 - similarity) / similarity) + 1e-9)
+    leaves_one_out = (n_words <= MAX_VOTERS + 1) & (most_edits > 0) & (size > 1)
+    wanted = F.when(most_edits > (n_words <= MAX_VOTERS).cast("int"), blocks).otherwise(0)
+
+    def dealt_again(old: Column) -> Column:
+        return old.bitwiseXOR(F.xxhash64(old, deal).bitwiseAND(~_LENGTH))
+
+    ring = F.sort_array(F.when(deal == 0, F.col("ballots")).otherwise(F.transform("ballots", dealt_again)))
+    lowest = F.when(deal > 0, 0).when(leaves_one_out, -1 - size).otherwise(-1)
+    # A word starts a block by a draw of its own, so similar lines choose the same words.
+    draw = F.shiftright(F.get("ring", start), 4).bitwiseAND(0xFFFFFFFF) / (1 << 32)
+    return (
+        lines.select("node", F.size("words"), F.array_distinct(F.transform("words", ballot)))
+        .toDF("node", "n_words", "ballots")
+        .withColumn("size", F.coalesce(F.size("ballots"), F.lit(0)))
+        .withColumn("blocks_per_word", wanted / F.greatest(size, F.lit(1)))
+        .withColumn("deal", F.explode(F.when(size > 0, F.expr("sequence(0, INT(blocks_per_word))"))))
+        .select("node", "size", "blocks_per_word", "deal", ring.alias("ring"), lowest.alias("lowest"))
+        .withColumn("start", F.explode(F.sequence("lowest", size - 1)))
+        .where((start < 0) | (deal + draw < F.col("blocks_per_word")))
+        .select("node", "ring", "size", "start")
+    )
 
-    def votes(bit: int) -> Column:
-        ones = [F.shiftrightunsigned(f"hash_{at}", bit).bitwiseAND(F.col(f"mask_{at}")) for at in places]
-        return reduce(add, ones)
 
-    return chunks.withColumns(ballots).withColumns({f"nibbles_{part}_{bit}": votes(bit) for bit in range(4)})
+def pigeonhole_blocks(lines: DataFrame, similarity: float, blocks: int, block_letters: int) -> DataFrame:
+    """``(node, block)``: about ``blocks`` SimHash blocks of 60 bits for each ``(node, words)`` line.
+
+    A block hears words until they have ``block_letters`` bytes, but from MIN_VOTERS to MAX_VOTERS of
+    them. Common words are short, so it takes more of those to make a block as rare as any other.
+
+    Lines with the same words always share a block. So do lines of up to MAX_VOTERS + 1 words that
+    one edit parts, as they have a block for every word that is left out. A line gets no blocks that
+    only edits beyond ``similarity`` would call for, and one without words gets none.
+    """
+    size, start, letters, n_voters = map(F.col, ("size", "start", "letters", "n_voters"))
+    voting = _block_starts(lines, similarity, blocks).withColumns(
+        {"seats": size - (start < -1).cast("int"), "letters": F.lit(0), "n_voters": F.lit(0)}
+    )
+    for seat in range(MAX_VOTERS):
+        is_heard = F.col("seats") > seat
+        if seat >= MIN_VOTERS:
+            is_heard &= (start < 0) | (letters < block_letters)
+        # Columns that cannot be null keep the generated code small enough for the JVM to compile.
+        cast = F.coalesce(F.when(is_heard, F.get("ring", F.pmod(start + seat, size))), F.lit(0))
+        length = F.col(f"ballot_{seat}").bitwiseAND(_LENGTH)
+        voting = voting.withColumn(f"ballot_{seat}", cast).withColumns(
+            {"letters": letters + length, "n_voters": n_voters + (length > 0).cast("int")}
+        )
 
+    def majority(bit: int) -> Column:
+        votes = [F.shiftright(f"ballot_{seat}", 4 + bit).bitwiseAND(_NIBBLES) for seat in range(MAX_VOTERS)]
+        return F.shiftright(reduce(add, votes, F.col("carry")).bitwiseAND(8 * _NIBBLES), 3 - bit)
 
-def simhashes(lines: DataFrame, keys: list[str], blocks: int, block_bits: int) -> DataFrame:
-    """``keys``, ``line`` (a hash of the words), ``n_words`` and ``simhash``, the blocks as bigints.
+    counted = voting.withColumn("carry", (7 - F.shiftright(n_voters, 1)) * _NIBBLES)
+    return counted.select("node", reduce(Column.bitwiseOR, map(majority, range(4))).alias("block"))
 
-    ``lines`` has the array ``words``; those without any get no row. A bit is the majority of that
-    bit in the hashes of the distinct words. Block b hears the first b strides of those words and
-    the last ``blocks - 1 - b``. A stride is about one block's share, rounded down to three binary
-    digits so that a word more or less seldom changes it. With under two words per block, all vote.
 
-    A line with more words than a lane can count has them hashed into fewer features. The votes are
-    summed by ``keys``, without a shuffle if those are bucketed.
+def simhashes(lines: DataFrame, *keys: str) -> DataFrame:
+    """``keys`` and the HALVES of a SimHash on which all of a line's ``features`` vote.
+
+    ``features`` is an array of at most MAX_FEATURES values. A line without any gets no row.
     """
-    longs = -(-blocks * block_bits // 64)
-    hashed = lines.select(*keys, F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
-    folded = F.transform("hashes", lambda value: F.shiftright(value, 65 - _MAJORITY_BIT))
-    features = F.array_distinct(F.when(F.size("hashes") > _MAX_VOTES, folded).otherwise(F.col("hashes")))
-    described = hashed.select(
-        *keys,
-        F.xxhash64("hashes").alias("line"),
-        F.size("hashes").alias("n_words"),
-        features.alias("features"),
-    )
-    n = F.col("n_features")
-    starts = F.when(n > 0, F.sequence(F.lit(0), n - 1, F.lit(_WORDS_AT_ONCE)))
-    chunks = _plan_votes(described, blocks).withColumn("start", F.explode(starts))
-    words = {
-        f"word_{place}": F.coalesce(F.get("features", F.col("start") + place), F.lit(0))
-        for place in range(_WORDS_AT_ONCE)
-    }
-    chunks, per_long = chunks.withColumns(words), 64 // block_bits
-    for part in range(longs):
-        chunks = _with_nibbles(chunks, part, range(blocks)[part * per_long :][:per_long], block_bits)
-
-    def majority(part: int, bit: int) -> Column:
-        ones = F.shiftrightunsigned(f"nibbles_{part}_{bit % 4}", bit - bit % 4).bitwiseAND(15 * _LANES)
-        carried = F.sum(ones) + F.col("carry")
-        return F.shiftleft(F.shiftright(carried, _MAJORITY_BIT).bitwiseAND(_LANES), bit)
-
-    parts = [reduce(Column.bitwiseOR, [majority(part, bit) for bit in range(16)]) for part in range(longs)]
-    voted = chunks.groupBy(*keys, "line", "n_words", "carry").agg(F.array(*parts).alias("simhash"))
-    return voted.drop("carry")
-
-
-def block_key(block: int, block_bits: int) -> Column:
-    """A hash of one block of ``simhash`` and of its number."""
-    part, shift = divmod(block * block_bits, 64)
-    bits = F.shiftleft(F.shiftrightunsigned(F.get("simhash", part), shift), 64 - block_bits)
-    return F.xxhash64(F.lit(block), bits)
+    carry = F.coalesce((MAX_FEATURES - F.shiftright(F.size("features"), 1)) * _LANES, F.lit(0))
+
+    def majority(half: str, bit: int) -> Column:
+        carried = F.coalesce(F.sum(F.shiftright(half, bit).bitwiseAND(_LANES)), F.lit(0)) + F.col("carry")
+        return F.shiftleft(F.shiftright(carried, _LANE_BITS - 1).bitwiseAND(_LANES), bit)
+
+    def voted(half: str) -> Column:
+        return reduce(Column.bitwiseOR, [majority(half, bit) for bit in range(_LANE_BITS)]).alias(half)
+
+    votes = lines.select(*keys, carry.alias("carry"), F.explode("features").alias("feature"))
+    votes = votes.withColumns({half: F.xxhash64("feature", F.lit(seed)) for seed, half in enumerate(HALVES)})
+    return votes.groupBy(*keys, "carry").agg(*map(voted, HALVES)).drop("carry")
+
+
+def max_distance(similarity: float) -> int:
+    """The bits in which :func:`simhashes` of such similar lines may differ: the mean and three deviations."""
+    chance = math.acos(similarity) / math.pi
+    return math.ceil(SIMHASH_BITS * chance + 3 * math.sqrt(SIMHASH_BITS * chance * (1 - chance)))

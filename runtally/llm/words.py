@@ -14,3 +14,8 @@ def text_or_empty(column: str = "text") -> Column:
 def words_of(text: Column) -> Column:
     """The runs of letters and digits in ``text``, in lower case."""
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+
+
+def has_word(text: Column) -> Column:
+    """Whether ``text`` has any letter or digit."""
+    return text.rlike(_WORD)

@@ -1,25 +1,20 @@
 import random
 import re
+from collections import defaultdict
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from runtally.frames import local_frame
-from runtally.llm import line_dedup, shingles
+from runtally.llm import line_links, shingles
 from runtally.llm.line_dedup import drop_repeated_lines
-from runtally.llm.simhash import simhashes
+from runtally.llm.simhash import ballot, pigeonhole_blocks, simhashes
 from runtally.session import session_settings
 from tests.llm.support import CLASHING, components, documents, edited, prose, words
 from tests.support import rows_of
 
 
-def fingerprints(spark, lines, blocks=4, block_bits=32):
-    rows = local_frame(spark, enumerate(lines), "number int, words array<string>")
-    found = simhashes(rows, ["number"], blocks, block_bits)
-    return {lines[row.number]: row.simhash for row in found.collect()}
-
-
 def edit_distance(first, second):
     row = list(range(len(second) + 1))
     for i, word in enumerate(first, 1):
@@ -29,18 +24,43 @@ def edit_distance(first, second):
     return row[-1]
 
 
-def test_every_bit_is_the_majority_of_its_blocks_words(spark):
-    lines = [tuple(words(prose(n, n)) * 2) for n in (1, 2, 6, 7, 8, 15, 700)]
-    vocabulary = local_frame(spark, [[word] for word in set(sum(lines, ()))], "word string")
-    hashes = [F.xxhash64("word"), F.xxhash64(F.xxhash64("word").bitwiseXOR(1))]
-    votes = {word: parts for word, *parts in vocabulary.select("word", *hashes).collect()}
-    for line, simhash in fingerprints(spark, lines).items():
-        for part, bit in ((part, bit) for part in (0, 1) for bit in range(64)):
-            voters, block = list(dict.fromkeys(line)), 2 * part + bit // 32
-            if stride := {8: 2, 15: 3, 700: 128}.get(len(line) // 2):
-                del voters[block * stride : len(voters) - (3 - block) * stride]
-            ones = sum(votes[word][part] >> bit & 1 for word in voters)
-            assert simhash[part] >> bit & 1 == (2 * ones > len(voters))
+def majority(votes, bits):
+    return sum((2 * sum(vote >> bit & 1 for vote in votes) > len(votes)) << bit for bit in range(bits))
+
+
+def hashed_words(spark, lines, *hashes):
+    vocabulary = local_frame(spark, [[word] for word in set().union(*lines)], "word string")
+    return {word: values for word, *values in rows_of(vocabulary.select("word", *hashes))}
+
+
+def test_every_bit_of_a_simhash_is_the_majority_of_all_words(spark):
+    lines = [[f"w{at}" for at in range(n)] for n in (1, 2, 6, 7, 700, 40_000)]
+    votes = hashed_words(spark, lines, *[F.xxhash64("word", F.lit(half)) for half in (0, 1)])
+    found = simhashes(local_frame(spark, enumerate([*lines, []]), "n int, features array<string>"), "n")
+    expected = [[majority(half, 63) for half in zip(*map(votes.get, line))] for line in lines]
+    assert rows_of(found) == [(n, *halves) for n, halves in enumerate(expected)]
+
+
+def test_every_block_is_the_majority_of_a_few_words(spark):
+    lines = [sorted(set(words(prose(n, n)))) for n in (1, 3, 4, 8, 30, 700)] + [list("abcdefghijklmnopqrstuvwxyz")]
+    ballots = hashed_words(spark, lines, ballot(F.col("word")))
+    rows, found = local_frame(spark, enumerate([*lines, []]), "node int, words array<string>"), defaultdict(set)
+    for node, block in rows_of(pigeonhole_blocks(rows, 0.8, 20, 20)):
+        found[node].add(block)
+
+    def block(voters):
+        return majority([voter >> 4 for voter in voters], 60)
+
+    assert len(found) == len(lines)
+    for node, line in enumerate(lines):
+        ring = sorted(ballots[word][0] for word in line)
+        turns = [(ring[start:] + ring[:start])[:8] for start in range(len(ring))]
+        if len(line) <= 8:
+            assert found[node] == {block(ring), *[block(turn[:-1]) for turn in turns if len(line) >= 4]}
+        else:
+            seats = [min([k for k in range(3, 8) if sum(v & 15 for v in turn[:k]) >= 20] + [8]) for turn in turns]
+            assert found[node] <= {block(turns[-1]), *[block(turn[:k]) for turn, k in zip(turns, seats)]}
+            assert 10 <= len(found[node]) <= 35
 
 
 def test_a_changed_word_is_found_and_an_added_one_mostly(spark):
@@ -52,10 +72,10 @@ def test_a_changed_word_is_found_and_an_added_one_mostly(spark):
     assert removed[0] == 0 and removed[1] >= 48 and removed[2] >= 42
 
 
-def test_lines_are_removed_as_by_comparing_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "LINES_PER_SLICE", 3)
+def test_lines_are_removed_as_by_comparing_all_pairs(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(line_links, "LINES_PER_SLICE", 3)
     base, other = prose(1, 40), prose(2, 30)
-    # With its first half backwards, the line keeps some blocks but is not similar.
+    # With its first half backwards, the line keeps its blocks but is not similar.
     backwards = " ".join(base.split()[19::-1] + base.split()[20:])
     lines = [edited(base, {n, 2 * n}, f"a{n}") for n in range(14)] + [base, base.upper() + "!", other]
     lines += [edited(backwards, {n}, f"b{n}") for n in range(8)]
@@ -63,15 +83,7 @@ def test_lines_are_removed_as_by_comparing_all_pairs(spark, monkeypatch):
     texts = ["\n".join([*lines[start::7], prose(100 + start, 12)]) for start in range(7)]
 
     distinct = sorted({tuple(words(line)) for text in texts for line in text.split("\n")})
-    blocks = {
-        line: {(n, bit, value >> bit & 0xFFFF) for n, value in enumerate(parts) for bit in (0, 16, 32, 48)}
-        for line, parts in fingerprints(spark, distinct, 8, 16).items()
-    }
-    links = [
-        (a, b)
-        for a, b in combinations(distinct, 2)
-        if blocks[a] & blocks[b] and 5 * edit_distance(a, b) <= max(len(a), len(b))
-    ]
+    links = [(a, b) for a, b in combinations(distinct, 2) if 5 * edit_distance(a, b) <= max(len(a), len(b))]
     group, seen, expected = components(links), set(), []
     for doc_id, text in enumerate(texts):
         kept = []
@@ -81,7 +93,7 @@ def test_lines_are_removed_as_by_comparing_all_pairs(spark, monkeypatch):
             seen.add(name)
         expected.append((doc_id, "\n".join(kept), text.count("\n") + 1 - len(kept)))
 
-    result = drop_repeated_lines(documents(spark, enumerate(texts)), blocks=8, block_bits=16)
+    result = drop_repeated_lines(documents(spark, enumerate(texts)))
     assert rows_of(result.select("doc_id", "text", "lines_removed")) == expected
     assert sum(removed for *_, removed in expected) > 15
 
@@ -96,7 +108,7 @@ def scattered(draw, line, n_edits, new_words):
 
 
 @pytest.mark.parametrize("settings", [{}, {"similarity": 0.6}])
-def test_scattered_edits_are_found_as_by_plain_edit_similarity(spark, monkeypatch, settings):
+def test_the_exact_search_equals_plain_edit_similarity(spark, monkeypatch, settings):
     monkeypatch.setattr(shingles, "WORDS_PER_PASS", 2000)
     draw, lines, share = random.Random(0), [], 1 - settings.get("similarity", 0.8)
     for seed, n in enumerate([5, 9, 10, 14, 20, 20, 25, 40, 40, 100]):
@@ -115,11 +127,52 @@ def test_scattered_edits_are_found_as_by_plain_edit_similarity(spark, monkeypatc
         if edit_distance(first, second) <= share * max(len(first), len(second)) + 1e-9
     )
     expected = [(n, int(group.get(n, n) != n)) for n in range(len(lines))]
-    result = drop_repeated_lines(documents(spark, enumerate(map(" ".join, lines))), **settings)
+    result = drop_repeated_lines(documents(spark, enumerate(map(" ".join, lines))), exact=True, **settings)
     assert rows_of(result.select("doc_id", "lines_removed")) == expected
     assert 35 <= sum(removed for _, removed in expected) <= 50
 
 
+def test_nine_in_ten_pairs_at_the_very_threshold_are_found(spark):
+    draw, lengths, rows = random.Random(0), (5, 10, 20, 40, 100), []
+    for number in range(200 * len(lengths)):
+        n = lengths[number % len(lengths)]
+        line = prose(number, n)
+        if number % 2:
+            copy = edited(line, draw.sample(range(n), n // 5))
+        else:
+            copy = " ".join(scattered(draw, line.split(), n // 5, prose(number + 5000, 50).split()))
+        rows.append((number, f"{line}\n{copy}"))
+    cleaned = drop_repeated_lines(documents(spark, rows))
+    recalls = rows_of(cleaned.groupBy(F.col("doc_id") % len(lengths)).avg("lines_removed"))
+    assert len(recalls) == len(lengths) and all(0.9 <= recall <= 1 for _, recall in recalls)
+
+
+def test_lines_of_one_template_are_hardly_compared_and_a_crowd_once_each(spark, monkeypatch):
+    counts, verified = [], line_links.verified
+
+    def counting(pairs, *rest):
+        counts.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(line_links, "verified", counting)
+    templated = [f"{prose(0, 8)} {prose(n, 12)}" for n in range(1, 2001)]
+    crowd = [edited(prose(9000, 60), {n % 60}, f"c{n}") for n in range(2000)]
+    cleaned = drop_repeated_lines(documents(spark, enumerate(templated + crowd)))
+    assert rows_of(cleaned.where("lines_removed = 0").select("doc_id")) == [(n,) for n in range(2001)]
+    # Either half has two million pairs.
+    assert sum(counts) < 10_000
+
+
+def test_a_hot_block_is_scattered_and_gives_the_same_bucket(spark):
+    rows = [(node << 40, block) for node in range(1, 41) for block in (1, 100 + node // 2, 200 + node // 2)]
+    blocks = local_frame(spark, rows, "node bigint, block bigint")
+    expected = sorted([[*range(1, 41)], *[[node, node + 1] for node in range(2, 40, 2)]])
+    for sample in (blocks, blocks.limit(0)):
+        members = line_links.shared_buckets(blocks, sample).groupBy("bucket")
+        found = dict(rows_of(members.agg(F.sort_array(F.collect_list(F.shiftright("node", 40))))))
+        assert sorted(found.values()) == expected and (1 in found) == (sample is blocks)
+
+
 def test_odd_rows_and_an_unshuffled_rewrite(spark, capsys):
     huge = " ".join(f"w{n}" for n in range(40_000))
     rows = [(1, None), (2, ""), (3, "\n--\n--\nsame\nSame\n"), *[(4, "twice")] * 2, (None, "same\nown")]
@@ -150,9 +203,11 @@ def test_an_empty_table(spark):
 
 
 def test_the_generated_code_is_small_enough_for_the_jvm_to_compile(spark, tmp_path, capsys):
-    spark.range(1).selectExpr("id", "array('a') AS words").write.parquet(str(tmp_path / "lines"))
+    spark.range(1).selectExpr("id AS node", "array('a') AS words").write.parquet(str(tmp_path / "lines"))
+    lines = spark.read.parquet(str(tmp_path / "lines"))
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        simhashes(spark.read.parquet(str(tmp_path / "lines")), ["id"], 4, 32).explain("codegen")
+        pigeonhole_blocks(lines, 0.8, 20, 20).explain("codegen")
+        simhashes(lines.toDF("node", "features"), "node").explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 7800
 
 
