@@ -1,13 +1,11 @@
-"""Counting the tokens of documents, without ever holding a document's ids.
+"""Counting the tokens of documents, without ever sending their ids to the JVM.
 
-An Arrow function lays its texts end to end and works through them in batches of equally many
-bytes, so that a tweet and a book cost the same memory. A batch may end inside a text, at a place
-where the tokenizer would cut anyway (:mod:`runtally.llm.safe_cuts`). Text repeats its words, so a
-batch is cut at all such places and its distinct fragments are encoded in one call. Only a length
-per text returns to the JVM. It is one scan, without a shuffle.
+An Arrow function lays its texts end to end and encodes them in batches of equally many bytes, so
+that a tweet and a book cost the same memory. Long texts are split into parts, and across batches,
+at places where the tokenizer would cut anyway (:mod:`runtally.llm.safe_cuts`). Only a length per
+text returns. It is one scan, without a shuffle.
 """
 
-import json
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -19,35 +17,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runtally.llm import batches, safe_cuts
+from runtally.llm.tokens import Encoder
 from runtally.llm.words import text_or_empty
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
-# The library's result for a string takes far more memory than the string.
-_FRAGMENTS_PER_CALL = 10_000
+_PART_BYTES = 1 << 14
 
 
 class TokenizersCounter:
     """Counts by a ``.json`` definition of the ``tokenizers`` library."""
 
     def __init__(self, definition: bytes) -> None:
-        from tokenizers import Tokenizer
-
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_buffer(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        is_known = safe_cuts.is_plain_byte_level(json.loads(definition))
-        self.cuts = safe_cuts.byte_level_cuts if is_known else safe_cuts.no_cuts
-
-    def standing_alone(self, fragments: pa.Array, continues: np.ndarray) -> pa.Array:
-        """Strings with the tokens that the fragments have in their texts."""
-        return fragments
+        self.encoder = Encoder(definition.decode())
+        self.cuts = safe_cuts.no_cuts if self.encoder.token_bytes is None else safe_cuts.byte_level_cuts
 
-    def lengths(self, strings: list[str]) -> list[int]:
-        """Each string's number of tokens."""
-        return list(map(len, self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)))
+    def lengths(self, parts: pa.LargeStringArray, continues: np.ndarray) -> np.ndarray:
+        """Each part's number of tokens, whether or not it ``continues`` a text."""
+        return np.diff(self.encoder.encode(parts)[1])
 
 
 class SentencePieceCounter:
@@ -62,13 +51,10 @@ class SentencePieceCounter:
         is_known = self.model.normalize("a b") == "▁a▁b" and not spans_words
         self.cuts = safe_cuts.lone_space_cuts if is_known else safe_cuts.no_cuts
 
-    def standing_alone(self, fragments: pa.Array, continues: np.ndarray) -> pa.Array:
-        """The model puts a space before every string, so a fragment that ``continues`` drops its own."""
-        return pc.if_else(continues, pc.utf8_slice_codeunits(fragments, 1), fragments)
-
-    def lengths(self, strings: list[str]) -> list[int]:
-        """Each string's number of tokens."""
-        return list(map(len, self.model.encode(strings, num_threads=1)))
+    def lengths(self, parts: pa.LargeStringArray, continues: np.ndarray) -> np.ndarray:
+        """The model puts a space before every string, so a part that ``continues`` a text drops its own."""
+        strings = pc.if_else(continues, pc.utf8_slice_codeunits(parts, 1), parts).to_pylist()
+        return np.fromiter(map(len, self.model.encode(strings, num_threads=1)), np.int64)
 
 
 COUNTERS = {".json": TokenizersCounter, ".model": SentencePieceCounter}
@@ -77,7 +63,7 @@ COUNTERS = {".json": TokenizersCounter, ".model": SentencePieceCounter}
 def byte_batches(
     data: np.ndarray, offsets: np.ndarray, find_cuts: Callable[[np.ndarray], np.ndarray], batch_bytes: int
 ) -> Iterator[np.ndarray]:
-    """For each batch of the texts at ``offsets``, the places where its fragments begin and end.
+    """For each batch of the texts at ``offsets``, the places where its parts begin and end.
 
     A batch has at most ``batch_bytes``, unless it starts with a longer stretch that cannot be cut.
     """
@@ -88,12 +74,13 @@ def byte_batches(
         # A rule looks ahead, and must not take the next text for the rest of this one.
         cuts[borders[borders > 0] - 1] = False
         cuts[borders] = cuts[0] = True
-        places = start + np.flatnonzero(cuts)
+        places = np.flatnonzero(cuts)
         if len(places) == 1:
             reach *= 2
-        else:
-            yield places
-            start, reach = places[-1], batch_bytes
+            continue
+        spaced = places[np.searchsorted(places, [*range(0, places[-1], _PART_BYTES), places[-1]])]
+        yield start + np.union1d(spaced, borders)
+        start, reach = start + places[-1], batch_bytes
 
 
 def text_lengths(
@@ -104,11 +91,8 @@ def text_lengths(
     totals = np.zeros(len(texts), np.int64)
     for places in byte_batches(data, offsets, counter.cuts, batch_bytes):
         rows = np.searchsorted(offsets, places[:-1], "right") - 1
-        fragments = counter.standing_alone(safe_cuts.cut_at(data, places), places[:-1] != offsets[rows])
-        encoded, lengths = fragments.dictionary_encode(), []
-        for start in range(0, len(encoded.dictionary), _FRAGMENTS_PER_CALL):
-            lengths += counter.lengths(encoded.dictionary[start : start + _FRAGMENTS_PER_CALL].to_pylist())
-        np.add.at(totals, rows, np.array(lengths)[encoded.indices.to_numpy()])
+        lengths = counter.lengths(safe_cuts.cut_at(data, places), places[:-1] != offsets[rows])
+        np.add.at(totals, rows, lengths)
     return totals
 
 
@@ -129,7 +113,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, batch_bytes: int = BATCH_
         raise ValueError(f"The tokenizer's file name must end in {' or '.join(COUNTERS)}")
     if batch_bytes < 1:
         raise ValueError("batch_bytes must be positive")
-    new_counter, definition = COUNTERS[path.suffix], docs.sparkSession.sparkContext.broadcast(path.read_bytes())
+    new_counter = COUNTERS[path.suffix]
+    definition = docs.sparkSession.sparkContext.broadcast(path.read_bytes())
 
     @F.arrow_udf("bigint")
     def n_tokens(inputs: Iterator[pa.Array]) -> Iterator[pa.Array]:

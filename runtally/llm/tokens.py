@@ -77,6 +77,8 @@ class Encoder:
 
         data, ends = batches.utf8_bytes(texts)
         cuts = byte_level_cuts(data)
+        # The rule looks ahead, and must not take the next text for the rest of this one.
+        cuts[ends[ends > 0] - 1] = False
         cuts[ends] = True
         cuts = np.flatnonzero(cuts)
         fragments = cut_at(data, cuts).dictionary_encode()
