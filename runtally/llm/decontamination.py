@@ -1,9 +1,14 @@
 """Finding benchmark passages in training text with spaced seeds, in DataFrame operations only.
 
 A document *overlaps* an item where WINDOW consecutive words of both agree in all but
-MAX_SUBSTITUTIONS places. A seed hashes the words under the ones of a mask and ignores those under
-its zeros. MASKS are lossless: wherever the substitutions fall in a window, some placement of some
-mask avoids them. So joining seeds and verifying around each hit finds every overlap.
+MAX_SUBSTITUTIONS places. A shorter item is one window, with fewer substitutions in proportion. A
+seed hashes the words under the ones of a mask and ignores those under its zeros. MASKS are
+lossless: wherever the substitutions fall in a window, some placement of some mask avoids them. So
+joining seeds and verifying around each hit finds every overlap.
+
+Items often share a stem, such as "which of the following is". A hit on such a *crowded* seed is not
+held against all of them. Its windows are hashed again, under masks that ignore only as many places
+as may differ, and so meet just the items that they do overlap.
 """
 
 import math
@@ -13,35 +18,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runtally.frames import union_all
-from runtally.llm.scratch import store, store_counting
+from runtally.llm.scratch import store, stored_step
 from runtally.llm.words import text_or_empty, words_of
+from runtally.operators.joins import lookup_join
 
 WINDOW = 13
 MAX_SUBSTITUTIONS = 2
-MASKS = ("1111101", "1011000111")
-# An item shorter than the window must occur whole and unchanged. Below this, that proves nothing.
-MIN_WORDS = 8
+# The masks for windows from so many words on.
+MASKS = {1: ("1",), 2: ("11",), 3: ("111",), 5: ("11011",), 10: ("1110111",), 13: ("1111101", "1011000111")}
+# A seed is crowded if it has more places in the benchmark.
+MAX_PARTNERS = 16
 
 # A window that holds a seed starts at most this many words before it.
-_LEAD = WINDOW - min(map(len, MASKS))
+_LEAD = WINDOW - min(map(len, MASKS[WINDOW]))
 _CONTEXT = _LEAD + WINDOW
+_ALLOWED = f"length * {MAX_SUBSTITUTIONS} DIV {WINDOW}"
 
 
 def _word(offset: int) -> Column:
     return F.get("words", F.col("position") + offset)
 
 
-def _seeds(texts: DataFrame, key: str) -> DataFrame:
-    """One row per text, position and mask. ``words`` is only referred to, until a row is kept."""
-    last = F.size("words") - min(map(len, MASKS))
-    placed = texts.select(key, words_of(text_or_empty()).alias("words")).select(
-        key, "words", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("position")
-    )
-    hashes = [
-        F.xxhash64(F.lit(mask), *[_word(offset) for offset, used in enumerate(mask) if used == "1"])
-        for mask in MASKS
-    ]
-    return placed.select(key, "words", "position", F.explode(F.array(*hashes)).alias("seed"))
+def _placed(texts: DataFrame, key: str) -> DataFrame:
+    """One row per text and position. ``words`` is only referred to, until a row is kept."""
+    last = F.size("words") - 1
+    worded = texts.select(key, words_of(text_or_empty()).alias("words"))
+    return worded.withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+
+
+def _seed(mask: str) -> Column:
+    return F.xxhash64(F.lit(mask), *[_word(offset) for offset, used in enumerate(mask) if used == "1"])
 
 
 def _context() -> Column:
@@ -49,64 +55,132 @@ def _context() -> Column:
     return F.array(*[_word(offset) for offset in range(-_LEAD, WINDOW)])
 
 
+def _item_seeds(benchmark: DataFrame) -> DataFrame:
+    """``(seed, mask, item_id, length, item_context)``, where ``length`` is that of the item's windows."""
+    seeds, length = None, F.least(F.size("words"), F.lit(WINDOW))
+    for shortest, masks in MASKS.items():
+        own = [F.struct(_seed(mask).alias("seed"), F.lit(mask).alias("mask")) for mask in masks]
+        seeds = F.when(length >= shortest, F.array(*own)).otherwise(seeds)
+    return (
+        _placed(benchmark, "item_id")
+        .select("*", F.inline(seeds))
+        .where(F.col("position") + F.length("mask") <= F.size("words"))
+        .select("seed", "mask", "item_id", length.alias("length"), _context().alias("item_context"))
+        .distinct()
+    )
+
+
+def _hits(rows: DataFrame, seeds: DataFrame, seeds_per_pass: int, *kept: Column | str) -> DataFrame:
+    """The ``kept`` columns of the rows whose ``seed`` is among the stored ``seeds``, without a shuffle."""
+    passes, hits = max(1, math.ceil(seeds.count() / seeds_per_pass)), []
+    for portion in range(passes):
+        wanted = seeds.select("seed").where(F.pmod("seed", F.lit(passes)) == portion).distinct()
+        hits.append(store(rows.join(F.broadcast(wanted), "seed", "left_semi").select("seed", *kept)))
+    return union_all(hits)
+
+
+def _with_shifts(seeded: DataFrame) -> DataFrame:
+    """One row for each ``shift`` at which a window may start in the context."""
+    return seeded.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(_LEAD))))
+
+
+def _start() -> Column:
+    return (F.col("position") - _LEAD + F.col("shift")).alias("start")
+
+
 def _bits(flags: list[Column]) -> Column:
     return reduce(Column.bitwiseOR, [F.when(flag, 1 << bit).otherwise(0) for bit, flag in enumerate(flags)])
 
 
-def _verified(hits: DataFrame) -> DataFrame:
-    """The windows around each hit that are overlaps, from bit sets of the places that agree."""
+def _verified(hits: DataFrame, item_seeds: DataFrame) -> DataFrame:
+    """``(doc_id, item_id, start, length)`` of the overlaps around hits, from bit sets of equal places."""
     pairs = [(F.get("context", place), F.get("item_context", place)) for place in range(_CONTEXT)]
-    compared = hits.select(
+    compared = lookup_join(hits, item_seeds, ["seed"], ["doc_id", "position"]).select(
         "doc_id",
         "item_id",
         "position",
-        F.least("item_words", F.lit(WINDOW)).alias("length"),
+        "length",
         _bits([ours.isNotNull() & theirs.isNotNull() for ours, theirs in pairs]).alias("present"),
         _bits([ours == theirs for ours, theirs in pairs]).alias("equal"),
-    ).withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(_LEAD))))
+    )
+
+    def lacking(bits: str) -> Column:
+        return F.expr(f"length - bit_count(shiftright({bits}, shift) & (shiftleft(1, length) - 1))")
+
+    is_overlap = (lacking("present") == 0) & (lacking("equal") <= F.expr(_ALLOWED))
+    return _with_shifts(compared).where(is_overlap).select("doc_id", "item_id", _start(), "length")
+
 
-    def in_window(bits: str) -> Column:
-        return F.expr(f"bit_count(shiftright({bits}, shift) & (shiftleft(1, length) - 1))")
+def _windows(seeded: DataFrame, context: str) -> DataFrame:
+    """One row for each whole window around a seed, with its ``words``."""
+    words = F.array_compact(F.slice(context, F.col("shift") + 1, F.col("length")))
+    return _with_shifts(seeded).withColumn("words", words).where(F.size("words") == F.col("length"))
 
-    length = F.col("length")
-    substitutions = length - in_window("equal")
-    allowed = F.when(length == WINDOW, MAX_SUBSTITUTIONS).otherwise(0)
-    start = F.col("position") - _LEAD + F.col("shift")
-    return compared.where((in_window("present") == length) & (substitutions <= allowed)).select(
-        "doc_id", "item_id", start.alias("start"), (start + length).alias("end")
+
+def _deciding_seeds(windows: DataFrame) -> DataFrame:
+    """A ``seed`` for each choice of places that may differ. Windows share one just if they overlap."""
+    choices = [bits for bits in range(1 << WINDOW) if bits.bit_count() <= MAX_SUBSTITUTIONS]
+    heard = [F.when(F.bit_get("ignored", F.lit(at)) == 0, F.get("words", at)) for at in range(WINDOW)]
+    return (
+        windows.distinct()
+        .withColumn("ignored", F.explode(F.lit(choices)))
+        .where(f"bit_count(ignored) = {_ALLOWED} AND ignored < shiftleft(1, length)")
+        .withColumn("seed", F.xxhash64("ignored", *heard))
     )
 
 
-def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds_per_pass: int = 4_000_000) -> DataFrame:
-    """``(doc_id, item_id, first_word, end_word, n_windows)`` for each document and item that overlap.
+def _decided(hits: DataFrame, item_seeds: DataFrame, every_item: bool, seeds_per_pass: int) -> DataFrame:
+    """As :func:`_verified`, for crowded seeds. Equal windows of several documents are decided once."""
+    theirs = _deciding_seeds(_windows(item_seeds, "item_context").select("item_id", "length", "words"))
+    smallest = theirs.groupBy("seed").agg(F.min("item_id").alias("item_id"))
+    theirs = store(theirs.select("seed", "item_id") if every_item else smallest)
+
+    lengths = store(item_seeds.select("seed", "length").distinct())
+    places = _windows(lookup_join(hits, lengths, ["seed"], ["doc_id", "position"]), "context")
+    places = store(places.select("doc_id", _start(), "length", "words", F.xxhash64("words").alias("window")))
+    ours = _hits(_deciding_seeds(places.drop("doc_id", "start")), theirs, seeds_per_pass, "window")
+    matches = store(lookup_join(ours, theirs, ["seed"], ["window"]).drop("seed").distinct())
+    found = lookup_join(places.drop("words"), matches, ["window"], ["doc_id", "start"])
+    return found.select("doc_id", "item_id", "start", "length")
+
+
+@stored_step
+def find_overlaps(
+    docs: DataFrame, benchmark: DataFrame, every_item: bool = True, seeds_per_pass: int = 4_000_000
+) -> DataFrame:
+    """``(doc_id, item_id, first_word, end_word, n_windows, window_words)`` for each pair that overlaps.
 
     ``docs`` has ``doc_id`` and ``text``, and ``benchmark`` has ``item_id`` and ``text``; other
     columns are never read. Case and punctuation are ignored. Words count from 0, and the
     ``n_windows`` overlapping windows lie from ``first_word`` up to, but without, ``end_word``.
+    Even an item of one word is found, so judge a match by its length, ``window_words``.
+
+    A passage that many items share pairs each of its documents with all of them. Without
+    ``every_item`` a few of them stand for the rest, and the same documents are found.
 
     The corpus is never shuffled. Its seeds meet a broadcast of the benchmark's during the scan, and
     only the words around a hit go on. The broadcast holds about ``seeds_per_pass`` hashes at most;
     a larger benchmark takes further scans.
 
-    Null and empty texts, and items under MIN_WORDS words, overlap nothing. Texts may have any
-    length. Rows that share an id, null included, are reported together, and empty tables give no rows.
+    Texts that are null or have no word overlap nothing. Texts may have any length. Rows that share
+    an id, null included, are reported together, and empty tables give no rows.
     """
-    item_seeds, n_seeds = store_counting(
-        _seeds(benchmark, "item_id")
-        .where(F.size("words") >= MIN_WORDS)
-        .select("seed", "item_id", _context().alias("item_context"), F.size("words").alias("item_words"))
-        .distinct()
-    )
-    passes = max(1, math.ceil(n_seeds / seeds_per_pass))
-    doc_seeds, hits = _seeds(docs, "doc_id"), []
-    for portion in range(passes):
-        wanted = item_seeds.select("seed").where(F.pmod("seed", F.lit(passes)) == portion).distinct()
-        found = doc_seeds.join(F.broadcast(wanted), "seed", "left_semi")
-        hits.append(store(found.select("seed", "doc_id", "position", _context().alias("context"))))
-
-    windows = _verified(union_all(hits).join(item_seeds, "seed"))
+    item_seeds = store(_item_seeds(benchmark))
+    counts = store(item_seeds.groupBy("seed", "mask").count())
+    partners = dict(counts.groupBy("mask").max("count").collect())
+    seeds = F.array(*map(_seed, sorted(partners or MASKS[WINDOW])))
+    seeded = _placed(docs, "doc_id").withColumn("seed", F.explode(seeds))
+    hits = _hits(seeded, counts, seeds_per_pass, "doc_id", "position", _context().alias("context"))
+
+    if max(partners.values(), default=0) <= MAX_PARTNERS:
+        windows = _verified(hits, item_seeds)
+    else:
+        counted, is_crowded = store(item_seeds.join(counts, ["seed", "mask"])), F.col("count") > MAX_PARTNERS
+        decided = _decided(hits, counted.where(is_crowded), every_item, seeds_per_pass)
+        windows = _verified(hits, counted.where(~is_crowded)).union(decided)
     return windows.groupBy("doc_id", "item_id").agg(
         F.min("start").cast("bigint").alias("first_word"),
-        F.max("end").cast("bigint").alias("end_word"),
+        F.max(F.col("start") + F.col("length")).cast("bigint").alias("end_word"),
         F.count_distinct("start").alias("n_windows"),
+        F.max("length").alias("window_words"),
     )

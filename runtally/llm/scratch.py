@@ -23,13 +23,14 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 def stored_step(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a function of a DataFrame store its result, and then free the tables that led to it."""
+    """Make a function of DataFrames store its result, and then free the tables that led to it."""
 
     @wraps(compute)
-    def step(rows: DataFrame, *args, **options) -> DataFrame:
-        folder = scratch_folder(rows.sparkSession)
-        with scratch_scope(rows.sparkSession):
-            return store(compute(rows, *args, **options), folder)
+    def step(*args, **options) -> DataFrame:
+        spark = next(each for each in (*args, *options.values()) if isinstance(each, DataFrame)).sparkSession
+        folder = scratch_folder(spark)
+        with scratch_scope(spark):
+            return store(compute(*args, **options), folder)
 
     return step
 
