@@ -18,28 +18,33 @@ NAMES = (
     Template("mit", "MIT License", phrase=True),
 )
 
+# Versions and relatives. A few words scattered over a block mean nothing, so these are phrases too.
+VARIANTS = (
+    Template("agpl", "GNU Affero General Public", phrase=True),
+    Template("all-rights-reserved", "All rights reserved", phrase=True),
+    Template("apache-2.0", "Apache License, Version 2.0", phrase=True),
+    Template("cc-by", "Creative Commons Attribution", phrase=True),
+    Template("cc-by-nc", "CC BY-NC", phrase=True),
+    Template("cc-by-nc", "Creative Commons Attribution-NonCommercial", phrase=True),
+    Template("cc-by-nd", "CC BY-ND", phrase=True),
+    Template("cc-by-sa", "CC BY-SA", phrase=True),
+    Template("cc-by-sa", "Creative Commons Attribution-ShareAlike", phrase=True),
+    Template("cc0", "CC0 1.0 Universal", phrase=True),
+    Template("lgpl", "GNU Lesser General Public", phrase=True),
+)
+
 # Characteristic sentences of the notices that the licenses' stewards publish.
 NOTICES = (
-    Template("agpl", "GNU Affero General Public"),
-    Template("all-rights-reserved", "All rights reserved"),
     Template(
         "apache",
         "You may not use this file except in compliance with the License. You may obtain a copy of the "
         "License at http://www.apache.org/licenses/LICENSE-2.0",
     ),
-    Template("apache-2.0", "Apache License, Version 2.0"),
     Template(
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
         "provided that the following conditions are met",
     ),
-    Template("cc-by", "Creative Commons Attribution"),
-    Template("cc-by-nc", "CC BY-NC"),
-    Template("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    Template("cc-by-nd", "CC BY-ND"),
-    Template("cc-by-sa", "CC BY-SA"),
-    Template("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
-    Template("cc0", "CC0 1.0 Universal"),
     Template(
         "gpl",
         "This program is free software: you can redistribute it and/or modify it under the terms of the "
@@ -50,7 +55,6 @@ NOTICES = (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
         "fee is hereby granted",
     ),
-    Template("lgpl", "GNU Lesser General Public"),
     Template(
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -63,3 +67,5 @@ NOTICES = (
     ),
     Template("unlicense", "This is free and unencumbered software released into the public domain"),
 )
+
+TEMPLATES = NAMES + VARIANTS + NOTICES

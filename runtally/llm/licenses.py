@@ -6,8 +6,9 @@ of two, so any stretch as long as the template lies within one block.
 
 With all words ordered by their frequency in the corpus, rarest first, a matching block must hold
 one of the template's first few (prefix filter), enough words (length filter) and enough after that
-first shared word (positional filter). The filters lose no match. The corpus is scanned twice and
-never shuffled; only blocks with a rare template word go on.
+first shared word (positional filter). The filters lose no match. The corpus is scanned once and
+never shuffled. Only texts that hold enough of some template go on, and of those only the blocks
+with a rare template word.
 """
 
 import math
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runtally.frames import local_frame
-from runtally.llm.license_templates import NAMES, NOTICES, Template
+from runtally.llm.license_templates import TEMPLATES, Template
 from runtally.llm.scratch import store
 from runtally.llm.words import text_or_empty
 
@@ -44,11 +45,28 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
-def _blocks_with(docs: DataFrame, rare_words: DataFrame) -> DataFrame:
-    """The distinct blocks that hold one of ``rare_words``, each of which names a ``stride``."""
-    placed = docs.select("doc_id", _words().alias("words")).select(
-        "doc_id", "words", F.posexplode("words").alias("position", "word")
+def _screened(docs: DataFrame, word_sets: list[list[str]], needs: list[int]) -> DataFrame:
+    """``(doc_id, n_words, known, words)``, where ``known`` are the text's words that are in a template.
+
+    ``words`` is null unless the text as a whole has as many words of some template as that needs.
+    """
+    vocabulary = sorted(set().union(*word_sets))
+    enough = [F.size(F.array_intersect("known", F.lit(words))) >= n for words, n in zip(word_sets, needs)]
+    return (
+        docs.select("doc_id", _words().alias("words"))
+        .withColumn("known", F.array_intersect("words", F.lit(vocabulary)))
+        .select(
+            "doc_id",
+            F.size("words").cast("bigint").alias("n_words"),
+            "known",
+            F.when(F.exists(F.array(*enough), lambda holds: holds), F.col("words")).alias("words"),
+        )
     )
+
+
+def _blocks_with(worded: DataFrame, rare_words: DataFrame) -> DataFrame:
+    """The distinct blocks that hold one of ``rare_words``, each of which names a ``stride``."""
+    placed = worded.select("doc_id", "words", F.posexplode("words").alias("position", "word"))
     stride = F.col("stride")
     own = F.col("position") - F.col("position") % stride
     return (
@@ -104,7 +122,7 @@ def _located(matches: DataFrame) -> DataFrame:
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template] = NAMES + NOTICES, threshold: float = 0.8
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = 0.8
 ) -> LicenseScan:
     """Find every block of ``docs`` (``doc_id``, ``text``) with ``threshold`` of a template's words.
 
@@ -113,36 +131,34 @@ def scan_licenses(
     ``templates`` and words count from 0. A phrase has one row per occurrence, any other template
     one per matching block. The templates are broadcast; they are an argument, not data.
 
-    Null and empty texts have no words and no matches, and texts may have any length. Repeated rows
-    repeat their word count but not their matches. Words of equal frequency are ordered by spelling.
-    Other columns are never read, and an empty table gives empty results.
+    Null and empty texts have no words and no matches, and texts may have any length. Rows that share
+    an id, null included, each have their word count, and their matches are listed together; equal
+    blocks at equal places count once. Words of equal frequency are ordered by spelling. Other columns
+    are never read, and an empty table gives empty results.
     """
     spark = docs.sparkSession
     worded = [re.findall(_WORD, template.text.lower()) for template in templates]
     if not (0 < threshold <= 1 and worded and all(worded)):
         raise ValueError("Give templates that have words, and a threshold above 0 and up to 1")
 
-    vocabulary = sorted({word for words in worded for word in words})
-    counted = store(
-        docs.select("doc_id", _words().alias("words")).select(
-            "doc_id",
-            F.size("words").cast("bigint").alias("n_words"),
-            F.array_intersect("words", F.lit(vocabulary)).alias("known"),
-        )
-    )
+    word_sets = [sorted(set(words)) for words in worded]
+    needs = [
+        len(words) if template.phrase else math.ceil(round(threshold * len(words), 9))
+        for template, words in zip(templates, word_sets)
+    ]
+    counted = store(_screened(docs, word_sets, needs))
     frequency = dict(counted.select(F.explode("known").alias("word")).groupBy("word").count().collect())
-    ordered = sorted(vocabulary, key=lambda word: frequency.get(word, 0))
+    ordered = sorted(set().union(*word_sets), key=lambda word: (frequency.get(word, 0), word))
     rank = {word: token for token, word in enumerate(ordered)}
 
     index, rare_words = [], set()
-    for number, (template, words) in enumerate(zip(templates, worded)):
+    for number, (template, words, needed) in enumerate(zip(templates, worded, needs)):
         tokens = sorted({rank[word] for word in words})
-        needed = len(tokens) if template.phrase else math.ceil(round(threshold * len(tokens), 9))
         stride = 1 << (len(words) - 1).bit_length()
         index.append((number, template.label, words if template.phrase else None, tokens, needed, stride))
         rare_words.update((ordered[token], stride) for token in tokens[: len(tokens) - needed + 1])
 
-    blocks = _blocks_with(docs, local_frame(spark, sorted(rare_words), "word string, stride int"))
+    blocks = _blocks_with(counted, local_frame(spark, sorted(rare_words), "word string, stride int"))
     ranks = local_frame(spark, rank.items(), "word string, token int")
     matches = _located(_containing(blocks, ranks, local_frame(spark, index, _TEMPLATE_SCHEMA)))
-    return LicenseScan(counted.drop("known"), matches)
+    return LicenseScan(counted.select("doc_id", "n_words"), matches)
