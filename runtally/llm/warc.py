@@ -38,6 +38,15 @@ def _read_fields(stream: BinaryIO) -> dict[str, list[str]]:
     return fields
 
 
+def _read_block(stream: BinaryIO, length: int) -> bytes:
+    """Up to ``length`` bytes, a few at a time, so that a garbled length reserves no memory."""
+    parts = []
+    while length and (part := stream.read(min(length, _BATCH_BYTES))):
+        parts.append(part)
+        length -= len(part)
+    return b"".join(parts)
+
+
 def _records(content: bytes) -> Iterator[tuple]:
     """One file's records. Blocks are taken by their stated length, so they may hold anything."""
     stream: BinaryIO = io.BytesIO(content)
@@ -51,7 +60,7 @@ def _records(content: bytes) -> Iterator[tuple]:
             fields = _read_fields(stream) if line.startswith(b"WARC/") else {}
             first = {name: values[0] for name, values in fields.items()}.get
             length = first("content-length", "")
-            if not length.isdecimal() or len(block := stream.read(int(length))) < int(length):
+            if not length.isdecimal() or len(block := _read_block(stream, int(length))) < int(length):
                 if in_step:
                     yield _DAMAGED
                 in_step = False
@@ -70,16 +79,17 @@ def _records(content: bytes) -> Iterator[tuple]:
                 http_header,
                 block,
             )
-    except (EOFError, OverflowError, MemoryError, gzip.BadGzipFile, zlib.error):
+    except (EOFError, gzip.BadGzipFile, zlib.error):
         yield _DAMAGED
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     """Every record of the WARC files under ``path``, plain or gzipped, as :data:`RECORD_SCHEMA`.
 
     ``payload`` is the record's block, less the ``http_header`` if it has one. A task holds one
     compressed file at a time, which Spark limits to 2 GB, and unpacks it in small batches. Each
     stretch that is no whole record gives one row of type ``damaged``, and reading goes on after it.
+    With ``strict``, it fails the job instead, and names the file.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 
@@ -88,8 +98,10 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     def parse(inputs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for content in (content for batch in inputs for content in batch["content"]):
+        for name, content in (file for batch in inputs for file in zip(*batch.columns)):
             for record in _records(content.as_py()):
+                if strict and record is _DAMAGED:
+                    raise ValueError(f"The archive {name} is damaged")
                 rows.append(record)
                 size += 512 + len(record[-1] or b"")
                 if size >= _BATCH_BYTES:
@@ -99,7 +111,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
             yield as_batch(rows)
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return files.select("content").mapInArrow(parse, RECORD_SCHEMA)
+    return files.select("path", "content").mapInArrow(parse, RECORD_SCHEMA)
 
 
 def _attachments(records: DataFrame) -> DataFrame:

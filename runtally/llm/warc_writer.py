@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from runtally.llm.scratch import store
 from runtally.llm.words import text_or_empty
+from runtally.session import session_settings
 
 _CRLF = "\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisits/identical-payload-digest"
 _UNKNOWN_URI = "about:blank"
 
+# More than a page's three records need besides its payload and URIs.
+_HEADER_BYTES = 2000
+# With a few archives open at once, a task need not sort its pages by archive.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 def _header(*lines: str | tuple[str, Column | str]) -> Column:
     """A first line and named fields, up to the blank line. Fields whose value is null are left out."""
@@ -90,12 +96,28 @@ def _transaction(date: str) -> Column:
     )
 
 
+def _archive(pages_per_file: int, bytes_per_file: int) -> Column:
+    """A name for the archive that a page goes to within its task, found without looking at other pages.
+
+    Each class of sizes takes its pages from so few consecutive rows that they fit if all are as large
+    as they may be. From class to class, that is a sixteenth as many.
+    """
+    uris = 4 * F.octet_length("uri") + F.octet_length(text_or_empty("original_uri"))
+    size, pages = F.octet_length("payload").cast("bigint") + uris + _HEADER_BYTES, F.lit(1)
+    for shift in reversed(range(0, pages_per_file.bit_length(), 4)):
+        most = pages_per_file >> shift
+        pages = F.when(size <= bytes_per_file // most, most).otherwise(pages)
+    row = F.monotonically_increasing_id() % (1 << 33)
+    return F.format_string("%d-%d", pages, F.floor(row / pages))
+
+
 def write_archives(
     pages: DataFrame,
     folder: str,
     captured_at: datetime | None = None,
     min_revisit_bytes: int = 1000,
     pages_per_file: int = 10_000,
+    bytes_per_file: int = 256 << 20,
 ) -> None:
     """Write ``pages`` (``page_id``, ``url``, ``html``) as gzipped WARC files into a new ``folder``.
 
@@ -103,6 +125,7 @@ def write_archives(
     ``WARC-Concurrent-To``. Of equal payloads of ``min_revisit_bytes`` or more, the page with the
     largest id is the response and the others are revisits. Only digests are shuffled to find them.
     Spark's own writer commits the files, so any storage works and a lost task leaves nothing behind.
+    They lie in subfolders, and hold at most ``bytes_per_file`` before compression, or a single page.
 
     A null ``html`` is an empty payload, a null ``url`` becomes ``about:blank``, and spaces and
     control characters in one become ``%20``. A null ``page_id`` ranks lowest and is left out of the
@@ -112,6 +135,7 @@ def write_archives(
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     described = _described(pages)
     joined = described.join(_revisits(described, min_revisit_bytes), "capture", "left")
-    options = {"zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": pages_per_file}
-    writer = joined.select(_transaction(date)).write.options(**options)
-    writer.text(folder, compression="gzip", lineSep=2 * _CRLF)
+    records = joined.select(_transaction(date), _archive(pages_per_file, bytes_per_file).alias("archive"))
+    writer = records.write.partitionBy("archive").option("zlib.compress.level", "BEST_SPEED")
+    with session_settings(pages.sparkSession, _UNSORTED_WRITES):
+        writer.text(folder, compression="gzip", lineSep=2 * _CRLF)
