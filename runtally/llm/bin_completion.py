@@ -6,7 +6,8 @@ bins that repeat it. The work depends on the capacity, and only by a logarithm o
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
-from itertools import islice
+from hashlib import blake2b
+from itertools import islice, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -15,13 +16,16 @@ import numpy as np
 Filling = tuple[tuple[int, int], ...]
 Packing = list[tuple[Filling, int]]
 
-# A step fills this share of the bins that could repeat its filling, and at least one. So the search
-# goes bin by bin, and is exact, wherever fewer than twice this many items have one size.
+# A step first fills this share of the bins that could repeat its filling. If that leads nowhere, it
+# tries that share of them again, down to a single bin, so no packing is out of the search's reach.
 _REPEAT_DIVISOR = 8
 
 
 class Solution(NamedTuple):
-    """A packing, its number of bins, and a number of bins that no packing can go under."""
+    """A packing, its number of bins, and a number of bins that no packing can go under.
+
+    The two numbers are equal unless the search was cut short.
+    """
 
     packing: Packing
     bins: int
@@ -121,41 +125,61 @@ def _take(counts: np.ndarray, filling: Filling, bins: int) -> np.ndarray:
     return rest
 
 
+def _moves(counts: np.ndarray, allowance: int) -> Iterator[tuple[Filling, int, int] | None]:
+    """The :func:`_completions`, each with a number of bins that repeat it and their waste in all."""
+    for completion in _completions(counts, allowance):
+        if completion is None:
+            yield None
+            continue
+        filling, waste = completion
+        bins = min(int(counts[size]) // count for size, count in filling)
+        is_forced = not waste and sum(count for _, count in filling) <= 2
+        if is_forced:
+            yield filling, bins, 0
+            continue
+        while (bins := bins // _REPEAT_DIVISOR) > 1:
+            yield filling, bins, bins * waste
+        yield filling, 1, waste
+
+
 def _search(counts: np.ndarray, allowance: int, effort: Iterator) -> Packing | None:
     """Depth first, a packing that wastes at most ``allowance``; none once ``effort`` runs out.
 
-    The path can be thousands of steps long, so a step keeps only how many fillings it has tried.
+    The path can be thousands of steps long, so a step keeps only how many moves it has tried. Many
+    orders of the same moves leave the same items, so a digest of each dead end is remembered.
     """
+
+    def state(counts: np.ndarray, allowance: int) -> tuple[bytes, int]:
+        return blake2b(counts, digest_size=16).digest(), allowance
+
     path: list[tuple[Filling, int, int, int]] = []
-    tried = 0
+    tried, dead_ends = 0, set()
     while counts.any():
-        options = enumerate(zip(effort, _completions(counts, allowance)), 1)
-        for tried, (_, option) in islice(options, tried, None):
-            if option is None:
+        for tried, (_, move) in islice(enumerate(zip(effort, _moves(counts, allowance)), 1), tried, None):
+            if move is None:
                 continue
-            filling, waste = option
-            repeats = min(int(counts[size]) // count for size, count in filling)
-            is_forced = not waste and sum(count for _, count in filling) <= 2
-            bins = repeats if is_forced else max(1, repeats // _REPEAT_DIVISOR)
+            filling, bins, waste = move
             rest = _take(counts, filling, bins)
-            if allowance - bins * waste >= _least_waste(rest):
+            if allowance - waste >= _least_waste(rest) and state(rest, allowance - waste) not in dead_ends:
                 path.append((filling, bins, waste, tried))
-                counts, allowance, tried = rest, allowance - bins * waste, 0
+                counts, allowance, tried = rest, allowance - waste, 0
                 break
         else:
             if not path:
                 return None
+            dead_ends.add(state(counts, allowance))
             filling, bins, waste, tried = path.pop()
-            counts, allowance = _take(counts, filling, -bins), allowance + bins * waste
+            counts, allowance = _take(counts, filling, -bins), allowance + waste
     return [(filling, bins) for filling, bins, _, _ in path]
 
 
-def solve(histogram: Mapping[int, int], capacity: int, max_steps: int = 20_000) -> Solution:
+def solve(histogram: Mapping[int, int], capacity: int, max_steps: int | None = 20_000) -> Solution:
     """Pack ``histogram[size]`` items of each size from 1 to ``capacity`` into few bins.
 
     Best fit gives the first incumbent. The search then looks for a packing with at least one bin
     less, and prunes every branch whose waste so far, plus the least still to come, rules that out.
-    It ends at the lower bound, when no branch is left, or after ``max_steps`` fillings were tried.
+    The packing is optimal when it meets the lower bound or no branch is left. As that may take
+    exponential time, the search is cut short after ``max_steps`` moves, unless that is ``None``.
     Every item is packed in any case, and never worse than by best fit.
     """
     if any(not 1 <= size <= capacity for size in histogram):
@@ -165,11 +189,13 @@ def solve(histogram: Mapping[int, int], capacity: int, max_steps: int = 20_000)
     total = sum(size * count for size, count in histogram.items())
     lower_bound = -(-(total + _least_waste(counts)) // capacity)
 
-    effort = iter(range(max_steps))
+    effort = repeat(True) if max_steps is None else repeat(True, max_steps)
     found: Packing | None = best_fit(histogram, capacity)
     while found is not None:
         incumbent, bins = found, sum(repeats for _, repeats in found)
         found = _search(counts, (bins - 1) * capacity - total, effort) if bins > lower_bound else None
+    if next(effort, False):
+        lower_bound = bins
 
     merged: Counter = Counter()
     for filling, repeats in incumbent:

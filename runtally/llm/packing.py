@@ -12,11 +12,14 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runtally.frames import local_frame, quoted
+from runtally.frames import local_frame
 from runtally.llm import bin_completion
+from runtally.llm.documents import other_columns
 from runtally.llm.scratch import store
 from runtally.operators.ordered import running
 
+MAX_STEPS = 20_000
+
 _SLOT_SCHEMA = (
     "length long, first_rank long, end_rank long, first_sequence long, per_sequence long, base long"
 )
@@ -36,23 +39,24 @@ def _slots(packing: bin_completion.Packing) -> list[tuple[int, ...]]:
     return slots
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, max_steps: int = 20_000) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to ``pieces``, which have ``doc_id``, ``piece`` and ``length``.
+def pack_pieces(pieces: DataFrame, capacity: int, max_steps: int | None = MAX_STEPS) -> DataFrame:
+    """Give ``(doc_id, piece, length)`` rows a ``sequence_id``, an ``offset`` and the ``optimality_gap``.
 
     Sequences are numbered from 0, filled without gaps and hold at most ``capacity`` tokens. There
-    are never more than best fit decreasing needs; ``max_steps`` bounds the search for fewer, and
-    with it the size of the broadcast plan.
+    are never more than best fit decreasing needs. ``max_steps`` bounds the search for fewer, and
+    with it the size of the broadcast plan; with ``None`` the search is exact. ``optimality_gap``
+    is 0 if no packing has fewer sequences. Else the search was cut short, and at most so many
+    could still be saved.
 
     Every row comes back once with its columns, also repeated rows and null ids; columns with the
-    two new names are replaced. Pieces of equal length are dealt out by a hash of their ids. A null
+    three new names are replaced. Pieces of equal length are dealt out by a hash of their ids. A null
     length, or one outside 1 to ``capacity``, raises ``ValueError``. An empty table gives no rows.
     """
-    names = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
     rows = store(
         pieces.select(
             F.col("length").cast("bigint").alias("length"),
             F.xxhash64("doc_id", "piece").alias("draw"),
-            F.struct(*map(quoted, names)).alias("piece"),
+            other_columns(pieces, "sequence_id", "offset", "optimality_gap").alias("piece"),
         )
     )
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
@@ -69,6 +73,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, max_steps: int = 20_000) -> Da
         "piece.*",
         "first_sequence + place DIV per_sequence AS sequence_id",
         "base + place % per_sequence * length AS offset",
+        f"BIGINT({solution.bins - solution.lower_bound}) AS optimality_gap",
     )
 
 

@@ -3,6 +3,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -77,6 +78,39 @@ def test_small_packings_are_optimal_and_often_beat_best_fit():
     assert improved >= 3
 
 
+def fewest_bins_by_fillings(histogram, capacity):
+    """Every way to fill a bin, tried on every rest."""
+    ways = product(*[range(capacity // size + 1) for size in histogram])
+    fillings = [way for way in ways if 0 < np.dot(way, list(histogram)) <= capacity]
+
+    @cache
+    def fewest(counts):
+        rests = {tuple(max(0, count - taken) for count, taken in zip(counts, way)) for way in fillings}
+        return 1 + min(map(fewest, rests - {counts})) if any(counts) else 0
+
+    return fewest(tuple(histogram.values()))
+
+
+def test_an_unlimited_search_is_optimal_with_many_pieces_of_one_length():
+    draw, improved = random.Random(0), 0
+    for _ in range(100):
+        histogram = Counter(dict(zip(draw.sample(range(6, 16), 3), (draw.randint(16, 40), 17, 5))))
+        solution, fewest = solve(histogram, 30, max_steps=None), fewest_bins_by_fillings(histogram, 30)
+        assert assert_packs(solution.packing, histogram, 30) == solution.lower_bound == fewest
+        improved += fewest < assert_packs(best_fit(histogram, 30), histogram, 30)
+    assert improved >= 5
+
+
+def test_a_search_that_is_cut_short_says_so(spark):
+    lengths = [51, 27, 26, 23, 23] * 6
+    pieces = local_frame(spark, enumerate(lengths), "doc_id bigint, length int").selectExpr("*", "0 AS piece")
+    for max_steps, sequences in ((0, 11), (None, 9)):
+        packed = pack_pieces(pieces, 100, max_steps).collect()
+        assert {(row.sequence_id, row.optimality_gap) for row in packed} == {
+            (number, sequences - 9) for number in range(sequences)
+        }
+
+
 def test_billions_of_pieces_are_packed_better_than_by_best_fit():
     histogram = Counter({51: 6 * 10**9, 27: 6 * 10**9, 26: 6 * 10**9, 23: 12 * 10**9})
     solution = solve(histogram, 100)
