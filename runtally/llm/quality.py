@@ -12,7 +12,7 @@ Newton's method keeps the passes over them few.
 
 import math
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from runtally.llm import batches
 from runtally.llm.scratch import store_counting
-from runtally.llm.training import bounded_sample, sigmoid, with_texts
+from runtally.llm.training import bounded_sample, sigmoid, vector_sum, with_texts
 from runtally.llm.words import text_or_empty
 
 PENALTY = 1e-3
@@ -132,14 +132,8 @@ def _total(rows: _Rows, summed: Callable[[np.ndarray], np.ndarray]) -> np.ndarra
     if isinstance(rows, np.ndarray):
         return summed(rows)
     prepare = rows.prepare
-
-    def per_task(inputs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (summed(prepare(_matrix(batch["features"]))) for batch in inputs)
-        total = sum(parts, summed(prepare(np.empty((0, _N_FEATURES)))))
-        yield pa.record_batch({"place": np.arange(len(total)), "value": total.astype(float)})
-
-    sums = rows.table.select("features").mapInArrow(per_task, "place bigint, value double").toArrow()
-    return np.bincount(sums["place"].to_numpy(), sums["value"].to_numpy())
+    size = len(summed(prepare(np.empty((0, _N_FEATURES)))))
+    return vector_sum(rows.table.select("features"), lambda batch: summed(prepare(_matrix(batch[0]))), size)
 
 
 def _risk(rows: _Rows, weights: np.ndarray, label: int) -> np.ndarray:
@@ -247,7 +241,8 @@ def fit_quality(
 
     At most ``max_examples`` trusted documents are used, whole, and only their features are collected.
     All documents make up the unlabelled side. ``prior`` is the share of good text, estimated unless given.
-    Null ids and ids without a document are ignored, and repeated rows count once. Other columns
+    Null ids and ids without a document are ignored, and repeated rows count once. A null text is
+    empty. Texts of any length are described whole, by shares that do not grow with it. Other columns
     are never read. Without a trusted document, also for empty tables, nothing can be judged bad,
     and every text that has a word scores close to 1.
     """

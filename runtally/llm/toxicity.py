@@ -2,12 +2,13 @@
 
 This is the method of Wang and Manning (2012), with a logistic loss so that scores are
 probabilities. A feature is the presence of an n-gram anywhere in the text, so an insult weighs as
-much in a long document as in a short one. Spark counts the n-grams of the training texts; only the
-most telling ones, and which example has which, are collected. Scoring is one scan, no shuffle.
+much in a long document as in a short one. Spark counts the n-grams of the training texts, and every
+one that tells the classes apart becomes a feature. Scoring is one scan, no shuffle.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from runtally.llm import batches
 from runtally.llm.scratch import shuffle_partitions, store
-from runtally.llm.training import bounded_sample, descend, sigmoid, with_texts
+from runtally.llm.training import bounded_sample, minimise, sigmoid, vector_sum, with_texts
 
 GRAM_LENGTHS = (3, 4, 5)
 # The likelihood-ratio statistic that chance exceeds once in 1,000 n-grams.
@@ -24,6 +25,8 @@ MIN_EVIDENCE = 10.8
 # Each class is taken to have every n-gram in a further share of its examples: so many per toxic one.
 SMOOTHING = 0.1
 PENALTY = 10.0
+# Occurrences of features in examples that one task takes. A single task's worth is summed on the driver.
+OCCURRENCES_PER_TASK = 4_000_000
 
 _MULTIPLIER = 0xD6E8FEB86659FD93
 _SIEVE_BITS = 20
@@ -88,8 +91,8 @@ def _count_grams(examples: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             labels = labels[len(part) :]
 
 
-def _telling_grams(examples: DataFrame, n_toxic: int, n_clean: int, limit: int) -> pa.Table:
-    """The ``limit`` n-grams whose presence says most about the label, with their counts by class."""
+def _telling_grams(examples: DataFrame, n_toxic: int, n_clean: int) -> pa.Table:
+    """The n-grams whose presence says something about the label, with their counts by class."""
     counts = examples.mapInArrow(_count_grams, "gram long, toxic long, clean long")
     counts = counts.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
@@ -99,20 +102,27 @@ def _telling_grams(examples: DataFrame, n_toxic: int, n_clean: int, limit: int)
     toxic, clean = F.col("toxic"), F.col("clean")
     split = log_likelihood(toxic, clean) + log_likelihood(n_toxic - toxic, n_clean - clean)
     evidence = 2 * (split - log_likelihood(F.lit(n_toxic), F.lit(n_clean)))
-    best = counts.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "gram").limit(limit)
-    return best.toArrow().sort_by("gram")
+    return counts.where(evidence >= MIN_EVIDENCE).toArrow().sort_by("gram")
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_features: int = 2048
-) -> ToxicityModel:
+def _loss(examples: pa.RecordBatch, weights: np.ndarray, bias: float, toxic_weight: float) -> np.ndarray:
+    """The logistic loss of ``(toxic, found)`` examples, then its slopes by each weight and by the bias."""
+    lengths, columns = examples["found"].value_lengths().to_numpy(), examples["found"].flatten().to_numpy()
+    rows, target = np.repeat(np.arange(len(examples)), lengths), np.asarray(examples["toxic"])
+    margins, emphasis = np.bincount(rows, weights[columns], len(examples)) + bias, toxic_weight**target
+    errors = emphasis * (sigmoid(margins) - target)
+    loss = emphasis @ np.logaddexp(0, np.where(target, -margins, margins))
+    return np.concatenate([[loss], np.bincount(columns, errors[rows], len(weights)), [errors.sum()]])
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
     """Train on ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    At most ``max_examples`` labelled documents are used, whole, and the model keeps at most
-    ``max_features`` n-grams; their product bounds what is collected. Labels with a null, or
-    without a document, are ignored, and equal texts count once. A null text is empty. Other
-    columns are never read. Without any toxic example, also for empty tables, every text scores
-    close to 0; with nothing but toxic ones, close to 1.
+    At most ``max_examples`` labelled documents are used, and texts of any length are learned from
+    and scored whole. Labels with a null, or without a document, are ignored. Equal texts count
+    once, and a text with both labels once in either class. A null text is empty. Other columns are
+    never read. Without any toxic example, also for empty tables, every text scores close to 0;
+    with nothing but toxic ones, close to 1.
     """
     labels = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     # Copies of one text would make all its n-grams look telling.
@@ -123,7 +133,7 @@ def fit_toxicity(
     if not n_toxic or not n_clean:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), 10.0 if n_toxic else -10.0)
 
-    counts = _telling_grams(examples, n_toxic, n_clean, max_features)
+    counts = _telling_grams(examples, n_toxic, n_clean)
     grams, toxic, clean = (counts[name].to_numpy() for name in ("gram", "toxic", "clean"))
     ratios = np.log((toxic + SMOOTHING) / (clean * n_toxic / n_clean + SMOOTHING))
 
@@ -135,20 +145,17 @@ def fit_toxicity(
         ]
         return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *lists])
 
-    order = F.xxhash64("text", "toxic").alias("order")
-    table = examples.select(order, "toxic", present("text").alias("found")).toArrow().sort_by("order")
-    found = table["found"].combine_chunks()
-    rows, columns = found.value_parent_indices().to_numpy(), found.flatten().to_numpy()
-    target = table["toxic"].to_numpy()
-    # Toxic texts are rare, so both classes get the same total weight.
-    emphasis = np.where(target, n_clean / n_toxic, 1.0)
+    described = examples.select("toxic", present("text").alias("found"))
+    tasks = 1 + int((toxic + clean).sum()) // OCCURRENCES_PER_TASK
+    table = store(described).coalesce(tasks) if tasks > 1 else described.toArrow().combine_chunks()
 
-    def gradient(point: np.ndarray) -> np.ndarray:
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, bias = point[:-1], point[-1]
-        margins = np.bincount(rows, (weights * ratios)[columns], n_examples) + bias
-        error = (sigmoid(margins) - target) * emphasis
-        slope = np.bincount(columns, error[rows], len(grams)) * ratios + PENALTY * weights
-        return np.append(slope, error.sum())
+        # Toxic texts are rare, so both classes get the same total weight.
+        loss = partial(_loss, weights=weights * ratios, bias=bias, toxic_weight=n_clean / n_toxic)
+        total = vector_sum(table, loss, 1 + len(point)) if tasks > 1 else sum(map(loss, table.to_batches()))
+        slope = np.append(total[1:-1] * ratios + PENALTY * weights, total[-1])
+        return total[0] + PENALTY * (weights @ weights) / 2, slope
 
-    point = descend(gradient, len(grams) + 1, steps=300, rate=0.1)
+    point = minimise(objective, len(grams) + 1)
     return ToxicityModel(grams, point[:-1] * ratios, float(point[-1]))

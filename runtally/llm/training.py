@@ -1,8 +1,10 @@
-"""What the classifiers share: a held-out fold, bounded samples and an optimiser."""
+"""What the classifiers share: a held-out fold, bounded samples, sums over a table and an optimiser."""
 
-from collections.abc import Callable
+from collections import deque
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from runtally.llm.words import text_or_empty
 
 FOLDS = 5
 
+_REMEMBERED_STEPS = 30
+
 
 def is_held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document is in the fifth whose labels no model may learn from."""
@@ -43,13 +47,38 @@ def sigmoid(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margin)
 
 
-def descend(gradient: Callable[[np.ndarray], np.ndarray], size: int, steps: int, rate: float) -> np.ndarray:
-    """Follow ``gradient`` downhill from zero with Adam, at a rate that falls to nothing."""
-    point, mean, square = np.zeros(size), np.zeros(size), np.zeros(size)
-    for step in range(1, steps + 1):
-        slope = gradient(point)
-        mean += 0.1 * (slope - mean)
-        square += 0.01 * (slope**2 - square)
-        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        point -= rate * (1 - step / steps) * direction
-    return point
+def vector_sum(table: DataFrame, summed: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
+    """The sum of the vectors that ``summed`` makes of a table's batches. Only that sum is collected."""
+
+    def per_task(inputs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(summed, inputs), np.zeros(size))
+        places = np.flatnonzero(total)
+        yield pa.record_batch({"place": places, "value": total[places]})
+
+    by_task = table.mapInArrow(per_task, "place bigint, value double")
+    places, values = by_task.groupBy("place").sum("value").toArrow().columns
+    return np.bincount(places.to_numpy(), values.to_numpy(), size)
+
+
+def minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int) -> np.ndarray:
+    """Where a strictly convex ``objective``, which gives its value and gradient, is least; by L-BFGS."""
+    point, steps = np.zeros(size), deque(maxlen=_REMEMBERED_STEPS)
+    value, slope = objective(point)
+    while True:
+        step, shares = -slope, []
+        for moved, turned in reversed(steps):
+            shares.append(moved @ step / (moved @ turned))
+            step = step - shares[-1] * turned
+        step *= np.dot(*steps[-1]) / np.sum(steps[-1][1] ** 2) if steps else 1 / (1 + np.linalg.norm(slope))
+        for moved, turned in steps:
+            step = step + (shares.pop() - turned @ step / (moved @ turned)) * moved
+
+        while (gain := -slope @ step) > 1e-9 * (1 + abs(value)):
+            new_value, new_slope = objective(point + step)
+            if new_value < value - gain / 1000:
+                break
+            step = step / 2
+        else:
+            return point
+        steps.append((step, new_slope - slope))
+        point, value, slope = point + step, new_value, new_slope

@@ -1,10 +1,14 @@
-"""Toxicity and quality, on held-out labels and on odd rows."""
+"""Toxicity and quality: on held-out labels, on odd rows, and against plain versions."""
+
+import math
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from runtally.frames import local_frame
+from runtally.llm import quality, toxicity
 from runtally.llm.quality import estimate_prior, fit_quality
 from runtally.llm.queries import quality_scores, toxicity_scores
 from runtally.llm.toxicity import fit_toxicity
@@ -48,6 +52,88 @@ def test_toxicity_on_odd_rows(spark):
     assert scores(fit_toxicity(docs.limit(0), labels), docs.limit(0)) == {}
 
 
+def grams(text):
+    padded = f" {text.lower()} "
+    return {padded[start : start + n] for n in (3, 4, 5) for start in range(len(padded) - n + 1)}
+
+
+def plain_toxicity(examples):
+    """The telling n-grams and a function that scores a text, from sets of strings and Newton's method."""
+    totals = Counter(label for _, label in examples)
+    counts = Counter((gram, label) for text, label in examples for gram in grams(text))
+
+    def evidence(gram):
+        having = [counts[gram, label] for label in (0, 1)]
+        cells = [
+            (row[label], sum(row) * totals[label] / len(examples))
+            for row in (having, [totals[label] - having[label] for label in (0, 1)])
+            for label in (0, 1)
+        ]
+        return 2 * sum(seen * math.log(seen / expected) for seen, expected in cells if seen)
+
+    def log_count_ratio(gram):
+        clean, toxic = (counts[gram, label] / totals[label] + 0.1 / totals[1] for label in (0, 1))
+        return math.log(toxic / clean)
+
+    ratios = {gram: log_count_ratio(gram) for gram, _ in list(counts) if evidence(gram) >= 10.8}
+
+    def features(text):
+        present = grams(text)
+        return np.array([*[ratio * (gram in present) for gram, ratio in ratios.items()], 1])
+
+    rows, target = np.array([features(text) for text, _ in examples]), np.array([y for _, y in examples])
+    emphasis, penalty = np.where(target, totals[0] / totals[1], 1), np.diag([10.0] * len(ratios) + [0.0])
+    weights = np.zeros(len(ratios) + 1)
+    for _ in range(25):
+        chances = 1 / (1 + np.exp(-rows @ weights))
+        hessian = rows.T * (emphasis * chances * (1 - chances)) @ rows + penalty
+        weights -= np.linalg.solve(hessian, (emphasis * (chances - target)) @ rows + penalty @ weights)
+    return ratios, lambda text: 1 / (1 + math.exp(-features(text) @ weights))
+
+
+@pytest.mark.parametrize("occurrences_per_task", [10**6, 500])
+def test_toxicity_equals_a_plain_version_wherever_it_is_summed(spark, monkeypatch, occurrences_per_task):
+    monkeypatch.setattr(toxicity, "OCCURRENCES_PER_TASK", occurrences_per_task)
+    # "Zörblat" is an insult made up for the test. Some labels are wrong, and one text has both.
+    texts = [prose(n, 6) + " Zörblat" * (n % 4 == 0) for n in range(150)]
+    labelled = [(n, int((n % 4 == 0) != (n % 17 == 0))) for n in range(120)] + [(1, 1)]
+    ratios, plain_score = plain_toxicity([(texts[n], label) for n, label in labelled])
+    docs = documents(spark, enumerate(texts))
+    model = fit_toxicity(docs, local_frame(spark, labelled, "doc_id bigint, toxic int"))
+    assert len(model.grams) == len(ratios) > 15
+    assert list(scores(model, docs).values()) == pytest.approx(list(map(plain_score, texts)), abs=1e-3)
+
+
+def test_toxicity_keeps_every_telling_gram(spark):
+    # Invented words stand in for a long insult.
+    rant = prose(1000, 800)
+    docs = documents(spark, [(n, f"{n:03} {rant if n % 2 else 'zzz'}") for n in range(40)])
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "doc_id % 2 AS toxic"))
+    assert len(model.grams) >= len(grams(rant)) > 8000
+
+
+@pytest.mark.parametrize("prior, is_clamped", [(0.4, False), (0.9, True)])
+def test_no_point_of_a_grid_has_a_lower_non_negative_risk(prior, is_clamped):
+    random = np.random.default_rng(0)
+    positive, mixture = random.normal(1, 1, 40), random.normal([1, -1], 1, (40, 2)).ravel()
+
+    def loss(values, sign, weight, bias):
+        return sum(math.log1p(math.exp(-sign * (weight * x + bias))) for x in values) / len(values)
+
+    def on_bad(*point):
+        return loss(mixture, -1, *point) - prior * loss(positive, -1, *point)
+
+    def risk(*point):
+        penalty = quality.PENALTY * math.hypot(*point) ** 2 / 2
+        return prior * loss(positive, 1, *point) + max(0, on_bad(*point)) + penalty
+
+    rows = [np.column_stack([values, np.ones(len(values))]) for values in (positive, mixture)]
+    weight, bias = quality._minimise_risk(*rows, prior)
+    steps = np.linspace(-2, 2, 41) ** 3
+    assert risk(weight, bias) <= min(risk(weight + a, bias + b) for a in steps for b in steps) + 1e-4
+    assert (on_bad(weight, bias) < 1e-3) == is_clamped
+
+
 def test_quality_on_odd_rows(spark):
     # Every fifth text is deliberately turned into shouting.
     rows = [(n, prose(n, 60) if n % 5 else prose(n, 60).upper().replace(" ", "!! ")) for n in range(400)]
