@@ -1,8 +1,8 @@
 """The operators, applied with their production settings to a source's corpus tables.
 
 A source holds ``documents`` (``doc_id``, ``text``), ``labels`` (``doc_id``, ``quality``, ``toxic``),
-``benchmark`` (``item_id``, ``text``), ``pages`` (``page_id``, ``url``, ``html``) and ``embeddings``
-(``vec_id``, ``embedding``, ``label``).
+``benchmark`` (``item_id``, ``text``), ``pages`` (``page_id``, ``url``, ``html``), ``url_labels``
+(``url``, ``blocked``) and ``embeddings`` (``vec_id``, ``embedding``, ``label``).
 """
 
 import os
@@ -10,14 +10,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runtally.llm import url_filter
 from runtally.llm.decontamination import find_overlaps
 from runtally.llm.embedding_dedup import link_embeddings
 from runtally.llm.fill_in_middle import fill_in_middle, restore
+from runtally.llm.license_templates import NAMES
 from runtally.llm.licenses import scan_licenses
 from runtally.llm.line_dedup import drop_repeated_lines
 from runtally.llm.near_dedup import near_duplicates
-from runtally.llm.packing import pack_pieces
+from runtally.llm.packing import MAX_STEPS, pack_pieces
 from runtally.llm.product_quantization import compress_vectors
 from runtally.llm.quality import fit_quality
 from runtally.llm.scratch import store
@@ -25,7 +25,7 @@ from runtally.llm.token_counts import count_tokens
 from runtally.llm.tokens import token_pieces
 from runtally.llm.toxicity import ToxicityModel, fit_toxicity
 from runtally.llm.training import is_held_out
-from runtally.llm.url_filter import Rule
+from runtally.llm.url_filter import Rule, fit_url_model, judge_urls
 from runtally.llm.warc import assemble_captures, read_records
 from runtally.llm.warc_writer import write_archives
 from runtally.operators.joins import lookup_join
@@ -57,6 +57,12 @@ def _tokenizer_file(tokenizer_dir: str | None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def _with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """``docs`` with the columns of ``findings``, which has at most one row per id, null included."""
+    findings = findings.withColumnRenamed("doc_id", "found_id")
+    return docs.join(findings, F.col("doc_id").eqNullSafe(F.col("found_id")), "left").drop("found_id")
+
+
 def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -68,15 +74,20 @@ def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Archive all pages as WARC, and report each page as it is read back from the archives.
+    """Archive all pages as WARC, and report each page as it is read back from the archives."""
+    folder = output_folder(spark, output, "archives")
+    write_archives(read_table(spark, source, "pages"), folder)
+    return pages_in_archives(spark, folder)
+
+
+def pages_in_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page that the archives in ``folder`` hold. A damaged archive raises, so no page goes missing.
 
     The page's id comes from its metadata record. Size and digest are computed from the bytes that
     were read, for a revisit from those of the response that it refers to.
     """
-    folder = output_folder(spark, output, "archives")
-    write_archives(read_table(spark, source, "pages"), folder)
     page_id = F.regexp_extract(F.col("payload").cast("string"), r"^page-id: (-?\d+)", 1).try_cast("bigint")
-    records = read_records(spark, folder).select(
+    records = read_records(spark, folder, strict=True).select(
         "record_id",
         "record_type",
         "concurrent_to",
@@ -108,14 +119,19 @@ def archived_pages(spark: SparkSession, source: str, output: str | None = None)
 
 
 def contaminated_documents(spark: SparkSession, source: str) -> DataFrame:
-    """For every document, whether it overlaps the benchmark, in how many items and windows."""
+    """For every document, whether it overlaps the benchmark, in how many items and windows.
+
+    ``window_words`` is the length of its longest window. Rows that share an id, null included,
+    share their findings.
+    """
     docs = read_table(spark, source, "documents")
-    overlaps = find_overlaps(docs, read_table(spark, source, "benchmark"))
-    totals = overlaps.groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("n_items"), F.sum("n_windows").alias("n_windows")
+    totals = find_overlaps(docs, read_table(spark, source, "benchmark")).groupBy("doc_id").agg(
+        F.lit(True).alias("contaminated"),
+        F.count(F.lit(1)).alias("n_items"),
+        F.sum("n_windows").alias("n_windows"),
+        F.max("window_words").alias("window_words"),
     )
-    counted = docs.select("doc_id").join(totals, "doc_id", "left").fillna(0, ["n_items", "n_windows"])
-    return counted.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "n_windows")
+    return _with_findings(docs.select("doc_id"), totals).fillna(False).fillna(0, totals.columns[2:])
 
 
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
@@ -131,11 +147,11 @@ def document_licenses(spark: SparkSession, source: str) -> DataFrame:
     """For every document, where it names a license and which notices it holds.
 
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` describe the places where a
-    license's name stands word for word. ``labels`` adds the notices, and ``score`` is the greatest
-    containment of any match, or 0.
+    license's name stands word for word. ``labels`` adds the variants and notices, and ``score`` is
+    the greatest containment of any match, or 0. Rows that share an id, null included, share these.
     """
     scan = scan_licenses(read_table(spark, source, "documents"))
-    is_name = F.col("is_phrase")
+    is_name = F.col("template") < len(NAMES)
 
     def joined(labels: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_set(labels)), ",")
@@ -149,7 +165,7 @@ def document_licenses(spark: SparkSession, source: str) -> DataFrame:
         F.max("containment").alias("score"),
     )
     nothing = {"n_base": 0, "base_labels": "", "labels": "", "score": 0.0}
-    return scan.word_counts.join(found, "doc_id", "left").fillna(nothing)
+    return _with_findings(scan.word_counts, found).fillna(nothing)
 
 
 def toxicity_model(spark: SparkSession, source: str, docs: DataFrame) -> ToxicityModel:
@@ -170,14 +186,13 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     return _predictions(docs, model.score(F.col("text")), GOOD_FROM)
 
 
-def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
+def url_verdicts(spark: SparkSession, source: str, labelled: DataFrame | None = None) -> DataFrame:
     """Allow or block every page's URL: by the longest rule that fits, else by the trees.
 
-    The source has no labelled URLs, so the trees learn from the weak labels that suspect words in
-    host names give.
+    The trees learn from ``labelled`` (``url``, ``blocked``), by default the source's ``url_labels``.
     """
-    pages = read_table(spark, source, "pages")
-    return url_filter.judge_urls(pages, url_filter.fit_url_model(url_filter.label_by_words(pages)), URL_RULES)
+    model = fit_url_model(read_table(spark, source, "url_labels") if labelled is None else labelled)
+    return judge_urls(read_table(spark, source, "pages"), model, URL_RULES)
 
 
 def embedding_groups(spark: SparkSession, source: str) -> DataFrame:
@@ -186,18 +201,23 @@ def embedding_groups(spark: SparkSession, source: str) -> DataFrame:
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def packing_manifest(
+    docs: DataFrame, tokenizer_dir: str | None = None, max_steps: int | None = MAX_STEPS
+) -> DataFrame:
     """Where each piece of ``docs`` lies in the training sequences, with a checksum of its ids.
 
-    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
+    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``. ``max_steps`` and the
+    column ``optimality_gap`` are those of :func:`runtally.llm.packing.pack_pieces`.
     """
     pieces = token_pieces(docs, _tokenizer_file(tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS, max_steps)
 
 
-def packed_documents(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_documents(
+    spark: SparkSession, source: str, tokenizer_dir: str | None = None, max_steps: int | None = MAX_STEPS
+) -> DataFrame:
     """The :func:`packing_manifest` of all documents."""
-    return packing_manifest(read_table(spark, source, "documents"), tokenizer_dir)
+    return packing_manifest(read_table(spark, source, "documents"), tokenizer_dir, max_steps)
 
 
 def infilling_examples(spark: SparkSession, source: str) -> DataFrame:

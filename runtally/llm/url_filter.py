@@ -1,6 +1,5 @@
 """Judging URLs by rules and by gradient-boosted trees on lexical features, in DataFrame operations only."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
@@ -14,14 +13,16 @@ from runtally.llm.scratch import store
 from runtally.llm.training import bounded_sample
 from runtally.llm.words import text_or_empty
 
-# Words that give away gambling, pharmacy, adult, spam and tracking hosts.
-SUSPECT_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "track", "viagra", "xxx")
-
 # A suffix's share of blocked URLs is drawn towards the overall share, as if by so many more examples.
 SMOOTHING = 20
+# A suffix or a word that fewer hosts have would only hand the trees those hosts' own labels.
+MIN_HOSTS = 5
+# A word is suspect if this share of the hosts that use it are blocked.
+SUSPECT_SHARE = 0.8
 
 _PARTS = "://([^/?#]*)([^?#]*)(?:\\?([^#]*))?"
 _SUFFIXES = ("top_level", "domain", "extension")
+_WORDED = ("host", "path")
 
 
 class Rule(NamedTuple):
@@ -73,7 +74,7 @@ def _lexical_features() -> dict[str, Column]:
     }
 
 
-def _described(urls: DataFrame, *carried: str) -> DataFrame:
+def describe_urls(urls: DataFrame, *carried: str) -> DataFrame:
     """``carried``, the parts of ``url``, its suffixes and its lexical features."""
     url = text_or_empty("url")
     parts = [
@@ -90,59 +91,77 @@ def _described(urls: DataFrame, *carried: str) -> DataFrame:
     return urls.select(*carried, *parts).withColumns(suffixes | _lexical_features())
 
 
-def _with_statistics(described: DataFrame, statistics: DataFrame, base_rate: float) -> DataFrame:
-    """Add how common each suffix was among the examples, and how often it was blocked."""
-    for kind in _SUFFIXES:
-        known = statistics.where(F.col("kind") == kind).select(F.col("suffix").alias(kind), "n", "blocked")
-        n, blocked = F.coalesce("n", F.lit(0)), F.coalesce("blocked", F.lit(0))
-        described = (
-            described.join(F.broadcast(known), kind, "left")
-            .withColumn(f"{kind}_count", n)
-            .withColumn(f"{kind}_rate", (blocked + SMOOTHING * base_rate) / (n + SMOOTHING))
-            .drop("n", "blocked")
-        )
-    return described
+def _words(part: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(part), F.lit("[a-z]{3,}"), 0))
 
 
 @dataclass(frozen=True)
-class UrlModel:
-    """Trees, and the suffix statistics of their bounded sample, which is why those may be broadcast."""
+class UrlStatistics:
+    """What a bounded sample says about suffixes and words, which is why it may go to every task."""
 
-    trees: BoostedTrees
-    statistics: DataFrame
+    suffixes: DataFrame
     base_rate: float
+    suspect_words: dict[str, list[str]]
+
+    @classmethod
+    def of(cls, examples: DataFrame) -> "UrlStatistics":
+        """The statistics of described URLs with a ``label``."""
+        is_common = F.col("hosts") >= MIN_HOSTS
+        hosts = F.count_distinct("host").alias("hosts")
+        suffixes = (
+            examples.unpivot(["host", "label"], list(_SUFFIXES), "kind", "suffix")
+            .groupBy("kind", "suffix")
+            .agg(hosts, F.count(F.lit(1)).alias("n"), F.count_if("label").alias("blocked"))
+        )
 
+        def suspects(part: str) -> list[str]:
+            uses = examples.select("host", "label", F.explode(_words(part)).alias("word")).distinct()
+            counts = uses.groupBy("word").agg(hosts, F.avg(F.col("label").cast("int")).alias("share"))
+            found = counts.where(is_common & (F.col("share") >= SUSPECT_SHARE))
+            return sorted(row.word for row in found.collect())
 
-def label_by_words(urls: DataFrame, words: Sequence[str] = SUSPECT_WORDS) -> DataFrame:
-    """Weak labels ``(url, blocked)`` for want of real ones: whether the host has one of ``words``.
+        base_rate = examples.agg(F.avg(F.col("label").cast("int"))).first()[0] or 0.0
+        return cls(store(suffixes.where(is_common)), base_rate, {part: suspects(part) for part in _WORDED})
 
-    The trees never see words. They learn what such hosts look like, and so catch others as well.
-    """
-    pattern = f"(?<![a-z])(?:{'|'.join(map(re.escape, words))})(?![a-z])"
-    return urls.select("url", host_of(F.col("url")).rlike(pattern).alias("blocked"))
+    def added_to(self, described: DataFrame) -> DataFrame:
+        """Add how common each suffix was, how often it was blocked, and how many words are suspect."""
+        for kind in _SUFFIXES:
+            known = self.suffixes.where(F.col("kind") == kind).selectExpr(f"suffix AS {kind}", "n", "blocked")
+            n, blocked = F.coalesce("n", F.lit(0)), F.coalesce("blocked", F.lit(0))
+            described = (
+                described.join(F.broadcast(known), kind, "left")
+                .withColumn(f"{kind}_count", n)
+                .withColumn(f"{kind}_rate", (blocked + SMOOTHING * self.base_rate) / (n + SMOOTHING))
+                .drop("n", "blocked")
+            )
+        return described.withColumns({f"{part}_suspects": self._suspects_in(part) for part in _WORDED})
+
+    def _suspects_in(self, part: str) -> Column:
+        return F.size(F.filter(_words(part), lambda word: word.isin(self.suspect_words[part])))
+
+
+class UrlModel(NamedTuple):
+    """Trees, and the statistics that some of their features come from."""
+
+    trees: BoostedTrees
+    statistics: UrlStatistics
 
 
 def fit_url_model(
-    labelled: DataFrame, max_examples: int = 50_000, trees: int = 12, depth: int = 3, rate: float = 0.5
+    labelled: DataFrame, max_examples: int = 50_000, trees: int = 10, depth: int = 4, rate: float = 0.6
 ) -> UrlModel:
     """Train on at most ``max_examples`` distinct rows of ``labelled`` (``url``, ``blocked``).
 
-    Rows with a null are ignored, and other columns are never read. Without a blocked example, also
-    for an empty table, the model allows everything.
+    Rows with a null are ignored, a URL with both labels counts once in either class, and other
+    columns are never read. Without a blocked example, also for an empty table, the model allows
+    everything.
     """
     pairs = labelled.select("url", F.col("blocked").cast("boolean").alias("label")).dropna()
-    examples = store(_described(bounded_sample(pairs, max_examples), "label"))
-    base_rate = examples.agg(F.avg(F.col("label").cast("int"))).first()[0] or 0.0
-    # A rare suffix would only hand the trees its own examples' labels.
-    statistics = store(
-        examples.unpivot("label", list(_SUFFIXES), "kind", "suffix")
-        .groupBy("kind", "suffix")
-        .agg(F.count(F.lit(1)).alias("n"), F.count_if("label").alias("blocked"))
-        .where(F.col("n") >= SMOOTHING)
-    )
-    features = [*_lexical_features(), *(f"{kind}_{name}" for kind in _SUFFIXES for name in ("count", "rate"))]
-    examples = _with_statistics(examples, statistics, base_rate)
-    return UrlModel(fit_trees(examples, features, trees, depth, rate), statistics, base_rate)
+    examples = store(describe_urls(bounded_sample(pairs, max_examples), "label"))
+    statistics = UrlStatistics.of(examples)
+    features = [*_lexical_features(), *(f"{part}_suspects" for part in _WORDED)]
+    features += [f"{kind}_{name}" for kind in _SUFFIXES for name in ("count", "rate")]
+    return UrlModel(fit_trees(store(statistics.added_to(examples)), features, trees, depth, rate), statistics)
 
 
 def _longest_fitting(rules: Sequence[Rule]) -> Column:
@@ -167,7 +186,7 @@ def judge_urls(
     the model. URLs may have any length. Null ids and repeated rows come back as they are, other
     columns are never read, and an empty table gives no rows.
     """
-    described = _with_statistics(_described(pages, "page_id"), model.statistics, model.base_rate)
+    described = model.statistics.added_to(describe_urls(pages, "page_id"))
     scored = described.withColumns({"score": model.trees.probability(), "ruling": _longest_fitting(rules)})
     learned = F.when(F.col("score") >= threshold, "block").otherwise("allow")
     verdict = F.coalesce("ruling.verdict", learned).alias("verdict")

@@ -1,8 +1,13 @@
 import random
 from itertools import combinations
 
+import pytest
+
 from runtally.frames import local_frame
-from runtally.llm.decontamination import MASKS, MAX_SUBSTITUTIONS, MIN_WORDS, WINDOW, find_overlaps
+from runtally.llm import decontamination
+from runtally.llm.decontamination import MASKS, MAX_SUBSTITUTIONS, WINDOW, find_overlaps
+from runtally.llm.queries import contaminated_documents
+from runtally.operators.joins import lookup_join
 from tests.llm.support import documents, edited, prose, with_clashing_columns, words
 from tests.support import rows_of
 
@@ -17,40 +22,43 @@ def overlaps(docs, items):
         ours = words(text)
         for item_id, item in items:
             theirs = words(item)
-            length, allowed = (WINDOW, MAX_SUBSTITUTIONS) if len(theirs) >= WINDOW else (len(theirs), 0)
+            length = min(len(theirs), WINDOW)
+            allowed = length * MAX_SUBSTITUTIONS // WINDOW
             starts = {
                 i
                 for i in range(len(ours) - length + 1)
                 for j in range(len(theirs) - length + 1)
                 if sum(a != b for a, b in zip(ours[i : i + length], theirs[j : j + length])) <= allowed
             }
-            if starts and length >= MIN_WORDS:
-                yield doc_id, item_id, min(starts), max(starts) + length, len(starts)
+            if starts and length:
+                yield doc_id, item_id, min(starts), max(starts) + length, len(starts), length
 
 
-def test_the_masks_are_lossless():
-    for changed in combinations(range(WINDOW), MAX_SUBSTITUTIONS):
+@pytest.mark.parametrize("length", range(1, WINDOW + 1))
+def test_the_masks_are_lossless(length):
+    for changed in combinations(range(length), length * MAX_SUBSTITUTIONS // WINDOW):
         assert any(
             all(used == "0" or start + offset not in changed for offset, used in enumerate(mask))
-            for mask in MASKS
-            for start in range(WINDOW - len(mask) + 1)
+            for mask in MASKS[max(shortest for shortest in MASKS if shortest <= length)]
+            for start in range(length - len(mask) + 1)
         )
-    assert min(map(len, MASKS)) <= MIN_WORDS
 
 
-def test_overlaps_are_those_of_trying_every_alignment(spark):
+@pytest.mark.parametrize("max_partners, seeds_per_pass", [(16, 50), (0, 1000)])
+def test_overlaps_are_those_of_trying_every_alignment(spark, monkeypatch, max_partners, seeds_per_pass):
+    monkeypatch.setattr(decontamination, "MAX_PARTNERS", max_partners)
     draw = random.Random(0)
-    items = [(n, prose(n, length)) for n, length in enumerate((7, 8, 12, 13, 14, 30))]
+    items = [(length, prose(length, length)) for length in (*range(1, 15), 30)]
     texts = []
-    for n in range(120):
+    for n in range(300):
         item = draw.choice(items)[1]
-        passage = edited(item, draw.sample(range(item.count(" ") + 1), draw.randint(0, 4)))
-        before, after = prose(100 + n, draw.choice((0, 9))), prose(300 + n, draw.choice((0, 4)))
+        passage = edited(item, draw.choices(range(item.count(" ") + 1), k=draw.randint(0, 4)))
+        before, after = prose(100 + n, draw.choice((0, 9))), prose(500 + n, draw.choice((0, 4)))
         texts.append(f"{before} {passage.title()}. {after}")
     docs = list(enumerate(texts))
     expected = sorted(overlaps(docs, items))
-    assert 30 < len(expected) < 100
-    found = find_overlaps(documents(spark, docs), benchmark(spark, items), seeds_per_pass=50)
+    assert 75 < len(expected) < 250 and {row[1] for row in expected} == set(dict(items))
+    found = find_overlaps(documents(spark, docs), benchmark(spark, items), seeds_per_pass=seeds_per_pass)
     assert rows_of(found) == expected
 
 
@@ -58,8 +66,40 @@ def test_odd_rows_and_empty_tables(spark):
     item = prose(1, 13)
     items = benchmark(spark, [(1, item), (1, item), (2, None), (3, ""), (None, item)])
     rows = [(1, None), (2, ""), (3, item), (3, item), (None, item), (4, f"{'a ' * 200_000}{item}")]
-    found = [(None, 0, 13, 1), (3, 0, 13, 1), (4, 200_000, 200_013, 1)]
+    found = [(None, 0, 13, 1, 13), (3, 0, 13, 1, 13), (4, 200_000, 200_013, 1, 13)]
     expected = [(doc_id, item_id, *span) for doc_id, *span in found for item_id in (None, 1)]
     assert rows_of(find_overlaps(documents(spark, rows), items)) == expected
     assert find_overlaps(documents(spark, []), items).isEmpty()
     assert find_overlaps(documents(spark, rows), benchmark(spark, [])).isEmpty()
+
+
+def test_a_shared_stem_joins_one_row_per_document(spark, monkeypatch):
+    joined = []
+
+    def counting(*args):
+        rows = lookup_join(*args)
+        joined.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(decontamination, "lookup_join", counting)
+    texts = [f"which of the following is the best a{n} b{n} {prose(n, 6)}" for n in range(800)]
+    docs, items = list(enumerate(texts[:400])), list(enumerate(texts[400:]))
+    docs.append((400, edited(texts[407], {8, 11})))
+    assert rows_of(find_overlaps(documents(spark, docs), benchmark(spark, items))) == [(400, 7, 0, 15, 3, 13)]
+    assert sum(joined) < 2 * len(docs)
+
+
+def test_one_item_can_stand_for_all_that_share_a_passage(spark, as_if_large):
+    docs = documents(spark, [(n, f"d{n} {prose(0, 13)}") for n in range(30)])
+    items = benchmark(spark, [(n, f"{prose(0, 13)} i{n}") for n in range(5, 45)])
+    found = find_overlaps(docs, items, every_item=False)
+    assert rows_of(found) == [(n, 5, 1, 14, 1, 13) for n in range(30)]
+
+
+def test_the_report_has_short_items_and_null_ids(spark, tmp_path):
+    question, longer = "who wrote the novel pride and prejudice", prose(1, 12)
+    rows = [(None, f"So: {question}?"), (1, f"{prose(2, 9)} {edited(longer, {5})}"), (2, "who wrote it")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    benchmark(spark, [(1, question), (2, longer)]).write.parquet(str(tmp_path / "benchmark.parquet"))
+    expected = [(None, True, 1, 1, 7), (1, True, 1, 1, 12), (2, False, 0, 0, 0)]
+    assert rows_of(contaminated_documents(spark, str(tmp_path))) == expected

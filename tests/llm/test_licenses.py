@@ -63,5 +63,24 @@ def test_the_report_on_odd_rows(spark, tmp_path):
     assert [row[-1] for row in report[:4]] == [0.0, 0.0, 1.0, 1.0] and 0.8 <= report[4][-1] < 1
 
 
+def test_scattered_words_name_no_license_and_shared_ids_keep_their_findings(spark, tmp_path):
+    rows = [
+        (None, "MIT License. All rights reserved."),
+        (1, "Sent by Ann, cc Bob at NC office"),
+        (2, "Tables were reserved for all civil rights groups"),
+        (3, "CC0 1.0 Universal"),
+        (3, "the MIT License"),
+    ]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    report = document_licenses(spark, str(tmp_path))
+    assert rows_of(report.select("doc_id", "n_words", "n_base", "base_labels", "labels")) == [
+        (None, 5, 1, "mit", "all-rights-reserved,mit"),
+        (1, 8, 0, "", ""),
+        (2, 8, 0, "", ""),
+        (3, 3, 1, "mit", "cc0,mit"),
+        (3, 4, 1, "mit", "cc0,mit"),
+    ]
+
+
 def test_an_empty_table(spark):
     assert all(part.isEmpty() for part in scan_licenses(documents(spark, []), NAMES))

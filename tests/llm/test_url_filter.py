@@ -1,14 +1,21 @@
+import math
 import random
+import re
+from collections import Counter
+from urllib.parse import urlsplit
 
+import pytest
 from pyspark.sql import functions as F
 
 from runtally.frames import local_frame
 from runtally.llm.boosting import fit_trees
-from runtally.llm.queries import URL_RULES
-from runtally.llm.url_filter import Rule, fit_url_model, judge_urls, label_by_words
+from runtally.llm.queries import URL_RULES, url_verdicts
+from runtally.llm.url_filter import Rule, describe_urls, fit_url_model, judge_urls
 from tests.llm.support import vocabulary, with_clashing_columns
 from tests.support import rows_of
 
+LABELLED = "url string, blocked boolean"
+
 
 def pages(spark, rows):
     return with_clashing_columns(local_frame(spark, rows, "page_id bigint, url string"))
@@ -21,19 +28,112 @@ def test_trees_learn_an_interaction(spark):
     assert rows.where("id >= 2000").where((trees.probability() >= 0.5) != F.col("label")).isEmpty()
 
 
-def test_the_model_blocks_unseen_hosts_that_look_like_the_labelled_ones(spark, capsys):
-    draw, names = random.Random(0), vocabulary()
+def plain_boosting(rows, labels, trees, depth, rate):
+    """Each row's probability, from trying every value of every feature at every node."""
+    margins = [math.log((sum(labels) + 0.01) / (labels.count(False) + 1))] * len(rows)
+
+    def sums(members):
+        slope = sum(chances[n] - labels[n] for n in members)
+        return slope, 1 + sum(chances[n] * (1 - chances[n]) for n in members)
+
+    def fit(*sides):
+        return sum(slope**2 / curvature for slope, curvature in map(sums, sides))
+
+    def grow(members, levels):
+        splits = [
+            ([n for n in members if rows[n][at] <= edge], [n for n in members if rows[n][at] > edge])
+            for at, edge in sorted({cell for n in members for cell in enumerate(rows[n])})
+        ]
+        best = max(splits, key=lambda sides: fit(*sides))
+        if levels and fit(*best) - fit(members) > 1:
+            return [leaf for side in best for leaf in grow(side, levels - 1)]
+        return [members]
+
+    for _ in range(trees):
+        chances = [1 / (1 + math.exp(-margin)) for margin in margins]
+        for leaf in grow(range(len(rows)), depth):
+            slope, curvature = sums(leaf)
+            for n in leaf:
+                margins[n] -= rate * max(-4, min(4, slope / curvature))
+    return [1 / (1 + math.exp(-margin)) for margin in margins]
+
+
+def test_trees_make_the_splits_that_trying_all_of_them_finds(spark):
+    draw = random.Random(0)
+    rows = [draw.choices(range(8), k=3) for _ in range(600)]
+    labels = [a * b + draw.gauss(0, 6) > 3 * c for a, b, c in rows]
+    table = [(n, *row, label) for n, (row, label) in enumerate(zip(rows, labels))]
+    examples = local_frame(spark, table, "id int, a int, b int, c int, label boolean")
+    trees = fit_trees(examples, ["a", "b", "c"], trees=3, depth=2, rate=0.5)
+    found = [chance for _, chance in rows_of(examples.select("id", trees.probability()))]
+    assert found == pytest.approx(plain_boosting(rows, labels, 3, 2, 0.5), abs=1e-6)
+
+
+def test_features_equal_a_plain_description(spark):
+    def digit_ratio(text):
+        return sum(map(str.isdigit, text)) / len(text)
+
+    def entropy(text):
+        return -sum(n / len(text) * math.log2(n / len(text)) for n in Counter(text).values())
+
+    urls = ["https://A-1.b-c.Example.com/x/é9/y.tar.gz?a=1&&b&c=2#d&e", "http://aaaa", "ftp://10.0.0.1/a.b/"]
+    for url, row in zip(urls, sorted(describe_urls(pages(spark, enumerate(urls)), "page_id").collect())):
+        _, host, path, query, _ = urlsplit(url)
+        host, expected = host.lower(), {"n_parameters": len(list(filter(None, query.split("&"))))}
+        for name, text in (("url", url), ("host", host)):
+            expected |= {f"{name}_digit_ratio": digit_ratio(text), f"{name}_entropy": entropy(text)}
+        expected |= {"url_length": len(url), "host_length": len(host), "path_length": len(path)}
+        expected |= {"host_depth": host.count("."), "path_depth": path.count("/")}
+        expected |= {"host_hyphens": host.count("-"), "extension": "gz" * path.endswith(".gz")}
+        expected |= {"top_level": host.split(".")[-1], "domain": ".".join(host.split(".")[-2:])}
+        assert {name: row[name] for name in expected} == pytest.approx(expected)
+
+
+# URLs and their labels, made up for the test. Each trait of a blocked kind is also in a harmless one.
+KINDS = {
+    "https://www.uni-{name}.{top}/{other}.html": False,
+    "https://my-{name}.example.{top}/": False,
+    "https://{name}.example.{top}/": False,
+    "https://{name}.{top}/{other}": False,
+    "https://{name}.{top}/wiki/{word}": False,
+    "https://{name}.{cheap}/{other}": False,
+    "https://{name}24.{top}/find?q={other}&page=2&sort=1": False,
+    "https://cdn.{name}.{top}/{code}/{code}.js": False,
+    "https://a.b.{other}.{name}.{top}/{other}.php": False,
+    "https://{word}.{name}.{top}/": True,
+    "https://{word}-{name}.example.{top}/{other}": True,
+    "https://{code}.{top}/": True,
+    "https://{name}.{cheap}/go?q={other}&id=2&to=1": True,
+    "https://a.b.{other}.{name}.{cheap}/{other}.php": True,
+}
+
+
+def labelled_urls(seed, names, n):
+    draw = random.Random(seed)
+    for kind, blocked in draw.choices(list(KINDS.items()), k=n):
+        word, top = draw.choice(["casino", "porn", "pills"]), draw.choice(["com", "net", "de"])
+        parts = {"name": draw.choice(names), "other": draw.choice(names), "code": draw.randbytes(6).hex()}
+        yield kind.format(word=word, top=top, cheap=draw.choice(["top", "xyz"]), **parts), blocked
+
 
-    def url(suspect_word=None):
-        host = f"{suspect_word}-{draw.choice(names)}" if suspect_word else draw.choice(names)
-        return f"https://{host}.example.{draw.choice(['com', 'net'])}/{draw.randint(1, 999)}?a=1"
+def test_unseen_hosts_are_judged_by_several_features_and_not_by_a_hyphen(spark, tmp_path, capsys):
+    names = vocabulary()
+    known, unseen = list(labelled_urls(0, names[::2], 3000)), list(labelled_urls(1, names[1::2], 1000))
+    named = [("https://www.uni-hamburg.de/", False), ("https://my-library.example.com/", False)]
+    named += [("https://casino.example.com/", True), ("https://porn.example.net/", True)]
+    labelled = local_frame(spark, [*known, known[0], (None, True), ("x", None)], LABELLED)
+    with_clashing_columns(labelled).write.parquet(str(tmp_path / "url_labels.parquet"))
+    urls, truth = zip(*named, *unseen)
+    pages(spark, enumerate(urls)).write.parquet(str(tmp_path / "pages.parquet"))
 
-    known = pages(spark, [(n, url(None if n % 5 else "casino")) for n in range(500)] + [(0, None)])
-    model = fit_url_model(label_by_words(known), max_examples=400, trees=3, depth=2)
-    judged = judge_urls(pages(spark, [(n, url(None if n % 5 else "lotto")) for n in range(100)]), model)
-    assert rows_of(judged.where("verdict = 'block'").select("page_id")) == [(n,) for n in range(0, 100, 5)]
+    judged = url_verdicts(spark, str(tmp_path))
+    found = [verdict == "block" for _, verdict in rows_of(judged.select("page_id", "verdict"))]
+    right = sum(map(min, found, truth))
+    assert right / sum(found) >= 0.95 and right / sum(truth) >= 0.95
+    assert found[:4] == [False, False, True, True]
     judged.explain()
     plan = capsys.readouterr().out
+    assert len(set(re.findall(r"WHEN \((?:cast\()?(\w+)#\d+L?(?: as double\))? <=", plan))) >= 4
     assert "Python" not in plan and "Exchange hashpartitioning" not in plan
 
 
@@ -53,7 +153,7 @@ def test_rules_on_odd_urls(spark):
         ("http://tie.net/", "tie.net", "/", "tie.net/", "block"),
     ]
     rules = [*URL_RULES, Rule("block", "tie.net"), Rule("allow", "tie.net")]
-    model = fit_url_model(label_by_words(pages(spark, [])))
+    model = fit_url_model(local_frame(spark, [], LABELLED))
     rows = [(n, case[0]) for n, case in enumerate(cases)]
     judged = judge_urls(pages(spark, [(None, None), *rows, rows[-1]]), model, rules).drop("score")
     expected = [(n, *case[1:]) for n, case in enumerate(cases)]

@@ -1,9 +1,13 @@
 import gzip
 
+import pytest
+
 from runtally.frames import local_frame
-from runtally.llm.queries import archived_pages
+from runtally.llm import warc
+from runtally.llm.queries import archived_pages, pages_in_archives
 from runtally.llm.warc import assemble_captures, read_records
-from tests.llm.support import with_clashing_columns
+from runtally.llm.warc_writer import write_archives
+from tests.llm.support import prose, with_clashing_columns
 from tests.support import assert_matches_statement, rows_of
 
 PAGES = "page_id bigint, url string, html string"
@@ -28,7 +32,7 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
     rows = [(n - 4, url, html) for n, (url, html) in enumerate(zip(urls, htmls))]
     source = write_pages(spark, tmp_path, rows)
     assert_matches_statement(archived_pages(spark, source, str(tmp_path / "warc")), archived_pages, source)
-    stored = b"".join(gzip.decompress(path.read_bytes()) for path in (tmp_path / "warc").glob("part-*"))
+    stored = b"".join(gzip.decompress(path.read_bytes()) for path in (tmp_path / "warc").rglob("part-*"))
     assert stored.count(b"WARC-Type: revisit\r\n") == 3 and stored.count("é".encode() * 500) == 1
 
 
@@ -75,3 +79,32 @@ def test_chains_of_any_length_lead_to_the_nearest_response(spark):
         ("x", ["x"]),
         ("y", ["y"]),
     ]
+
+
+def test_files_are_bounded_by_bytes_and_a_cut_one_raises(spark, tmp_path):
+    rows = [(n, "http://a/", prose(n, (5, 900, 5, 5, 20_000)[n % 5])) for n in range(40)]
+    folder = tmp_path / "warc"
+    write_archives(local_frame(spark, rows, PAGES).coalesce(1), str(folder), None, 1000, 160, 100_000)
+    contents = {path: gzip.decompress(path.read_bytes()) for path in folder.rglob("part-*")}
+    pages = {path: content.count(b"WARC-Type: response") for path, content in contents.items()}
+    assert sum(pages.values()) == 40 and len(pages) < 20
+    assert all(len(content) <= 100_000 or pages[path] == 1 for path, content in contents.items())
+
+    # A copy of an archive is cut in half on purpose.
+    whole = max(pages, key=pages.get).read_bytes()
+    (folder / "cut.warc.gz").write_bytes(whole[: len(whole) // 2])
+    with pytest.raises(Exception, match="cut.warc.gz is damaged"):
+        pages_in_archives(spark, str(folder))
+
+
+def test_a_garbled_length_is_damage_and_a_lack_of_memory_is_not(monkeypatch):
+    # The length is garbled on purpose.
+    garbled = gzip.compress(record("response", "r").replace(b"Length: 0", b"Length: " + b"9" * 30))
+    assert [row[1] for row in warc._records(garbled)] == ["damaged"]
+
+    def exhausted(*_):
+        raise MemoryError
+
+    monkeypatch.setattr(warc, "_read_block", exhausted)
+    with pytest.raises(MemoryError):
+        list(warc._records(record("response", "r")))
