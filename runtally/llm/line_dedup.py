@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runtally.frames import quoted
-from runtally.llm.components import connected_groups
-from runtally.llm.line_links import shared_buckets, similar_links
+from runtally.llm.line_links import shared_buckets, similar_groups
 from runtally.llm.scratch import shuffle_partitions, store, store_bucketed, stored_step
 from runtally.llm.shingles import rarest_shingles, unmatched
 from runtally.llm.simhash import SIMHASH_BITS, max_distance, pigeonhole_blocks
@@ -73,8 +72,7 @@ def _groups(
 ) -> DataFrame:
     """``(node, group)`` of the distinct lines that are linked to another in one of their buckets."""
     candidates = members.select(F.col("node").alias("line")).distinct().hint("shuffle_hash")
-    lines = _words(corpus, distinct.join(candidates, "line"))
-    return connected_groups(similar_links(members, lines, similarity, bits))
+    return similar_groups(members, _words(corpus, distinct.join(candidates, "line")), similarity, bits)
 
 
 @stored_step

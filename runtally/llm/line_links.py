@@ -1,24 +1,29 @@
 """From lines that share a block to the links between similar ones, in DataFrame operations only.
 
-Pairs are first held to their lengths and to the Hamming distance of their SimHashes, on a few
-numbers each. Only those that pass are joined with their words, for the edit distance. Crowds of
-lines are handled as :mod:`runtally.llm.buckets` describes.
+Every line in a bucket is first compared with one pivot, which connects a crowd of near copies at one
+comparison each. Only where a bucket then still holds several groups do their lines face each other,
+in tiles of bounded size (:mod:`runtally.llm.buckets`). There a pair is compared on the spot, and
+only links leave the task. In both steps, lengths and the Hamming distance of the SimHashes spare
+most pairs the edit distance.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runtally.llm import buckets
-from runtally.llm.scratch import store, stored_step
+from runtally.llm.components import connected_groups
+from runtally.llm.scratch import shuffle_partitions, store, store_bucketed
 from runtally.llm.simhash import HALVES, simhashes
 from runtally.operators.joins import HOT_KEYS, lookup_join
 
+# One side of a tile holds about this many lines, or this many words if that is fewer.
 LINES_PER_SLICE = 1024
+WORDS_PER_SLICE = 1 << 17
 HOT_FROM = 16
 
 _STRETCH_WORDS = 512
-# A word is spelled as one of the code points that have five hex digits.
-_CODES = range(0x10000, 0x100000)
+# A word is spelled as one of the characters from U+80000 to U+FFFFF, directly in UTF-8.
+_FIXED_BITS, _FREE_BITS = 0xF2808080, 0x013F3F3F
 _SKETCH = ("n_words", *HALVES)
 
 
@@ -35,26 +40,24 @@ def shared_buckets(blocks: DataFrame, sample: DataFrame) -> DataFrame:
     hot = F.broadcast(counts.orderBy(F.desc("count"), "hot").limit(HOT_KEYS).select("hot"))
     place = F.when(F.col("hot").isNull(), F.col("block")).otherwise(F.xxhash64("block", "node"))
     placed = blocks.join(hot, F.col("block") == F.col("hot"), "left").withColumn("place", place)
-    together, share = Window.partitionBy("place"), F.shiftright("node", 32)
-    met = placed.withColumns({"least": F.min("node").over(together), "total": F.sum(share).over(together)})
+    share = F.shiftright("node", 18)
+    met = placed.withColumn("total", F.sum(share).over(Window.partitionBy("place")))
     shared = met.where(F.col("hot").isNotNull() | (F.col("total") != share))
-    return shared.select(F.coalesce("hot", F.xxhash64("least", "total")).alias("bucket"), "node").distinct()
-
-
-def _spelled(lines: DataFrame) -> DataFrame:
-    """``(node, n_words, features, spelling)``, with a character per word, so that edits count words."""
-    codes = F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(len(_CODES))) + _CODES.start)
-    digits = F.concat(F.lit("000"), F.array_join(F.transform("codes", F.hex), "000"))
-    return lines.select("node", codes.alias("codes")).select(
-        "node",
-        F.size("codes").alias("n_words"),
-        F.array_distinct("codes").alias("features"),
-        F.decode(F.unhex(digits), "UTF-32").alias("spelling"),
-    )
+    return shared.select(F.coalesce("hot", "total").alias("bucket"), "node").distinct()
+
 
+def _described(lines: DataFrame) -> DataFrame:
+    """``node``, its sketch, and its ``spelling`` with one character per word, so that edits count words."""
+    digits = F.transform("words", lambda word: F.hex(F.xxhash64(word).bitwiseAND(_FREE_BITS) + _FIXED_BITS))
+    spelling, n_buckets = F.unhex(F.array_join(digits, "")).cast("string"), shuffle_partitions(lines)
+    spelled = lines.select("node", spelling.alias("spelling")).repartition(n_buckets, "node")
+    spelled = store_bucketed(spelled.withColumn("n_words", F.length("spelling")), "node", n_buckets)
+    voted = simhashes(spelled.withColumn("features", F.array_distinct(F.split("spelling", ""))), "node")
+    return store_bucketed(spelled.join(voted.hint("shuffle_hash"), "node"), "node", n_buckets)
 
-def _as_other(lines: DataFrame, *names: str) -> DataFrame:
-    return lines.withColumnsRenamed({"node": "other"} | {name: f"other_{name}" for name in names})
+
+def _as_other(lines: DataFrame) -> DataFrame:
+    return lines.toDF(*["other" if name == "node" else f"other_{name}" for name in lines.columns])
 
 
 def _allowed_edits(similarity: float) -> Column:
@@ -86,48 +89,54 @@ def _is_similar(similarity: float) -> Column:
     return F.when(is_clear, True).otherwise(F.call_function("levenshtein", *both, allowed) >= 0)
 
 
-@stored_step
-def verified(pairs: DataFrame, spelled: DataFrame, similarity: float) -> DataFrame:
-    """The ``(node, other, ...)`` pairs that are similar. Any number of them may share their ``other``."""
-    spellings = spelled.select("node", "n_words", "spelling")
-    half_spelled = lookup_join(store(pairs), _as_other(spellings, "n_words", "spelling"), ["other"], ["node"])
-    return half_spelled.join(spellings, "node").where(_is_similar(similarity)).select(pairs.columns)
-
-
-def _pivot_pairs(members: DataFrame, sketches: DataFrame, is_plausible: Column) -> DataFrame:
-    """The plausible pairs of a ``node`` and an ``other`` that is its pivot, and their bucket's ``size``."""
-    others = members.where("node != pivot").withColumnRenamed("pivot", "other")
-    pairs = others.groupBy("node", "other").agg(F.max("size").alias("size"))
-    sketched = pairs.join(sketches, "node").join(_as_other(sketches, *_SKETCH), "other")
-    return sketched.where(is_plausible).select(pairs.columns)
+def _pivot_links(members: DataFrame, lines: DataFrame, is_plausible: Column, is_similar: Column) -> DataFrame:
+    """The links of lines with their buckets' pivots. Only plausible pairs are joined with their words."""
+    sketches, spellings = lines.drop("spelling"), lines.drop(*HALVES)
+    pairs = buckets.pivot_pairs(members).withColumnRenamed("pivot", "other")
+    sketched = pairs.join(sketches, "node").join(_as_other(sketches), "other")
+    pairs = store(sketched.where(is_plausible).select("node", "other"))
+    spelled = lookup_join(pairs, _as_other(spellings), ["other"], ["node"]).join(spellings, "node")
+    return spelled.where(is_similar).select("node", "other")
+
+
+def _mixed_tiles(members: DataFrame, groups: DataFrame, lines: DataFrame) -> DataFrame:
+    """The tiles of the buckets that hold several groups. ``earlier`` lists a line's lower such buckets."""
+    grouped = members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    grouped = store(grouped.drop("size"))
+    main = F.expr("IF(min(group) != max(group), max_by(group, node = pivot), NULL) AS main")
+    mixed = grouped.join(store(grouped.groupBy("bucket").agg(main).dropna()), "bucket")
+    before = Window.partitionBy("node").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    placed = mixed.join(lines, "node").select(
+        *lines.columns,
+        "bucket",
+        "group",
+        F.collect_list("bucket").over(before).alias("earlier"),
+        (F.col("group") == F.col("main")).alias("settled"),
+        F.greatest(F.col("n_words") / WORDS_PER_SLICE, F.lit(1 / LINES_PER_SLICE)).alias("load"),
+    )
+    return buckets.tiles(store(placed))
 
 
-def _outlier_pairs(
-    members: DataFrame, accepted: DataFrame, sketches: DataFrame, is_plausible: Column
-) -> DataFrame:
-    """The plausible ``(node, other)`` pairs in a bucket that no pivot has connected."""
-    tiles = buckets.outlier_tiles(members, accepted.select("pivot", "node"), F.lit(1 / LINES_PER_SLICE))
-    hubs = accepted.groupBy("node").agg(F.max_by("pivot", "size").alias("hub"))
-    described = sketches.join(hubs, "node", "left").withColumn("hub", F.coalesce("hub", "node"))
-    tiles = store(tiles.join(described, "node"))
-    left = tiles.where("slice = low").drop("slice")
-    right = _as_other(tiles.where("slice = high").drop("slice"), "hub", *_SKETCH)
-    faced = left.join(right, list(buckets.TILE)).where("(low != high OR node < other) AND hub != other_hub")
-    # Two lines may face each other in many buckets, and are compared once.
-    ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-    return faced.where(is_plausible).select(*ends).distinct()
+def _tile_links(tiles: DataFrame, is_plausible: Column, is_similar: Column) -> DataFrame:
+    """The groups of each two similar lines that face each other, in the first bucket that they share."""
+    left, right = tiles.where("slice = low"), _as_other(tiles.where("slice = high"))
+    same_tile = [F.col(name) == F.col(f"other_{name}") for name in buckets.TILE]
+    is_open = F.expr("group != other_group AND (low != high OR node < other)") & is_plausible
+    is_link = F.when(is_open & ~F.arrays_overlap("earlier", "other_earlier"), is_similar)
+    return left.join(right, [*same_tile, is_link]).select("group", "other_group")
 
 
-def similar_links(members: DataFrame, lines: DataFrame, similarity: float, max_distance: int) -> DataFrame:
-    """Enough links between similar lines that share a bucket to connect all that such links connect.
+def similar_groups(members: DataFrame, lines: DataFrame, similarity: float, max_distance: int) -> DataFrame:
+    """``(node, group)`` for the lines that links between similar members of a bucket connect.
 
     ``members`` has ``(bucket, node)``, and ``lines`` each node's ``words``. Lines whose SimHashes
     differ in more than ``max_distance`` bits are not compared.
     """
-    spelled, members = store(_spelled(lines)), buckets.with_pivots(members)
-    sketches = store(simhashes(spelled, "node", "n_words"))
-    is_plausible = _is_plausible(similarity, max_distance)
-    accepted = verified(_pivot_pairs(members, sketches, is_plausible), spelled, similarity)
-    accepted = accepted.withColumnRenamed("other", "pivot")
-    late = verified(_outlier_pairs(members, accepted, sketches, is_plausible), spelled, similarity)
-    return late.union(accepted.drop("size"))
+    lines, members = _described(lines), buckets.with_pivots(members)
+    tests = _is_plausible(similarity, max_distance), _is_similar(similarity)
+    groups = connected_groups(_pivot_links(members, lines, *tests))
+    merged = connected_groups(_tile_links(_mixed_tiles(members, groups, lines), *tests))
+    # A line that no pivot accepted is a group of its own, under its own name.
+    return groups.join(merged.toDF("group", "merged"), "group", "full").selectExpr(
+        "coalesce(node, group) AS node", "coalesce(merged, group) AS group"
+    )

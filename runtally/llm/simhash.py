@@ -7,7 +7,7 @@ Where all words vote, lines that are 0.8 similar differ in one bit of five. That
 each of the blocks that lines are joined by (:func:`pigeonhole_blocks`), only a few words vote. An
 edit spoils just the blocks that its word is dealt to, and a line has more blocks than its edits
 are likely to spoil. Which words vote together follows from their hashes, not from their places, so
-an insertion shifts nothing and a common phrase makes no common block.
+an insertion shifts nothing and a common phrase seldom makes a common block.
 
 Votes are counted many to a bigint, on exploded rows, so that they stay in generated code.
 """
@@ -21,10 +21,15 @@ from pyspark.sql import functions as F
 
 MIN_VOTERS = 3
 MAX_VOTERS = 8
+# Unrelated lines have their short words in common, so those under this length vote with the next word.
+LONG_WORD = 5
+BLOCK_BITS = 56
 
-# A ballot is 60 bits of a word's hash, above the word's length in the last four.
-_LENGTH = 0xF
-_NIBBLES = 0x0111111111111111
+# A ballot is a word's hash above its length. Two ballots add up to that of both words.
+_LENGTH_BITS = 5
+_LENGTH = (1 << _LENGTH_BITS) - 1
+_HASH = (1 << BLOCK_BITS) - 1 << _LENGTH_BITS
+_NIBBLES = (1 << BLOCK_BITS) // 15
 
 # Three counters of 21 bits, whose highest bit a majority carries over to.
 _LANE_BITS = 21
@@ -37,43 +42,48 @@ SIMHASH_BITS = len(HALVES) * 3 * _LANE_BITS
 
 def ballot(word: Column) -> Column:
     """What a word votes with on a block."""
-    return F.xxhash64(word).bitwiseAND(~_LENGTH).bitwiseOR(F.least(F.octet_length(word), F.lit(_LENGTH)))
+    return F.xxhash64(word).bitwiseAND(_HASH).bitwiseOR(F.least(F.octet_length(word), F.lit(_LENGTH // 2)))
 
 
 def _block_starts(lines: DataFrame, similarity: float, blocks: int) -> DataFrame:
     """``(node, ring, size, start)``: a row per block, whose voters stand in ``ring`` from ``start`` on.
 
-    A ring holds the distinct ballots in order. A line with fewer of them than ``blocks`` is dealt
-    again, under other hashes. Start -1 is the block that every line has, and lower ones are those
-    that leave out one word.
+    A ring holds the distinct voters in order. A line with fewer of them than ``blocks`` is dealt
+    again, under other hashes, and in deal -1 every word of a short line votes alone. At start -1
+    the whole ring votes, as far as there are seats, and at lower ones all of it but one.
     """
-    n_words, size, deal, start = map(F.col, ("n_words", "size", "deal", "start"))
+    n_words, deal, start = F.size("ballots"), F.col("deal"), F.col("start")
     most_edits = F.floor(n_words * ((1 - similarity) / similarity) + 1e-9)
-    leaves_one_out = (n_words <= MAX_VOTERS + 1) & (most_edits > 0) & (size > 1)
+    first_deal = -((n_words <= MAX_VOTERS + 1) & (most_edits > 0)).cast("int")
     wanted = F.when(most_edits > (n_words <= MAX_VOTERS).cast("int"), blocks).otherwise(0)
-
-    def dealt_again(old: Column) -> Column:
-        return old.bitwiseXOR(F.xxhash64(old, deal).bitwiseAND(~_LENGTH))
-
-    ring = F.sort_array(F.when(deal == 0, F.col("ballots")).otherwise(F.transform("ballots", dealt_again)))
-    lowest = F.when(deal > 0, 0).when(leaves_one_out, -1 - size).otherwise(-1)
-    # A word starts a block by a draw of its own, so similar lines choose the same words.
-    draw = F.shiftright(F.get("ring", start), 4).bitwiseAND(0xFFFFFFFF) / (1 << 32)
+    deals = F.when(n_words > 0, F.sequence(first_deal, F.col("blocks_per_voter").cast("int")))
+
+    def voter(own: Column, place: Column) -> Column:
+        following = F.coalesce(F.get("ballots", place + 1), F.lit(0))
+        return F.when(own.bitwiseAND(_LENGTH) < LONG_WORD, own + following).otherwise(own)
+
+    dealt_again = F.transform("voters", lambda old: old.bitwiseXOR(F.xxhash64(old, deal).bitwiseAND(_HASH)))
+    alone, size = F.array_distinct("ballots"), F.col("size")
+    ring = F.when(deal == 0, F.col("voters")).when(deal > 0, dealt_again).otherwise(alone)
+    lowest = F.when(deal > 0, 0).when((deal < 0) & (size > 1), -1 - size).otherwise(-1)
+    starts = F.sequence(lowest, F.when(deal < 0, -1).otherwise(size - 1))
+    # A voter starts a block by a draw of its own, so similar lines choose the same ones.
+    draw = F.shiftright(F.get("ring", start), _LENGTH_BITS).bitwiseAND(0xFFFFFFFF) / (1 << 32)
     return (
-        lines.select("node", F.size("words"), F.array_distinct(F.transform("words", ballot)))
-        .toDF("node", "n_words", "ballots")
-        .withColumn("size", F.coalesce(F.size("ballots"), F.lit(0)))
-        .withColumn("blocks_per_word", wanted / F.greatest(size, F.lit(1)))
-        .withColumn("deal", F.explode(F.when(size > 0, F.expr("sequence(0, INT(blocks_per_word))"))))
-        .select("node", "size", "blocks_per_word", "deal", ring.alias("ring"), lowest.alias("lowest"))
-        .withColumn("start", F.explode(F.sequence("lowest", size - 1)))
-        .where((start < 0) | (deal + draw < F.col("blocks_per_word")))
+        lines.select("node", F.transform("words", ballot).alias("ballots"))
+        .withColumn("voters", F.array_distinct(F.transform("ballots", voter)))
+        .withColumn("blocks_per_voter", wanted / F.greatest(F.size("voters"), F.lit(1)))
+        .withColumn("deal", F.explode(deals))
+        .select("node", "blocks_per_voter", "deal", F.sort_array(ring).alias("ring"))
+        .withColumn("size", F.coalesce(F.size("ring"), F.lit(0)))
+        .withColumn("start", F.explode(starts))
+        .where((start < 0) | (deal + draw < F.col("blocks_per_voter")))
         .select("node", "ring", "size", "start")
     )
 
 
 def pigeonhole_blocks(lines: DataFrame, similarity: float, blocks: int, block_letters: int) -> DataFrame:
-    """``(node, block)``: about ``blocks`` SimHash blocks of 60 bits for each ``(node, words)`` line.
+    """``(node, block)``: about ``blocks`` SimHash blocks of BLOCK_BITS for each ``(node, words)`` line.
 
     A block hears words until they have ``block_letters`` bytes, but from MIN_VOTERS to MAX_VOTERS of
     them. Common words are short, so it takes more of those to make a block as rare as any other.
@@ -98,7 +108,8 @@ def pigeonhole_blocks(lines: DataFrame, similarity: float, blocks: int, block_le
         )
 
     def majority(bit: int) -> Column:
-        votes = [F.shiftright(f"ballot_{seat}", 4 + bit).bitwiseAND(_NIBBLES) for seat in range(MAX_VOTERS)]
+        shifted = [F.shiftright(f"ballot_{seat}", _LENGTH_BITS + bit) for seat in range(MAX_VOTERS)]
+        votes = [each.bitwiseAND(_NIBBLES) for each in shifted]
         return F.shiftright(reduce(add, votes, F.col("carry")).bitwiseAND(8 * _NIBBLES), 3 - bit)
 
     counted = voting.withColumn("carry", (7 - F.shiftright(n_voters, 1)) * _NIBBLES)

@@ -2,6 +2,7 @@ import random
 import re
 from collections import defaultdict
 from itertools import combinations
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,24 +43,29 @@ def test_every_bit_of_a_simhash_is_the_majority_of_all_words(spark):
 
 
 def test_every_block_is_the_majority_of_a_few_words(spark):
-    lines = [sorted(set(words(prose(n, n)))) for n in (1, 3, 4, 8, 30, 700)] + [list("abcdefghijklmnopqrstuvwxyz")]
+    lines = [sorted(set(words(prose(n, n)))) for n in (1, 3, 4, 7, 30, 700)] + [list(ascii_lowercase)]
     ballots = hashed_words(spark, lines, ballot(F.col("word")))
-    rows, found = local_frame(spark, enumerate([*lines, []]), "node int, words array<string>"), defaultdict(set)
+    rows = local_frame(spark, enumerate([*lines, []]), "node int, words array<string>")
+    found = defaultdict(set)
     for node, block in rows_of(pigeonhole_blocks(rows, 0.8, 20, 20)):
         found[node].add(block)
 
     def block(voters):
-        return majority([voter >> 4 for voter in voters], 60)
+        return majority([voter >> 5 for voter in voters], 56)
+
+    def heard(turn):
+        return next((turn[:n] for n in range(3, 8) if sum(voter & 31 for voter in turn[:n]) >= 20), turn)
 
     assert len(found) == len(lines)
     for node, line in enumerate(lines):
-        ring = sorted(ballots[word][0] for word in line)
+        alone = [ballots[word][0] for word in line]
+        ring = sorted(own + following * (own & 31 < 5) for own, following in zip(alone, [*alone[1:], 0]))
         turns = [(ring[start:] + ring[:start])[:8] for start in range(len(ring))]
-        if len(line) <= 8:
-            assert found[node] == {block(ring), *[block(turn[:-1]) for turn in turns if len(line) >= 4]}
+        if len(line) <= 7:
+            all_but_one = [alone, *combinations(alone, len(line) - 1)] if len(line) >= 4 else []
+            assert found[node] == {block(turns[-1]), *map(block, all_but_one)}
         else:
-            seats = [min([k for k in range(3, 8) if sum(v & 15 for v in turn[:k]) >= 20] + [8]) for turn in turns]
-            assert found[node] <= {block(turns[-1]), *[block(turn[:k]) for turn, k in zip(turns, seats)]}
+            assert found[node] <= {block(turns[-1]), *[block(heard(turn)) for turn in turns]}
             assert 10 <= len(found[node]) <= 35
 
 
@@ -148,19 +154,23 @@ def test_nine_in_ten_pairs_at_the_very_threshold_are_found(spark):
 
 
 def test_lines_of_one_template_are_hardly_compared_and_a_crowd_once_each(spark, monkeypatch):
-    counts, verified = [], line_links.verified
+    counts = []
+
+    def counting(find_links):
+        def counted(*arguments):
+            counts.append(find_links(*arguments[:-1], F.lit(True)).count())
+            return find_links(*arguments)
 
-    def counting(pairs, *rest):
-        counts.append(pairs.count())
-        return verified(pairs, *rest)
+        return counted
 
-    monkeypatch.setattr(line_links, "verified", counting)
+    for name in ("_pivot_links", "_tile_links"):
+        monkeypatch.setattr(line_links, name, counting(getattr(line_links, name)))
     templated = [f"{prose(0, 8)} {prose(n, 12)}" for n in range(1, 2001)]
     crowd = [edited(prose(9000, 60), {n % 60}, f"c{n}") for n in range(2000)]
     cleaned = drop_repeated_lines(documents(spark, enumerate(templated + crowd)))
     assert rows_of(cleaned.where("lines_removed = 0").select("doc_id")) == [(n,) for n in range(2001)]
-    # Either half has two million pairs.
-    assert sum(counts) < 10_000
+    # That is one in 200 of the pairs within the two halves.
+    assert len(counts) == 2 and sum(counts) < 20_000
 
 
 def test_a_hot_block_is_scattered_and_gives_the_same_bucket(spark):
