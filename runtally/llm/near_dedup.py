@@ -19,7 +19,8 @@ from runtally.llm import batches, buckets
 from runtally.llm.components import connected_components
 from runtally.llm.documents import without_ids
 from runtally.llm.probminhash import probability_jaccard, shingle_sets, signatures, similarity_bounds
-from runtally.llm.scratch import shuffle_partitions, store
+from runtally.llm.scratch import shuffle_partitions, store, stored_step
+from runtally.operators.joins import lookup_join
 
 # One side of a tile holds about this many documents, or this many bytes of text if that is fewer.
 DOCS_PER_SLICE = 1024
@@ -65,9 +66,9 @@ def _accepted(pairs: DataFrame, texts: DataFrame, width: int, threshold: float)
                 similarity = np.fromiter(exact, float)
                 yield part.select(["pivot", "node"]).filter(similarity >= threshold - _ROUNDING)
 
-    # The join with the pivots comes first: the second shuffle then spreads a hot pivot's pairs.
-    both = pairs.join(texts.toDF("pivot", "first"), "pivot").repartition(shuffle_partitions(pairs), "node")
-    return both.join(texts.toDF("node", "second"), "node").mapInArrow(verify, "pivot long, node long")
+    halves = lookup_join(store(pairs), texts.toDF("pivot", "first"), ["pivot"], ["node"])
+    both = halves.repartition(shuffle_partitions(pairs), "node").join(texts.toDF("node", "second"), "node")
+    return both.mapInArrow(verify, "pivot long, node long")
 
 
 def _spanning_links(tile: pa.Table, width: int, threshold: float) -> list[tuple[int, int]]:
@@ -103,6 +104,7 @@ def _tile_links(tiles: DataFrame, texts: DataFrame, width: int, threshold: float
     return spread.groupBy(*buckets.TILE).applyInArrow(compare, "a long, b long")
 
 
+@stored_step
 def near_duplicates(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, bands: int = 24, band_size: int = 6
 ) -> DataFrame:
