@@ -182,12 +182,15 @@ def link_embeddings(
     leaf_size: int = 256,
     spill: float = 0.1,
     seed: int = 0,
+    max_spills: float = 6,
 ) -> DataFrame:
     """``(vec_id, n_links, component_id)`` for each of ``vectors`` (``vec_id``, ``embedding``).
 
     Pairs with a cosine of ``threshold`` or more, in double precision, are linked, and none below
     it. The forests are sized so that a pair right at the threshold is found with chance ``recall``;
     closer pairs are all but certain. ``spill`` is the overlap of a split, in standard deviations.
+    A vector at the table's very centre lies in every overlap, so none takes more than ``max_spills``
+    of them in a tree. ``recall`` is promised for the others, and with ``math.inf`` for all vectors.
     ``n_links`` counts direct links, and ``component_id`` is the smallest id that links lead to.
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing.
@@ -198,7 +201,8 @@ def link_embeddings(
     ids = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding").dropna(subset="vec_id")
     hashes = [F.xxhash64(F.lit(half), "embedding").alias(f"half_{half}") for half in range(2)]
     content = F.when(_is_usable(F.col("embedding")), F.struct(*hashes))
-    rows = store(ids.groupBy("vec_id").agg(F.max("embedding").alias("embedding")).withColumn("content", content))
+    unique = ids.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    rows = store(unique.withColumn("content", content))
     distinct, n = store_counting(
         rows.dropna(subset="content")
         .groupBy("content")
@@ -212,7 +216,7 @@ def link_embeddings(
 
     # A link must be found in both forests, so each may miss only half as many.
     def forest(size: int) -> Forest:
-        return Forest.plan(centre, size, threshold, (1 + recall) / 2, leaf_size, spill, seed)
+        return Forest.plan(centre, size, threshold, (1 + recall) / 2, leaf_size, spill, seed, max_spills)
 
     candidates, n_candidates = store_counting(_candidates(distinct.drop("content"), forest(n), threshold))
     found = _links(candidates, forest(n_candidates), threshold, n_candidates / max(n, 1))

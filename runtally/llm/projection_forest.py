@@ -7,9 +7,6 @@ import numpy as np
 
 from runtally.llm.batches import mix
 
-# A vector follows both branches at most this often per tree, which bounds its number of leaves.
-MAX_SPILLS = 6
-
 # Nodes draw their direction from a pool, so that a tree's size grows with its depth, not its leaves.
 _POOL = 16
 
@@ -33,7 +30,8 @@ def _chance_to_part(distance: float, spill: float) -> float:
 class Forest:
     """Every node splits by a random hyperplane through ``centre``; within ``margin`` of it, both ways.
 
-    A vector is expected to reach ``places`` leaves in all.
+    A vector is expected to reach ``places`` leaves in all. It goes both ways at most ``max_spills``
+    times in a tree.
     """
 
     centre: np.ndarray
@@ -42,6 +40,7 @@ class Forest:
     depth: int
     seed: int
     places: float
+    max_spills: float = math.inf
 
     @classmethod
     def plan(
@@ -53,6 +52,7 @@ class Forest:
         leaf_size: int,
         spill: float,
         seed: int,
+        max_spills: float = math.inf,
     ) -> "Forest":
         """The cheapest forest in which ``n`` unit vectors' links share a leaf with chance ``recall``.
 
@@ -71,7 +71,8 @@ class Forest:
             return trees(depth) * growth**depth * (n * (growth / 2) ** depth + leaf_size)
 
         depth = min(range(n.bit_length() + 1), key=cost)
-        return cls(centre, spill * spread, trees(depth), depth, seed, trees(depth) * growth**depth)
+        places = trees(depth) * growth**depth
+        return cls(centre, spill * spread, trees(depth), depth, seed, places, max_spills)
 
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every ``(row, leaf)`` that unit vectors reach, by row. Leaves are 64-bit hashes of paths."""
@@ -84,7 +85,7 @@ class Forest:
             for _ in range(self.depth):
                 projections = offsets @ random.standard_normal((len(self.centre), _POOL))
                 side = projections[rows, (nodes % _POOL).astype(np.int64)]
-                both = (np.abs(side) <= self.margin) & (spills < MAX_SPILLS)
+                both = (np.abs(side) <= self.margin) & (spills < self.max_spills)
                 left, right = both | (side < 0), both | (side >= 0)
                 rows, spills = (np.concatenate([each[left], each[right]]) for each in (rows, spills + both))
                 nodes = mix(np.concatenate([nodes[left] + 1, nodes[right] + 2]))

@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -6,7 +7,7 @@ import pytest
 from runtally.frames import local_frame
 from runtally.llm import embedding_dedup, vector_codes
 from runtally.llm.embedding_dedup import link_embeddings
-from runtally.llm.projection_forest import MAX_SPILLS, Forest
+from runtally.llm.projection_forest import Forest
 from tests.llm.support import components, with_clashing_columns
 from tests.support import rows_of
 
@@ -26,7 +27,15 @@ def test_pairs_at_the_threshold_share_a_leaf_as_often_as_planned():
     ours, theirs = (set(zip(*forest.leaves(side))) for side in (first, second))
     assert forest.depth > 15
     assert len({row for row, _ in ours & theirs}) >= 980
-    assert len(forest.leaves(np.zeros((1, 64)))[0]) == forest.trees * 2**MAX_SPILLS
+    assert len(replace(forest, max_spills=6).leaves(np.zeros((1, 64)))[0]) == forest.trees * 2**6
+    assert len(replace(forest, depth=9).leaves(np.zeros((1, 64)))[0]) == forest.trees * 2**9
+
+
+@pytest.mark.parametrize("threshold, n_links", [(0.5, 1), (math.nextafter(0.5, 1), 0)])
+def test_a_pair_exactly_at_the_threshold_links(spark, threshold, n_links):
+    vectors = local_frame(spark, [(1, [1.0, 0.0, 0.0, 0.0]), (2, [1.0, 1.0, 1.0, 1.0])], SCHEMA)
+    linked = link_embeddings(vectors, threshold, max_spills=math.inf)
+    assert rows_of(linked) == [(1, n_links, 1), (2, n_links, 2 - n_links)]
 
 
 @pytest.mark.parametrize("width", [1, 3, 64, 769])
