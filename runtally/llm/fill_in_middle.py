@@ -138,7 +138,8 @@ def fill_in_middle(
             F.make_valid_utf8(text_or_empty()).alias("text"),
             F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256).alias("digest"),
         )
-        .withColumns({"form": F.when(is_cut, order).otherwise("plain"), "cuts": _cuts(text, *draws[:2], unit)})
+        .withColumn("form", F.when(is_cut, order).otherwise("plain"))
+        .withColumn("cuts", _cuts(text, *draws[:2], unit))
         .select("others", "text", "form", "cuts.n_units", *lengths)
         .select("others.*", _rearranged(sentinels).alias("text"), "form", *_CUT_FIELDS)
     )

@@ -52,7 +52,7 @@ class Codebooks:
     entries: np.ndarray
 
     def sha256(self) -> str:
-        """A digest that tells which codebooks a table of codes belongs to: of all components, comma-joined."""
+        """The digest of all components, comma-joined. It tells which codebooks some codes belong to."""
         return hashlib.sha256(",".join(map(str, self.entries.ravel().tolist())).encode()).hexdigest()
 
     def encode(self, vector: Column) -> Column:
