@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the source that holds
-the side tables. All but the last return the columns that they were given.
+the side tables. All but the last return the columns that they were given, whatever their names.
+Every stage reads texts of any length whole, and gives no rows for an empty table.
 """
 
 import argparse
@@ -17,13 +18,15 @@ from runtally.llm.near_dedup import drop_near_duplicates
 from runtally.llm.queries import TOXIC_FROM, packing_manifest, toxicity_model
 from runtally.session import build_session
 from runtally.sources.tables import read_table
-from runtally.workspace import output_folder
+from runtally.workspace import output_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the source's ``labels`` finds toxic.
 
-    Null and empty texts stay, and so does everything if no document is labelled toxic.
+    Each row is judged by its whole text alone, however long, so repeated rows stay or go together
+    and a null id makes no difference. A null text is judged as the empty one, which holds no insult.
+    Everything stays if no document is labelled toxic. Extra columns pass through, whatever their names.
     """
     return docs.where(toxicity_model(spark, sf_dir, docs).score(F.col("text")) < TOXIC_FROM)
 
@@ -31,7 +34,9 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the lines that occur earlier, exactly or nearly, and bring ``n_chars`` up to date.
 
-    A document that is left blank by this goes; one that was null or blank before stays.
+    A document that is left blank by this goes; one that was null or blank before stays. So of
+    repeated rows that have words, one stays. Null ids come after all others. Lines may have any
+    length, and extra columns pass through, whatever their names.
     """
     counter = f"removed_{uuid.uuid4().hex}"
     cleaned = drop_repeated_lines(docs, count_as=counter)
@@ -44,17 +49,31 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies. Null and empty texts are one such group."""
+    """Keep the smallest id of each group of near copies. Null and empty texts are one such group.
+
+    Rows that share an id, repeated ones too, stay or go together, and rows with a null id stay.
+    Texts of any length are compared whole, and extra columns pass through, whatever their names.
+    """
     return drop_near_duplicates(docs)
 
 
-def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that overlap the source's ``benchmark``. Null and empty texts stay."""
-    return without_ids(docs, find_overlaps(docs, read_table(spark, sf_dir, "benchmark")))
+def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str, min_words: int = 1) -> DataFrame:
+    """Drop the documents that overlap an item of the source's ``benchmark`` in ``min_words`` or more.
+
+    Raise that for a benchmark with items, such as "yes", that any text may hold. Null and empty texts
+    stay. Rows that share an id, repeated ones and null ids too, go together. Texts of any length are
+    searched whole, and extra columns pass through, whatever their names.
+    """
+    overlaps = find_overlaps(docs, read_table(spark, sf_dir, "benchmark"), every_item=False)
+    return without_ids(docs, overlaps.where(F.col("window_words") >= min_words))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack the documents; one row per piece. A null text is an empty document."""
+    """Tokenize and pack the documents; one row per piece. A null text is an empty document.
+
+    A long text becomes many pieces. Every row is packed, also a repeated one or one with a null id.
+    Other columns are never read.
+    """
     return packing_manifest(docs)
 
 
@@ -76,8 +95,9 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     folder = output_folder(spark, output, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
+        with scratch_scope(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
 
