@@ -53,5 +53,30 @@ def test_each_stage_removes_what_was_planted_for_it(spark, source, tmp_path):
     assert sorted(row.doc_id for row in manifest.where("piece = 0").collect()) == sorted(remaining)
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("toxicity", [None, None, 100, 101, 102, 103, 103, 104, 105, 105]),
+        ("line_dedup", [None, 100, 101, 102, 103, 105, 106]),
+        ("near_dedup", [None, None, 100, 102, 103, 103, 105, 105, 106, 106]),
+        ("decontamination", [100, 101, 102, 103, 103, 104, 106, 106]),
+        ("packing", [None, None, 100, 101, 102, 103, 103, 104, 105, 105, 106, 106]),
+    ],
+)
+def test_each_stage_alone_on_odd_rows(spark, source, name, kept):
+    # "zorblat" is an insult made up for the test.
+    rows = [(n, prose(n, 30) + " zorblat" * (n % 4 == 0)) for n in range(80)]
+    rows += [(None, prose(99, 20)), (None, ITEM), (100, None), (101, ""), (102, "é " * 100_000)]
+    rows += [(103, prose(103, 20)), (105, ITEM), (106, f"{prose(106, 20)} zorblat")] * 2
+    folder = source([*rows, (104, prose(103, 20))])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    if name == "packing":
+        result = result.where("piece = 0")
+    else:
+        assert result.dtypes == docs.dtypes and set(rows_of(result)) <= set(rows_of(docs))
+    assert rows_of(result.where("doc_id IS NULL OR doc_id >= 100").select("doc_id")) == list(zip(kept))
+
+
 def test_an_empty_table_passes_through(spark, source):
     assert corpus_pipeline.run(spark, source([])).isEmpty()
