@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from runtally.jobs import JOBS
 from runtally.plans.audit.job import audit_tables
 from runtally.plans.audit.partitions import audit_partitions
+from runtally.plans.audit.profiles import audit_columns
 from runtally.plans.audit.publishing import publish_deliveries
 from runtally.plans.audit.queue import work_request_queue
+from runtally.plans.audit.replicas import reconcile_tables
 from runtally.plans.audit.retention import thin_history
 from runtally.plans.runs.results import results_from_log_files
 from runtally.session import build_session
@@ -149,6 +151,28 @@ def _add_audit_commands(commands) -> None:
     _add_pace(live)
 
 
+def _add_content_commands(commands) -> None:
+    columns = _add_command(
+        commands,
+        "audit_columns",
+        audit_columns,
+        lambda spark, args: audit_columns(spark, args.tables, args.control_table, args.at),
+    )
+    columns.add_argument("-t", "--tables", nargs="+", required=True, help="the tables to profile")
+    columns.add_argument("--control-table", required=True, help="catalog table for the profiles")
+    columns.add_argument("--at", type=datetime.fromisoformat, help="the stamp in UTC; default: now")
+    reconcile = _add_command(
+        commands,
+        "reconcile",
+        reconcile_tables,
+        lambda spark, args: reconcile_tables(spark, args.source, args.replica, args.by, args.differences),
+    )
+    reconcile.add_argument("source", help="the catalog table that was copied")
+    reconcile.add_argument("replica", help="its copy")
+    reconcile.add_argument("--by", nargs="*", default=[], help="the columns to report by")
+    reconcile.add_argument("--differences", required=True, help="catalog table for the differing rows")
+
+
 def _add_publish_command(commands) -> None:
     def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         rows = read_table(spark, args.source, "staged_rows")
@@ -184,6 +208,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--show", type=int, default=20, help="rows to print; default: %(default)s")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     _add_audit_commands(commands)
+    _add_content_commands(commands)
     _add_publish_command(commands)
     _add_log_files_command(commands)
     for job in JOBS.values():

@@ -24,7 +24,7 @@ _SPARK_ERRORS = (PySparkException, Py4JJavaError)
 _NOT_FOUND = ("TABLE_OR_VIEW_NOT_FOUND", "SCHEMA_NOT_FOUND")
 
 # With these on, a damaged table would pass for a smaller one.
-_STRICT_READS = {
+STRICT_READS = {
     "spark.sql.files.ignoreCorruptFiles": "false",
     "spark.sql.files.ignoreMissingFiles": "false",
 }
@@ -45,7 +45,7 @@ def table_count(spark: SparkSession, name: str) -> DataFrame:
     )
 
 
-def _try_each(spark: SparkSession, call: Callable[[str], object], names: Sequence[str]) -> dict:
+def try_each(spark: SparkSession, call: Callable[[str], object], names: Sequence[str]) -> dict:
     """Each name's result or Spark error."""
 
     def attempt(name: str):
@@ -58,7 +58,7 @@ def _try_each(spark: SparkSession, call: Callable[[str], object], names: Sequenc
 
 
 def _count_group(spark: SparkSession, names: Sequence[str]) -> dict[str, int | Exception]:
-    outcomes = _try_each(spark, lambda name: table_count(spark, name), names)
+    outcomes = try_each(spark, lambda name: table_count(spark, name), names)
     plans = {name: plan for name, plan in outcomes.items() if isinstance(plan, DataFrame)}
     if not plans:
         return outcomes
@@ -66,7 +66,7 @@ def _count_group(spark: SparkSession, names: Sequence[str]) -> dict[str, int | E
         return outcomes | dict(union_all(list(plans.values())).collect())
     except _SPARK_ERRORS:
         # One damaged file fails the shared plan; separate plans show whose it was.
-        return outcomes | _try_each(spark, lambda name: plans[name].collect()[0][1], list(plans))
+        return outcomes | try_each(spark, lambda name: plans[name].collect()[0][1], list(plans))
 
 
 def _count(spark: SparkSession, names: Sequence[str]) -> dict[str, int | Exception]:
@@ -75,7 +75,7 @@ def _count(spark: SparkSession, names: Sequence[str]) -> dict[str, int | Excepti
     distinct = list(dict.fromkeys(names))
     starts = range(0, len(distinct), TABLES_PER_PLAN)
     groups = [distinct[start : start + TABLES_PER_PLAN] for start in starts]
-    with session_settings(spark, _STRICT_READS):
+    with session_settings(spark, STRICT_READS):
         counted = concurrently(spark, partial(_count_group, spark), groups, PLANS_AT_ONCE)
     return {name: outcome for group in counted for name, outcome in group.items()}
 

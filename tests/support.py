@@ -8,7 +8,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from runtally.frames import local_frame
+from runtally.frames import local_frame, quoted
 from runtally.sources.schemas import SCHEMAS
 from runtally.statements import statement_of
 
@@ -52,7 +52,8 @@ def create_table(spark, name, columns, rows=(), partition=None, location=None, o
     ]
     spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {' '.join(clauses)}")
     if rows:
-        local_frame(spark, rows, columns).select(spark.table(name).columns).write.insertInto(name)
+        stored_order = map(quoted, spark.table(name).columns)
+        local_frame(spark, rows, columns).select(*stored_order).write.insertInto(name)
     return name
 
 
