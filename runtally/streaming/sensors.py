@@ -12,7 +12,7 @@ from runtally.operators.joins import lookup_join
 from runtally.operators.readiness import wait_states
 from runtally.sinks.batches import AppendTable, CarriedRows
 from runtally.sinks.segments import SegmentedTable, newest_per
-from runtally.sources.tables import read_tables
+from runtally.streaming.backlog import Backlog, source_file
 from runtally.streaming.runner import Pace, StreamJob
 
 _STATES = "wait_id bigint, state string, decided_no bigint, decided_at timestamp_ntz"
@@ -52,23 +52,13 @@ def _events(waits: DataFrame, pokes: DataFrame) -> DataFrame:
         "task_id",
         add_seconds("started_at", "timeout_s").alias("deadline"),
         F.lit(0).cast("bigint").alias("n_pokes"),
+        source_file(),
     )
     answers = poke_is_decisive().alias("answers")
-    pokes = pokes.select(micros("poked_at").alias("time"), "wait_id", "poke_no", answers)
+    pokes = pokes.select(micros("poked_at").alias("time"), "wait_id", "poke_no", answers, source_file())
     return waits.unionByName(pokes, allowMissingColumns=True)
 
 
-def _earliest_unread(stored: DataFrame, read: DataFrame, since: int | None, until: int) -> int:
-    """The time of the first ``stored`` event in that span that has not been ``read``, else ``until``."""
-    stored = stored.where(F.col("time") < until).where("poke_no IS NOT NULL OR deadline IS NOT NULL")
-    if since is not None:
-        # A wait whose deadline lay before its start may have been reported and forgotten already.
-        stored = stored.where(F.least("time", micros("deadline")) >= since)
-    keys = ["time", "wait_id", "poke_no"]
-    unread = stored.select(keys).subtract(read.select(keys))
-    return unread.agg(F.coalesce(F.min("time"), F.lit(until))).first()[0]
-
-
 def _unanswered(waits: DataFrame, pokes: DataFrame) -> DataFrame:
     """The waits that none of the pokes answers in time, with those pokes added to ``n_pokes``."""
     periods = waits.select("wait_id", F.col("time").alias("since"), micros("deadline").alias("until"))
@@ -102,18 +92,22 @@ def stream_wait_timeouts(
 
     With ``files_per_batch``, one table may be read far ahead of the other. A batch then settles
     nothing from the first row on that still waits in a file, so a backlog raises no false alert.
+    Each waiting file's times are looked at once for that.
     """
     job = StreamJob(spark, source, output, "stream_wait_timeouts", pace)
     timeouts = AppendTable(spark, f"{job.folder}/timeouts", _TIMEOUTS)
     carried = CarriedRows(spark, f"{job.folder}/open_waits", _EVENTS)
+    times = {"waits": micros("started_at"), "pokes": micros("poked_at")}
+    backlog = Backlog(spark, source, times, f"{job.folder}/files_read")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        events = carried.before(batch_id).unionByName(job.stage(batch, "events"), allowMissingColumns=True)
+        arrived = job.stage(batch, "events")
+        events = carried.before(batch_id).unionByName(arrived.drop("file"), allowMissingColumns=True)
         clock, previous = events.agg(F.max("time"), F.max("horizon")).first()
         until = None if clock is None else clock - lateness // timedelta(microseconds=1)
+        backlog.mark_read(arrived, batch_id)
         if pace.files_per_batch and until is not None:
-            stored = _events(*read_tables(spark, source, "waits", "pokes"))
-            until = _earliest_unread(stored, events, previous, until)
+            until = backlog.earliest_unread(previous, until)
         horizon = F.lit(until).cast("bigint")
         pokes, settled = events.where("poke_no IS NOT NULL"), F.col("time") < horizon
         waits = _unanswered(events.where("deadline IS NOT NULL"), pokes.where(settled))

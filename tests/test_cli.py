@@ -57,6 +57,14 @@ def test_a_stream_takes_its_pace_and_a_catalog_source(spark, database, tmp_path)
     assert rows_of(states) == [(1, "ready", 2, NOON)]
 
 
+def test_paced_timeouts_come_from_a_catalog_source_too(spark, database, tmp_path):
+    create_table(spark, f"{database}.waits", SCHEMAS["waits"], [(1, 7, NOON, NOON, 60)])
+    create_table(spark, f"{database}.pokes", SCHEMAS["pokes"], [(2, 1, NOON.replace(hour=13), 1, None)] * 2)
+    options = ["--source", f"catalog:{database}", "--output", str(tmp_path), "--files-per-batch", "1"]
+    main(["stream_wait_timeouts", *options])
+    assert rows_of(spark.read.parquet(str(tmp_path / "timeouts")).select("wait_id", "n_pokes")) == [(1, 0)]
+
+
 def test_log_files_take_their_keyword_encoding_and_skip_codes(spark, tmp_path):
     runs = [{"run_id": 1, "exit_code": 0}, {"run_id": 2, "exit_code": 7}]
     source, logs = write_tables(tmp_path / "source", task_runs=runs), tmp_path / "logs"

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from runtally.sources.catalog import describe_table
 from runtally.sources.schemas import SCHEMAS
+from runtally.streaming import backlog
 from runtally.streaming.counts import stream_count_drops, stream_feed_counts
 from runtally.streaming.lines import stream_log_lines
 from runtally.streaming.matches import (
@@ -215,6 +216,31 @@ def test_unevenly_cut_backlogs_give_the_alerts_of_one_batch(spark, tmp_path):
     assert_matches_statement(result, stream_wait_timeouts, str(tmp_path))
 
 
+def test_a_backlog_is_surveyed_once_and_files_that_were_read_never(spark, tmp_path, monkeypatch):
+    surveyed, earliest_times, source = [], backlog._earliest_times, tmp_path / "two words é"
+
+    def counting(rows, time, files):
+        found = earliest_times(rows, time, files)
+        surveyed.extend(found)
+        return found
+
+    def pokes(*numbers):
+        return [[{"wait_id": 1, "poke_no": n, "poked_at": NOON + timedelta(minutes=n)}] for n in numbers]
+
+    monkeypatch.setattr(backlog, "_earliest_times", counting)
+    deliver_in_order(source, "waits", [{"wait_id": 1, "task_id": 7, "started_at": NOON, "timeout_s": 300}])
+    deliver_in_order(source, "pokes", *pokes(1, 2, 3))
+    assert stream_wait_timeouts(spark, str(source), str(tmp_path / "output")).isEmpty()
+    # What was read is corrupted on purpose, so that opening it again would fail.
+    for file in source.glob("*/*.parquet"):
+        file.write_text("not parquet")
+        os.utime(file, (1e9, 1e9))
+    deliver_in_order(source, "pokes", *pokes(4, 5, 6))
+    alerts = stream_wait_timeouts(spark, str(source), str(tmp_path / "output"), pace=Pace(files_per_batch=1))
+    assert rows_of(alerts) == [(1, 7, NOON + timedelta(minutes=5), 5)]
+    assert len(surveyed) == len(set(surveyed)) == 2
+
+
 def test_a_timeout_needs_the_clock_to_pass_the_deadline(spark, tmp_path):
     source, deadline = write_tables(tmp_path / "source"), NOON + timedelta(seconds=60)
 
