@@ -4,6 +4,8 @@ A *symptom* is a log template that failed runs print far more often than success
 exit code. Runs are clustered by their symptoms, with those that most failures share counting least.
 """
 
+import heapq
+
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
@@ -44,18 +46,34 @@ def _symptoms(printed: DataFrame) -> DataFrame:
 
 
 def merge_clusters(centres: np.ndarray, sizes: list[int], min_cosine: float) -> list[int]:
-    """The family of each cluster, numbered from 1 by size, after joining those that point alike."""
-    groups = [[index] for index, size in enumerate(sizes) if size]
-    weighted = centres * np.array(sizes)[:, None]
-    while len(groups) > 1:
-        sums = np.array([weighted[group].sum(axis=0) for group in groups])
-        directions = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
-        cosines = np.triu(directions @ directions.T, 1)
-        first, second = np.unravel_index(cosines.argmax(), cosines.shape)
-        if cosines[first, second] < min_cosine:
-            break
-        groups[first] += groups.pop(second)
-    groups.sort(key=lambda group: -sum(sizes[index] for index in group))
+    """The family of each cluster, numbered from 1 by size, after joining those that point alike.
+
+    The most alike join first. Dot products are computed once, as those of a sum are sums of them.
+    """
+    members = {index: [index] for index, size in enumerate(sizes) if size}
+    products = centres @ centres.T * np.outer(sizes, sizes)
+    is_alive, offers = np.array(sizes) > 0, []
+
+    def offer(cluster: int, others: np.ndarray) -> None:
+        norms = np.maximum(np.sqrt(products.diagonal()), 1e-12)
+        cosines = products[cluster] / norms / norms[cluster]
+        for other in np.flatnonzero(others & (cosines >= min_cosine)).tolist():
+            if other != cluster:
+                size = len(members[cluster]) + len(members[other])
+                heapq.heappush(offers, (-cosines.item(other), *sorted((cluster, other)), size))
+
+    for cluster in members:
+        offer(cluster, is_alive & (np.arange(len(sizes)) > cluster))
+    while offers and len(members) > 1:
+        _, first, second, size = heapq.heappop(offers)
+        # An offer lapses once either of its clusters has joined another.
+        if first in members and second in members and len(members[first]) + len(members[second]) == size:
+            members[first] += members.pop(second)
+            is_alive[second] = False
+            products[first] += products[second]
+            products[:, first] += products[:, second]
+            offer(first, is_alive)
+    groups = sorted(members.values(), key=lambda group: -sum(sizes[index] for index in group))
     family = {index: number for number, group in enumerate(groups, 1) for index in group}
     return [family.get(index, 0) for index in range(len(sizes))]
 

@@ -3,14 +3,17 @@
 import math
 import random
 import statistics
+import time
 from datetime import date, datetime, timedelta
+from itertools import combinations
 
+import numpy as np
 import pytest
 
 from runtally.frames import local_frame
 from runtally.jobs import LEARNING_JOBS
 from runtally.learning.anomalies import unusual_run_logs
-from runtally.learning.causes import cluster_failed_runs
+from runtally.learning.causes import cluster_failed_runs, merge_clusters
 from runtally.learning.forecast import forecast_table_counts
 from runtally.learning.outcomes import infer_run_failure, run_terms, score_runs
 from runtally.learning.similarity import most_similar_earlier
@@ -206,6 +209,31 @@ def test_fifty_causes_give_fifty_families(spark, tmp_path):
     assert len(set(families)) == 50 and families == families[:50] * 3
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_clusters_merge_as_if_all_cosines_were_computed_anew_each_time(seed):
+    rng = np.random.default_rng(seed)
+    centres, sizes = rng.random((30, 20)) ** 12, rng.integers(0, 9, 30)
+    groups = [[index] for index in np.flatnonzero(sizes)]
+
+    def cosine(pair):
+        first, second = (sizes[group] @ centres[group] for group in pair)
+        return first @ second / np.linalg.norm(first) / np.linalg.norm(second)
+
+    while cosine(pair := max(combinations(groups, 2), key=cosine)) >= 0.4:
+        groups = [*[group for group in groups if group not in pair], sorted(pair[0] + pair[1])]
+    families = np.array(merge_clusters(centres, sizes.tolist(), 0.4))
+    found = [np.flatnonzero(families == family).tolist() for family in range(1, families.max() + 1)]
+    assert sorted(found) == sorted(groups) and 2 < len(groups) < 20
+
+
+def test_a_thousand_clusters_merge_in_seconds():
+    rng = np.random.default_rng(0)
+    causes = rng.random((128, 4000)) < 0.002
+    centres, start = np.tile(causes, (8, 1)) + 0.001 * rng.random((1024, 4000)), time.thread_time()
+    assert merge_clusters(centres, [1] * 1024, 0.4) == list(range(1, 129)) * 8
+    assert time.thread_time() - start < 5
+
+
 def test_wait_times_beat_the_median_on_sample_data(spark, data_dir):
     source = str(data_dir / "sf0.01")
     past = """
