@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runtally.functions.decoding import bad_bytes_by_line, byte_text, is_utf8
-from runtally.operators.joins import measured
+from runtally.operators.joins import fits_broadcast, measured
 from runtally.operators.lines import check_chunks, log_lines, recut_at_line_ends
 from runtally.operators.runs import latin1_runs, with_task
 from runtally.sinks.folders import replace_table
@@ -12,21 +12,24 @@ from runtally.sources.tables import read_table, read_tables
 from runtally.workspace import output_folder
 
 
-def _with_encoding(spark: SparkSession, source: str, rows: DataFrame) -> DataFrame:
-    """Add ``encoding`` to one row per run. It is null, meaning UTF-8, for unknown runs too."""
-    latin1 = latin1_runs(*read_tables(spark, source, "task_runs", "tasks"))
-    return rows.join(measured(latin1), "run_id", "left")
+def _encodings(spark: SparkSession, source: str) -> DataFrame:
+    """``(run_id, encoding)``. A run that is left out, also an unknown one, is in UTF-8."""
+    return measured(latin1_runs(*read_tables(spark, source, "task_runs", "tasks")))
 
 
 def captured_lines(spark: SparkSession, source: str) -> DataFrame:
     """Each run's captured bytes as numbered lines, decoded in its task's encoding and trimmed.
 
-    ASCII reads the same in either encoding, so only the other outputs are joined to their task.
+    It is one scan if the runs' encodings fit a broadcast. Otherwise a second scan spares most
+    outputs the shuffle, as ASCII reads the same in either encoding.
     """
-    outputs = read_table(spark, source, "run_outputs")
+    outputs, encodings = read_table(spark, source, "run_outputs"), _encodings(spark, source)
+    if fits_broadcast(encodings):
+        encoded = outputs.join(F.broadcast(encodings), "run_id", "left")
+        return log_lines(encoded, ["run_id"], encoding=F.col("encoding"))
     is_ascii = F.octet_length(byte_text("content")) == F.octet_length("content")
     plain = outputs.where(is_ascii).withColumn("content", F.col("content").cast("string"))
-    others = _with_encoding(spark, source, outputs.where(~is_ascii))
+    others = outputs.where(~is_ascii).join(encodings, "run_id", "left")
     return log_lines(plain, ["run_id"]).union(log_lines(others, ["run_id"], encoding=F.col("encoding")))
 
 
@@ -41,9 +44,9 @@ def log_lines_from_chunks(spark: SparkSession, source: str, output: str | None =
     folder = output_folder(spark, output, "log_lines_from_chunks")
     replace_table(checked.where("reason IS NOT NULL"), f"{folder}/incomplete_runs")
 
-    complete = _with_encoding(spark, source, checked.where("reason IS NULL").select("run_id"))
+    complete = checked.where("reason IS NULL").select("run_id")
     return log_lines(
-        recut_at_line_ends(chunks, complete),
+        recut_at_line_ends(chunks, complete.join(_encodings(spark, source), "run_id", "left")),
         ["run_id"],
         encoding=F.col("encoding"),
         first_line=F.col("lines_before") + 1,

@@ -94,6 +94,11 @@ def test_silences_are_found_without_reading_text(spark, awkward_source, monkeypa
     assert re.search(r"Exchange \(\d+\)\n\W+HashAggregate", fetch) and len(shuffles(fetch)) == 1
 
 
+def test_output_is_scanned_once_where_the_encodings_fit_a_broadcast(spark, awkward_source, plan):
+    text = plan(captured_lines(spark, awkward_source))
+    assert len(re.findall(r"ReadSchema: .*content", text)) == 1 and not shuffles(text)
+
+
 def test_ascii_output_is_never_shuffled(spark, awkward_source, as_if_large, plan):
     text = plan(captured_lines(spark, awkward_source))
     assert sum("content#" in columns for columns in shuffled_columns(text)) == 1
