@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from runtally import workspace
+from runtally import filesystem, workspace
 from runtally.frames import local_frame
 from runtally.session import session_settings
 from runtally.sinks import keyed, segments
@@ -21,6 +21,7 @@ from runtally.sinks.catalog import (
 from runtally.sinks.keyed import KeyedTable, id_shard, newest_by
 from runtally.sinks.segments import SegmentedTable, newest_per
 from runtally.sources.catalog import describe_table
+from runtally.workspace import materialize, scratch_folder, scratch_scope
 from tests.support import create_table, data_files, rows_of
 
 COLUMNS = "value int, day string"
@@ -180,3 +181,15 @@ def test_a_cluster_must_name_its_shared_folder():
     assert folder.startswith("hdfs:///shared/runtally/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(_session_on("yarn", None))
+
+
+def test_a_scratch_scope_frees_only_what_was_stored_inside_it(spark, tmp_path):
+    before, reserved = materialize(spark.range(1)), scratch_folder(spark)
+    with pytest.raises(InterruptedError), scratch_scope(spark):
+        inside = materialize(spark.range(2))
+        result, files = materialize(inside, reserved), inside.inputFiles()
+        raise InterruptedError
+    assert files and not any(filesystem.exists(spark, file) for file in files)
+    assert (before.count(), result.count()) == (1, 2)
+    filesystem.remove_temporary_folder(spark, str(tmp_path))
+    assert tmp_path.exists()
