@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from runtally.llm import buckets
 from runtally.llm.components import connected_groups
 from runtally.llm.scratch import shuffle_partitions, store, store_bucketed
-from runtally.llm.simhash import HALVES, simhashes
+from runtally.llm.simhash import BLOCK_BITS, HALVES, simhashes
 from runtally.operators.joins import HOT_KEYS, lookup_join
 
 # One side of a tile holds about this many lines, or this many words if that is fewer.
@@ -24,7 +24,8 @@ HOT_FROM = 16
 _STRETCH_WORDS = 512
 # A word is spelled as one of the characters from U+80000 to U+FFFFF, directly in UTF-8.
 _FIXED_BITS, _FREE_BITS = 0xF2808080, 0x013F3F3F
-_SKETCH = ("n_words", *HALVES)
+# A hot block is scattered by a salt in the bits of its bigint that are left over.
+_SALTS = (1 << 64 - BLOCK_BITS) - 1
 
 
 def shared_buckets(blocks: DataFrame, sample: DataFrame) -> DataFrame:
@@ -38,12 +39,14 @@ def shared_buckets(blocks: DataFrame, sample: DataFrame) -> DataFrame:
     """
     counts = sample.groupBy(F.col("block").alias("hot")).count().where(F.col("count") >= HOT_FROM)
     hot = F.broadcast(counts.orderBy(F.desc("count"), "hot").limit(HOT_KEYS).select("hot"))
-    place = F.when(F.col("hot").isNull(), F.col("block")).otherwise(F.xxhash64("block", "node"))
-    placed = blocks.join(hot, F.col("block") == F.col("hot"), "left").withColumn("place", place)
-    share = F.shiftright("node", 18)
-    met = placed.withColumn("total", F.sum(share).over(Window.partitionBy("place")))
-    shared = met.where(F.col("hot").isNotNull() | (F.col("total") != share))
-    return shared.select(F.coalesce("hot", "total").alias("bucket"), "node").distinct()
+    salt = F.when(F.col("hot").isNotNull(), 1 + F.pmod(F.xxhash64("node"), F.lit(_SALTS))).otherwise(0)
+    place = F.shiftleft(salt, BLOCK_BITS).bitwiseOR(F.col("block")).alias("place")
+    placed = blocks.join(hot, F.col("block") == F.col("hot"), "left").select(place, "node")
+
+    block, share = F.col("place").bitwiseAND((1 << BLOCK_BITS) - 1), F.shiftright("node", 18)
+    bucket = F.when(block != F.col("place"), block).otherwise(F.sum(share).over(Window.partitionBy("place")))
+    # A line that has a block to itself is the whole sum.
+    return placed.select(bucket.alias("bucket"), "node").where(F.col("bucket") != share).distinct()
 
 
 def _described(lines: DataFrame) -> DataFrame:
