@@ -12,6 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,14 +36,14 @@ _SIEVE_BITS = 20
 def _grams(texts: pa.Array, sieve: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``(row, n-gram hash)`` pairs of a slice; of those whose first bits pass ``sieve``."""
     chars, offsets = batches.code_points(batches.lower_case(texts))
-    running, rows, hashes = np.ones(len(chars), np.uint64), [], []
+    running, row_at, rows, hashes = np.ones(len(chars), np.uint64), batches.rows_of(offsets), [], []
     for length in range(1, max(GRAM_LENGTHS) + 1):
         last_chars = chars[length - 1 :]
         running = (running[: len(last_chars)] ^ last_chars) * _MULTIPLIER
         if length in GRAM_LENGTHS:
             passes = np.ones(len(running), bool) if sieve is None else sieve[running >> (64 - _SIEVE_BITS)]
             starts = np.flatnonzero(passes)
-            row = np.searchsorted(offsets, starts, "right") - 1
+            row = row_at[starts]
             inside = starts + length <= offsets[row + 1]
             rows.append(row[inside])
             hashes.append(running[starts[inside]])
@@ -56,8 +57,8 @@ def _features(texts: pa.Array, grams: np.ndarray) -> Iterator[tuple[int, np.ndar
     sieve[grams >> (batches.HASH_BITS - _SIEVE_BITS)] = True
     for part in batches.text_slices(texts):
         rows, found = _grams(part, sieve)
-        known = np.isin(found, grams)
-        yield len(part), rows[known], np.searchsorted(grams, found[known])
+        index = pc.index_in(found, pa.array(grams)).fill_null(-1).to_numpy()
+        yield len(part), rows[index >= 0], index[index >= 0]
 
 
 @dataclass(frozen=True)
@@ -107,8 +108,8 @@ def _telling_grams(examples: DataFrame, n_toxic: int, n_clean: int) -> pa.Table:
 
 def _loss(examples: pa.RecordBatch, weights: np.ndarray, bias: float, toxic_weight: float) -> np.ndarray:
     """The logistic loss of ``(toxic, found)`` examples, then its slopes by each weight and by the bias."""
-    lengths, columns = examples["found"].value_lengths().to_numpy(), examples["found"].flatten().to_numpy()
-    rows, target = np.repeat(np.arange(len(examples)), lengths), np.asarray(examples["toxic"])
+    packed, offsets = batches.utf8_bytes(examples["found"].cast(pa.large_binary()))
+    rows, columns, target = batches.rows_of(offsets // 4), packed.view("<i4"), np.asarray(examples["toxic"])
     margins, emphasis = np.bincount(rows, weights[columns], len(examples)) + bias, toxic_weight**target
     errors = emphasis * (sigmoid(margins) - target)
     loss = emphasis @ np.logaddexp(0, np.where(target, -margins, margins))
@@ -137,13 +138,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000)
     grams, toxic, clean = (counts[name].to_numpy() for name in ("gram", "toxic", "clean"))
     ratios = np.log((toxic + SMOOTHING) / (clean * n_toxic / n_clean + SMOOTHING))
 
-    @F.arrow_udf("array<int>")
+    # As bytes, the indexes pass through the JVM far quicker than as a list.
+    @F.arrow_udf("binary")
     def present(texts: pa.Array) -> pa.Array:
-        lists = [
-            pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(n + 1)), found.astype(np.int32))
+        packed = [
+            indexes.astype("<i4").tobytes()
             for n, rows, found in _features(texts, grams)
+            for indexes in np.split(found, np.searchsorted(rows, np.arange(1, n)))
         ]
-        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *lists])
+        return pa.array(packed, pa.binary())
 
     described = examples.select("toxic", present("text").alias("found"))
     tasks = 1 + int((toxic + clean).sum()) // OCCURRENCES_PER_TASK
