@@ -122,11 +122,12 @@ def drop_repeated_lines(
     must be edited, and only similar lines are ever linked. The occurrence with the smallest
     ``doc_id`` and line number stays, exactly as it was.
 
-    The search always finds lines with the same words. At the defaults, it finds over nine in ten
+    The search always finds lines with the same words. At the defaults, it finds some nine in ten
     of the pairs that have as many edits as they may, and nearly all closer ones. More ``blocks``
-    find more, and a lower ``similarity`` needs more. Each two ``block_letters`` more make it about
-    four times rarer that unrelated lines are compared, and need about a third more blocks. With
-    ``exact``, the far dearer search of :mod:`runtally.llm.shingles` finds every pair instead.
+    find more, and a lower ``similarity`` needs more. Unrelated lines share a block about once in
+    10**8 pairs. For billions of lines, raise ``block_letters``: each two more make that about three
+    times rarer, and need a fifth more blocks. With ``exact``, the far dearer search of
+    :mod:`runtally.llm.shingles` finds every pair instead.
 
     Every row comes back once, with all its columns; one named ``count_as`` is replaced. A
     null text stays null, lines without a word always stay, and a text that loses all its lines

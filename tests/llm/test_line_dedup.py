@@ -1,6 +1,6 @@
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 from string import ascii_lowercase
 
@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from runtally.frames import local_frame
 from runtally.llm import line_links, shingles
 from runtally.llm.line_dedup import drop_repeated_lines
+from runtally.llm.queries import deduplicated_lines
 from runtally.llm.simhash import ballot, pigeonhole_blocks, simhashes
 from runtally.session import session_settings
 from tests.llm.support import CLASHING, components, documents, edited, prose, words
-from tests.support import rows_of
+from tests.support import query, rows_of
 
 
 def edit_distance(first, second):
@@ -153,6 +154,36 @@ def test_nine_in_ten_pairs_at_the_very_threshold_are_found(spark):
     assert len(recalls) == len(lengths) and all(0.9 <= recall <= 1 for _, recall in recalls)
 
 
+def similar_pairs(lines):
+    """All pairs at a similarity of 0.8. Closed to rings, two such lines share five items in a row."""
+    holders = defaultdict(set)
+    for line in lines:
+        ring = (*line, "") * 5
+        for start in range(len(line) + 1):
+            holders[ring[start : start + 5]].add(line)
+    groups = {frozenset(group) for group in holders.values() if len(group) > 1}
+    for first, second in {pair for group in groups for pair in combinations(sorted(group, key=len), 2)}:
+        allowed = len(second) // 5
+        if (Counter(second) - Counter(first)).total() <= allowed and edit_distance(first, second) <= allowed:
+            yield first, second
+
+
+def test_recall_of_the_fuzzy_removals_on_sample_data(spark, data_dir):
+    source = str(data_dir / "sf0.01")
+    texts = rows_of(query(source, "SELECT doc_id, text FROM documents"))
+    places = [(n, tuple(words(line))) for n, text in texts for line in text.split("\n") if words(line)]
+    lines = {line for _, line in places}
+    group, seen, expected = components(similar_pairs(lines)), set(), Counter()
+    for doc_id, line in places:
+        expected[doc_id] += group.get(line, line) in seen
+        seen.add(group.get(line, line))
+
+    found = Counter(dict(rows_of(deduplicated_lines(spark, source).drop("text"))))
+    repeats = len(places) - len(lines)
+    assert found <= expected
+    assert found.total() - repeats >= 0.98 * (expected.total() - repeats) > 100
+
+
 def test_lines_of_one_template_are_hardly_compared_and_a_crowd_once_each(spark, monkeypatch):
     counts = []
 
