@@ -109,7 +109,7 @@ def pages_in_archives(spark: SparkSession, folder: str) -> DataFrame:
     holders = captures.where(F.col("record_type") == "response").selectExpr(
         "capture_id AS holder", "page_id AS holder_page", "bytes AS payload_bytes", "digest AS payload_digest"
     )
-    return captures.join(holders, "holder", "left").select(
+    return lookup_join(captures, holders, ["holder"], ["capture_id"], "left").select(
         "page_id",
         "payload_bytes",
         "payload_digest",
