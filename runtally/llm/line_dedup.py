@@ -39,7 +39,7 @@ def _join_in_place(corpus: DataFrame, per_row: DataFrame, how: str) -> DataFrame
 
 def _words(corpus: DataFrame, distinct: DataFrame) -> DataFrame:
     """``(node, words)`` of distinct lines, read from their first occurrences."""
-    wanted = distinct.select(F.col("line").alias("node"), "first.*")
+    wanted = distinct.select("node", "first.*")
     by_row = wanted.groupBy(*_ROW).agg(F.collect_list(F.struct("line_no", "node")).alias("wanted"))
     lines = (
         _join_in_place(corpus, by_row, "inner")
@@ -61,8 +61,8 @@ def _block_buckets(
 
 @stored_step
 def _shingle_buckets(corpus: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
-    alone = unmatched(_words(corpus, distinct), similarity).toDF("line")
-    suspects = store(distinct.join(alone.hint("shuffle_hash"), "line", "left_anti"))
+    alone = unmatched(_words(corpus, distinct), similarity)
+    suspects = store(distinct.join(alone.hint("shuffle_hash"), "node", "left_anti"))
     return rarest_shingles(_words(corpus, suspects), similarity)
 
 
@@ -71,29 +71,39 @@ def _groups(
     corpus: DataFrame, distinct: DataFrame, members: DataFrame, similarity: float, bits: int
 ) -> DataFrame:
     """``(node, group)`` of the distinct lines that are linked to another in one of their buckets."""
-    candidates = members.select(F.col("node").alias("line")).distinct().hint("shuffle_hash")
-    return similar_groups(members, _words(corpus, distinct.join(candidates, "line")), similarity, bits)
+    candidates = members.select("node").distinct().hint("shuffle_hash")
+    return similar_groups(members, _words(corpus, distinct.join(candidates, "node")), similarity, bits)
+
+
+def _distinct_lines(lines: DataFrame) -> DataFrame:
+    """``(line, first, copies, node)``, bucketed so that they meet their candidates and groups in place.
+
+    A node is the number of a line's first occurrence. Those of a document's lines are close together,
+    so they compress far better than hashes in the shuffle of the blocks.
+    """
+    first, n_buckets = F.min(F.struct(*_ROW, "line_no", "number")), shuffle_partitions(lines)
+    distinct = lines.groupBy("line").agg(first.alias("first"), F.count(F.lit(1)).alias("copies"))
+    named = distinct.withColumn("node", F.col("first.number"))
+    return store_bucketed(named.repartition(n_buckets, "node"), "node", n_buckets)
 
 
 @stored_step
 def _removed_lines(corpus: DataFrame, groups_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Per stored row, the numbers of its lines that are not their group's first occurrence."""
     numbered = corpus.select(*_ROW, F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
-    worded = numbered.where(has_word(F.col("content")))
-    lines = store(worded.select(*_ROW, "line_no", F.xxhash64("content").alias("line")))
-    first, copies = F.min(F.struct(*_ROW, "line_no")).alias("first"), F.count(F.lit(1)).alias("copies")
-    # Bucketed as the aggregation leaves them, the distinct lines meet their candidates and groups in place.
-    distinct = store_bucketed(lines.groupBy("line").agg(first, copies), "line", shuffle_partitions(corpus))
+    names = {"line": F.xxhash64("content"), "number": F.monotonically_increasing_id()}
+    lines = store(numbered.where(has_word(F.col("content"))).withColumns(names).drop("content"))
+    distinct = _distinct_lines(lines)
 
-    grouped = distinct.join(groups_of(distinct).toDF("line", "group").hint("shuffle_hash"), "line", "left")
+    grouped = distinct.join(groups_of(distinct).hint("shuffle_hash"), "node", "left")
     contested = store(
         grouped.where((F.col("copies") > 1) | F.col("group").isNotNull()).select(
-            "line", "first", F.coalesce("group", "line").alias("group")
+            "line", "first", F.coalesce("group", "node").alias("group")
         )
     )
-    keepers = store(contested.groupBy("group").agg(F.min("first").alias("keeper")))
+    keepers = store(contested.groupBy("group").agg(F.min("first")["number"].alias("keeper")))
     rulings = store(contested.join(keepers, "group").select("line", "keeper"))
-    repeats = lines.join(rulings, "line").where(F.struct(*_ROW, "line_no") != F.col("keeper"))
+    repeats = lines.join(rulings, "line").where(F.col("number") != F.col("keeper"))
     return repeats.groupBy(*_ROW).agg(F.collect_list("line_no").alias("removed"))
 
 

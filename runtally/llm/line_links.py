@@ -43,7 +43,7 @@ def shared_buckets(blocks: DataFrame, sample: DataFrame) -> DataFrame:
     place = F.shiftleft(salt, BLOCK_BITS).bitwiseOR(F.col("block")).alias("place")
     placed = blocks.join(hot, F.col("block") == F.col("hot"), "left").select(place, "node")
 
-    block, share = F.col("place").bitwiseAND((1 << BLOCK_BITS) - 1), F.shiftright("node", 18)
+    block, share = F.col("place").bitwiseAND((1 << BLOCK_BITS) - 1), F.shiftright(F.xxhash64("node"), 18)
     bucket = F.when(block != F.col("place"), block).otherwise(F.sum(share).over(Window.partitionBy("place")))
     # A line that has a block to itself is the whole sum.
     return placed.select(bucket.alias("bucket"), "node").where(F.col("bucket") != share).distinct()
