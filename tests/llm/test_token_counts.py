@@ -60,7 +60,7 @@ def test_trailing_spaces_stay_together_and_a_definitions_own_limits_are_ignored(
     tokenizer.enable_padding(length=3)
     definition = json.loads(tokenizer.to_str())
     # A token for two spaces, made up for the test.
-    definition["model"]["vocab"]["ĠĠ"] = 50_257
+    definition["model"]["vocab"]["ĠĠ"] = len(definition["model"]["vocab"])
     definition["model"]["merges"].append(["Ġ", "Ġ"])
     texts = ["a  ", "b", "qzqzqzqzqz"]
     found = text_lengths(TokenizersCounter(json.dumps(definition).encode()), pa.array(texts))
