@@ -123,7 +123,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000)
     and scored whole. Labels with a null, or without a document, are ignored. Equal texts count
     once, and a text with both labels once in either class. A null text is empty. Other columns are
     never read. Without any toxic example, also for empty tables, every text scores close to 0;
-    with nothing but toxic ones, close to 1.
+    with nothing but toxic ones, close to 1. If no n-gram tells the classes apart, every text scores
+    just under the share of toxic examples.
     """
     labels = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     # Copies of one text would make all its n-grams look telling.
@@ -136,6 +137,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000)
 
     counts = _telling_grams(examples, n_toxic, n_clean)
     grams, toxic, clean = (counts[name].to_numpy() for name in ("gram", "toxic", "clean"))
+    if not len(grams):
+        return ToxicityModel(grams, np.empty(0), float(np.log(n_toxic / (n_clean + 1))))
     ratios = np.log((toxic + SMOOTHING) / (clean * n_toxic / n_clean + SMOOTHING))
 
     # As bytes, the indexes pass through the JVM far quicker than as a list.

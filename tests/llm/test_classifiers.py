@@ -104,6 +104,12 @@ def test_toxicity_equals_a_plain_version_wherever_it_is_summed(spark, monkeypatc
     assert list(scores(model, docs).values()) == pytest.approx(list(map(plain_score, texts)), abs=1e-3)
 
 
+def test_labels_too_few_to_make_any_gram_telling_reject_nothing(spark):
+    docs = documents(spark, [(1, "one"), (2, "two"), (3, "three"), (4, None)])
+    model = fit_toxicity(docs, local_frame(spark, [(1, 1), (2, 0), (3, 0)], "doc_id bigint, toxic int"))
+    assert max(scores(model, docs).values()) < 0.5
+
+
 def test_toxicity_keeps_every_telling_gram(spark):
     # Invented words stand in for a long insult.
     rant = prose(1000, 800)
