@@ -134,8 +134,8 @@ def drop_repeated_lines(
 
     The search always finds lines with the same words. At the defaults, it finds some nine in ten
     of the pairs that have as many edits as they may, and nearly all closer ones. More ``blocks``
-    find more, and a lower ``similarity`` needs more. Unrelated lines share a block about once in
-    10**8 pairs. For billions of lines, raise ``block_letters``: each two more make that about three
+    find more, and a lower ``similarity`` needs more. Unrelated lines share a block about once in 40
+    million pairs. For billions of lines, raise ``block_letters``: each two more make that about three
     times rarer, and need a fifth more blocks. With ``exact``, the far dearer search of
     :mod:`runtally.llm.shingles` finds every pair instead.
 
