@@ -13,7 +13,7 @@ from runtally.sinks.batches import AppendTable
 from runtally.sinks.segments import SegmentedTable
 from runtally.sources.tables import read_tables
 from runtally.streaming.matches import shipped_within, with_expiry
-from runtally.streaming.runner import Pace, StreamJob, id_ranges
+from runtally.streaming.runner import Pace, StreamJob, first_deliveries, id_ranges
 
 _ALERTS = (
     "run_id bigint, line_no bigint, logged_at timestamp_ntz, task_id bigint, workflow string, "
@@ -88,8 +88,9 @@ def stream_keyword_rates(
     """Keep the lines, warnings and errors per workflow and hour of logging in ``output/hourly``.
 
     Only lines shipped within ``allowance`` count; the rest go to ``output/untimely_lines``. The
-    state that recognizes redeliveries is forgotten once an hour can get no more timely lines. Lines
-    are summed per run before their workflow is looked up, so a busy run burdens no single task.
+    state that recognizes redeliveries is forgotten once an hour can get no more timely lines. Copies
+    are reduced before the shuffle, and lines are summed per run before their workflow is looked up,
+    so neither a flood of one line nor a busy run burdens a single task.
     """
     job = StreamJob(spark, source, output, "stream_keyword_rates", pace)
     hourly = stored_rates(spark, job.folder)
@@ -112,7 +113,7 @@ def stream_keyword_rates(
         one_if("WARN").alias("n_warn"),
         one_if("ERROR").alias("n_error"),
     )
-    job.for_each_batch(counted.dropDuplicates(["run_id", "line_no", "event_time"]), apply)
+    job.for_each_batch(first_deliveries(counted), apply, "update")
     job.set_aside(lines.where(~timely), "untimely_lines")
     job.run()
     return hourly.read()

@@ -40,6 +40,18 @@ def id_ranges(rows: DataFrame, column: str) -> Column:
     return reduce(or_, [F.col(column).between(low, high) for low, high in zip(edges[::2], edges[1::2])])
 
 
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch that first brings it. Write it in update mode.
+
+    Unlike ``dropDuplicates``, an aggregation reduces copies before the shuffle, so a flood of one row
+    burdens no single task. In a stream the current time is the batch's, also when that is replayed.
+    A row is forgotten once the watermark has passed it.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    return stamped.groupBy(*stream.columns).agg(is_new).where("_is_new").drop("_is_new")
+
+
 @dataclass(frozen=True)
 class Pace:
     """How a stream takes its input.

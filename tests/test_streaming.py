@@ -127,6 +127,23 @@ def test_state_lasts_exactly_as_long_as_lines_can_be_timely(spark, tmp_path, job
     assert rows_of(spark.read.parquet(str(output / "untimely_lines")).select("line")) == [("RESULT 3",)]
 
 
+def test_a_flood_of_one_line_counts_once_and_is_reduced_early(spark, tmp_path, monkeypatch, capsys):
+    source, output = write_tables(tmp_path / "source"), str(tmp_path / "output")
+    for_each_batch = StreamJob.for_each_batch
+
+    def explaining(job, stream, *arguments):
+        stream.explain()
+        for_each_batch(job, stream, *arguments)
+
+    monkeypatch.setattr(StreamJob, "for_each_batch", explaining)
+    flood = [line(1, 1, NOON, NOON, "ERROR again")] * 5000
+    for lines in (flood, [*flood, line(1, 2, NOON, NOON, "WARN once")], flood):
+        add_file(source, "run_lines", lines)
+    result = stream_keyword_rates(spark, source, output, pace=Pace(files_per_batch=1))
+    assert rows_of(result.select("n_lines", "n_warn", "n_error")) == [(2, 1, 1)]
+    assert "partial_min" in capsys.readouterr().out.split("Exchange")[-1]
+
+
 def test_lines_appear_before_the_run_ends(spark, tmp_path):
     source = write_tables(tmp_path / "source")
 
