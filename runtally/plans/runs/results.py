@@ -17,9 +17,9 @@ from runtally.operators.lines import check_chunks, recut_at_line_ends
 from runtally.operators.matching import last_match, with_result_line
 from runtally.operators.runs import run_outcome, with_status, with_task
 from runtally.sinks.folders import replace_table
-from runtally.sources.log_files import BYTE_ORDER_MARK, log_file_sizes, read_log_lines
+from runtally.sources.log_files import BYTE_ORDER_MARK, list_log_files, log_file_sizes, read_log_lines
 from runtally.sources.tables import read_table, read_tables
-from runtally.workspace import materialize, output_folder
+from runtally.workspace import materialize, output_folder, scratch_scope
 
 _RESULT_COLUMNS = ("run_id", "task_id", "exit_code", "status", "output")
 
@@ -186,7 +186,9 @@ def _search_log_files(spark: SparkSession, folder: str, keyword: str, encoding:
     def match(line: str) -> Column:
         return F.when(has_keyword(F.col(line), keyword), trim_end(line))
 
-    lines = read_log_lines(spark, folder).withColumn("line", decode_output(F.col("content"), encoding))
+    listing = list_log_files(spark, folder)
+    lines = read_log_lines(spark, folder, listing)
+    lines = lines.withColumn("line", decode_output(F.col("content"), encoding))
     per_file = lines.withColumn("match", match("line")).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum(F.octet_length("content") + 1).alias("bytes_read"),
@@ -199,7 +201,8 @@ def _search_log_files(spark: SparkSession, folder: str, keyword: str, encoding:
     marked = F.concat(F.lit(BYTE_ORDER_MARK), F.coalesce("first", F.lit(b"")))
     first = F.when(had_mark, marked).otherwise(F.col("first"))
     later_match = F.when(F.col("is_later"), F.col("match"))
-    files = log_file_sizes(spark, folder).join(per_file, "run_id", "left")
+    # The size of a listing says nothing about the lines found, so those must not be broadcast.
+    files = log_file_sizes(spark, folder, listing).join(per_file.hint("merge"), "run_id", "left")
     return files.withColumn("first_line", decode_output(first, encoding)).select(
         "run_id",
         F.coalesce("n_lines", had_mark.cast("bigint")).alias("n_lines"),
@@ -228,14 +231,15 @@ def results_from_log_files(
     if not splits_at_line_feed(encoding):
         raise ValueError(f"Lines in {encoding} do not end with the byte 0A")
 
-    per_file = _search_log_files(spark, folder, keyword, encoding)
-    results = run_outcome(
-        per_file.join(runs.select("run_id", "exit_code"), "run_id", "left").withColumn(
-            "output", F.col("last_match")
-        ),
-        skip_codes=skip_codes,
-    ).select("run_id", "n_lines", "last_match", "exit_code", "status", "output")
-    return replace_table(results, f"{output_folder(spark, output, 'log_file_results')}/results")
+    with scratch_scope(spark):
+        per_file = _search_log_files(spark, folder, keyword, encoding)
+        results = run_outcome(
+            per_file.join(runs.select("run_id", "exit_code"), "run_id", "left").withColumn(
+                "output", F.col("last_match")
+            ),
+            skip_codes=skip_codes,
+        ).select("run_id", "n_lines", "last_match", "exit_code", "status", "output")
+        return replace_table(results, f"{output_folder(spark, output, 'log_file_results')}/results")
 
 
 def run_statuses(spark: SparkSession, source: str) -> DataFrame:

@@ -1,24 +1,158 @@
-"""Raw log files named ``<run_id>.log``, anywhere in a folder tree."""
+"""Raw log files named ``<run_id>.log``, anywhere in a folder tree.
 
+Spark's file readers keep every file's name and status on the driver, which a file per run soon
+fills. So wherever Arrow can open the folder, tasks list it into a table and read from that table.
+Spark's readers serve the stores that only Hadoop can reach, and paths that are patterns.
+"""
+
+import os
+from collections.abc import Iterator
+from itertools import islice
+from urllib.parse import quote, unquote
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runtally import filesystem
+from runtally.frames import local_frame, union_all
+from runtally.functions.decoding import byte_text, text_bytes
+from runtally.functions.text import split_lines
+from runtally.workspace import materialize_counting
+
 _OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.log"}
+# The names that Spark's readers pass over, such as those of files that are still being written.
+_HIDDEN = r"(?:^|/)(?:\.[^/]*|_(?!(?:common_)?metadata)[^/=]*|[^/]*\._COPYING_)\z"
+
+_BLOCK_BYTES = 1 << 20
+_READ_ON_BYTES = 1 << 14
+_BLOCKS_PER_TASK = 10_000
+_ENTRIES_PER_BATCH = 10_000
 
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 
 def _run_id(file: str) -> Column:
-    return F.regexp_extract(file, r"(?:^|/)(-?[0-9]+)\.log$", 1).try_cast("bigint").alias("run_id")
+    return F.regexp_extract(file, r"(?:^|/)(-?[0-9]+)\.log\z", 1).try_cast("bigint").alias("run_id")
+
+
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    # Hadoop leaves characters beyond ASCII as they are, and Arrow wants them escaped.
+    return quote(unquote(filesystem.qualified(spark, folder)), safe="/:@")
+
+
+def _task_count(spark: SparkSession, n_items: int, at_least: int = 1) -> int:
+    return max(min(n_items, int(spark.conf.get("spark.sql.shuffle.partitions"))), at_least, 1)
+
+
+def _entries(folders: DataFrame, uri: str) -> DataFrame:
+    """``(path, n_bytes)`` of all that lies directly in the folders. Folders have no size."""
+    schema, per_batch = pa.schema({"path": pa.string(), "n_bytes": pa.int64()}), _ENTRIES_PER_BATCH
+
+    def inside(storage: fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None]]:
+        if not isinstance(storage, fs.LocalFileSystem):
+            yield from ((each.path, each.size) for each in storage.get_file_info(fs.FileSelector(folder)))
+            return
+        # Unlike Arrow's listing, this one never holds all of a folder's names at once.
+        with os.scandir(folder) as entries:
+            for entry in entries:
+                path = os.fsencode(entry.path).decode(errors="replace")
+                if entry.is_dir():
+                    yield path, None
+                elif entry.is_file():
+                    yield path, entry.stat().st_size
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, _ = fs.FileSystem.from_uri(uri)
+        paths = (path for batch in batches for path in batch["path"].to_pylist())
+        found = (entry for path in paths for entry in inside(storage, path))
+        while entries := list(islice(found, per_batch)):
+            yield pa.record_batch(list(zip(*entries)), schema)
+
+    listed = folders.mapInArrow(list_folders, "path string, n_bytes bigint")
+    return listed.where(~F.col("path").rlike(_HIDDEN))
 
 
-def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+def list_log_files(spark: SparkSession, folder: str) -> DataFrame | None:
+    """``(run_id, path, n_bytes)`` of every log file, listed by tasks, one level of the tree at a time.
+
+    The result is None if Arrow sees no folder there. Only Spark's readers can then find the files.
+    """
+    uri = _arrow_uri(spark, folder)
+    try:
+        storage, root = fs.FileSystem.from_uri(uri)
+        if storage.get_file_info(root).type != fs.FileType.Directory:
+            return None
+    except (OSError, pa.ArrowException):
+        return None
+
+    is_folder = F.col("n_bytes").isNull()
+    folders, n_folders, levels = local_frame(spark, [[root]], "path string"), 1, []
+    while n_folders:
+        entries = _entries(folders.repartition(_task_count(spark, n_folders)), uri)
+        level, n_folders = materialize_counting(entries, is_folder)
+        levels.append(level.where(~is_folder))
+        folders = level.where(is_folder).select("path")
+    return union_all(levels).select(_run_id("path"), "path", "n_bytes").where(F.col("run_id").isNotNull())
+
+
+def _read_blocks(listing: DataFrame, uri: str) -> DataFrame:
+    """``(run_id, start, content)``: for each block of each file, the whole lines that begin in it."""
+    spark = listing.sparkSession
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    block_bytes = min(task_bytes, _BLOCK_BYTES)
+    schema = pa.schema({"run_id": pa.int64(), "start": pa.int64(), "content": pa.binary()})
+
+    def whole_lines(file: pa.NativeFile, start: int, n_bytes: int) -> bytes:
+        def take(size: int) -> bytes:
+            return file.read(min(size, n_bytes - file.tell()))
+
+        # The byte before a block tells whether a line begins with the block.
+        file.seek(max(start - 1, 0))
+        content = take(block_bytes + (start > 0))
+        pieces = [content.partition(b"\n")[2] if start else content]
+        while pieces[-1] and not pieces[-1].endswith(b"\n"):
+            rest, line_end, _ = take(_READ_ON_BYTES).partition(b"\n")
+            pieces.append(rest + line_end)
+        return b"".join(pieces)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, _ = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            held, held_bytes = [], 0
+            for run_id, path, n_bytes, start in zip(*batch.to_pydict().values()):
+                if held_bytes >= block_bytes:
+                    yield pa.record_batch(list(zip(*held)), schema)
+                    held, held_bytes = [], 0
+                with storage.open_input_file(path) as file:
+                    held.append((run_id, start, whole_lines(file, start, n_bytes)))
+                held_bytes += len(held[-1][-1])
+            if held:
+                yield pa.record_batch(list(zip(*held)), schema)
+
+    files = listing.where(F.col("n_bytes") > 0)
+    starts = F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(block_bytes))
+    n_blocks, n_bytes = (total or 0 for total in files.agg(F.sum(F.size(starts)), F.sum("n_bytes")).first())
+    n_tasks = _task_count(spark, n_blocks, n_blocks // _BLOCKS_PER_TASK + n_bytes // task_bytes)
+    blocks = files.select("run_id", "path", "n_bytes", F.explode(starts).alias("start")).repartition(n_tasks)
+    return blocks.mapInArrow(read, "run_id bigint, start bigint, content binary")
+
+
+def read_log_lines(spark: SparkSession, folder: str, listing: DataFrame | None = None) -> DataFrame:
     """``(run_id, position, content)``: the raw bytes of every line, without its LF.
 
-    Files of any size are split across tasks, and ``position`` orders a run's lines. Spark drops a
-    leading ``BYTE_ORDER_MARK``; :func:`log_file_sizes` shows where it did. Files whose name is not
-    a run's number are ignored.
+    Files of any size are split across tasks, and ``position`` orders a run's lines. Files whose
+    name is not a run's number are ignored. Without the ``listing`` of :func:`list_log_files`, Spark's
+    reader is used, which drops a leading ``BYTE_ORDER_MARK``; :func:`log_file_sizes` shows where it did.
     """
+    if listing is not None:
+        blocks = _read_blocks(listing, _arrow_uri(spark, folder))
+        texts = blocks.select("run_id", "start", byte_text("content").alias("text"))
+        lines = texts.select("run_id", "start", F.explode(split_lines(F.col("text"))).alias("line"))
+        position = F.struct("start", F.monotonically_increasing_id())
+        return lines.select("run_id", position.alias("position"), text_bytes("line").alias("content"))
+
     lines = spark.read.options(**_OPTIONS).text(folder, lineSep="\n")
     position = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
     content = F.col("value").cast("binary").alias("content")
@@ -26,8 +160,11 @@ def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.where(F.col("run_id").isNotNull())
 
 
-def log_file_sizes(spark: SparkSession, folder: str) -> DataFrame:
+def log_file_sizes(spark: SparkSession, folder: str, listing: DataFrame | None = None) -> DataFrame:
     """``(run_id, n_bytes)`` of every log file, empty ones included. No file is opened."""
+    if listing is not None:
+        return listing.groupBy("run_id").agg(F.sum("n_bytes").alias("n_bytes"))
+
     files = spark.read.format("binaryFile").options(**_OPTIONS).load(folder)
     # Spark lists empty files but never scans them, so their names come from the JVM's own listing.
     jvm = spark._jvm

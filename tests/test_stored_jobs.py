@@ -21,6 +21,7 @@ from runtally.plans.runs.results import (
 )
 from runtally.plans.waits.states import wait_readiness
 from runtally.session import session_settings
+from runtally.sources.log_files import list_log_files
 from runtally.sources.schemas import SCHEMAS
 from runtally.sources.tables import read_table
 from tests.support import assert_matches_statement, rows_of, write_tables
@@ -174,6 +175,54 @@ def test_log_files_are_read_as_raw_bytes(spark, tmp_path, bytes_per_task):
     ]
 
 
+def write_files(folder, files):
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
+def test_log_files_are_not_listed_on_the_driver(spark, tmp_path):
+    logs = write_files(tmp_path, {f"{n % 3}/{n % 2}/{n}.log": b"RESULT\n" * (n % 4) for n in range(600)})
+    runs = local_frame(spark, [], "run_id bigint, exit_code int")
+    listed = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    before = listed.getCount()
+    results = results_from_log_files(runs, logs, "RESULT")
+    assert rows_of(results.select("run_id", "n_lines")) == [(n, n % 4) for n in range(600)]
+    assert listed.getCount() - before < 100
+
+
+@pytest.mark.parametrize("bytes_per_task", [1_000_000, 5])
+def test_log_files_give_the_same_results_on_a_store_that_only_hadoop_reaches(spark, tmp_path, bytes_per_task):
+    # Damaged output, made up for the test. Its lines end before, at and after every fifth byte.
+    files = {f"a/{n}.log": b"x" * n + b"\n\nR \xc3\xa9\xff" + b"y" * n + b"\n" * (n % 3) for n in range(12)}
+    files |= {"é %41/_day=1/-20.log": b"\xef\xbb\xbfR", "21.log/22.log": b"", "23.log": b"\n"}
+    files |= {name: b"R" for name in ("_temporary/30.log", ".old/31.log", "_32.log", "33.log.1")}
+    logs, store = write_files(tmp_path / "all logs é", files), f"logs{bytes_per_task}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{store}.link./in", tmp_path.as_uri())
+    runs = local_frame(spark, [], "run_id bigint, exit_code int")
+    expected = [(n, 3 + (n % 3 == 2), "R é\\xff" + "y" * n) for n in range(12)]
+    for folder in (logs, f"viewfs://{store}/in/all logs é"):
+        assert (list_log_files(spark, folder) is not None) == (folder == logs)
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(bytes_per_task)}):
+            results = results_from_log_files(runs, folder, "R").select("run_id", "n_lines", "last_match")
+        assert rows_of(results) == [(-20, 1, "\ufeffR"), *expected, (22, 0, ""), (23, 1, "")]
+
+
+def test_a_line_of_many_blocks_is_read_once_and_whole(spark, tmp_path):
+    line = "R " + "é" * 50_000
+    logs = write_files(tmp_path, {"1.log": f"a\n{line}\nb".encode(), "2.log": line.encode()})
+    runs = local_frame(spark, [], "run_id bigint, exit_code int")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "9999"}):
+        results = results_from_log_files(runs, logs, "R").select("run_id", "n_lines", "last_match")
+    assert rows_of(results) == [(1, 3, line), (2, 1, line)]
+
+
+def test_a_folder_without_log_files_gives_no_results(spark, tmp_path):
+    runs = local_frame(spark, [(1, 0)], "run_id bigint, exit_code int")
+    assert results_from_log_files(runs, str(tmp_path), "RESULT").isEmpty()
+
+
 def test_a_codec_with_other_line_ends_is_rejected_before_reading(spark, tmp_path):
     runs = local_frame(spark, [], SCHEMAS["task_runs"])
     with pytest.raises(ValueError, match="0A"):
