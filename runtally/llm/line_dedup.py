@@ -1,4 +1,4 @@
-"""Removing repeated and nearly repeated lines from a corpus, in DataFrame operations only.
+"""Removing repeated and nearly repeated lines from a corpus.
 
 Equal lines are reduced to one, and that to its words in lower case. Lines are joined on the
 pigeonhole blocks of their SimHash fingerprints (:mod:`runtally.llm.simhash`), and linked if their
@@ -19,7 +19,7 @@ from runtally.llm.line_links import shared_buckets, similar_groups
 from runtally.llm.scratch import shuffle_partitions, store, store_bucketed, stored_step
 from runtally.llm.shingles import rarest_shingles, unmatched
 from runtally.llm.simhash import SIMHASH_BITS, max_distance, pigeonhole_blocks
-from runtally.llm.words import has_word, words_of
+from runtally.llm.words import has_word, parted_words, words_of
 
 # One line in so many is fingerprinted ahead of the rest, to find the blocks that crowds share.
 SAMPLING = 64
@@ -37,7 +37,7 @@ def _join_in_place(corpus: DataFrame, per_row: DataFrame, how: str) -> DataFrame
     return corpus.join(other, same_row, how)
 
 
-def _words(corpus: DataFrame, distinct: DataFrame) -> DataFrame:
+def _words(corpus: DataFrame, distinct: DataFrame, split: Callable[[Column], Column] = words_of) -> DataFrame:
     """``(node, words)`` of distinct lines, read from their first occurrences."""
     wanted = distinct.select("node", "first.*")
     by_row = wanted.groupBy(*_ROW).agg(F.collect_list(F.struct("line_no", "node")).alias("wanted"))
@@ -46,7 +46,7 @@ def _words(corpus: DataFrame, distinct: DataFrame) -> DataFrame:
         .select(F.split("text", "\n").alias("lines"), "wanted")
         .select("lines", F.inline("wanted"))
     )
-    return lines.select("node", words_of(F.get("lines", F.col("line_no"))).alias("words"))
+    return lines.select("node", split(F.get("lines", F.col("line_no"))).alias("words"))
 
 
 @stored_step
@@ -54,7 +54,7 @@ def _block_buckets(
     corpus: DataFrame, distinct: DataFrame, similarity: float, blocks: int, block_letters: int
 ) -> DataFrame:
     def blocks_of(lines: DataFrame) -> DataFrame:
-        return pigeonhole_blocks(_words(corpus, lines), similarity, blocks, block_letters)
+        return pigeonhole_blocks(_words(corpus, lines, parted_words), similarity, blocks, block_letters)
 
     return shared_buckets(blocks_of(distinct), blocks_of(distinct.where(F.col("line") % SAMPLING == 0)))
 
@@ -72,7 +72,8 @@ def _groups(
 ) -> DataFrame:
     """``(node, group)`` of the distinct lines that are linked to another in one of their buckets."""
     candidates = members.select("node").distinct().hint("shuffle_hash")
-    return similar_groups(members, _words(corpus, distinct.join(candidates, "node")), similarity, bits)
+    lines = _words(corpus, distinct.join(candidates, "node"), parted_words)
+    return similar_groups(members, lines, similarity, bits)
 
 
 def _distinct_lines(lines: DataFrame) -> DataFrame:

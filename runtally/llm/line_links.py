@@ -1,4 +1,4 @@
-"""From lines that share a block to the links between similar ones, in DataFrame operations only.
+"""From lines that share a block to the links between similar ones.
 
 Every line in a bucket is first compared with one pivot, which connects a crowd of near copies at one
 comparison each. Only where a bucket then still holds several groups do their lines face each other,
@@ -7,6 +7,10 @@ only links leave the task. In both steps, lengths and the Hamming distance of th
 most pairs the edit distance.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from runtally.llm import buckets
 from runtally.llm.components import connected_groups
 from runtally.llm.scratch import shuffle_partitions, store, store_bucketed
 from runtally.llm.simhash import BLOCK_BITS, HALVES, simhashes
+from runtally.llm.word_hashes import as_texts, hashed_words
 from runtally.operators.joins import HOT_KEYS, lookup_join
 
 # One side of a tile holds about this many lines, or this many words if that is fewer.
@@ -51,9 +56,16 @@ def shared_buckets(blocks: DataFrame, sample: DataFrame) -> DataFrame:
 
 def _described(lines: DataFrame) -> DataFrame:
     """``node``, its sketch, and its ``spelling`` with one character per word, so that edits count words."""
-    digits = F.transform("words", lambda word: F.hex(F.xxhash64(word).bitwiseAND(_FREE_BITS) + _FIXED_BITS))
-    spelling, n_buckets = F.unhex(F.array_join(digits, "")).cast("string"), shuffle_partitions(lines)
-    spelled = lines.select("node", spelling.alias("spelling")).repartition(n_buckets, "node")
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for nodes, n_words, hashes, _ in hashed_words(batches):
+            letters = ((hashes & _FREE_BITS) + _FIXED_BITS).astype(">u4").tobytes()
+            offsets = np.append(0, 4 * np.cumsum(n_words)).astype(np.int32)
+            spelling = pa.StringArray.from_buffers(len(nodes), pa.py_buffer(offsets), pa.py_buffer(letters))
+            yield pa.record_batch({"node": nodes, "spelling": spelling})
+
+    n_buckets, schema = shuffle_partitions(lines), f"node {dict(lines.dtypes)['node']}, spelling string"
+    spelled = as_texts(lines).mapInArrow(spell, schema).repartition(n_buckets, "node")
     spelled = store_bucketed(spelled.withColumn("n_words", F.length("spelling")), "node", n_buckets)
     voted = simhashes(spelled.withColumn("features", F.array_distinct(F.split("spelling", ""))), "node")
     return store_bucketed(spelled.join(voted.hint("shuffle_hash"), "node"), "node", n_buckets)

@@ -1,4 +1,4 @@
-"""SimHash fingerprints of lines (Charikar, 2002), in DataFrame operations only.
+"""SimHash fingerprints of lines (Charikar, 2002).
 
 Each bit of a fingerprint is the majority of that bit in the hashes of the words that vote on it.
 
@@ -9,16 +9,21 @@ edit spoils just the blocks that its word is dealt to, and a line has more block
 are likely to spoil. Which words vote together follows from their hashes, not from their places, so
 an insertion shifts nothing and a common phrase seldom makes a common block.
 
-Votes are counted many to a bigint, on exploded rows, so that they stay in generated code.
+Votes are counted many to a bigint: those on blocks for a batch of lines at once, in numpy, and
+those on whole lines on exploded rows, so that they stay in generated code.
 """
 
 import math
+from collections.abc import Iterator
 from functools import reduce
-from operator import add
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runtally.llm.word_hashes import as_texts, hashed_words, rehashed
+
 MIN_VOTERS = 3
 MAX_VOTERS = 8
 # Unrelated lines have their short words in common, so those under this length vote with the next word.
@@ -45,41 +50,83 @@ def ballot(word: Column) -> Column:
     return F.xxhash64(word).bitwiseAND(_HASH).bitwiseOR(F.least(F.octet_length(word), F.lit(_LENGTH // 2)))
 
 
-def _block_starts(lines: DataFrame, similarity: float, blocks: int) -> DataFrame:
-    """``(node, ring, size, start)``: a row per block, whose voters stand in ``ring`` from ``start`` on.
+def _places(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For runs of these sizes laid end to end, each item's run and its place there."""
+    run = np.repeat(np.arange(len(sizes)), sizes)
+    return run, np.arange(len(run)) - (np.cumsum(sizes) - sizes)[run]
+
+
+def _rings(ring: np.ndarray, voters: np.ndarray, n_rings: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct voters of each ring in order, ring after ring, and the rings' sizes."""
+    order = np.argsort(voters)
+    keys = np.sort(ring[order] << 32 | np.arange(len(order)))
+    ring, voters = keys >> 32, voters[order[keys & 0xFFFFFFFF]]
+    is_new = np.ones(len(ring), bool)
+    is_new[1:] = (voters[1:] != voters[:-1]) | (ring[1:] != ring[:-1])
+    return voters[is_new], np.bincount(ring[is_new], minlength=n_rings)
+
 
-    A ring holds the distinct voters in order. A line with fewer of them than ``blocks`` is dealt
-    again, under other hashes, and in deal -1 every word of a short line votes alone. At start -1
-    the whole ring votes, as far as there are seats, and at lower ones all of it but one.
+def _voted(
+    voters: np.ndarray, sizes: np.ndarray, ring: np.ndarray, start: np.ndarray, block_letters: float
+) -> np.ndarray:
+    """The blocks whose voters stand in ``ring`` from ``start`` on. Below start -1, one is left out."""
+    size, first = sizes[ring], (np.cumsum(sizes) - sizes)[ring]
+    seats, at, end = size - (start < -1), first + start % size, first + size
+    letters, n_voters, votes = np.zeros_like(at), np.zeros_like(at), np.zeros((4, len(at)), np.int64)
+    for seat in range(MAX_VOTERS):
+        is_heard = seats > seat
+        if seat >= MIN_VOTERS:
+            is_heard &= letters < block_letters
+        if not is_heard.any():
+            break
+        cast = voters[at] * is_heard
+        letters += cast & _LENGTH
+        n_voters += is_heard
+        for bit in range(4):
+            votes[bit] += cast >> _LENGTH_BITS + bit & _NIBBLES
+        at += 1
+        at -= size * (at == end)
+    carry = (7 - (n_voters >> 1)) * _NIBBLES
+    return sum((votes[bit] + carry & 8 * _NIBBLES) >> 3 - bit for bit in range(4))
+
+
+def _dealt_blocks(
+    n_words: np.ndarray, ballots: np.ndarray, similarity: float, blocks: int, block_letters: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Lines by their place in ``n_words``, and a block for each.
+
+    A ring holds a line's distinct voters in order. It votes once as a whole, as far as there are
+    seats, and then from some of its voters on. A line with fewer of them than ``blocks`` is dealt
+    again, under other hashes. Every word of a short line also votes alone, with all others or all but one.
     """
-    n_words, deal, start = F.size("ballots"), F.col("deal"), F.col("start")
-    most_edits = F.floor(n_words * ((1 - similarity) / similarity) + 1e-9)
-    first_deal = -((n_words <= MAX_VOTERS + 1) & (most_edits > 0)).cast("int")
-    wanted = F.when(most_edits > (n_words <= MAX_VOTERS).cast("int"), blocks).otherwise(0)
-    deals = F.when(n_words > 0, F.sequence(first_deal, F.col("blocks_per_voter").cast("int")))
-
-    def voter(own: Column, place: Column) -> Column:
-        following = F.coalesce(F.get("ballots", place + 1), F.lit(0))
-        return F.when(own.bitwiseAND(_LENGTH) < LONG_WORD, own + following).otherwise(own)
-
-    dealt_again = F.transform("voters", lambda old: old.bitwiseXOR(F.xxhash64(old, deal).bitwiseAND(_HASH)))
-    alone, size = F.array_distinct("ballots"), F.col("size")
-    ring = F.when(deal == 0, F.col("voters")).when(deal > 0, dealt_again).otherwise(alone)
-    lowest = F.when(deal > 0, 0).when((deal < 0) & (size > 1), -1 - size).otherwise(-1)
-    starts = F.sequence(lowest, F.when(deal < 0, -1).otherwise(size - 1))
-    # A voter starts a block by a draw of its own, so similar lines choose the same ones.
-    draw = F.shiftright(F.get("ring", start), _LENGTH_BITS).bitwiseAND(0xFFFFFFFF) / (1 << 32)
-    return (
-        lines.select("node", F.transform("words", ballot).alias("ballots"))
-        .withColumn("voters", F.array_distinct(F.transform("ballots", voter)))
-        .withColumn("blocks_per_voter", wanted / F.greatest(F.size("voters"), F.lit(1)))
-        .withColumn("deal", F.explode(deals))
-        .select("node", "blocks_per_voter", "deal", F.sort_array(ring).alias("ring"))
-        .withColumn("size", F.coalesce(F.size("ring"), F.lit(0)))
-        .withColumn("start", F.explode(starts))
-        .where((start < 0) | (deal + draw < F.col("blocks_per_voter")))
-        .select("node", "ring", "size", "start")
-    )
+    line, n_lines = np.repeat(np.arange(len(n_words)), n_words), len(n_words)
+    most_edits = np.floor(n_words * ((1 - similarity) / similarity) + 1e-9)
+    following = np.append(ballots[1:] * (line[1:] == line[:-1]), 0)
+    voters, sizes = _rings(line, ballots + following * (ballots & _LENGTH < LONG_WORD), n_lines)
+    worded = np.flatnonzero(sizes)
+    yield worded, _voted(voters, sizes, worded, np.full(len(worded), -1), math.inf)
+
+    is_short = ((n_words <= MAX_VOTERS + 1) & (most_edits > 0))[line]
+    alone, n_alone = _rings(line[is_short], ballots[is_short], n_lines)
+    ring, place = _places(n_alone + (n_alone > 1))
+    yield ring, _voted(alone, n_alone, ring, -1 - place, math.inf)
+
+    blocks_per_voter = blocks * (most_edits > (n_words <= MAX_VOTERS)) / np.maximum(sizes, 1)
+
+    def drawn(lines: np.ndarray, deal: np.ndarray, voters: np.ndarray, sizes: np.ndarray) -> tuple:
+        ring, start = _places(sizes)
+        # A voter starts a block by a draw of its own, so similar lines choose the same ones.
+        draw = (voters >> _LENGTH_BITS & 0xFFFFFFFF) / (1 << 32)
+        chosen = np.flatnonzero(deal[ring] + draw < blocks_per_voter[lines][ring])
+        return lines[ring[chosen]], _voted(voters, sizes, ring[chosen], start[chosen], block_letters)
+
+    yield drawn(np.arange(n_lines), np.zeros(n_lines), voters, sizes)
+
+    again, earlier = _places(blocks_per_voter.astype(np.int64))
+    ring, place = _places(sizes[again])
+    old = voters[(np.cumsum(sizes) - sizes)[again][ring] + place]
+    new = old ^ rehashed(old.view(np.uint64), earlier[ring] + 1).view(np.int64) & _HASH
+    yield drawn(again, earlier + 1, *_rings(ring, new, len(again)))
 
 
 def pigeonhole_blocks(lines: DataFrame, similarity: float, blocks: int, block_letters: int) -> DataFrame:
@@ -92,28 +139,17 @@ def pigeonhole_blocks(lines: DataFrame, similarity: float, blocks: int, block_le
     one edit parts, as they have a block for every word that is left out. A line gets no blocks that
     only edits beyond ``similarity`` would call for, and one without words gets none.
     """
-    size, start, letters, n_voters = map(F.col, ("size", "start", "letters", "n_voters"))
-    voting = _block_starts(lines, similarity, blocks).withColumns(
-        {"seats": size - (start < -1).cast("int"), "letters": F.lit(0), "n_voters": F.lit(0)}
-    )
-    for seat in range(MAX_VOTERS):
-        is_heard = F.col("seats") > seat
-        if seat >= MIN_VOTERS:
-            is_heard &= (start < 0) | (letters < block_letters)
-        # Columns that cannot be null keep the generated code small enough for the JVM to compile.
-        cast = F.coalesce(F.when(is_heard, F.get("ring", F.pmod(start + seat, size))), F.lit(0))
-        length = F.col(f"ballot_{seat}").bitwiseAND(_LENGTH)
-        voting = voting.withColumn(f"ballot_{seat}", cast).withColumns(
-            {"letters": letters + length, "n_voters": n_voters + (length > 0).cast("int")}
-        )
-
-    def majority(bit: int) -> Column:
-        shifted = [F.shiftright(f"ballot_{seat}", _LENGTH_BITS + bit) for seat in range(MAX_VOTERS)]
-        votes = [each.bitwiseAND(_NIBBLES) for each in shifted]
-        return F.shiftright(reduce(add, votes, F.col("carry")).bitwiseAND(8 * _NIBBLES), 3 - bit)
-
-    counted = voting.withColumn("carry", (7 - F.shiftright(n_voters, 1)) * _NIBBLES)
-    return counted.select("node", reduce(Column.bitwiseOR, map(majority, range(4))).alias("block"))
+
+    def voted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for nodes, n_words, hashes, lengths in hashed_words(batches):
+            if len(hashes):
+                ballots = hashes.view(np.int64) & _HASH | np.minimum(lengths, _LENGTH // 2)
+                dealt = _dealt_blocks(n_words, ballots, similarity, blocks, block_letters)
+                line, block = map(np.concatenate, zip(*dealt))
+                order = np.argsort(line, kind="stable")
+                yield pa.record_batch({"node": nodes.take(line[order]), "block": block[order]})
+
+    return as_texts(lines).mapInArrow(voted, f"node {dict(lines.dtypes)['node']}, block bigint")
 
 
 def simhashes(lines: DataFrame, *keys: str) -> DataFrame:

@@ -16,6 +16,11 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
+def parted_words(text: Column) -> Column:
+    """``text`` in lower case, with only ASCII between its words. Far cheaper than an array of them."""
+    return F.regexp_replace(F.lower(text), r"[^\x00-\x7F\p{L}\p{M}\p{N}]", " ")
+
+
 def has_word(text: Column) -> Column:
     """Whether ``text`` has any letter or digit."""
     return text.rlike(_WORD)
