audit_column_profiles: count cells without a null flag in their key

Symptom: Every distinct value that a task holds while profiling took more memory than it needs.
Evidence: The grouping key carried a flag that its empty value slots already imply; on 0.08 GB the three largest stages held 117, 101 and 67 MB in a task.
Fix: Group by position and value alone, and derive the flag from the counted rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 914 -> 962 s, shuffle 2.30 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.69 GB, longest task 32 -> 7 s, peak JVM execution memory of a task 906 -> 235 MB; at 6 GB of input CPU 4783 -> 3415 s, shuffle 11.62 -> 15.60 GB, spill 4.38 -> 0.00 GB, read 10.82 -> 11.39 GB, longest task 93 -> 4 s, peak JVM execution memory of a task 1443 -> 336 MB; with hot keys, at 1 GB of input CPU 780 -> 813 s, shuffle 2.23 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.66 GB, longest task 26 -> 6 s, peak JVM execution memory of a task 906 -> 235 MB.

@@ -50,11 +50,12 @@ def column_profiles(rows: DataFrame) -> DataFrame:
     def cell(position: int, field: StructField) -> Column:
         value = F.col(field.name)
         held = {slot: value if kind == field.dataType else F.lit(None) for slot, kind in slots.items()}
-        parts = {"position": F.lit(position), "is_null": value.isNull(), **held}
+        parts = {"position": F.lit(position), **held}
         return F.struct(*[part.alias(name) for name, part in parts.items()])
 
     cells = values.select(F.inline(F.array(*[cell(*column) for column in enumerate(values.schema, 1)])))
-    return cells.groupBy(cells.columns).count().groupBy("position").agg(
+    is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots))
+    return cells.groupBy(cells.columns).count().withColumn("is_null", is_null).groupBy("position").agg(
         F.sum("count").alias("count"),
         F.expr("sum(IF(is_null, count, 0)) AS n_null"),
         F.expr("count_if(NOT is_null) AS n_distinct"),

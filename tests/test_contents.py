@@ -38,6 +38,15 @@ def test_values_of_every_type_are_compared_exactly(spark):
     assert rows_of(column_profiles(rows)) == [(position, 4, 1, 2, 2) for position in range(1, 10)]
 
 
+def test_nulls_are_told_from_empty_values_in_repeated_rows(spark):
+    columns = ["NULL", "STRING(NULL)", "''", "array()", "array(NULL)", "struct(NULL)", "nullif(id % 2, 1)"]
+    assert rows_of(column_profiles(spark.range(4).selectExpr(*columns))) == [
+        *[(position, 4, 4, 0, 0) for position in (1, 2)],
+        *[(position, 4, 0, 1, 4) for position in (3, 4, 5, 6)],
+        (7, 4, 2, 1, 2),
+    ]
+
+
 def test_an_audit_of_columns_survives_bad_tables_and_replaces_only_its_stamp(spark, database, tmp_path):
     control = create_table(spark, f"{database}.control", CONTROL, partition="insert_ts")
     full = create_table(spark, f"{database}.full", "id int, note string", [(1, None), (1, None), (2, None)])

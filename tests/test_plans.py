@@ -11,6 +11,7 @@ from runtally.operators.joins import fits_broadcast, lookup_join
 from runtally.operators.matching import with_result_line
 from runtally.operators.runs import successful_runs
 from runtally.plans.audit.inventory import table_size
+from runtally.plans.audit.profiles import column_profiles
 from runtally.plans.logs import gaps
 from runtally.plans.logs.gaps import missing_ranges
 from runtally.plans.logs.output import captured_lines
@@ -43,6 +44,13 @@ def test_a_count_reads_no_column(spark, awkward_source, plan):
     assert "ReadSchema: struct<>" in plan(table_size(spark, awkward_source))
 
 
+def test_a_profile_scans_once_and_counts_by_position_and_value_alone(spark, awkward_source, plan):
+    text = plan(column_profiles(read_table(spark, awkward_source, "run_outputs")))
+    keys = {tuple(re.findall(r"(\w+)#", line)) for line in re.findall(r"Keys \[\d+\]: .*", text)}
+    assert keys == {("position", "slot_0", "slot_1"), ("position",)}
+    assert text.count("ReadSchema") == 1
+
+
 def test_the_search_for_gaps_reads_no_text(spark, awkward_source, plan):
     text = plan(missing_ranges(read_table(spark, awkward_source, "run_lines")))
     assert set(re.findall("ReadSchema: (.*)", text)) == {"struct<run_id:bigint,line_no:bigint>"}
