audit_column_profiles: give larger tables more tasks, not larger ones

Symptom: Profiling a large table spilled to disk.
Evidence: A task holds every distinct value of all columns in its share, 101 MB for one 11 MB file, and that share followed the session's split size and fixed partition count.
Fix: While profiling, read and merge at most 8 MB a task, and shuffle into one partition for each task that reads the largest table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 914 -> 962 s, shuffle 2.30 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.69 GB, longest task 32 -> 7 s, peak JVM execution memory of a task 906 -> 235 MB; at 6 GB of input CPU 4783 -> 3415 s, shuffle 11.62 -> 15.60 GB, spill 4.38 -> 0.00 GB, read 10.82 -> 11.39 GB, longest task 93 -> 4 s, peak JVM execution memory of a task 1443 -> 336 MB; with hot keys, at 1 GB of input CPU 780 -> 813 s, shuffle 2.23 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.66 GB, longest task 26 -> 6 s, peak JVM execution memory of a task 906 -> 235 MB.

@@ -24,6 +24,9 @@ PROFILE_COLUMNS = (
     "n_null bigint, n_distinct bigint, top_count bigint"
 )
 
+# While they are counted, distinct values take some twenty times their stored or shuffled bytes.
+BYTES_PER_TASK = 8 << 20
+
 _DIGEST_BYTES = 32
 
 
@@ -63,21 +66,48 @@ def column_profiles(rows: DataFrame) -> DataFrame:
     )
 
 
+def _small_tasks(spark: SparkSession) -> dict[str, str]:
+    """Settings that give a task BYTES_PER_TASK of files or shuffle, unless the session gives it less."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return {size: str(min(as_bytes(spark.conf.get(size)), BYTES_PER_TASK)) for size in sizes}
+
+
+def _enough_partitions(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, str]:
+    """The setting that gives a shuffle one partition for each task that reads the largest table.
+
+    A partition then gets about as many values as one such task held. Adaptive execution merges
+    the partitions of smaller tables.
+    """
+
+    def reading_tasks(name: str) -> int:
+        scans = tables[name]._jdf.queryExecution().sparkPlan().collectLeaves()
+        return sum(scans.apply(index).execute().getNumPartitions() for index in range(scans.size()))
+
+    counts = [n for n in try_each(spark, reading_tasks, list(tables)).values() if isinstance(n, int)]
+    usual = spark._jsparkSession.sessionState().conf().numShufflePartitions()
+    return {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(max([usual, *counts]))}
+
+
 def profile_tables(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     """The PROFILE_COLUMNS of every top-level column of each distinct entry, side by side.
 
     A table that cannot be read gives one row, with position and count 0 and nulls for the rest.
+    A larger table gets more tasks rather than larger ones, so that their counts stay in memory.
     """
     if isinstance(names, str):
         raise TypeError("names must be a list of table names")
 
     def profile(name: str) -> list[tuple]:
-        table = table_scan(spark, name)
+        table = tables[name]
         figures = {position: rest for position, *rest in column_profiles(table).collect()}
         return [(name, at, column, *figures.get(at, [0] * 4)) for at, column in enumerate(table.columns, 1)]
 
-    with session_settings(spark, STRICT_READS):
-        outcomes = try_each(spark, profile, list(dict.fromkeys(names)))
+    with session_settings(spark, STRICT_READS | _small_tasks(spark)):
+        outcomes = try_each(spark, lambda name: table_scan(spark, name), list(dict.fromkeys(names)))
+        tables = {name: table for name, table in outcomes.items() if isinstance(table, DataFrame)}
+        with session_settings(spark, _enough_partitions(spark, tables)):
+            outcomes |= try_each(spark, profile, list(tables))
     rows = []
     for name, outcome in outcomes.items():
         rows += [(name, 0, None, 0, None, None, None)] if isinstance(outcome, Exception) else outcome

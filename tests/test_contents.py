@@ -1,13 +1,15 @@
 """Audits that look into the rows: column profiles, and replicas against their sources."""
 
 import random
+import re
 from collections import Counter
 from datetime import datetime
 
 import pytest
 
 from runtally.cli import main
-from runtally.plans.audit.profiles import PROFILE_COLUMNS, audit_columns, column_profiles
+from runtally.plans.audit import profiles
+from runtally.plans.audit.profiles import PROFILE_COLUMNS, audit_columns, column_profiles, profile_tables
 from runtally.plans.audit.replicas import reconcile_tables
 from tests.support import create_table, rows_of
 
@@ -68,6 +70,27 @@ def test_an_audit_of_columns_survives_bad_tables_and_replaces_only_its_stamp(spa
         audit_columns(spark, [full], create_table(spark, f"{database}.flat", CONTROL))
 
 
+def test_a_larger_table_is_profiled_in_more_tasks(spark, database, monkeypatch):
+    frames, settings = [], spark.conf.getAll
+
+    def recorded(rows):
+        frames.append(column_profiles(rows))
+        return frames[-1]
+
+    def partitions(n_rows):
+        name = f"{database}.rows_{n_rows}"
+        spark.range(n_rows).selectExpr("xxhash64(id) AS key").coalesce(1).write.saveAsTable(name)
+        assert rows_of(profile_tables(spark, [name])) == [(name, 1, "key", n_rows, 0, n_rows, 1)]
+        plan = frames[-1]._jdf.queryExecution().executedPlan().toString()
+        return int(re.search(r"hashpartitioning\(position#\d+, slot_0#\w+, (\d+)\)", plan)[1])
+
+    monkeypatch.setattr(profiles, "column_profiles", recorded)
+    monkeypatch.setattr(profiles, "BYTES_PER_TASK", 8000)
+    assert partitions(10) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert partitions(20_000) >= 20 and partitions(60_000) >= 60
+    assert spark.conf.getAll == settings
+
+
 def test_a_damaged_replica_differs_as_by_counting_rows(spark, database, as_if_large):
     draw = random.Random(0)
     texts = [None, "", "a", "A"]
