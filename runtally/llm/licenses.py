document_licenses (op5): list the word separators one by one

Symptom: The license scan took 275 CPU seconds a GB, nearly all of it in its one pass over the texts.
Evidence: That stage had 134 JVM seconds on 0.51 GB, and most went to the word pattern, whose negated ranges Java tries one after another for every character.
Fix: List the same separators singly, so that Java looks each character up in a table.
Effect: at 0.6 GB of input CPU 475 -> 301 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3387 -> 1155 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 6.27 -> 6.27 GB, longest task 78 -> 32 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 265 -> 247 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -25,7 +25,9 @@ from runtally.llm.scratch import store
 from runtally.llm.words import text_or_empty
 
 # Every ASCII character but digits and letters ends a word.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
+# Java looks listed characters up in a table, but tries ranges one after another.
+_WORD = "[^" + "".join(rf"\x{code:02X}" for code in _SEPARATORS) + "]+"
 _BLOCK = ("doc_id", "stride", "start")
 _TEMPLATE_SCHEMA = (
     "template int, label string, phrase array<string>, tokens array<int>, needed int, stride int"

@@ -1,6 +1,8 @@
 import random
 import re
+from collections import Counter
 
+from runtally.llm import licenses
 from runtally.llm.license_templates import NAMES, NOTICES, Template
 from runtally.llm.licenses import scan_licenses
 from runtally.llm.queries import document_licenses
@@ -82,5 +84,17 @@ def test_scattered_words_name_no_license_and_shared_ids_keep_their_findings(spar
     ]
 
 
+def test_the_word_pattern_lists_its_separators_without_ranges():
+    assert re.fullmatch(r"\[\^(\\x[0-9A-F]{2})+\]\+", licenses._WORD)
+
+
+def test_only_ascii_characters_besides_letters_and_digits_part_words(spark):
+    codes = [*range(0x180), 0x2028, 0x212A, 0x3000, 0xFFFD, 0x1F600]
+    docs = [(code, f"{chr(code)}.MIT{chr(code)}License") for code in codes] + [(None, None), (-1, "")] * 2
+    scan = scan_licenses(documents(spark, docs), NAMES)
+    assert Counter(rows_of(scan.word_counts)) == Counter((n, len(ascii_words(text))) for n, text in docs)
+    assert rows_of(scan.matches) == sorted(matches(docs, NAMES, 0.8))
+
+
 def test_an_empty_table(spark):
     assert all(part.isEmpty() for part in scan_licenses(documents(spark, []), NAMES))
