copy_count_mismatches: shuffle the history once and keep only paired tables

Symptom: Comparing copies with their sources shuffled about twenty times the bytes that it read.
Evidence: On 3 MB it wrote 57 MB and read 97 MB, because the readings of all tables were computed and shuffled again for every join, grouping and search for hot keys.
Fix: Shuffle the history once by name, store the readings of copies and sources, and collect earlier stamps only for counts that mismatch; the catalog is not broadcast.
Effect: at 1 GB of input CPU 325 -> 236 s, shuffle 0.65 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.09 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 121 -> 235 MB; at 6 GB of input CPU 796 -> 407 s, shuffle 3.89 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.54 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 361 -> 268 MB; with hot keys, at 1 GB of input CPU 297 -> 193 s, shuffle 0.54 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.08 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 111 -> 168 MB.

@@ -9,7 +9,25 @@ from runtally.operators.matching import keyword_filter
 from runtally.operators.ordered import as_of_join
 from runtally.operators.readings import usable_readings, with_baseline
 from runtally.operators.runs import with_status
+from runtally.session import session_settings
 from runtally.sources.tables import read_table
+from runtally.workspace import materialize
+
+
+def _paired_readings(table_counts: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The usable readings of the copies, each with its ``source_name``, and those of the sources.
+
+    One shuffle of the history, by name, serves to drop the other tables, to reduce the rest to
+    readings and to name their sources. Only a partition's names are hashed, and nothing is sorted.
+    """
+    source_names = pairs.select(F.col("source_name").alias("table_name")).distinct()
+    names = materialize(pairs.unionByName(source_names, allowMissingColumns=True)).hint("shuffle_hash")
+    series = usable_readings(table_counts.join(names, "table_name", "left_semi"))
+    # A name that floods the history is split over tasks, even though that takes another shuffle.
+    with session_settings(pairs.sparkSession, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}):
+        paired = materialize(series.join(names, "table_name"))
+    is_copy = F.col("source_name").isNotNull()
+    return paired.where(is_copy), paired.where(~is_copy).drop("source_name")
 
 
 def copy_count_mismatches(spark: SparkSession, source: str) -> DataFrame:
@@ -18,19 +36,20 @@ def copy_count_mismatches(spark: SparkSession, source: str) -> DataFrame:
     ``in_step_at`` is the latest earlier audit at which the source had the copy's present count.
     If there is one, the copy probably lags; if not, it has lost or gained rows.
     """
-    series = usable_readings(read_table(spark, source, "table_counts"))
+    table_counts = read_table(spark, source, "table_counts")
     pairs = (
         read_table(spark, source, "catalog_tables")
         .where(F.col("copy_of").isNotNull())
         .select("table_name", F.col("copy_of").alias("source_name"))
     )
-    of_source = series.toDF("source_name", "insert_ts", "source_count")
-    mismatches = lookup_join(
-        series.join(pairs, "table_name"), of_source, ["source_name", "insert_ts"], ["table_name"]
-    ).where(F.col("count") != F.col("source_count"))
+    copies, sources = _paired_readings(table_counts, pairs)
+    of_source = sources.toDF("source_name", "insert_ts", "source_count")
+    compared = lookup_join(copies, of_source, ["source_name", "insert_ts"], ["table_name"])
+    mismatches = materialize(compared.where(F.col("count") != F.col("source_count")))
     # At most one stamp per audit, however many copies a source has.
     held_at = (
-        series.toDF("source_name", "insert_ts", "count")
+        sources.toDF("source_name", "insert_ts", "count")
+        .join(mismatches.select("source_name", "count").distinct(), ["source_name", "count"], "left_semi")
         .groupBy("source_name", "count")
         .agg(F.collect_list("insert_ts").alias("held_at"))
     )

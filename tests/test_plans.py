@@ -1,6 +1,8 @@
 """The physical plans have the properties on which their speed at scale rests."""
 
+import random
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from runtally.operators.matching import with_result_line
 from runtally.operators.runs import successful_runs
 from runtally.plans.audit.inventory import table_size
 from runtally.plans.audit.profiles import column_profiles
+from runtally.plans.counts import reconcile
+from runtally.plans.counts.reconcile import copy_count_mismatches
 from runtally.plans.logs import gaps
 from runtally.plans.logs.gaps import missing_ranges
 from runtally.plans.logs.output import captured_lines
@@ -20,7 +24,7 @@ from runtally.plans.runs.failures import failed_run_tails
 from runtally.plans.runs.keywords import keyword_health, result_fields
 from runtally.session import session_settings
 from runtally.sources.tables import read_table, read_tables
-from tests.support import assert_matches_statement, rows_of
+from tests.support import assert_matches_statement, rows_of, write_tables
 
 
 @pytest.fixture
@@ -102,6 +106,66 @@ def test_silences_are_found_without_reading_text(spark, awkward_source, monkeypa
     assert re.search(r"Exchange \(\d+\)\n\W+HashAggregate", fetch) and len(shuffles(fetch)) == 1
 
 
+@pytest.fixture
+def reconciled(monkeypatch):
+    """The frames that a reconciliation of counts stores, each run under the settings of that moment."""
+    frames, materialize = [], reconcile.materialize
+
+    def recorded(rows):
+        rows.collect()
+        frames.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr(reconcile, "materialize", recorded)
+    return frames
+
+
+def counted_source(folder, pairs, counts):
+    """A source of ``(table_name, copy_of)`` pairs and ``(table_name, day, count)`` rows."""
+    catalog = [{"table_name": name, "copy_of": copy_of} for name, copy_of in pairs]
+    history = [
+        {"table_name": name, "insert_ts": day and datetime(2025, 3, day), "count": count}
+        for name, day, count in counts
+    ]
+    return write_tables(folder, catalog_tables=catalog, table_counts=history)
+
+
+def test_the_history_is_shuffled_once_and_only_paired_tables_go_on(spark, tmp_path, reconciled, plan):
+    counts = [(name, 1, len(name)) for name in ("copy", "source", "other", "unlisted")] * 2
+    source = counted_source(tmp_path, [("copy", "source"), ("other", None)], counts)
+    result = copy_count_mismatches(spark, source)
+    [reader] = [rows for rows in (*reconciled, result) if "table_counts.parquet" in plan(rows)]
+    assert rows_of(reader.select("table_name")) == [("copy",), ("source",)]
+    text = plan(reader.select("*"))
+    [of_history] = [by for by, held in zip(shuffles(text), shuffled_columns(text)) if "insert_ts" in held]
+    assert re.match(r"hashpartitioning\(table_name#\d+, \d+\)", of_history)
+
+
+def test_a_name_that_floods_the_history_is_split(spark, tmp_path, reconciled, plan):
+    counts = [(f"table_{n}" if n % 3 else "source", 1 + n % 2, n) for n in range(30_000)] + [("copy", 2, 7)]
+    source = counted_source(tmp_path, [("copy", "source")], counts)
+    small_tasks = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with session_settings(spark, small_tasks):
+        assert_matches_statement(copy_count_mismatches(spark, source), copy_count_mismatches, source)
+    assert any("skew=true" in text and "table_counts.parquet" in text for text in map(plan, reconciled))
+
+
+def test_copies_are_compared_despite_nulls_repeats_and_cycles(spark, tmp_path, as_if_large):
+    draw, names = random.Random(0), [None, "", "a", "A", "b", "c", "d", "unlisted"]
+    pairs = [("a", "b"), ("a", "b"), ("a", "c"), ("b", "a"), ("c", "c"), ("d", "unlisted"), ("", "b")]
+    pairs += [(None, "a"), ("A", ""), ("b", None), ("never_counted", "a"), ("c", "never_counted")]
+    days, sizes = [None, *range(1, 25)], [None, -1, 0, 1, 2, 3]
+    counts = [(draw.choice(names), draw.choice(days), draw.choice(sizes)) for _ in range(400)]
+    source = counted_source(tmp_path, pairs, counts)
+    result = copy_count_mismatches(spark, source)
+    assert result.count() > 50
+    assert_matches_statement(result, copy_count_mismatches, source)
+
+
 def test_output_is_scanned_once_where_the_encodings_fit_a_broadcast(spark, awkward_source, plan):
     text = plan(captured_lines(spark, awkward_source))
     assert len(re.findall(r"ReadSchema: .*content", text)) == 1 and not shuffles(text)
