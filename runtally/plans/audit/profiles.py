audit_column_profiles: divide large row groups among tasks by columns

Symptom: Tables written with large Parquet row groups still spilled, however small their splits.
Evidence: One task takes a whole row group: of the 3 tasks for an 11 MB file, one did all the work and held 101 MB.
Fix: Where a plain Parquet table has row groups of 16 MB or more, deal its columns to several pruned scans that feed the same shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 914 -> 962 s, shuffle 2.30 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.69 GB, longest task 32 -> 7 s, peak JVM execution memory of a task 906 -> 235 MB; at 6 GB of input CPU 4783 -> 3415 s, shuffle 11.62 -> 15.60 GB, spill 4.38 -> 0.00 GB, read 10.82 -> 11.39 GB, longest task 93 -> 4 s, peak JVM execution memory of a task 1443 -> 336 MB; with hot keys, at 1 GB of input CPU 780 -> 813 s, shuffle 2.23 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.66 GB, longest task 26 -> 6 s, peak JVM execution memory of a task 906 -> 235 MB.

@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import islice
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField
 
-from runtally.frames import local_frame
+from runtally.frames import local_frame, union_all
 from runtally.functions.equality import comparable
 from runtally.operators.counting import STRICT_READS, try_each
 from runtally.session import session_settings
@@ -28,6 +31,7 @@ PROFILE_COLUMNS = (
 BYTES_PER_TASK = 8 << 20
 
 _DIGEST_BYTES = 32
+_FOOTERS_READ = 4
 
 
 def _narrow(field: StructField) -> Column:
@@ -39,11 +43,11 @@ def _narrow(field: StructField) -> Column:
     return F.when(F.length(content) < _DIGEST_BYTES, content).otherwise(digest).alias(field.name)
 
 
-def column_profiles(rows: DataFrame) -> DataFrame:
+def column_profiles(rows: DataFrame, scans: int = 1) -> DataFrame:
     """``(position, count, n_null, n_distinct, top_count)`` of each column, from 1; none without rows.
 
-    It is one scan, however many columns there are. A row becomes one cell per column, with a slot
-    for each type, and equal cells are counted before they are shuffled.
+    The columns are dealt to so many ``scans``, each of which reads only its own. A row becomes one
+    cell per column, with a slot for each type, and equal cells are counted before they are shuffled.
     """
     numbered = rows.toDF(*[f"column_{position}" for position in range(len(rows.columns))])
     values = numbered.select(*map(_narrow, numbered.schema))
@@ -56,7 +60,9 @@ def column_profiles(rows: DataFrame) -> DataFrame:
         parts = {"position": F.lit(position), **held}
         return F.struct(*[part.alias(name) for name, part in parts.items()])
 
-    cells = values.select(F.inline(F.array(*[cell(*column) for column in enumerate(values.schema, 1)])))
+    of_row = [cell(*column) for column in enumerate(values.schema, 1)]
+    shares = [of_row[first::scans] for first in range(scans)]
+    cells = union_all([values.select(F.inline(F.array(*share))) for share in shares])
     is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots))
     return cells.groupBy(cells.columns).count().withColumn("is_null", is_null).groupBy("position").agg(
         F.sum("count").alias("count"),
@@ -89,6 +95,25 @@ def _enough_partitions(spark: SparkSession, tables: dict[str, DataFrame]) -> dic
     return {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(max([usual, *counts]))}
 
 
+def _needed_scans(table: DataFrame) -> int:
+    """How many scans must share the columns for a task to get about BYTES_PER_TASK.
+
+    A task takes all rows of a Parquet row group, so a large one can be divided only by columns. The
+    first few files stand for all. Other formats and computed views get one scan.
+    """
+    if not table._jdf.queryExecution().optimizedPlan().children().isEmpty():
+        return 1
+    jvm, conf = table.sparkSession._jvm, table.sparkSession._jsparkSession.sessionState().newHadoopConf()
+    try:
+        files = islice(table._jdf.inputFiles(), _FOOTERS_READ)
+        paths = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file)) for file in files]
+        footers = [jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(conf, path) for path in paths]
+    except (Py4JJavaError, PySparkException):
+        return 1
+    sizes = [group.getCompressedSize() for footer in footers for group in footer.getBlocks()]
+    return max(1, min(max(sizes, default=0) // BYTES_PER_TASK, len(table.columns)))
+
+
 def profile_tables(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     """The PROFILE_COLUMNS of every top-level column of each distinct entry, side by side.
 
@@ -100,7 +125,8 @@ def profile_tables(spark: SparkSession, names: Sequence[str]) -> DataFrame:
 
     def profile(name: str) -> list[tuple]:
         table = tables[name]
-        figures = {position: rest for position, *rest in column_profiles(table).collect()}
+        profiled = column_profiles(table, _needed_scans(table))
+        figures = {position: rest for position, *rest in profiled.collect()}
         return [(name, at, column, *figures.get(at, [0] * 4)) for at, column in enumerate(table.columns, 1)]
 
     with session_settings(spark, STRICT_READS | _small_tasks(spark)):

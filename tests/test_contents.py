@@ -22,7 +22,8 @@ def same_session(spark, monkeypatch):
     monkeypatch.setattr("runtally.cli.build_session", lambda hive: spark)
 
 
-def test_values_of_every_type_are_compared_exactly(spark):
+@pytest.mark.parametrize("scans", [1, 2, 9])
+def test_values_of_every_type_are_compared_exactly(spark, scans):
     # In each column the first two values are equal, the third differs and the fourth is null.
     columns = [
         ("0.0D", "-0.0D", "double('nan')"),
@@ -37,12 +38,13 @@ def test_values_of_every_type_are_compared_exactly(spark):
     ]
     picks = [f"get(array({', '.join(values)}), INT(id)) AS count" for values in columns]
     rows = spark.range(4).selectExpr(*picks)
-    assert rows_of(column_profiles(rows)) == [(position, 4, 1, 2, 2) for position in range(1, 10)]
+    assert rows_of(column_profiles(rows, scans)) == [(position, 4, 1, 2, 2) for position in range(1, 10)]
 
 
-def test_nulls_are_told_from_empty_values_in_repeated_rows(spark):
+@pytest.mark.parametrize("scans", [1, 7])
+def test_nulls_are_told_from_empty_values_in_repeated_rows(spark, scans):
     columns = ["NULL", "STRING(NULL)", "''", "array()", "array(NULL)", "struct(NULL)", "nullif(id % 2, 1)"]
-    assert rows_of(column_profiles(spark.range(4).selectExpr(*columns))) == [
+    assert rows_of(column_profiles(spark.range(4).selectExpr(*columns), scans)) == [
         *[(position, 4, 4, 0, 0) for position in (1, 2)],
         *[(position, 4, 0, 1, 4) for position in (3, 4, 5, 6)],
         (7, 4, 2, 1, 2),
@@ -70,27 +72,49 @@ def test_an_audit_of_columns_survives_bad_tables_and_replaces_only_its_stamp(spa
         audit_columns(spark, [full], create_table(spark, f"{database}.flat", CONTROL))
 
 
-def test_a_larger_table_is_profiled_in_more_tasks(spark, database, monkeypatch):
-    frames, settings = [], spark.conf.getAll
+@pytest.fixture
+def last_plan(monkeypatch):
+    """Make a few thousand bytes fill a task, and show the plan of the table that was profiled last."""
+    frames = []
 
-    def recorded(rows):
-        frames.append(column_profiles(rows))
+    def recorded(*args):
+        frames.append(column_profiles(*args))
         return frames[-1]
 
+    monkeypatch.setattr(profiles, "column_profiles", recorded)
+    monkeypatch.setattr(profiles, "BYTES_PER_TASK", 8000)
+    return lambda: frames[-1]._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_larger_table_is_profiled_in_more_tasks(spark, database, last_plan):
+    settings = spark.conf.getAll
+
     def partitions(n_rows):
         name = f"{database}.rows_{n_rows}"
         spark.range(n_rows).selectExpr("xxhash64(id) AS key").coalesce(1).write.saveAsTable(name)
         assert rows_of(profile_tables(spark, [name])) == [(name, 1, "key", n_rows, 0, n_rows, 1)]
-        plan = frames[-1]._jdf.queryExecution().executedPlan().toString()
-        return int(re.search(r"hashpartitioning\(position#\d+, slot_0#\w+, (\d+)\)", plan)[1])
+        return int(re.search(r"hashpartitioning\(position#\d+, slot_0#\w+, (\d+)\)", last_plan())[1])
 
-    monkeypatch.setattr(profiles, "column_profiles", recorded)
-    monkeypatch.setattr(profiles, "BYTES_PER_TASK", 8000)
     assert partitions(10) == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert partitions(20_000) >= 20 and partitions(60_000) >= 60
     assert spark.conf.getAll == settings
 
 
+def test_only_a_large_row_group_is_divided_by_columns(spark, database, last_plan):
+    def scanned(name, n_rows):
+        figures = profile_tables(spark, [f"{database}.{name}"]).drop("table_name", "column_name")
+        assert rows_of(figures) == [(1, n_rows, 0, n_rows, 1), (2, n_rows, n_rows // 2, 1, n_rows // 2)]
+        return set(re.findall(r"FileScan \w+ [\w.]+\[(.*?)\]", re.sub(r"#\w+", "", last_plan())))
+
+    rows = spark.range(10_000, numPartitions=1).selectExpr("xxhash64(id) AS a", "nullif(id % 2, 1) AS b")
+    rows.write.saveAsTable(f"{database}.large")
+    rows.limit(10).write.saveAsTable(f"{database}.small")
+    rows.write.saveAsTable(f"{database}.text", format="json")
+    spark.sql(f"CREATE VIEW {database}.computed AS SELECT DISTINCT * FROM {database}.large")
+    assert scanned("large", 10_000) == {"a", "b"}
+    assert scanned("small", 10) == scanned("text", 10_000) == scanned("computed", 10_000) == {"a,b"}
+
+
 def test_a_damaged_replica_differs_as_by_counting_rows(spark, database, as_if_large):
     draw = random.Random(0)
     texts = [None, "", "a", "A"]
